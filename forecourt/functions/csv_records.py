@@ -1,8 +1,8 @@
 """Strict checking and reading of one-line CSV records against a declared schema.
 
-Spark's CSV reader repairs what it can: it accepts stray quotes, a plus sign or non-ASCII digits.
-A repaired sale is a wrong sale, so a line is matched against the exact record pattern first and
-only then handed to the reader.
+Spark's CSV reader repairs what it can: it accepts stray quotes, a plus sign or non-ASCII digits,
+and `from_csv` cuts a line at U+FFFF. A repaired sale is a wrong sale, so lines are checked and split
+by patterns that are derived from the schema.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql.types import DataType, IntegerType, LongType, StringType, Struc
 # Possessive quantifiers keep matching linear, and off the JVM stack, on fields of any length.
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _INTEGER_BITS = {IntegerType(): 32, LongType(): 64}
-_READER_OPTIONS = {"escape": '"', "lineSep": "\n", "mode": "FAILFAST"}
 
 
 def is_record(line: Column, schema: StructType) -> Column:
@@ -31,9 +30,21 @@ def reject_reason(line: Column, schema: StructType) -> Column:
     )
 
 
-def read_record(line: Column, schema: StructType) -> Column:
-    """The typed fields of a line that passed `is_record`, as a struct. Empty fields are null."""
-    return F.from_csv(line, schema.simpleString(), _READER_OPTIONS)
+def split_record(line: Column) -> Column:
+    """The fields of a well-quoted line as an array, each still in its quotes if it has any."""
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+
+
+def typed_fields(fields: Column, schema: StructType) -> list[Column]:
+    """The split fields of a record as the schema's columns: unquoted, cast, and null if empty."""
+    columns = []
+    for at, declared in enumerate(schema):
+        field = fields[at]
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(field.startswith('"'), inner).otherwise(field)
+        columns.append(F.when(~field.isin("", '""'), text).cast(declared.dataType).alias(declared.name))
+    return columns
 
 
 def _is_whole(line: Column, pattern: str) -> Column:

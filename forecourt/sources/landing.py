@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from forecourt.functions.csv_records import is_record, read_record, reject_reason
+from forecourt.functions.csv_records import is_record, reject_reason, split_record, typed_fields
 from forecourt.operators.skew import estimated_bytes
 from forecourt.schema import SALES_SCHEMA
 
@@ -43,8 +43,8 @@ def good_records(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     return (
         lines.where(is_record(line, SALES_SCHEMA))
-        .select("file_name", read_record(line, SALES_SCHEMA).alias("sale"))
-        .select("file_name", "sale.*")
+        .select("file_name", split_record(line).alias("fields"))
+        .select("file_name", *typed_fields(F.col("fields"), SALES_SCHEMA))
     )
 
 
