@@ -16,7 +16,7 @@ from forecourt.quality import jobs as quality_jobs
 from forecourt.reports import jobs as report_jobs
 from forecourt.schema import DELIVERY_SCHEMA, DIMENSIONS, GOLD_SCHEMAS
 from forecourt.sources.landing import read_csv_folder
-from forecourt.sources.parquet import read_bronze
+from forecourt.sources.parquet import read_bronze, stream_parquet
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import jobs as streaming_jobs
 from forecourt.streaming.upserts import upsert_mart
@@ -56,7 +56,7 @@ def _catch_up(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep the star current from the deliveries that arrive in a Parquet folder."""
-    sales = _spark().readStream.schema(DELIVERY_SCHEMA).parquet(args.source)
+    sales = stream_parquet(_spark(), args.source, DELIVERY_SCHEMA)
     for stream in upsert_mart(sales, _warehouse(args), args.every):
         stream.awaitTermination()
 

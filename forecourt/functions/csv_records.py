@@ -1,8 +1,8 @@
 """Strict checking and reading of one-line CSV records against a declared schema.
 
 Spark's CSV reader repairs what it can: it accepts stray quotes, a plus sign or non-ASCII digits,
-and `from_csv` cuts a line at U+FFFF. A repaired sale is a wrong sale, so lines are checked and split
-by patterns that are derived from the schema.
+and `from_csv` cuts a line at U+FFFF. A repaired sale is a wrong sale, so lines are checked and
+split by patterns that are derived from the schema.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructType
 
 # Possessive quantifiers keep matching linear, and off the JVM stack, on fields of any length.
-_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_UNQUOTED = '[^",]*+'
+_ANY_FIELD = f'(?:"{_IN_QUOTES}"|{_UNQUOTED})'
 _INTEGER_BITS = {IntegerType(): 32, LongType(): 64}
 
 
@@ -31,20 +33,21 @@ def reject_reason(line: Column, schema: StructType) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a well-quoted line as an array, each still in its quotes if it has any."""
-    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+    """The unquoted fields of a well-quoted line, as an array."""
+    # No line contains a line feed, so one can stand in for each comma that ends a field.
+    field_and_comma = f'(?:"({_IN_QUOTES})"|({_UNQUOTED})),'
+    one_per_line = F.regexp_replace(F.concat(line, F.lit(",")), field_and_comma, "$1$2\n")
+    unquoted = F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def typed_fields(fields: Column, schema: StructType) -> list[Column]:
-    """The split fields of a record as the schema's columns: unquoted, cast, and null if empty."""
-    columns = []
-    for at, declared in enumerate(schema):
-        field = fields[at]
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        text = F.when(field.startswith('"'), inner).otherwise(field)
-        columns.append(F.when(~field.isin("", '""'), text).cast(declared.dataType).alias(declared.name))
-    return columns
+    """The split fields of a record as the schema's columns. Empty fields become null."""
+    empty = F.lit("")
+    return [
+        F.nullif(fields[at], empty).cast(declared.dataType).alias(declared.name)
+        for at, declared in enumerate(schema)
+    ]
 
 
 def _is_whole(line: Column, pattern: str) -> Column:

@@ -20,25 +20,23 @@ PLAUSIBLE_FACTOR = 3
 PRIOR_SALES = 2
 # The trend is carried at most this many months past the training data.
 HORIZON_MONTHS = 24
-OFFSET_COLUMNS = ("dealer_id", "sale_month")
-MEDIAN_ACCURACY = 1000
+BINS_PER_LOG_UNIT = 10
 
 
 @dataclass(frozen=True)
 class Trend:
     """The change in log price with the month of the sale and with the size of the order."""
 
-    intercept: float
     per_month: float
     per_log_unit: float
-    first_month: int
-    last_month: int
+    first_month: float
+    last_month: float
 
     def effect(self) -> Column:
-        """The trend at a sale. One without a usable month counts as the latest."""
+        """A sale's log price relative to one car in the last month, the default for odd dates."""
         month = F.coalesce(_month_number(), F.lit(self.last_month))
         month = _clamp(month, self.first_month, self.last_month + HORIZON_MONTHS)
-        linear = self.intercept + self.per_month * month + self.per_log_unit * _log_units()
+        linear = self.per_month * (month - self.last_month) + self.per_log_unit * _log_units()
         return _clamp(linear, -math.log(PLAUSIBLE_FACTOR), math.log(PLAUSIBLE_FACTOR))
 
 
@@ -49,55 +47,84 @@ class PriceModel:
     levels: DataFrame
     default_level: float
     trend: Trend
-    offsets: dict[str, DataFrame]
+    dealers: DataFrame
+    seasons: DataFrame
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a positive `predicted_price` to every sale. Its revenue is not looked at."""
-        joined = lookup(sales, self.levels, ["model_id"])
-        log_price = F.coalesce("level", F.lit(self.default_level)) + self.trend.effect()
-        for name, offsets in self.offsets.items():
-            joined = lookup(joined, offsets, [name], skewed_like=sales)
-            log_price += or_zero(f"{name}_offset")
+        joined = sales
+        parts = {"model_id": self.levels, "sale_month": self.seasons, "dealer_id": self.dealers}
+        for column, part in parts.items():
+            joined = lookup(joined, part, [column], skewed_like=sales)
+        level = F.coalesce("level", F.lit(self.default_level))
+        log_price = level + self.trend.effect() + or_zero("dealer") + or_zero("season")
         return joined.select(*sales.columns, F.exp(log_price).alias("predicted_price"))
 
 
 def fit_price_model(sales: DataFrame) -> PriceModel:
-    """Fit the parts in turn, each to what the earlier ones leave, with one aggregation apiece."""
+    """Fit the parts in turn, each to what the earlier ones leave unexplained.
+
+    One scan makes a histogram of prices by model, month and order size, whose size doesn't depend
+    on the number of sales. All parts come from that but the dealer offsets, which take a second.
+    """
     scratch = Scratch(sales.sparkSession)
-    priced = sales.where(is_priced()).withColumn("log_price", F.log(rev_per_unit()))
-    median = F.percentile_approx("log_price", 0.5, MEDIAN_ACCURACY).alias("level")
-    levels = scratch.stage(priced.groupBy("model_id").agg(median))
-
-    deviation = F.col("log_price") - F.col("level")
-    levelled = lookup(priced, levels, ["model_id"])
-    plausible = levelled.where(F.abs(deviation) < math.log(PLAUSIBLE_FACTOR))
-    default_level, trend = in_parallel(
-        scratch.spark, [lambda: priced.agg(median).first().level, lambda: _fit_trend(plausible)]
+    priced = sales.where(is_priced()).withColumns(
+        {"log_price": F.log(rev_per_unit()), "sale_rows": F.lit(1)}
     )
-
-    offset = F.sum(deviation - trend.effect()) / (F.count("*") + PRIOR_SALES)
-    unstaged = [plausible.groupBy(name).agg(offset.alias(f"{name}_offset")) for name in OFFSET_COLUMNS]
-    offsets = dict(zip(OFFSET_COLUMNS, scratch.stage_all(*unstaged)))
-    return PriceModel(levels, default_level or 0.0, trend, offsets)
-
-
-def _fit_trend(levelled: DataFrame) -> Trend:
-    """Order size hardly drifts over time, so the two slopes can be fitted side by side."""
-    month, units = _month_number(), _log_units()
-    deviation = F.col("log_price") - F.col("level")
-    # Percentiles rather than extremes, so that a few mistyped years cannot tilt the line.
-    span = levelled.agg(F.percentile_approx(month, [0.01, 0.99], MEDIAN_ACCURACY)).first()[0]
-    first_month, last_month = span or (0, 0)
-    fitted = levelled.where(month.between(first_month, last_month)).agg(
-        F.regr_slope(deviation, month),
-        F.regr_slope(deviation, units),
-        F.avg(deviation),
-        F.avg(month),
-        F.avg(units),
+    price_bin = F.floor(F.col("log_price") * BINS_PER_LOG_UNIT).alias("bin")
+    histogram = scratch.stage(
+        priced.groupBy("model_id", "sale_year", "sale_month", "units_sold", price_bin).agg(
+            F.count("*").alias("sale_rows"), F.avg("log_price").alias("log_price")
+        )
+    )
+    median = ((F.percentile("bin", 0.5, F.col("sale_rows")) + 0.5) / BINS_PER_LOG_UNIT).alias("level")
+    # Percentiles rather than extremes, so that a few mistyped years cannot tilt the trend.
+    span = F.percentile(_month_number(), [0.01, 0.99], F.col("sale_rows"))
+    levels, (default_level, months) = in_parallel(
+        scratch.spark,
+        [
+            lambda: scratch.stage(histogram.groupBy("model_id").agg(median)),
+            histogram.agg(median, span).first,
+        ],
     )
-    per_month, per_log_unit, mean, mean_month, mean_units = (each or 0.0 for each in fitted.first())
-    intercept = mean - per_month * mean_month - per_log_unit * mean_units
-    return Trend(intercept, per_month, per_log_unit, first_month, last_month)
+    plausible = _plausible(histogram, levels)
+    trend = _fit_trend(plausible, *(months or (0, 0)))
+
+    detrended = F.col("log_price") - trend.effect()
+    levels = scratch.stage(plausible.groupBy("model_id").agg(_mean(detrended).alias("level")))
+    offset = _mean(detrended - F.col("level"), PRIOR_SALES)
+    dealers, seasons = scratch.stage_all(
+        _plausible(priced, levels).groupBy("dealer_id").agg(offset.alias("dealer")),
+        _plausible(histogram, levels).groupBy("sale_month").agg(offset.alias("season")),
+    )
+    return PriceModel(levels, default_level or 0.0, trend, dealers, seasons)
+
+
+def _plausible(prices: DataFrame, levels: DataFrame) -> DataFrame:
+    close = F.abs(F.col("log_price") - F.col("level")) < math.log(PLAUSIBLE_FACTOR)
+    return lookup(prices, levels, ["model_id"], "inner").where(close)
+
+
+def _fit_trend(levelled: DataFrame, first_month: float, last_month: float) -> Trend:
+    """Least squares. Order size hardly drifts over time, so each slope is fitted by itself."""
+    month, deviation = _month_number(), F.col("log_price") - F.col("level")
+    moments = [
+        F.array(_mean(x), _mean(x * x), _mean(deviation), _mean(x * deviation))
+        for x in (month - last_month, _log_units())
+    ]
+    in_span = levelled.where(month.between(first_month, last_month))
+    per_month, per_log_unit = (_slope(*means) for means in in_span.agg(*moments).first())
+    return Trend(per_month, per_log_unit, first_month, last_month)
+
+
+def _slope(x: float | None, xx: float, y: float, xy: float) -> float:
+    if x is None or math.isclose(xx, x * x, abs_tol=1e-9):
+        return 0.0
+    return (xy - x * y) / (xx - x * x)
+
+
+def _mean(value: Column, prior_sales: int = 0) -> Column:
+    return F.sum(value * F.col("sale_rows")) / (F.sum("sale_rows") + prior_sales)
 
 
 def _month_number() -> Column:

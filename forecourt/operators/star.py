@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import lookup
+from forecourt.operators.stacking import stack
 from forecourt.schema import DIMENSIONS, Dimension, DimensionTables
 
 
@@ -50,7 +50,7 @@ def across_dimensions(
 ) -> DataFrame:
     """The frames built for each dimension, stacked, under a leading `dimension` column."""
     parts = [build(each).select(F.lit(each.name).alias("dimension"), "*") for each in dimensions]
-    return reduce(lambda upper, lower: upper.unionByName(lower), parts)
+    return stack(*parts)
 
 
 def attribute_of(dimension: Dimension) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.logic import any_of
 from forecourt.functions.measures import total, totals
+from forecourt.operators.stacking import placeholders, stack
 from forecourt.operators.star import across_dimensions, with_members
 from forecourt.schema import DimensionTables
 
@@ -47,15 +48,9 @@ def key_integrity(fact: DataFrame, dimensions: DimensionTables) -> DataFrame:
         .where("count > 1")
         .select("dimension", F.lit(1).alias("repeated_ids"))
     )
-    every_dimension = fact.sparkSession.range(1).select(
-        F.explode(F.lit([each.name for each in dimensions])).alias("dimension")
-    )
-    return (
-        per_key.unionByName(per_repeated_id, allowMissingColumns=True)
-        .unionByName(every_dimension, allowMissingColumns=True)
-        .groupBy("dimension")
-        .agg(*totals(*INTEGRITY_COUNTS))
-    )
+    every_dimension = placeholders(fact.sparkSession, "dimension", (d.name for d in dimensions))
+    findings = stack(every_dimension, per_key, per_repeated_id)
+    return findings.groupBy("dimension").agg(*totals(*INTEGRITY_COUNTS))
 
 
 def reconcile(sales: DataFrame, fact: DataFrame, dimensions: DimensionTables) -> DataFrame:
@@ -74,8 +69,7 @@ def reconcile(sales: DataFrame, fact: DataFrame, dimensions: DimensionTables) ->
     )
     # Stacking the sides takes one shuffle where a join takes two, and lets null ids meet.
     return (
-        side(sales, "source")
-        .unionByName(side(gold, "gold"), allowMissingColumns=True)
+        stack(side(sales, "source"), side(gold, "gold"))
         .groupBy(*pair)
         .agg(*totals(*(f"{name}_{each}" for each in figures for name in ("source", "gold"))))
         .where(any_of(F.col(f"source_{each}") != F.col(f"gold_{each}") for each in figures))

@@ -9,20 +9,19 @@ from forecourt.functions.measures import or_zero
 from forecourt.functions.text import comparable_name
 from forecourt.operators.components import smallest_connected
 from forecourt.operators.skew import lookup
+from forecourt.operators.stacking import stack
 from forecourt.schema import DEALER
 from forecourt.sources.scratch import Scratch
 
 
-def group_dealers(first: DataFrame, *more: DataFrame) -> DataFrame:
+def group_dealers(*tables: DataFrame) -> DataFrame:
     """Each dealer id with the smallest id and the size of the group that shared names tie it into.
 
     Takes any tables with `dealer_id` and `dealer_name`. A name links its ids to the smallest of
     them and not to each other, so even a placeholder name costs only one link per id.
     """
-    scratch = Scratch(first.sparkSession)
-    sightings = first.select(*DEALER.member_columns)
-    for table in more:
-        sightings = sightings.unionByName(table.select(*DEALER.member_columns))
+    sightings = stack(*(table.select(*DEALER.member_columns) for table in tables))
+    scratch = Scratch(sightings.sparkSession)
     names = scratch.stage(
         sightings.where(F.col("dealer_id") != "")
         .distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.logic import any_null
 from forecourt.functions.measures import total
+from forecourt.operators.stacking import placeholders, stack
 from forecourt.schema import DIMENSIONS, SALE_IDS
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
@@ -16,25 +17,17 @@ SKETCH_LOG_REGISTERS = 14
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per text or integer column: its nulls, exact distinct values and range; for text, of lengths.
 
-    All columns share one scan and one shuffle, which carries each task's values only once.
+    Each column is counted by itself, so a columnar file is still read only once in all.
     """
 
-    def cell(name: str, kind: str) -> Column:
-        text, number = (F.col(name), F.lit(None)) if kind == "string" else (F.lit(None), F.col(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            text.cast("string").alias("text"),
-            number.cast("bigint").alias("number"),
-        )
+    def counted_values(name: str, kind: str) -> DataFrame:
+        size = F.length(name) if kind == "string" else F.col(name)
+        counted = rows.groupBy(name).count().select(F.lit(name), "count", size.cast("bigint"))
+        return counted.toDF("column_name", "count", "size")
 
-    cells = rows.select(F.inline(F.array(*(cell(name, kind) for name, kind in rows.dtypes))))
-    size = F.coalesce("number", F.length("text")).alias("size")
-    values = cells.groupBy(*cells.columns).count().select("column_name", "count", size)
-    every_column = rows.sparkSession.range(1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name")
-    )
+    every_column = placeholders(rows.sparkSession, "column_name", rows.columns)
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        stack(every_column, *(counted_values(name, kind) for name, kind in rows.dtypes))
         .groupBy("column_name")
         .agg(
             total("count").alias("row_count"),

@@ -9,6 +9,7 @@ from forecourt.functions.dates import sale_date
 from forecourt.functions.measures import totals
 from forecourt.operators.skew import lookup
 from forecourt.schema import BRANCH
+from forecourt.sources.scratch import Scratch
 
 
 def names_of(sales: DataFrame, branch_id: str) -> DataFrame:
@@ -31,12 +32,13 @@ def top_per_year(sales: DataFrame, places: int = 10) -> DataFrame:
     """Each year's best-selling branch ids with their share of the year. Ties share a place."""
     units = "total_units_sold"
     usable = sales.dropna(subset=["branch_id", "sale_year"]).withColumnRenamed("units_sold", units)
-    branches = usable.groupBy("sale_year", "branch_id").agg(*totals(units))
+    scratch = Scratch(sales.sparkSession)
+    branches = scratch.stage(usable.groupBy("sale_year", "branch_id").agg(*totals(units)))
     years = branches.groupBy("sale_year").agg(F.sum(units).alias("year_units"))
     # Distinct totals are ranked instead of branches, since any number of branches may tie. Spark
     # applies the row number limit ahead of the shuffle, so no task receives a whole year.
     descending = Window.partitionBy("sale_year").orderBy(F.desc(units))
-    leading = (
+    leading = scratch.stage(
         branches.groupBy("sale_year", units)
         .count()
         .withColumn("position", F.row_number().over(descending))

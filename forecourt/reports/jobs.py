@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.reports import branches, dealers, deliveries, prices, sales, star
+from forecourt.reports.price_index import price_index
 from forecourt.schema import DEALER, GOLD_TABLES, MODEL
 from forecourt.sources.data_folder import DataFolder
 
@@ -67,7 +68,7 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price of the same car at the same dealer moves from month to month."""
-    return prices.price_index(DataFolder(spark, data_dir).bronze())
+    return price_index(DataFolder(spark, data_dir).bronze())
 
 
 def late_sales_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
-"""What a car costs: spread, outliers and movement over time."""
+"""What a car costs: the spread of prices, and those too far out to be true."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import has_month
 from forecourt.functions.measures import is_priced, rev_per_unit
 from forecourt.operators.median import lower_medians
-from forecourt.operators.skew import fits_broadcast, lookup
+from forecourt.operators.skew import lookup
 from forecourt.schema import MEASURES, SALE_IDS
 from forecourt.sources.scratch import Scratch
 
@@ -16,9 +15,6 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # An estimated quantile is off by at most 1/QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 1000
 
-_MONTH = ["sale_year", "sale_month"]
-_MODEL_MONTH = ["model_id", *_MONTH]
-
 
 def price_quantiles(sales: DataFrame) -> DataFrame:
     """The estimated low, middle and high price per car of each make and year."""
@@ -51,61 +47,3 @@ def price_outliers(sales: DataFrame, factor: float = 4) -> DataFrame:
             F.when(too_high, "high").otherwise("low").alias("direction"),
         )
     )
-
-
-def price_index(sales: DataFrame, sweeps: int = 10) -> DataFrame:
-    """A monthly price index, 100 in the first month, that the mix of models and dealers can't move.
-
-    The log price is split into a model, a dealer and a month effect by backfitting: each sweep
-    sets the three in turn to the mean of what the other two leave unexplained.
-
-    Sales are summed into cells of model, dealer and month, which are shuffled by dealer once. A
-    sweep finds the dealer effects where the cells lie and passes on just a model-by-month grid.
-    """
-    scratch = Scratch(sales.sparkSession)
-    cells = (
-        sales.where(is_priced() & has_month())
-        .dropna(subset=["model_id", "dealer_id"])
-        .groupBy("dealer_id", *_MODEL_MONTH)
-        .agg(F.count("*").alias("sale_rows"), F.avg(F.log(rev_per_unit())).alias("log_price"))
-        .repartition("dealer_id")
-        .sortWithinPartitions("dealer_id")
-        .persist()
-    )
-    price, model, dealer, month = map(F.col, ["log_price", "model", "dealer", "month"])
-    dealer_effect = _mean(price - model - month, "dealer_id")
-    month_effect = _mean(price - model, *_MONTH)
-    model_effect = _mean(price - month, "model_id")
-    net_of_dealers = [
-        F.sum("sale_rows").alias("sale_rows"),
-        _mean(price - dealer).alias("log_price"),
-        F.any_value(model).alias("model"),
-    ]
-    try:
-        start = cells.withColumns(dict.fromkeys(["model", "dealer"], F.lit(0.0)))
-        grid = start.groupBy(*_MODEL_MONTH).agg(*net_of_dealers).withColumn("month", F.lit(0.0))
-        for _ in range(sweeps):
-            effects = scratch.stage(grid.select(*_MODEL_MONTH, model_effect.alias("model"), month))
-            fitted = lookup(cells, effects, _MODEL_MONTH).withColumn("dealer", dealer_effect)
-            grid = fitted.groupBy(*_MODEL_MONTH).agg(*net_of_dealers)
-            if fits_broadcast(effects):
-                grid = grid.coalesce(1)
-            grid = grid.withColumn("month", month_effect)
-        months = scratch.stage(
-            grid.groupBy(*_MONTH).agg(
-                F.sum("sale_rows").alias("sale_rows"), F.any_value(month).alias("month")
-            )
-        )
-    finally:
-        cells.unpersist()
-    earliest = months.agg(F.min_by(month, F.struct(*_MONTH))).scalar()
-    return months.select(*_MONTH, "sale_rows", (100 * F.exp(month - earliest)).alias("price_index"))
-
-
-def _mean(value: Column, *within: str) -> Column:
-    """The mean over the sales that rows stand for: an aggregate, or a window if given columns."""
-    weighted, weight = F.sum(value * F.col("sale_rows")), F.sum("sale_rows")
-    if not within:
-        return weighted / weight
-    group = Window.partitionBy(*within)
-    return weighted.over(group) / weight.over(group)

@@ -14,7 +14,8 @@ from forecourt.schema import (
     Dimension,
     DimensionTables,
 )
-from forecourt.sources.files import Files, unique_name
+from forecourt.sources.files import unique_name
+from forecourt.sources.parquet import stream_parquet
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.warehouse import Warehouse
 
@@ -43,15 +44,8 @@ class DataFolder:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each of its files once."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Files(self.spark).is_folder(self.path(table)):
-            return reader.parquet(self.path(table))
-        # A stream takes a folder or a glob, so a single file is named by a glob of one choice.
-        return reader.parquet(self.path(f"{{{table}}}"))
+    def stream(self, table: str) -> DataFrame:
+        return stream_parquet(self.spark, self.path(table), SCHEMAS[table])
 
     def bronze(self) -> DataFrame:
         return self.read(BRONZE)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.schema import SALES_SCHEMA, require_columns
+from forecourt.sources.files import Files
+
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 # Headers of the sales system's own extracts that differ from ours by more than their case.
 EXTRACT_HEADERS = {
@@ -30,6 +36,18 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return sales
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder or file as a stream that picks up each file once.
+
+    A backlog is cut into micro-batches that suit the cluster, so a failure loses only one of them.
+    """
+    if not Files(spark).is_folder(path):
+        # A stream takes a folder or a glob, so a single file is named by a glob of one choice.
+        path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
+    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def query_path(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet folder read by SQL on its path, with no catalog entry."""
     return spark.sql(f"SELECT * FROM parquet.`{path.replace('`', '``')}`")

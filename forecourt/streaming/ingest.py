@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.measures import totals
+from forecourt.operators.stacking import stack
 from forecourt.plans.silver import to_silver
 from forecourt.schema import SALES_COLUMNS
 from forecourt.session import in_parallel
@@ -46,13 +47,8 @@ def landing_account(warehouse: Warehouse) -> DataFrame:
     )
     good = sales.select("file_name", F.lit(1).alias("good_records"), "revenue")
     bad = rejects.select("file_name", F.lit(1).alias("bad_records"))
-    return (
-        files.select("file_name")
-        .unionByName(good, allowMissingColumns=True)
-        .unionByName(bad, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(*totals("good_records", "bad_records", "revenue"))
-    )
+    records = stack(files.select("file_name"), good, bad)
+    return records.groupBy("file_name").agg(*totals("good_records", "bad_records", "revenue"))
 
 
 def append_silver(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -11,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
 
-# No stream here may forget a key, so state is kept on disk rather than on the executors' heaps,
-# and only each batch's changes are uploaded.
+# No stream here may forget a key, so state is kept on disk rather than on the executors' heaps.
+# Only each batch's changes are uploaded, and no extra read is spent on counting the keys.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
