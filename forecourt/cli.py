@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.learning import jobs as learning_jobs
 from forecourt.plans import jobs as load_jobs
-from forecourt.plans import mart, repairs, status
+from forecourt.plans import date_calendar, mart, repairs, status
 from forecourt.plans.options import LoadOptions
 from forecourt.quality import jobs as quality_jobs
 from forecourt.reports import jobs as report_jobs
-from forecourt.schema import DELIVERY_SCHEMA, DIMENSIONS, GOLD_SCHEMAS
+from forecourt.schema import DELIVERY_SCHEMA, DIMENSIONS, GOLD_SCHEMAS, GOLD_TABLES
 from forecourt.sources.landing import read_csv_folder
 from forecourt.sources.parquet import read_bronze, stream_parquet
 from forecourt.sources.warehouse import Warehouse
@@ -67,11 +67,24 @@ def _adopt(args: argparse.Namespace) -> None:
 
 
 def _repair(args: argparse.Namespace) -> None:
-    """Collapse members that share an id and drop the copies of facts with a null key."""
+    """Mend repeated and missing members, copies of facts with a null key, and stale prices."""
     warehouse = _warehouse(args)
     for dimension in DIMENSIONS:
         repairs.collapse_duplicate_members(warehouse, dimension)
+        repairs.add_placeholder_members(warehouse, dimension)
     repairs.drop_null_key_copies(warehouse)
+    repairs.recompute_unit_prices(warehouse)
+    warehouse.discard_superseded(keep=1)
+
+
+def _purge(args: argparse.Namespace) -> None:
+    """Set aside the facts whose sales a full extract no longer holds."""
+    repairs.drop_cancelled_facts(read_bronze(_spark(), args.source), _warehouse(args))
+
+
+def _calendar(args: argparse.Namespace) -> None:
+    """Build the calendar of the date dimension from the dates in a bronze folder."""
+    date_calendar.build_calendar(read_bronze(_spark(), args.source), _warehouse(args))
 
 
 def _status(args: argparse.Namespace) -> None:
@@ -79,6 +92,14 @@ def _status(args: argparse.Namespace) -> None:
     status.table_summary(_warehouse(args)).show(truncate=False)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of old table versions, which may be deleted to free their space."""
+    warehouse = _warehouse(args)
+    for table in GOLD_TABLES:
+        for folder in warehouse.superseded(table, args.keep):
+            print(folder)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder, and show or save its result."""
     result = ready_made_jobs()[args.job](_spark(), args.data_dir)
@@ -111,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("source", help="where the input lies")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("warehouse", help="root folder of the warehouse")
-    target.add_argument("--name", help="prefix of its catalog schemas; by default the folder's name")
+    target.add_argument("--name", help="prefix of its catalog schemas, if not the folder's name")
     merging = argparse.ArgumentParser(add_help=False)
     merging.add_argument("--strict", action="store_true", help="fail on ambiguous rows")
     merging.add_argument("--null-safe", action="store_true", help="let null ids match each other")
@@ -135,7 +156,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, at an interval such as '1 hour'")
     add("adopt", _adopt, source, target).add_argument("table", choices=GOLD_SCHEMAS)
     add("repair", _repair, target)
+    add("purge", _purge, source, target)
+    add("calendar", _calendar, source, target)
     add("status", _status, target)
+    superseded = add("superseded", _superseded, target)
+    superseded.add_argument("--keep", type=int, default=3, help="newest versions to leave out")
     run = add("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir", help="folder of input tables")

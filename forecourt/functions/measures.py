@@ -1,4 +1,4 @@
-"""Arithmetic on revenue and units."""
+"""Arithmetic on revenue, units and counts."""
 
 from __future__ import annotations
 
@@ -29,3 +29,10 @@ def total(value: Column | str) -> Column:
 def totals(*names: str) -> list[Column]:
     """The `total` of each named column, under the same name."""
     return [total(name).alias(name) for name in names]
+
+
+def most_frequent(value: str, count: str = "count") -> tuple[Column, Column]:
+    """Aggregates: the non-null value with the highest count, smallest on a tie, and that count."""
+    ranked = F.struct((-F.col(count)).alias("rarity"), F.col(value))
+    best = F.min(F.when(F.isnotnull(value), ranked))
+    return best[value], -best["rarity"]

@@ -48,7 +48,8 @@ def forecast_units(sales: DataFrame, year: int) -> DataFrame:
         grid.join(sold, cell, "left")
         .join(actual, cell, "left")
         .join(_market(history), "sale_month", "left")
-        .select(*cell, or_zero("actual_units").alias("actual_units"), forecast.alias("forecast_units"))
+        .withColumns({"actual_units": or_zero("actual_units"), "forecast_units": forecast})
+        .select(*cell, "actual_units", "forecast_units")
     )
 
 

@@ -77,7 +77,8 @@ def fit_price_model(sales: DataFrame) -> PriceModel:
             F.count("*").alias("sale_rows"), F.avg("log_price").alias("log_price")
         )
     )
-    median = ((F.percentile("bin", 0.5, F.col("sale_rows")) + 0.5) / BINS_PER_LOG_UNIT).alias("level")
+    middle_bin = F.percentile("bin", 0.5, F.col("sale_rows"))
+    median = ((middle_bin + 0.5) / BINS_PER_LOG_UNIT).alias("level")
     # Percentiles rather than extremes, so that a few mistyped years cannot tilt the trend.
     span = F.percentile(_month_number(), [0.01, 0.99], F.col("sale_rows"))
     levels, (default_level, months) = in_parallel(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -33,8 +35,8 @@ def segment_dealers(sales: DataFrame, segments: int = 4) -> DataFrame:
 
     scaled = [_standardised(feature, *scale) for feature, scale in zip(features, scales)]
     points = dealers.withColumn("features", array_to_vector(F.array(*scaled)))
-    settings = {"k": segments, "predictionCol": "segment", "initSteps": 5, "maxIter": 50, "tol": 0.01}
-    fits = [lambda seed=seed: KMeans(seed=seed, **settings).fit(points) for seed in range(STARTS)]
+    k_means = KMeans(k=segments, predictionCol="segment", initSteps=5, maxIter=50, tol=0.01)
+    fits = [partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(STARTS)]
     best = min(in_parallel(sales.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -6,8 +6,6 @@ grows with the logarithm of a chain's length, and no step adds links.
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,30 +20,27 @@ def smallest_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = scratch.stage(links.select(*ends).where("node != root").distinct())
-    steps, idle = cycle([_small_star, _large_star]), 0
-    while idle < 2:
-        moved = next(steps)(edges)
-        if moved.where("moved").isEmpty():
-            idle += 1
-        else:
-            edges, idle = scratch.stage(moved.select("node", "root").distinct()), 0
+    while not _are_stars(edges):
+        for step in (_small_star, _large_star):
+            edges = scratch.stage(step(edges).distinct())
     return edges
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node points to a single root, and no root points further."""
+    ends = edges.select("node", F.lit(1).alias("roots")).union(edges.select("root", F.lit(0)))
+    per_node = ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.count("*").alias("edges"))
+    return per_node.where("roots > 0 AND edges > 1").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let every edge skip ahead to the lowest node that its own root points to."""
     onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return lookup(edges, onward, ["root"]).select(
-        "node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved")
-    )
+    return lookup(edges, onward, ["root"]).select("node", F.nvl("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Where a node points to several roots, keep the lowest and point the others to that."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = F.col("root") != F.col("lowest")
-    return lookup(edges, lowest, ["node"]).select(
-        F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
-        F.col("lowest").alias("root"),
-        moved.alias("moved"),
-    )
+    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return lookup(edges, lowest, ["node"]).select(node, "lowest").toDF("node", "root")

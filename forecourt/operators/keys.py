@@ -17,11 +17,6 @@ def next_key(key: str) -> Column:
     return or_zero(F.max(key)) + 1
 
 
-def next_keys(table: DataFrame, keys: Sequence[str]) -> dict[str, int]:
-    """The `next_key` of each key column, from one scan."""
-    return table.agg(*(next_key(key).alias(key) for key in keys)).first().asDict()
-
-
 def with_sparse_keys(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
     """Number the rows from `start`, with gaps, at no cost: each task counts in its own range.
 

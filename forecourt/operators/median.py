@@ -31,7 +31,8 @@ def lower_medians(rows: DataFrame, by: str, value: str, scratch: Scratch) -> Dat
         .where(F.col("_wanted").between(1, size))
         .drop("count")
     )
-    nearby = lookup(binned, middle_bins, [by, "_bin"], "inner").groupBy(by, value, "_wanted").count()
+    in_middle_bin = lookup(binned, middle_bins, [by, "_bin"], "inner")
+    nearby = in_middle_bin.groupBy(by, value, "_wanted").count()
     reached = F.col("_reached")
     return scratch.stage(
         running_totals(nearby, [by], [value], {"_reached": "count"}, scratch)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import fits_broadcast, join_on, lookup
+from forecourt.operators.sizes import fits_broadcast, hashed_if_it_fits
+from forecourt.operators.skew import join_on, lookup
 from forecourt.sources.scratch import Scratch
 
 
@@ -61,7 +62,7 @@ def upsert(
         F.count("*").alias("_offers"), *(F.any_value(name).alias(name) for name in values)
     )
     stored = _stored_keys(target, keyed, on, null_safe).withColumn("_matched", F.lit(True))
-    offers = join_on(offers, stored, on, "left", null_safe=null_safe)
+    offers = join_on(offers, hashed_if_it_fits(stored), on, "left", null_safe=null_safe)
     if batch:
         follows_another = F.col(batch) > F.min(batch).over(Window.partitionBy(*on))
         offers = offers.withColumn("_matched", F.col("_matched") | follows_another)
@@ -97,7 +98,7 @@ def overwrite(
 def unmatched(source: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of `source`, which has one per key, whose key is null or not in `target`."""
     stored = _stored_keys(target, source, on, null_safe=False)
-    return source.join(stored, list(on), "left_anti").select(*source.columns)
+    return source.join(hashed_if_it_fits(stored), list(on), "left_anti").select(*source.columns)
 
 
 def replace_by_key(

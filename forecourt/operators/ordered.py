@@ -39,7 +39,8 @@ def running_totals(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .withColumn("_inherited", F.when(F.row_number().over(slices) > 1, sums_before))
     )
-    so_far = Window.partitionBy(_SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     columns = {
         name: or_zero(F.sum(amount).over(so_far)) + or_zero(f"_inherited.{name}")
         for name, amount in amounts.items()

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizes import fits_broadcast, hashed_if_it_fits
 from forecourt.session import shuffle_partitions
 
 # A key counts as hot from about this many rows; the session setting overrides the default.
@@ -18,17 +19,6 @@ MIN_SALTS = 256
 COPIES_PER_CHUNK = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, taken from file sizes without running a job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is under the size limit at which this session broadcasts a join side."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for rows with a hot key, or None if no key is hot.
 
@@ -76,8 +66,10 @@ def lookup(
     Beyond the limit hot keys are salted: their rows spread over many tasks, and their few table
     rows are copied to each. `skewed_like` is a cheaper frame in which to look for the hot keys.
     """
-    sampled = rows if skewed_like is None else skewed_like
-    is_hot = None if fits_broadcast(table) else find_hot_keys(sampled, on)
+    is_hot = None
+    if not fits_broadcast(table):
+        table = hashed_if_it_fits(table)
+        is_hot = find_hot_keys(rows if skewed_like is None else skewed_like, on)
     if is_hot is None:
         return join_on(rows, table, on, how, null_safe=null_safe)
 

@@ -7,22 +7,21 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizes import estimated_bytes
 from forecourt.operators.skew import lookup
 from forecourt.operators.stacking import stack
 from forecourt.schema import DIMENSIONS, Dimension, DimensionTables
 
 
-def with_keys(
-    sales: DataFrame,
-    dimensions: DimensionTables,
-    how: str = "left",
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add the key of each dimension row with the sale's id: one row per combination of matches."""
-    keyed, sampled = sales, sales if skewed_like is None else skewed_like
-    for dimension, table in dimensions.items():
-        keys = table.select(dimension.id, dimension.key)
-        keyed = lookup(keyed, keys, [dimension.id], how, skewed_like=sampled)
+def with_keys(sales: DataFrame, dimensions: DimensionTables, how: str = "left") -> DataFrame:
+    """Add the key of each dimension row with the sale's id: one row per combination of matches.
+
+    The small dimensions go first, so that their ids have become numbers before any shuffle.
+    """
+    keys = {each.id: table.select(each.id, each.key) for each, table in dimensions.items()}
+    keyed = sales
+    for member_id in sorted(keys, key=lambda name: estimated_bytes(keys[name])):
+        keyed = lookup(keyed, keys[member_id], [member_id], how, skewed_like=sales)
     return keyed
 
 
@@ -53,6 +52,14 @@ def across_dimensions(
     return stack(*parts)
 
 
+def keys_and_ids(dimensions: DimensionTables) -> DataFrame:
+    """The rows of all the dimensions as `dimension`, `member_key` and `member_id`."""
+    return across_dimensions(
+        lambda each: dimensions[each].select(each.key, each.id).toDF("member_key", "member_id"),
+        dimensions,
+    )
+
+
 def attribute_of(dimension: Dimension) -> Column:
     """The dimension's attribute column, or a null text if it has none."""
     return F.col(dimension.attribute) if dimension.attribute else F.lit(None).cast("string")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.keys import next_key, next_keys, with_dense_keys, with_sparse_keys
+from forecourt.operators.keys import next_key, with_dense_keys, with_sparse_keys
 from forecourt.operators.merge import upsert
+from forecourt.operators.stacking import stack
 from forecourt.operators.star import across_dimensions, attribute_of
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
-from forecourt.schema import Dimension
+from forecourt.schema import FACT_TABLE, Dimension
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
 
@@ -36,39 +37,53 @@ def load_dimension(
     *,
     loads: Sequence[str] = (),
     batch: str | None = None,
-    min_key: int = 1,
 ) -> DataFrame:
     """Build the dimension, or merge into it if its table exists, and return it as published.
 
     A known id keeps its keys and takes its new name. If it comes under several names none can
     win: the stored rows stay and the members go to the side output 'ambiguous'. Every other member
-    is added, under a key above all stored ones and at least `min_key`.
+    is added under a new key.
 
     `loads` are recorded as applied together with the change. With `batch`, the column's values
     count as one load each, in ascending order.
     """
     source = silver.select(*dimension.member_columns, *([batch] if batch else [])).distinct()
+    if not batch and not warehouse.exists(dimension.table):
+        return publish_members(warehouse, dimension, None, source, options, loads=loads)
+    stored = warehouse.read_or_empty(dimension.table, dimension.schema)
     with Scratch(warehouse.spark) as scratch:
+        on, null_safe = [dimension.id], options.null_safe
+        merge = upsert(stored, source, on, scratch, batch=batch, null_safe=null_safe)
+        if options.strict:
+            merge.require_unambiguous()
+        set_aside = {"ambiguous": merge.ambiguous} if dimension.attribute else {}
+        return publish_members(
+            warehouse, dimension, merge.kept, merge.added, options, loads=loads, set_aside=set_aside
+        )
 
-        def numbered(new: DataFrame, start: int) -> DataFrame:
-            if options.dense_keys:
-                return with_dense_keys(new, dimension.key, scratch, start)
-            return with_sparse_keys(new, dimension.key, start)
-
-        if batch or warehouse.exists(dimension.table):
-            stored = warehouse.read_or_empty(dimension.table, dimension.schema)
-            start = max(min_key, *next_keys(stored, [dimension.key]).values())
-            merge = upsert(
-                stored, source, [dimension.id], scratch, batch=batch, null_safe=options.null_safe
-            )
-            if options.strict:
-                merge.require_unambiguous()
-            rows = merge.kept.unionByName(numbered(merge.added, start))
-            set_aside = {"ambiguous": merge.ambiguous} if dimension.attribute else {}
+
+def publish_members(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    kept: DataFrame | None,
+    added: DataFrame,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    *,
+    loads: Sequence[str] = (),
+    set_aside: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Publish the `kept` rows under their keys and the `added` members under new, higher ones."""
+    start = _first_free_key(warehouse, dimension)
+    floor = start if warehouse.exists(FACT_TABLE) else 0
+    with Scratch(warehouse.spark) as scratch:
+        if options.dense_keys:
+            numbered = with_dense_keys(added, dimension.key, scratch, start)
         else:
-            rows, set_aside = numbered(source, min_key), {}
-        warehouse.publish(dimension.table, rows, loads=loads, side_outputs=set_aside)
-    return warehouse.read(dimension.table)
+            numbered = with_sparse_keys(added, dimension.key, start)
+        rows = numbered if kept is None else kept.unionByName(numbered)
+        return warehouse.publish(
+            dimension.table, rows, loads=loads, side_outputs=set_aside, key_floor=floor
+        )
 
 
 def with_stored_key(after: DataFrame, before: DataFrame, dimension: Dimension) -> DataFrame:
@@ -76,3 +91,17 @@ def with_stored_key(after: DataFrame, before: DataFrame, dimension: Dimension) -
     first_added = before.agg(next_key(dimension.key)).scalar()
     key = F.col(dimension.key)
     return after.withColumn("stored_key", F.when(key < first_added, key))
+
+
+def _first_free_key(warehouse: Warehouse, dimension: Dimension) -> int:
+    """The number above every key that the dimension or the fact holds.
+
+    An adopted fact may have outlived a member, whose key no new member must inherit. Later facts
+    take their keys from the dimension, so the fact is scanned only until a floor is on record.
+    """
+    floor = warehouse.version(dimension.table).key_floor
+    tables = [dimension.table] if floor else [dimension.table, FACT_TABLE]
+    used = [warehouse.read(name).select(dimension.key) for name in tables if warehouse.exists(name)]
+    if not used:
+        return 1
+    return max(floor, stack(*used).agg(next_key(dimension.key)).first()[0])

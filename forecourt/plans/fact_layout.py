@@ -1,0 +1,63 @@
+"""How the fact is stored, and so how much of it a load must read and write again.
+
+A small fact is one folder. A large one gets a partition per date key. That key is one of the four
+on which facts are matched, so a load needs only the partitions of the dates that its sales name.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.operators.sizes import estimated_bytes
+from forecourt.schema import DATE, FACT_SCHEMA, FACT_TABLE
+from forecourt.sources.warehouse import Warehouse
+
+# Below this size, a few years of daily partitions would be files too small to read efficiently.
+PARTITIONED_BYTES_SETTING = "spark.forecourt.partitionedFactBytes"
+DEFAULT_PARTITIONED_BYTES = 32 * 2**30
+# More date ids than half a century has days are no calendar, and would swamp the catalog.
+MAX_DATES = 20_000
+
+
+def facts_in_reach(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored facts that must be written again along with the facts of these sales."""
+    stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
+    if not warehouse.version(FACT_TABLE).partition_by:
+        return stored
+    dates = sales.select(DATE.id).distinct().join(warehouse.read(DATE.table), DATE.id, "left")
+    # One row per partition. As literals, the keys let the catalog prune before any file is listed.
+    keys = [key for (key,) in dates.select(DATE.key).distinct().collect()]
+    in_reach = F.col(DATE.key).isin([key for key in keys if key is not None])
+    return stored.where(in_reach | F.isnull(DATE.key) if None in keys else in_reach)
+
+
+def publish_facts(
+    rows: DataFrame,
+    sales: DataFrame,
+    warehouse: Warehouse,
+    *,
+    loads: Sequence[str] = (),
+    set_aside: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Put `rows` in place of the `facts_in_reach` of the sales, and read the whole fact back."""
+    return warehouse.publish(
+        FACT_TABLE,
+        rows,
+        partition_by=DATE.key if _is_worth_partitioning(sales, warehouse) else None,
+        keep_other_partitions=True,
+        loads=loads,
+        side_outputs=set_aside,
+    )
+
+
+def _is_worth_partitioning(sales: DataFrame, warehouse: Warehouse) -> bool:
+    if warehouse.version(FACT_TABLE).partition_by:
+        return True
+    limit = warehouse.spark.conf.get(PARTITIONED_BYTES_SETTING, str(DEFAULT_PARTITIONED_BYTES))
+    size = estimated_bytes(sales)
+    if warehouse.exists(FACT_TABLE):
+        size += estimated_bytes(warehouse.read(FACT_TABLE))
+    return size >= int(limit) and warehouse.read(DATE.table).count() <= MAX_DATES

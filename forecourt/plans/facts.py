@@ -11,16 +11,10 @@ from forecourt.functions.logic import any_null
 from forecourt.functions.measures import rev_per_unit
 from forecourt.operators.merge import replace_by_key, upsert
 from forecourt.operators.star import one_key_per_id, with_keys
+from forecourt.plans.fact_layout import facts_in_reach, publish_facts
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
 from forecourt.plans.silver import to_silver
-from forecourt.schema import (
-    FACT_COLUMNS,
-    FACT_KEYS,
-    FACT_SCHEMA,
-    FACT_TABLE,
-    SALE_IDS,
-    DimensionTables,
-)
+from forecourt.schema import FACT_COLUMNS, FACT_KEYS, FACT_TABLE, DimensionTables
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
 
@@ -46,13 +40,11 @@ def load_fact(
     rows, set_aside = keyed.select(*FACT_COLUMNS, *([batch] if batch else [])), {}
     with Scratch(warehouse.spark) as scratch:
         if batch or warehouse.exists(FACT_TABLE):
-            stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
-            merge = upsert(stored, rows, FACT_KEYS, scratch, batch=batch)
+            merge = upsert(facts_in_reach(silver, warehouse), rows, FACT_KEYS, scratch, batch=batch)
             if options.strict:
                 merge.require_unambiguous()
             rows, set_aside = merge.kept.unionByName(merge.added), {"ambiguous": merge.ambiguous}
-        warehouse.publish(FACT_TABLE, rows, loads=loads, side_outputs=set_aside)
-    return warehouse.read(FACT_TABLE)
+        return publish_facts(rows, silver, warehouse, loads=loads, set_aside=set_aside)
 
 
 def load_summed_fact(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -63,18 +55,15 @@ def load_summed_fact(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     dimensions = warehouse.dimensions()
     sums = (
-        sales.groupBy(*SALE_IDS)
+        with_keys(sales, dimensions, "inner")
+        .groupBy(*FACT_KEYS)
         .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
         .withColumn("rev_per_unit", rev_per_unit())
     )
-    # A key belongs to one id, so summing before the lookup equals summing after it.
-    offers = with_keys(sums, dimensions, "inner", skewed_like=sales).select(*FACT_COLUMNS)
-    stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
     with Scratch(warehouse.spark) as scratch:
-        rows = replace_by_key(stored, scratch.stage(offers), FACT_KEYS)
+        rows = replace_by_key(facts_in_reach(sales, warehouse), scratch.stage(sums), FACT_KEYS)
         set_aside = {"held_back": unresolved_sales(sales, dimensions)}
-        warehouse.publish(FACT_TABLE, rows, side_outputs=set_aside)
-    return warehouse.read(FACT_TABLE)
+        return publish_facts(rows, sales, warehouse, set_aside=set_aside)
 
 
 def load_one_fact_per_sale(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -88,9 +77,9 @@ def load_one_fact_per_sale(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
         sales = sales.unionByName(parked, allowMissingColumns=True)
     dimensions = warehouse.dimensions()
     facts = with_keys(to_silver(sales), one_key_per_id(dimensions), "inner").select(*FACT_COLUMNS)
-    rows = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA).unionByName(facts)
-    warehouse.publish(FACT_TABLE, rows, side_outputs={"parked": unresolved_sales(sales, dimensions)})
-    return warehouse.read(FACT_TABLE)
+    rows = facts_in_reach(sales, warehouse).unionByName(facts)
+    set_aside = {"parked": unresolved_sales(sales, dimensions)}
+    return publish_facts(rows, sales, warehouse, set_aside=set_aside)
 
 
 def retry_parked_sales(warehouse: Warehouse) -> DataFrame:

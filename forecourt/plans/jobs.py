@@ -6,22 +6,26 @@ it wrote, read back.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.star import with_members
-from forecourt.plans import bronze, dimensions, facts, mart, repairs, silver, status
+from forecourt.operators.star import keys_and_ids, with_members
+from forecourt.plans import bronze, date_calendar, dimensions, facts, mart, repairs, silver, status
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
 from forecourt.schema import (
     BRANCH,
     DATE,
     DEALER,
     DIMENSION_TABLES,
+    DIMENSIONS,
     FACT_TABLE,
     FLAT_COLUMNS,
     GOLD_TABLES,
     MODEL,
     Dimension,
 )
+from forecourt.session import in_parallel
 from forecourt.sources.data_folder import BRONZE, DELIVERIES, DataFolder
 from forecourt.sources.parquet import query_path, read_bronze
 from forecourt.sources.warehouse import Warehouse
@@ -106,6 +110,12 @@ def dense_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.number_members(silver.to_silver(DataFolder(spark, data_dir).bronze()))
 
 
+def date_calendar_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each stored date key the calendar date that most of its raw sales carry."""
+    data = DataFolder(spark, data_dir)
+    return date_calendar.build_calendar(data.all_sales(), data.warehouse(DATE.table))
+
+
 def fact_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the fact from the full extract, with keys from the stored dimensions."""
     data = DataFolder(spark, data_dir)
@@ -130,6 +140,17 @@ def fact_one_per_sale_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_one_fact_per_sale(data.bronze(), data.warehouse(*DIMENSION_TABLES))
 
 
+def fact_parked_sales_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries ahead of their members, merge those, then load what had to wait."""
+    data = DataFolder(spark, data_dir)
+    warehouse, sales = data.warehouse(*DIMENSION_TABLES), data.deliveries()
+    facts.load_one_fact_per_sale(sales, warehouse)
+    merge = partial(dimensions.load_dimension, silver.to_silver(sales), warehouse)
+    in_parallel(spark, [partial(merge, dimension) for dimension in DIMENSIONS])
+    facts.retry_parked_sales(warehouse)
+    return status.facts_by_id(warehouse)
+
+
 def gold_catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the schemas, put the stored star in the catalog, and list sizes and next keys."""
     warehouse = DataFolder(spark, data_dir).warehouse(*GOLD_TABLES)
@@ -199,6 +220,25 @@ def fact_null_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.drop_null_key_copies(DataFolder(spark, data_dir).warehouse(FACT_TABLE))
 
 
+def fact_unit_price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored fact's rounded and missing prices per car with exact ones."""
+    return repairs.recompute_unit_prices(DataFolder(spark, data_dir).warehouse(FACT_TABLE))
+
+
+def fact_cancelled_sales_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the sales that the full extract no longer holds out of the stored fact."""
+    data = DataFolder(spark, data_dir)
+    return repairs.drop_cancelled_facts(data.bronze(), data.warehouse(*GOLD_TABLES))
+
+
+def star_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a member for each stored fact key that has none, and list all members afterwards."""
+    warehouse = DataFolder(spark, data_dir).warehouse(*GOLD_TABLES)
+    complete = partial(repairs.add_placeholder_members, warehouse)
+    in_parallel(spark, [partial(complete, dimension) for dimension in DIMENSIONS])
+    return keys_and_ids(warehouse.dimensions())
+
+
 def _build_dimension(data: DataFolder, dimension: Dimension) -> DataFrame:
     return dimensions.load_dimension(silver.to_silver(data.bronze()), data.warehouse(), dimension)
 

@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.keys import next_keys
 from forecourt.plans.bronze import ingest_files
 from forecourt.plans.dimensions import load_dimension
 from forecourt.plans.facts import load_fact
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
 from forecourt.plans.silver import load_silver
-from forecourt.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE, GOLD_TABLES
+from forecourt.schema import DIMENSIONS, FACT_TABLE, GOLD_TABLES, Dimension
 from forecourt.session import in_parallel
 from forecourt.sources.files import unique_name
 from forecourt.sources.parquet import read_bronze
@@ -82,16 +81,6 @@ def catch_up(
     return backlog
 
 
-def first_free_keys(warehouse: Warehouse) -> dict[str, int]:
-    """Per key column, the number above every key in the fact.
-
-    A fact can outlive its member. Numbering from here keeps a new member from inheriting it.
-    """
-    if not warehouse.exists(FACT_TABLE):
-        return dict.fromkeys(FACT_KEYS, 1)
-    return next_keys(warehouse.read(FACT_TABLE), FACT_KEYS)
-
-
 def _tables_lacking(warehouse: Warehouse, load_id: str, tables: Sequence[str]) -> list[str]:
     return [table for table in tables if load_id not in warehouse.version(table).loads]
 
@@ -103,14 +92,12 @@ def _load_star(
     batch: str | None = None,
 ) -> None:
     """Load each table in `work` from its silver rows, under its load ids. The fact comes last."""
-    dimensions = [dimension for dimension in DIMENSIONS if dimension.table in work]
-    free_keys = first_free_keys(warehouse) if dimensions else {}
-    steps = []
-    for dimension in dimensions:
+
+    def load(dimension: Dimension) -> None:
         silver, loads = work[dimension.table]
-        step = partial(load_dimension, silver, warehouse, dimension, options)
-        steps.append(partial(step, loads=loads, batch=batch, min_key=free_keys[dimension.key]))
-    in_parallel(warehouse.spark, steps)
+        load_dimension(silver, warehouse, dimension, options, loads=loads, batch=batch)
+
+    in_parallel(warehouse.spark, [partial(load, each) for each in DIMENSIONS if each.table in work])
     if FACT_TABLE in work:
         silver, loads = work[FACT_TABLE]
         load_fact(silver, warehouse, options, loads=loads, batch=batch)

@@ -1,4 +1,4 @@
-"""Repairs for the damage that repeated merges of dirty sales do to a star."""
+"""Repairs for what merges of dirty sales leave wrong in a star. All are safe to run again."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.logic import any_null
+from forecourt.functions.measures import rev_per_unit
+from forecourt.operators.merge import unmatched
 from forecourt.operators.skew import lookup, repeat_rows
-from forecourt.schema import FACT_COLUMNS, FACT_KEYS, FACT_TABLE, Dimension
+from forecourt.operators.stacking import stack
+from forecourt.operators.star import with_members
+from forecourt.schema import DATE, FACT_COLUMNS, FACT_KEYS, FACT_TABLE, SALE_IDS, Dimension
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
 
@@ -16,8 +20,40 @@ def drop_null_key_copies(warehouse: Warehouse) -> DataFrame:
     """Keep one of each fact with a null key; no merge can match those, so each adds them again."""
     fact, incomplete = warehouse.read(FACT_TABLE), any_null(FACT_KEYS)
     cleaned = fact.where(~incomplete).unionByName(fact.where(incomplete).distinct())
-    warehouse.publish(FACT_TABLE, cleaned)
-    return warehouse.read(FACT_TABLE)
+    return warehouse.publish(FACT_TABLE, cleaned)
+
+
+def recompute_unit_prices(warehouse: Warehouse) -> DataFrame:
+    """Derive every fact's price per car anew; a merge mends it only in the facts it matches."""
+    fact = warehouse.read(FACT_TABLE)
+    return warehouse.publish(FACT_TABLE, fact.withColumn("rev_per_unit", rev_per_unit()))
+
+
+def drop_cancelled_facts(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Move facts whose four ids a full extract no longer has to the side output 'cancelled'.
+
+    A merge never deletes, so a sale withdrawn at the source would stay forever. Facts stay if one
+    of their ids is unknown, or if the extract has nothing at all for their date.
+    """
+    fact = warehouse.read(FACT_TABLE)
+    described = with_members(fact, warehouse.dimensions(), *FACT_KEYS, *SALE_IDS).dropna()
+    with Scratch(warehouse.spark) as scratch:
+        covered = scratch.stage(extract.select(DATE.id).distinct())
+        grains = lookup(described, covered, [DATE.id], "left_semi").distinct()
+        cancelled = scratch.stage(unmatched(grains, extract, SALE_IDS).select(*FACT_KEYS))
+        kept, removed = (
+            lookup(fact, cancelled, FACT_KEYS, how).select(*FACT_COLUMNS)
+            for how in ("left_anti", "left_semi")
+        )
+        return warehouse.publish(FACT_TABLE, kept, side_outputs={"cancelled": removed})
+
+
+def add_placeholder_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Give each fact key without a member one with a null id, so that inner joins lose no fact."""
+    members = warehouse.read(dimension.table)
+    used = warehouse.read(FACT_TABLE).select(dimension.key).dropna().distinct()
+    missing = unmatched(used, members, [dimension.key])
+    return warehouse.publish(dimension.table, stack(members, missing))
 
 
 def collapse_duplicate_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:

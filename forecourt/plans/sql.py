@@ -26,6 +26,8 @@ FACT = ", ".join(FACT_COLUMNS)
 IDS_AND_MEASURES = ", ".join(SALE_IDS + MEASURES)
 ALL_IDS_FILLED = " AND ".join(f"{name} IS NOT NULL" for name in SALE_IDS)
 ANY_KEY_NULL = " OR ".join(f"{key} IS NULL" for key in FACT_KEYS)
+SALE_DATE = """CASE WHEN sale_year BETWEEN 1900 AND 2999
+    THEN try(make_date(sale_year, sale_month, sale_day)) END"""
 
 
 def silver_of(sales: str) -> str:
@@ -124,7 +126,7 @@ _EMPTY_STAR = ", ".join(
 JUDGED_LINES = r"""
     numbered AS (
         SELECT file_name, generate_subscripts(parts, 1)::INT AS line_no, unnest(parts) AS raw_line
-        FROM (SELECT file_name, regexp_split_to_array(csv_text, '\r?\n') AS parts FROM landing_files)
+        FROM (SELECT *, regexp_split_to_array(csv_text, '\r?\n') AS parts FROM landing_files)
     ), split AS (
         SELECT *, [
             CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END
@@ -135,9 +137,11 @@ JUDGED_LINES = r"""
         SELECT *, CASE
             WHEN NOT regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),)*') THEN 'quoting'
             WHEN len(f) <> 12 THEN 'field_count'
-            WHEN NOT list_bool_and([regexp_full_match(f[i], '(-?[0-9]+)?') FOR i IN [4, 5, 7, 8, 9]])
+            WHEN NOT list_bool_and(
+                    [regexp_full_match(f[i], '(-?[0-9]+)?') FOR i IN [4, 5, 7, 8, 9]])
                 OR (f[4] <> '' AND try_cast(f[4] AS BIGINT) IS NULL)
-                OR list_bool_or([f[i] <> '' AND try_cast(f[i] AS INT) IS NULL FOR i IN [5, 7, 8, 9]])
+                OR list_bool_or(
+                    [f[i] <> '' AND try_cast(f[i] AS INT) IS NULL FOR i IN [5, 7, 8, 9]])
                 THEN 'number'
         END AS reason
         FROM split
@@ -178,10 +182,24 @@ MERGED_DATES = _merged_members(DATE)
 NULL_SAFE_MERGED_BRANCHES = _merged_members(BRANCH, "IS NOT DISTINCT FROM")
 
 DENSE_MEMBER_KEYS = f"""
-    SELECT *, row_number() OVER (
-        PARTITION BY dimension ORDER BY member_id NULLS FIRST, member_name NULLS FIRST) AS member_key
+    SELECT *, row_number() OVER (PARTITION BY dimension
+        ORDER BY member_id NULLS FIRST, member_name NULLS FIRST) AS member_key
     FROM ({members_of("bronze_car_sales")})"""
 
+DATE_CALENDAR = f"""
+    WITH votes AS (
+        SELECT date_id, {SALE_DATE} AS sale_date, count(*) AS n
+        FROM (FROM bronze_car_sales UNION ALL BY NAME FROM incremental_car_sales) GROUP BY ALL
+    ), usual AS (
+        SELECT date_id, first(sale_date ORDER BY n DESC, sale_date) AS calendar_date,
+            max(n) / sum(n) AS agreement
+        FROM votes WHERE sale_date IS NOT NULL GROUP BY date_id)
+    SELECT dim_date_key, date_id, calendar_date, year(calendar_date)::INT AS calendar_year,
+        quarter(calendar_date)::INT AS calendar_quarter,
+        month(calendar_date)::INT AS calendar_month, isodow(calendar_date)::INT AS iso_weekday,
+        agreement
+    FROM stored_dim_date LEFT JOIN usual USING (date_id)"""
+
 FIRST_FACT = f"SELECT * FROM {offers_of('bronze_car_sales')}"
 
 MERGED_FACT = merged_fact("stored_fact_sales", offers_of("incremental_car_sales"))
@@ -202,6 +220,9 @@ _SMALLEST_KEYS = " ".join(
 )
 ONE_FACT_PER_SALE = f"SELECT {FACT} FROM {silver_of('bronze_car_sales')} {_SMALLEST_KEYS}"
 
+DELIVERED_SALES_WITH_ALL_IDS = f"""
+    SELECT {IDS_AND_MEASURES} FROM {silver_of("incremental_car_sales")} WHERE {ALL_IDS_FILLED}"""
+
 STORED_TABLE_SIZES = " UNION ALL ".join(
     [
         *(
@@ -252,9 +273,28 @@ FACT_WITH_COLLAPSED_DEALERS = f"""
         SELECT *, row_number() OVER (PARTITION BY {FACT}) AS copy_no FROM stored_fact_sales
     )
     SELECT {FACT} FROM (
-        SELECT DISTINCT copies.* REPLACE (coalesce(survivor, copies.dim_dealer_key) AS dim_dealer_key)
+        SELECT DISTINCT copies.*
+            REPLACE (coalesce(survivor, copies.dim_dealer_key) AS dim_dealer_key)
         FROM copies LEFT JOIN survivors ON copies.dim_dealer_key = survivors.dim_dealer_key)"""
 
 FACT_WITHOUT_NULL_KEY_COPIES = f"""
     SELECT {FACT} FROM stored_fact_sales
     QUALIFY NOT ({ANY_KEY_NULL}) OR row_number() OVER (PARTITION BY {FACT}) = 1"""
+
+FACT_WITH_EXACT_PRICES = f"""
+    SELECT revenue, units_sold, revenue / nullif(units_sold, 0) AS rev_per_unit, {KEYS}
+    FROM stored_fact_sales"""
+
+_SAME_IDS = " AND ".join(f"s.{name} = f.{name}" for name in SALE_IDS)
+FACT_WITHOUT_CANCELLED_SALES = f"""
+    SELECT {FACT} FROM ({described(f"{FACT}, {IDS}")}) f
+    WHERE NOT ({ALL_IDS_FILLED})
+        OR NOT EXISTS (FROM bronze_car_sales s WHERE s.date_id = f.date_id)
+        OR EXISTS (FROM bronze_car_sales s WHERE {_SAME_IDS})"""
+
+MEMBERS_WITH_PLACEHOLDERS = " UNION ALL ".join(
+    f"""SELECT DISTINCT '{each.name}' AS dimension, {each.key} AS member_key, {each.id} AS member_id
+        FROM stored_{each.table} FULL JOIN stored_fact_sales USING ({each.key})
+        WHERE {each.key} IS NOT NULL"""
+    for each in DIMENSIONS
+)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.logic import any_of
-from forecourt.functions.measures import total, totals
+from forecourt.functions.measures import totals
 from forecourt.operators.stacking import placeholders, stack
-from forecourt.operators.star import across_dimensions, with_members
+from forecourt.operators.star import across_dimensions, keys_and_ids, with_members
 from forecourt.schema import DimensionTables
 
 INTEGRITY_COUNTS = [
@@ -24,9 +24,7 @@ INTEGRITY_COUNTS = [
 
 def key_integrity(fact: DataFrame, dimensions: DimensionTables) -> DataFrame:
     """Per dimension, the facts without a member and the members without a fact or a unique id."""
-    members = across_dimensions(
-        lambda each: dimensions[each].select(each.key, each.id).toDF("key", "id"), dimensions
-    )
+    members = keys_and_ids(dimensions).toDF("dimension", "key", "id")
     used = across_dimensions(
         lambda each: fact.groupBy(each.key).count().toDF("key", "fact_rows"), dimensions
     )
@@ -54,7 +52,7 @@ def key_integrity(fact: DataFrame, dimensions: DimensionTables) -> DataFrame:
 
 
 def reconcile(sales: DataFrame, fact: DataFrame, dimensions: DimensionTables) -> DataFrame:
-    """The (dealer_id, date_id) pairs whose rows, revenue or units differ between source and gold."""
+    """The dealers and date ids whose rows, revenue or units differ between source and gold."""
     pair, figures = ["dealer_id", "date_id"], ["rows", "revenue", "units"]
 
     def side(rows: DataFrame, name: str) -> DataFrame:

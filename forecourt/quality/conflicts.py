@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import sale_date
+from forecourt.functions.measures import most_frequent
+from forecourt.functions.text import comparable_name
+from forecourt.operators.skew import lookup
 from forecourt.operators.star import across_dimensions
+from forecourt.plans.date_calendar import reported_dates
 from forecourt.schema import BRANCH, DEALER, SALE_IDS
+from forecourt.sources.scratch import Scratch
 
 
 def name_conflicts(sales: DataFrame) -> DataFrame:
@@ -16,7 +20,7 @@ def name_conflicts(sales: DataFrame) -> DataFrame:
         lambda each: sales.groupBy(*each.member_columns).count().toDF("member_id", "name", "count"),
         [BRANCH, DEALER],
     )
-    usual_name, usual_rows = _most_frequent("name")
+    usual_name, usual_rows = most_frequent("name")
     return (
         named.dropna(subset="member_id")
         .groupBy("dimension", "member_id")
@@ -30,6 +34,28 @@ def name_conflicts(sales: DataFrame) -> DataFrame:
     )
 
 
+def id_variants(sales: DataFrame) -> DataFrame:
+    """Ids that differ only in case or spaces from one used more, each of which splits a member."""
+    counted = across_dimensions(
+        lambda each: sales.groupBy(each.id).count().toDF("member_id", "sale_rows")
+    )
+    spellings = Scratch(sales.sparkSession).stage(
+        counted.withColumn("plain_id", comparable_name("member_id")).dropna(subset="plain_id")
+    )
+    same = ["dimension", "plain_id"]
+    usual_id, usual_rows = most_frequent("member_id", "sale_rows")
+    usual = (
+        spellings.groupBy(*same)
+        .agg(F.count("*").alias("ids"), usual_id.alias("usual_id"), usual_rows.alias("usual_rows"))
+        .where("ids > 1")
+    )
+    return (
+        lookup(spellings, usual, same, "inner")
+        .where("member_id != usual_id")
+        .select("dimension", "member_id", "sale_rows", "usual_id", "usual_rows")
+    )
+
+
 def repeated_grains(sales: DataFrame) -> DataFrame:
     """Combinations of the four ids on several rows, and how many different measures they carry."""
     return (
@@ -48,26 +74,4 @@ def repeated_grains(sales: DataFrame) -> DataFrame:
 
 def calendar_conflicts(sales: DataFrame) -> DataFrame:
     """Date ids typed in with more than one real date, and the date used most."""
-    usual_date, usual_rows = _most_frequent("sale_date")
-    return (
-        sales.groupBy("date_id", "sale_year", "sale_month", "sale_day")
-        .count()
-        .withColumn("sale_date", sale_date())
-        .dropna(subset=["date_id", "sale_date"])
-        .groupBy("date_id")
-        .agg(
-            F.count("*").alias("date_count"),
-            F.min("sale_date").alias("first_date"),
-            F.max("sale_date").alias("last_date"),
-            usual_date.alias("usual_date"),
-            (F.sum("count") - usual_rows).alias("other_rows"),
-        )
-        .where("date_count > 1")
-    )
-
-
-def _most_frequent(value: str) -> tuple[Column, Column]:
-    """Aggregates: the non-null value with the highest `count`, smallest on a tie, and that count."""
-    ranked = F.struct((-F.col("count")).alias("rarity"), F.col(value))
-    best = F.min(F.when(F.isnotnull(value), ranked))
-    return best[value], -best["rarity"]
+    return reported_dates(sales).where("date_count > 1").drop("usual_rows")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.silver import to_silver
-from forecourt.quality import audits, conflicts, identity, previews, profile, validation
+from forecourt.quality import arrivals, audits, conflicts, identity, previews, profile, validation
 from forecourt.schema import DATE, DEALER
 from forecourt.sources.data_folder import BRONZE, DataFolder
 from forecourt.sources.parquet import query_path, read_bronze
@@ -18,6 +18,17 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_path(spark, folders.quarantine)
 
 
+def delivery_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a delivery breaks some validation rule far more often than the full extract does."""
+    data = DataFolder(spark, data_dir)
+    return arrivals.rule_failure_drift(data.bronze(), data.deliveries())
+
+
+def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV exports that landed again under a new name, and so would load their sales twice."""
+    return arrivals.resent_files(DataFolder(spark, data_dir).landing_files())
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the range of each column of the full extract."""
     return profile.profile_columns(DataFolder(spark, data_dir).bronze())
@@ -38,6 +49,11 @@ def member_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.name_conflicts(DataFolder(spark, data_dir).bronze())
 
 
+def member_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded and recased ids, each beside the usual spelling that was probably meant."""
+    return conflicts.id_variants(DataFolder(spark, data_dir).bronze())
+
+
 def repeated_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales that the fact's four keys cannot tell apart."""
     return conflicts.repeated_grains(DataFolder(spark, data_dir).bronze())

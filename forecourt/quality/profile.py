@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.logic import any_null
-from forecourt.functions.measures import total
+from forecourt.functions.measures import total, totals
 from forecourt.operators.stacking import placeholders, stack
 from forecourt.schema import DIMENSIONS, SALE_IDS
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_LOG_REGISTERS = 14
+# Every input split yields a sketch. They are first merged in this many lots, not all in one task.
+SKETCH_LOTS = 512
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -40,20 +42,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def estimate_member_counts(sales: DataFrame) -> DataFrame:
-    """Per year, about how many different ids and id combinations occur, from fixed-size sketches."""
-
-    def distinct(*names: str) -> Column:
-        fingerprint = F.when(~any_null(names), F.xxhash64(*names))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, SKETCH_LOG_REGISTERS))
-
-    return sales.groupBy("sale_year").agg(
-        F.count("*").alias("sale_rows"),
-        distinct("branch_id").alias("branches"),
-        distinct("dealer_id").alias("dealers"),
-        distinct("date_id").alias("dates"),
-        distinct("model_id").alias("models"),
-        distinct(*SALE_IDS).alias("grains"),
+    """Per year, about how many different ids and id combinations occur, from small sketches."""
+    counted = {
+        "branches": ["branch_id"],
+        "dealers": ["dealer_id"],
+        "dates": ["date_id"],
+        "models": ["model_id"],
+        "grains": SALE_IDS,
+    }
+
+    def sketch(ids: list[str]) -> Column:
+        return F.hll_sketch_agg(F.when(~any_null(ids), F.xxhash64(*ids)), SKETCH_LOG_REGISTERS)
+
+    lots = sales.groupBy("sale_year", _lot()).agg(
+        F.count("*").alias("sale_rows"), *(sketch(ids).alias(name) for name, ids in counted.items())
     )
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    return lots.groupBy("sale_year").agg(*totals("sale_rows"), *estimates)
 
 
 def heavy_ids(sales: DataFrame, share: float = 0.01) -> DataFrame:
@@ -64,16 +69,23 @@ def heavy_ids(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """
     cut_off = 0.75 * share
     reported, tracked = int(2 / share), int(32 / share)
-    sketched = sales.agg(
+    lots = sales.groupBy(_lot()).agg(
         F.count("*").alias("sale_rows"),
         *(
-            F.expr(f"approx_top_k({each.id}, {reported}, {tracked})").alias(each.name)
+            F.expr(f"approx_top_k_accumulate({each.id}, {tracked})").alias(each.name)
             for each in DIMENSIONS
         ),
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        sketched.unpivot("sale_rows", [each.name for each in DIMENSIONS], "dimension", "top")
+        lots.unpivot("sale_rows", [each.name for each in DIMENSIONS], "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(*totals("sale_rows"), top.alias("top"))
         .select("dimension", "sale_rows", F.inline("top").alias("member_id", "estimated_rows"))
         .where(F.isnotnull("member_id") & (F.col("estimated_rows") > F.col("sale_rows") * cut_off))
         .drop("sale_rows")
     )
+
+
+def _lot() -> Column:
+    return (F.spark_partition_id() % SKETCH_LOTS).alias("lot")

@@ -2,20 +2,54 @@
 
 from __future__ import annotations
 
-from forecourt.plans.sql import ALL_IDS_FILLED, IDS, KEYS, described, members_of, offers_of
+from forecourt.plans.sql import (
+    ALL_IDS_FILLED,
+    IDS,
+    JUDGED_LINES,
+    KEYS,
+    SALE_DATE,
+    described,
+    members_of,
+    offers_of,
+)
 from forecourt.schema import DIMENSIONS, SALE_IDS, SALES_SCHEMA
 
-SALE_DATE = """CASE WHEN sale_year BETWEEN 1900 AND 2999
-    THEN try(make_date(sale_year, sale_month, sale_day)) END"""
 
-_ANY_ID_BLANK = " OR ".join(f"regexp_full_match(coalesce({name}, ''), ' *')" for name in SALE_IDS)
+def _comparable(text: str) -> str:
+    lowered = f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"nullif(trim(regexp_replace({lowered}, ' +', ' ', 'g'), ' '), '')"
+
+
+_RULES = {
+    "missing_id": " OR ".join(f"regexp_full_match(ifnull({name}, ''), ' *')" for name in SALE_IDS),
+    "missing_measure": "revenue IS NULL OR units_sold IS NULL",
+    "zero_units": "units_sold = 0",
+    "bad_date": f"({SALE_DATE}) IS NULL",
+}
+_REASONS = ", ".join(f"CASE WHEN {broken} THEN '{rule}' END" for rule, broken in _RULES.items())
 QUARANTINED_SALES = f"""
-    SELECT *, concat_ws(',',
-        CASE WHEN {_ANY_ID_BLANK} THEN 'missing_id' END,
-        CASE WHEN revenue IS NULL OR units_sold IS NULL THEN 'missing_measure' END,
-        CASE WHEN units_sold = 0 THEN 'zero_units' END,
-        CASE WHEN ({SALE_DATE}) IS NULL THEN 'bad_date' END) AS reasons
-    FROM bronze_car_sales WHERE reasons <> ''"""
+    SELECT *, concat_ws(',', {_REASONS}) AS reasons FROM bronze_car_sales WHERE reasons <> ''"""
+
+_FAILURES = " UNION ALL ".join(
+    f"""SELECT batch_no, '{rule}' AS rule, count(*) AS sale_rows,
+        count(*) FILTER ({broken}) AS failed_rows,
+        (SELECT (count(*) FILTER ({broken}) + 1) / (count(*) + 2) FROM bronze_car_sales)
+            AS usual_share
+    FROM incremental_car_sales GROUP BY batch_no"""
+    for rule, broken in _RULES.items()
+)
+RULE_FAILURE_DRIFT = f"""
+    SELECT *, (failed_rows / sale_rows - usual_share)
+        / sqrt(usual_share * (1 - usual_share) / sale_rows) > 4 AS is_unusual
+    FROM ({_FAILURES})"""
+
+RESENT_FILES = f"""
+    WITH {JUDGED_LINES}
+    SELECT file_name, landed_at, first(file_name) OVER copies AS original_name, repeated_lines
+    FROM landing_files
+    NATURAL JOIN (SELECT file_name, count(*)::INT AS repeated_lines FROM judged GROUP BY 1)
+    WINDOW copies AS (PARTITION BY csv_text ORDER BY landed_at, file_name)
+    QUALIFY original_name <> file_name"""
 
 _SIZES = {
     each.name: f"length({each.name})" if each.dataType.simpleString() == "string" else each.name
@@ -40,6 +74,18 @@ NAME_CONFLICTS = """
         first(n ORDER BY name IS NULL, n DESC, name) AS usual_rows
     FROM names WHERE member_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
+_ID_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{each.name}' AS dimension, {each.id} AS member_id, count(*) AS sale_rows,
+        {_comparable(each.id)} AS plain_id FROM bronze_car_sales GROUP BY ALL"""
+    for each in DIMENSIONS
+)
+ID_VARIANTS = f"""
+    SELECT dimension, member_id, sale_rows, first(member_id) OVER spellings AS usual_id,
+        first(sale_rows) OVER spellings AS usual_rows
+    FROM ({_ID_COUNTS}) WHERE plain_id IS NOT NULL
+    WINDOW spellings AS (PARTITION BY dimension, plain_id ORDER BY sale_rows DESC, member_id)
+    QUALIFY usual_id <> member_id"""
+
 REPEATED_GRAINS = f"""
     SELECT {IDS}, count(*) AS sale_rows, count(DISTINCT [revenue, units_sold]) AS versions,
         sum(revenue)::BIGINT AS revenue
@@ -110,7 +156,8 @@ KEY_INTEGRITY = " UNION ALL ".join(
         (SELECT count(*) FROM stored_{each.table}) AS member_rows,
         (SELECT count(*) FROM stored_{each.table} WHERE {each.id} IS NULL) AS null_id_members,
         (SELECT count({each.id}) FROM (
-            SELECT {each.id} FROM stored_{each.table} GROUP BY 1 HAVING count(*) > 1)) AS repeated_ids,
+            SELECT {each.id} FROM stored_{each.table} GROUP BY 1 HAVING count(*) > 1
+        )) AS repeated_ids,
         (SELECT count(*) FROM stored_{each.table}
             ANTI JOIN stored_fact_sales USING ({each.key})) AS unused_members"""
     for each in DIMENSIONS
@@ -136,13 +183,12 @@ SOURCE_GOLD_DIFFERENCES = f"""
     SELECT *, CASE WHEN gold_rows = 0 THEN 'source_only' WHEN source_rows = 0 THEN 'gold_only'
         ELSE 'different' END AS status
     FROM both_sides
-    WHERE source_rows <> gold_rows OR source_revenue <> gold_revenue OR source_units <> gold_units"""
+    WHERE source_rows <> gold_rows OR source_revenue <> gold_revenue
+        OR source_units <> gold_units"""
 
-DEALER_GROUPS = """
+DEALER_GROUPS = f"""
     WITH RECURSIVE names AS (
-        SELECT DISTINCT dealer_id, nullif(trim(regexp_replace(translate(dealer_name,
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g'), ' '), '')
-            AS name
+        SELECT DISTINCT dealer_id, {_comparable("dealer_name")} AS name
         FROM (
             SELECT dealer_id, dealer_name FROM bronze_car_sales
             UNION ALL SELECT dealer_id, dealer_name FROM incremental_car_sales

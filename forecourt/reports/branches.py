@@ -57,7 +57,7 @@ def top_per_year(sales: DataFrame, places: int = 10) -> DataFrame:
 
 
 def cohort_activity(sales: DataFrame) -> DataFrame:
-    """For the branches that started in each month, how many sell in each later one, and how much."""
+    """Of the branches that began in each month, how many sell in each later one, and how much."""
     monthly = (
         sales.select("branch_id", F.trunc(sale_date(), "month").alias("month"), "revenue")
         .dropna(subset=["branch_id", "month"])

@@ -42,7 +42,8 @@ def revenue_concentration(sales: DataFrame) -> DataFrame:
         .where(revenue > 0)
     )
     amounts = {"dealers_so_far": F.col("count"), "revenue_so_far": revenue * F.col("count")}
-    ladder = running_totals(dealers.groupBy(revenue).count(), [], [revenue.desc()], amounts, scratch)
+    rungs = dealers.groupBy(revenue).count()
+    ladder = running_totals(rungs, [], [revenue.desc()], amounts, scratch)
     everything = dealers.agg(F.sum(revenue)).scalar()
     return lookup(dealers, ladder, ["revenue"], "inner").select(
         "dealer_id",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.plans.date_calendar import build_calendar
 from forecourt.reports import branches, dealers, deliveries, prices, sales, star
 from forecourt.reports.price_index import price_index
-from forecourt.schema import DEALER, GOLD_TABLES, MODEL
+from forecourt.schema import DATE, DEALER, GOLD_TABLES, MODEL
 from forecourt.sources.data_folder import DataFolder
 
 
@@ -97,6 +98,13 @@ def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.revenue_cube(data.fact(), data.dimensions(DEALER, MODEL))
 
 
+def star_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored star's revenue and units per quarter, dated by a calendar from the raw sales."""
+    data = DataFolder(spark, data_dir)
+    calendar = build_calendar(data.all_sales(), data.warehouse(DATE.table))
+    return star.quarterly_sales(data.fact(), calendar)
+
+
 def star_top_models_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three models with which each dealer of the stored star earns most."""
     data = DataFolder(spark, data_dir)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import has_month
 from forecourt.functions.measures import is_priced, rev_per_unit
 from forecourt.operators.keys import with_sparse_keys
-from forecourt.operators.skew import fits_broadcast, lookup
+from forecourt.operators.sizes import fits_broadcast
+from forecourt.operators.skew import lookup
 from forecourt.sources.scratch import Scratch
 
 _MONTH = ["sale_year", "sale_month"]

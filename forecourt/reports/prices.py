@@ -31,9 +31,8 @@ def price_quantiles(sales: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame, factor: float = 4) -> DataFrame:
     """Sales priced more than `factor` times above or below the exact median of their model."""
-    priced = (
-        sales.where(is_priced()).dropna(subset="model_id").withColumn("rev_per_unit", rev_per_unit())
-    )
+    priced = sales.where(is_priced() & F.isnotnull("model_id"))
+    priced = priced.withColumn("rev_per_unit", rev_per_unit())
     medians = lower_medians(priced, "model_id", "rev_per_unit", Scratch(sales.sparkSession))
     price, median = F.col("rev_per_unit"), F.col("median")
     too_high, too_low = price > median * factor, price < median / factor

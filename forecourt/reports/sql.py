@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from forecourt.plans.sql import ALL_IDS_FILLED, IDS, described
-from forecourt.quality.sql import SALE_DATE
+from forecourt.plans.sql import ALL_IDS_FILLED, DATE_CALENDAR, IDS, SALE_DATE, described
 from forecourt.schema import FLAT_COLUMNS
 
 _SUMS = """coalesce(sum(revenue), 0)::BIGINT AS revenue,
@@ -29,7 +28,8 @@ CALENDAR_ROLLUP = f"""
 
 MAKE_SHARE_AND_GROWTH = """
     WITH monthly AS (
-        SELECT product_name, sale_year, sale_month, coalesce(sum(units_sold), 0)::BIGINT AS units_sold
+        SELECT product_name, sale_year, sale_month,
+            coalesce(sum(units_sold), 0)::BIGINT AS units_sold
         FROM bronze_car_sales WHERE sale_year IS NOT NULL AND sale_month BETWEEN 1 AND 12
         GROUP BY ALL)
     SELECT m.*,
@@ -129,7 +129,8 @@ LATENESS_BY_BATCH = f"""
 
 DEALER_NAME_HISTORY = """
     WITH per_batch AS (
-        SELECT dealer_id, batch_no, dealer_name FROM incremental_car_sales WHERE dealer_id IS NOT NULL
+        SELECT dealer_id, batch_no, dealer_name
+        FROM incremental_car_sales WHERE dealer_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY dealer_id, batch_no
             ORDER BY landed_at DESC, dealer_name DESC NULLS LAST) = 1
     ), starts AS (
@@ -158,6 +159,10 @@ REVENUE_CUBE = f"""
         dealer_id, model_category, count(*) AS fact_rows, {_SUMS}
     FROM ({FLAT_STAR}) GROUP BY CUBE (dealer_id, model_category) HAVING count(*) > 0"""
 
+QUARTERLY_SALES = f"""
+    SELECT calendar_year, calendar_quarter, count(*) AS fact_rows, {_SUMS}
+    FROM stored_fact_sales LEFT JOIN ({DATE_CALENDAR}) USING (dim_date_key) GROUP BY ALL"""
+
 TOP_MODELS_PER_DEALER = f"""
     WITH pairs AS (
         SELECT dealer_id, model_id, {_SUMS} FROM ({FLAT_STAR})

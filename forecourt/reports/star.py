@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.logic import grain_label
 from forecourt.functions.measures import totals
 from forecourt.operators.star import with_members
-from forecourt.schema import FACT_TABLE, FLAT_COLUMNS, DimensionTables
+from forecourt.schema import DATE, FACT_TABLE, FLAT_COLUMNS, DimensionTables
 from forecourt.sources.parquet import replace_folder
 from forecourt.sources.warehouse import Warehouse
 
@@ -36,7 +36,17 @@ def revenue_cube(fact: DataFrame, dimensions: DimensionTables) -> DataFrame:
     )
 
 
-def top_models_per_dealer(fact: DataFrame, dimensions: DimensionTables, places: int = 3) -> DataFrame:
+def quarterly_sales(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Facts, revenue and units per calendar quarter; those without a date form one more group."""
+    quarter, figures = ["calendar_year", "calendar_quarter"], ["revenue", "units_sold"]
+    days = fact.groupBy(DATE.key).agg(F.count("*").alias("fact_rows"), *totals(*figures))
+    dated = days.join(calendar, DATE.key, "left")
+    return dated.groupBy(*quarter).agg(*totals("fact_rows", *figures))
+
+
+def top_models_per_dealer(
+    fact: DataFrame, dimensions: DimensionTables, places: int = 3
+) -> DataFrame:
     """Each dealer's best-earning models; a tie goes to the smaller model id."""
     pair = ["dealer_id", "model_id"]
     best_first = Window.partitionBy("dealer_id").orderBy(F.desc("revenue"), "model_id")

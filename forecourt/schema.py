@@ -113,13 +113,17 @@ class SchemaMismatchError(ValueError):
     """The input lacks a declared column or holds it in another type."""
 
 
+def column_types(schema: StructType) -> dict[str, str]:
+    """Each column's name and the SQL name of its type."""
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def require_columns(rows: DataFrame, declared: StructType) -> None:
     """Raise SchemaMismatchError unless `rows` has every declared column in its declared type."""
-    found = dict(rows.dtypes)
-    expected = {field.name: field.dataType.simpleString() for field in declared}
+    found = column_types(rows.schema)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in expected.items()
+        for name, kind in column_types(declared).items()
         if found.get(name) != kind
     ]
     if problems:

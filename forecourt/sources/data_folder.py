@@ -10,6 +10,7 @@ from forecourt.schema import (
     FACT_TABLE,
     GOLD_SCHEMAS,
     LANDING_SCHEMA,
+    SALES_COLUMNS,
     SALES_SCHEMA,
     Dimension,
     DimensionTables,
@@ -53,6 +54,10 @@ class DataFolder:
     def deliveries(self) -> DataFrame:
         return self.read(DELIVERIES)
 
+    def all_sales(self) -> DataFrame:
+        """The full extract and the later deliveries, in the twelve columns they share."""
+        return self.bronze().unionByName(self.deliveries().select(*SALES_COLUMNS))
+
     def landing_files(self) -> DataFrame:
         return self.read(LANDING)
 

@@ -6,6 +6,7 @@ They go through the session's Hadoop file systems, so they reach any path that S
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +31,6 @@ class Files:
         system, target = self._open(path)
         return system.getFileStatus(target).isDirectory()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob, if any does."""
-        system, target = self._open(pattern)
-        matches = system.globStatus(target)
-        return matches[-1].getPath().toString() if matches else None
-
     def read_text(self, path: str) -> str:
         system, target = self._open(path)
         stream = system.open(target)
@@ -47,7 +42,7 @@ class Files:
     def create_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         system, target = self._open(path)
-        draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._path(target.getParent(), unique_name(".draft"))
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -57,24 +52,34 @@ class Files:
             system.delete(draft, False)
             raise FileExistsError(path)
 
+    def new_folder(self, parent: str, label: str) -> OwnFolder:
+        """A place to write to, under a name that starts with the label and is not in use."""
+        return OwnFolder(self, f"{parent}/{unique_name(label)}")
+
     def _open(self, path: str):
         target = self._path(path)
         return target.getFileSystem(self._conf), target
 
 
+@dataclass(frozen=True)
 class OwnFolder:
-    """A folder under a name that this run made up, and so the only kind it may remove."""
+    """A folder from `Files.new_folder` or inside one: the only kind that a run may remove."""
 
-    def __init__(self, files: Files, parent: str, label: str):
-        self._files = files
-        self._location = f"{parent}/{unique_name(label)}"
+    files: Files
+    path: str
 
-    @property
-    def path(self) -> str:
-        return self._location
+    def partitions(self) -> dict[str, OwnFolder]:
+        """The `column=value` folders that a partitioned write made in it, by value."""
+        system, target = self.files._open(self.path)
+        names = [entry.getPath().getName() for entry in system.listStatus(target)]
+        return {
+            name.partition("=")[2]: OwnFolder(self.files, f"{self.path}/{name}")
+            for name in names
+            if "=" in name
+        }
 
     def remove(self) -> None:
-        system, target = self._files._open(self._location)
+        system, target = self.files._open(self.path)
         system.delete(target, True)
 
 

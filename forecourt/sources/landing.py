@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.functions.csv_records import is_record, reject_reason, split_record, typed_fields
-from forecourt.operators.skew import estimated_bytes
+from forecourt.operators.sizes import estimated_bytes
 from forecourt.schema import SALES_SCHEMA
 
 SPLIT_BYTES = 128 * 2**20
@@ -15,7 +15,7 @@ LINES_PER_BLOCK = 1024
 
 
 def read_csv_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """One row per CSV file of a folder, in the landing schema. Pass `spark.read` or `readStream`."""
+    """One row per CSV file of a folder, in the landing schema, by `spark.read` or `readStream`."""
     return reader.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
@@ -25,8 +25,9 @@ def read_csv_folder(reader: DataFrameReader | DataStreamReader, path: str) -> Da
 
 def record_lines(files: DataFrame) -> DataFrame:
     """Every line that should hold a sale, with its file and number: no headers, no empty lines."""
+    numbered = F.posexplode(F.split("csv_text", r"\r?\n")).alias("at", "raw_line")
     lines = (
-        files.select("file_name", F.posexplode(F.split("csv_text", r"\r?\n")).alias("at", "raw_line"))
+        files.select("file_name", numbered)
         .where((F.col("at") > 0) & (F.col("raw_line") != ""))
         .select("file_name", (F.col("at") + 1).alias("line_no"), "raw_line")
     )
@@ -38,6 +39,11 @@ def record_lines(files: DataFrame) -> DataFrame:
     return lines.repartition(cores, "file_name", F.expr(f"line_no div {LINES_PER_BLOCK}"))
 
 
+def record_line_count(csv_text: str) -> Column:
+    """The number of a file's `record_lines`: line ends that a non-empty line follows."""
+    return F.regexp_count(csv_text, F.lit(r"\n(?!\r?\n|\z)"))
+
+
 def good_records(lines: DataFrame) -> DataFrame:
     """The lines that fit the sales schema, as `file_name` and the twelve typed columns."""
     line = F.col("raw_line")

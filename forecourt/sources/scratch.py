@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import in_parallel
-from forecourt.sources.files import Files, OwnFolder, unique_name
+from forecourt.sources.files import Files, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +35,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = OwnFolder(Files(spark), shared_folder(spark), "scratch")
+        self._folder = Files(spark).new_folder(shared_folder(spark), "scratch")
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as stored: lineage cut, size known to Spark."""

@@ -1,4 +1,4 @@
-"""The warehouse: its folders, its two schemas, and gold tables that are replaced in one step.
+"""The warehouse: its folders, its two schemas, and gold tables that change in one step.
 
 A Parquet table cannot be overwritten by a job that reads it, and a write that fails halfway would
 leave it broken. So every change is written to a new folder. Only when that is complete does a
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -17,20 +18,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.schema import DIMENSIONS, DimensionTables
+from forecourt.schema import DIMENSIONS, DimensionTables, column_types
 from forecourt.session import in_parallel
+from forecourt.sources import catalog
 from forecourt.sources.files import Files, OwnFolder, unique_name
 
 
 @dataclass(frozen=True)
-class Version:
-    """One published state of a table. Number 0 stands for a table that does not exist."""
+class Version(catalog.Layout):
+    """One published state of a table. Number 0 stands for a table that does not exist.
+
+    loads: the ids of the loads whose work it holds.
+    side_outputs: by kind, the folder of the rows that were last set aside.
+    key_floor: if not 0, no surrogate key below it may be given out.
+    """
 
     number: int = 0
-    location: str = ""
-    columns: str = ""
     loads: list[str] = field(default_factory=list)
     side_outputs: dict[str, str] = field(default_factory=dict)
+    key_floor: int = 0
 
 
 class Warehouse:
@@ -46,9 +52,10 @@ class Warehouse:
         self.root = self.files.qualified(root)
         self.name = re.sub(r"[^a-z0-9]", "_", (name or self.root.rpartition("/")[2]).lower())
         self._registered: dict[str, Version] = {}
-        self._written: dict[str, list[OwnFolder]] = defaultdict(list)
+        self._registering = threading.Lock()
+        self._written: dict[str, set[OwnFolder]] = defaultdict(set)
         for layer in ("silver", "gold"):
-            self._create_schema(layer)
+            catalog.create_schema(spark, f"{self.name}_{layer}", self.path(layer))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -58,22 +65,23 @@ class Warehouse:
 
     def version(self, table: str, number: int | None = None) -> Version:
         """The table's current version, or the one with the given number."""
-        if number is None:
-            record = self.files.last_match(self.path("gold", table, "_versions", "*.json"))
-        else:
-            record = self._record_path(table, number)
-        return Version(**json.loads(self.files.read_text(record))) if record else Version()
+        number = self._newest_number(table) if number is None else number
+        if not number:
+            return Version()
+        return Version(**json.loads(self.files.read_text(self._record_path(table, number))))
 
     def exists(self, table: str) -> bool:
-        return self.version(table).number > 0
+        return self._newest_number(table) > 0
 
     def read(self, table: str) -> DataFrame:
-        """The table by its catalog name. The frame keeps this content through later changes."""
+        """The table, by its catalog name."""
         version = self.version(table)
         if not version.number:
             raise LookupError(f"{self.root} has no table {table}")
         self._register(table, version)
-        return self.spark.table(self.catalog_name(table))
+        rows = self.spark.table(self.catalog_name(table))
+        # The catalog lists a partition column last, wherever it was declared.
+        return rows.select(*version.columns) if version.partition_by else rows
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """The table, or no rows in the given schema if it has not been built yet."""
@@ -93,81 +101,105 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         *,
+        partition_by: str | None = None,
+        keep_other_partitions: bool = False,
         loads: Iterable[str] = (),
         side_outputs: Mapping[str, DataFrame] | None = None,
-    ) -> None:
-        """Make `rows`, which may be derived from the table, its new content.
+        key_floor: int = 0,
+    ) -> DataFrame:
+        """Make `rows`, which may be derived from the table, its new content, and read it back.
 
         The rows, the ids of the `loads` they include and the `side_outputs` take effect together
         or, if anything fails, not at all.
+
+        `partition_by` names an integer column; a table that has once been partitioned stays so.
+        With `keep_other_partitions`, the rows replace only the partitions in which they fall.
         """
         previous = self.version(table)
+        partition_by = previous.partition_by or partition_by
         label = f"v{previous.number + 1}"
-        folder = OwnFolder(self.files, self.path("gold", table), label)
-        writes, set_aside = [partial(rows.write.parquet, folder.path)], {}
+        folder = self.files.new_folder(self.path("gold", table), label)
+        writes, set_aside = [partial(_write, rows, folder.path, partition_by)], {}
         for kind, side_rows in (side_outputs or {}).items():
             set_aside[kind] = self.path("set_aside", table, kind, unique_name(label))
-            writes.append(partial(side_rows.write.parquet, set_aside[kind]))
+            writes.append(partial(_write, side_rows, set_aside[kind]))
         in_parallel(self.spark, writes)
-        self._commit(table, previous, folder.path, rows.schema, loads, set_aside)
-        self._written[table].append(folder)
+
+        partitions = folder.partitions() if partition_by else {}
+        kept = previous.partitions if keep_other_partitions else {}
+        version = Version(
+            location=folder.path,
+            columns=dict(rows.dtypes),
+            partition_by=partition_by,
+            partitions=kept | {value: each.path for value, each in partitions.items()},
+            number=previous.number + 1,
+            loads=[*previous.loads, *loads],
+            side_outputs=previous.side_outputs | set_aside,
+            key_floor=max(previous.key_floor, key_floor),
+        )
+        self._commit(table, version)
+        self._written[table].update(partitions.values() if partition_by else [folder])
+        return self.read(table)
 
     def adopt(self, table: str, location: str, schema: StructType) -> None:
         """Register existing Parquet data as the table's first version, unless it has one already.
 
         Nothing is copied, and since changes go to new folders the data is never written to.
         """
+        if not self.files.exists(location):
+            raise FileNotFoundError(location)
         if not self.exists(table):
-            self._commit(table, Version(), self.files.qualified(location), schema, (), {})
+            first = Version(self.files.qualified(location), column_types(schema), number=1)
+            self._commit(table, first)
 
-    def discard_superseded(self, keep: int = 3) -> None:
-        """Free the space of versions that this very object wrote, but for each table's newest."""
-        for folders in self._written.values():
-            while len(folders) > max(keep, 1):
-                folders.pop(0).remove()
+    def superseded(self, table: str, keep: int = 3) -> list[str]:
+        """The folders in the table's own directory that none of its `keep` newest versions uses."""
+        earlier = range(1, self._newest_number(table))
+        folders = {folder for number in earlier for folder in self.version(table, number).folders}
+        home = self.path("gold", table, "")
+        unused = sorted(folders - self._folders_in_use(table, keep))
+        return [each for each in unused if each.startswith(home) and self.files.exists(each)]
 
-    def _commit(
-        self,
-        table: str,
-        previous: Version,
-        location: str,
-        schema: StructType,
-        loads: Iterable[str],
-        side_outputs: Mapping[str, str],
-    ) -> None:
-        if not self.files.exists(location):
-            raise FileNotFoundError(location)
-        version = Version(
-            number=previous.number + 1,
-            location=location,
-            columns=", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in schema),
-            loads=[*previous.loads, *loads],
-            side_outputs={**previous.side_outputs, **side_outputs},
-        )
-        record = self._record_path(table, version.number)
-        self.files.create_text(record, json.dumps(asdict(version), indent=2))
-        self._register(table, version)
+    def discard_superseded(self, keep: int = 3) -> None:
+        """Remove those `superseded` folders that this very object wrote."""
+        for table, written in self._written.items():
+            in_use = self._folders_in_use(table, keep)
+            for folder in [each for each in written if each.path not in in_use]:
+                folder.remove()
+                written.remove(folder)
+
+    def _folders_in_use(self, table: str, keep: int) -> set[str]:
+        newest = range(self._newest_number(table), 0, -1)[: max(keep, 1)]
+        return {folder for number in newest for folder in self.version(table, number).folders}
+
+    def _newest_number(self, table: str) -> int:
+        """Probe on from the last number seen, in doubling steps: a stream leaves many records."""
+        number, step = self._registered.get(table, Version()).number, 1
+        while step:
+            if self.files.exists(self._record_path(table, number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
 
     def _record_path(self, table: str, number: int) -> str:
         return self.path("gold", table, "_versions", f"{number:010d}.json")
 
-    def _create_schema(self, layer: str) -> None:
-        schema, location = f"{self.name}_{layer}", self.path(layer)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :at", {"at": location})
-        described = dict(self.spark.sql(f"DESCRIBE SCHEMA {schema}").collect())
-        if self.files.qualified(described["Location"]) != location:
-            raise ValueError(f"schema {schema} belongs to {described['Location']}; pass a name")
+    def _commit(self, table: str, version: Version) -> None:
+        record = json.dumps(asdict(version), indent=2)
+        self.files.create_text(self._record_path(table, version.number), record)
+        self._register(table, version)
 
     def _register(self, table: str, version: Version) -> None:
-        """Point the catalog at a version. The entry is external, so dropping it keeps the data."""
-        if self._registered.get(table) == version:
-            return
-        name, at = self.catalog_name(table), {"at": version.location}
-        listed = self.spark.catalog.tableExists(name)
-        if listed and self.spark.table(name).schema == StructType.fromDDL(version.columns):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :at", at)
-        else:
-            if listed:
-                self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({version.columns}) USING parquet LOCATION :at", at)
-        self._registered[table] = version
+        with self._registering:
+            if self._registered.get(table) != version:
+                previous = self.version(table, version.number - 1)
+                catalog.point_at(self.spark, self.catalog_name(table), version, previous)
+                self._registered[table] = version
+
+
+def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    if partition_by:
+        # Rebalancing gives each partition a few full files, and a large partition many tasks.
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.parquet(path, partitionBy=partition_by)

@@ -15,7 +15,7 @@ from forecourt.schema import SALES_COLUMNS
 from forecourt.session import in_parallel
 from forecourt.sources.landing import bad_records, good_records, record_lines
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.runner import append_batch, read_batches, start
+from forecourt.streaming.runner import append_batch, read_batches, start, to_folder
 
 LANDED_SALES = "bronze/landed_sales"
 LANDED_FILES = "bronze/landed_files"
@@ -24,17 +24,19 @@ UNIQUE_SALES = "bronze/unique_sales"
 STREAMED_SILVER = "silver/streamed_sales"
 
 
-def ingest_landing(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Parse each landed CSV file once: sales to bronze, bad lines to quarantine, its name to a log."""
+def ingest_landing(
+    files: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Parse each landed file once: sales to bronze, bad lines to quarantine, its name to a log."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        def append(rows: DataFrame, folder: str) -> None:
+            append_batch(rows, warehouse.path(folder), number)
+
         lines = record_lines(batch)
-        outputs = {LANDED_SALES: good_records(lines), LANDED_REJECTS: bad_records(lines)}
-        in_parallel(
-            batch.sparkSession,
-            [partial(append_batch, rows, warehouse.path(to), number) for to, rows in outputs.items()],
-        )
-        append_batch(batch.select("file_name", "landed_at"), warehouse.path(LANDED_FILES), number)
+        outputs = [(good_records(lines), LANDED_SALES), (bad_records(lines), LANDED_REJECTS)]
+        in_parallel(batch.sparkSession, [partial(append, *output) for output in outputs])
+        append(batch.select("file_name", "landed_at"), LANDED_FILES)
 
     return start(files.writeStream.foreachBatch(on_batch), warehouse, "landing", every)
 
@@ -51,10 +53,12 @@ def landing_account(warehouse: Warehouse) -> DataFrame:
     return records.groupBy("file_name").agg(*totals("good_records", "bad_records", "revenue"))
 
 
-def append_silver(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each arriving sale in its silver form. The file sink's log makes that exactly once."""
-    writer = to_silver(sales).writeStream.format("parquet")
-    return start(writer.option("path", warehouse.path(STREAMED_SILVER)), warehouse, "silver", every)
+def append_silver(
+    sales: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append each arriving sale in its silver form, exactly once."""
+    writer = to_folder(to_silver(sales), warehouse.path(STREAMED_SILVER))
+    return start(writer, warehouse, "silver", every)
 
 
 def drop_resent(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

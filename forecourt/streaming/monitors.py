@@ -21,7 +21,7 @@ MISSES_TABLE = "daily_lookup_misses"
 def track_units(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the units per branch name and year published, replacing the totals that change."""
 
-    def apply(changed: DataFrame, _: int) -> None:
+    def apply(changed: DataFrame) -> None:
         published = warehouse.read_or_empty(UNITS_TABLE, changed.schema)
         group = ["branch_name", "sale_year"]
         warehouse.publish(UNITS_TABLE, replace_by_key(published, changed, group, null_safe=True))
@@ -47,9 +47,10 @@ def track_lookup_misses(
             days = published.unionByName(added).groupBy("landed_date")
             through = F.max("through_batch").alias("through_batch")
             warehouse.publish(MISSES_TABLE, days.agg(*totals(*figures), through))
+            warehouse.discard_superseded()
 
     arrivals = sales.select("landed_at", "revenue", *SALE_IDS)
-    return start(on_changes(arrivals, warehouse, apply), warehouse, MISSES_TABLE, every)
+    return start(arrivals.writeStream.foreachBatch(apply), warehouse, MISSES_TABLE, every)
 
 
 def lookup_misses(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:

@@ -38,28 +38,31 @@ def start(
         )
 
 
+def to_folder(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer that appends to a Parquet folder. The file sink's log makes that exactly once."""
+    return rows.writeStream.format("parquet").option("path", folder)
+
+
 def on_changes(
-    changes: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame, int], None]
+    changes: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch's new or updated rows and its number to `apply`.
+    """A writer that hands each micro-batch's new or updated rows to `apply`.
 
     After a failure Spark repeats the last batch, so `apply` must be safe to run twice. The rows
     are staged first: they can then be read many times, and Spark plans joins by their true size.
     """
 
-    def on_batch(rows: DataFrame, number: int) -> None:
+    def on_batch(rows: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            apply(scratch.stage(rows), number)
+            apply(scratch.stage(rows))
         warehouse.discard_superseded()
 
     return changes.writeStream.outputMode("update").foreachBatch(on_batch)
 
 
-def append_batch(rows: DataFrame, folder: str, number: int) -> str:
+def append_batch(rows: DataFrame, folder: str, number: int) -> None:
     """Add a micro-batch to a folder as its own partition, which a repeat fills anew."""
-    partition = f"{folder}/micro_batch={number}"
-    rows.write.mode("overwrite").parquet(partition)
-    return partition
+    rows.write.mode("overwrite").parquet(f"{folder}/micro_batch={number}")
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:

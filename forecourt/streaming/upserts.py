@@ -14,24 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.logic import any_null
-from forecourt.operators.keys import next_keys, with_sparse_keys
 from forecourt.operators.merge import overwrite, unmatched
 from forecourt.operators.star import with_keys
-from forecourt.plans.mart import first_free_keys
+from forecourt.plans.dimensions import publish_members
+from forecourt.plans.fact_layout import facts_in_reach, publish_facts
 from forecourt.plans.silver import to_silver
-from forecourt.schema import (
-    DIMENSIONS,
-    FACT_COLUMNS,
-    FACT_KEYS,
-    FACT_SCHEMA,
-    FACT_TABLE,
-    SALE_IDS,
-    Dimension,
-)
+from forecourt.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEYS, SALE_IDS, Dimension
 from forecourt.session import in_parallel
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.runner import on_changes, start
+from forecourt.streaming.runner import on_changes, start, to_folder
 
 NULL_ID_SALES = "set_aside/streamed_sales/null_id"
 
@@ -40,13 +32,11 @@ def upsert_dimension(
     sales: DataFrame, warehouse: Warehouse, dimension: Dimension, every: str | None = None
 ) -> StreamingQuery:
     """Give every id in the stream its latest name, and a row under a new key if it has none."""
-    min_key = first_free_keys(warehouse)[dimension.key]
 
-    def apply(current: DataFrame, _: int) -> None:
+    def apply(current: DataFrame) -> None:
         stored = warehouse.read_or_empty(dimension.table, dimension.schema)
-        added = _new_members(current, stored, dimension, min_key)
         renamed = overwrite(stored, current, [dimension.id])
-        warehouse.publish(dimension.table, renamed.unionByName(added))
+        publish_members(warehouse, dimension, renamed, unmatched(current, stored, [dimension.id]))
 
     current = _current_members(to_silver(sales), dimension)
     return start(on_changes(current, warehouse, apply), warehouse, dimension.table, every)
@@ -58,35 +48,34 @@ def upsert_mart(
     """Keep the latest version of every sale in the star, adding its members first.
 
     Sales with a null id cannot be matched; a second stream sets them aside. Each micro-batch
-    writes a new version of the fact, so choose `every` to suit the size of that table.
+    writes the facts of its dates anew, so choose `every` to suit their number.
     """
-    free_keys = first_free_keys(warehouse)
 
     def add_members(silver: DataFrame, dimension: Dimension) -> None:
         stored = warehouse.read_or_empty(dimension.table, dimension.schema)
-        current = _current_members(silver, dimension)
-        added = _new_members(current, stored, dimension, free_keys[dimension.key])
-        warehouse.publish(dimension.table, stored.unionByName(added))
+        added = unmatched(_current_members(silver, dimension), stored, [dimension.id])
+        publish_members(warehouse, dimension, stored, added)
 
-    def apply(winners: DataFrame, _: int) -> None:
+    def apply(winners: DataFrame) -> None:
         silver = to_silver(winners)
         in_parallel(warehouse.spark, [partial(add_members, silver, each) for each in DIMENSIONS])
-        stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
+        stored = facts_in_reach(silver, warehouse)
         with Scratch(warehouse.spark) as scratch:
             offers = scratch.stage(with_keys(silver, warehouse.dimensions()).select(*FACT_COLUMNS))
             added = unmatched(offers, stored, FACT_KEYS)
-            warehouse.publish(FACT_TABLE, overwrite(stored, offers, FACT_KEYS).unionByName(added))
+            rows = overwrite(stored, offers, FACT_KEYS).unionByName(added)
+            publish_facts(rows, silver, warehouse)
 
     winners = _latest(sales, SALE_IDS, ["revenue", "units_sold", "branch_name", "dealer_name"])
-    set_aside = sales.where(any_null(SALE_IDS)).writeStream.format("parquet")
+    set_aside = to_folder(sales.where(any_null(SALE_IDS)), warehouse.path(NULL_ID_SALES))
     return [
         start(on_changes(winners, warehouse, apply), warehouse, "mart", every),
-        start(set_aside.option("path", warehouse.path(NULL_ID_SALES)), warehouse, "null_ids", every),
+        start(set_aside, warehouse, "null_ids", every),
     ]
 
 
 def _latest(sales: DataFrame, ids: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per non-null `ids`, the row that landed last; a tie goes to the greatest `values` in order."""
+    """Per non-null `ids`, the row that landed last; on a tie, the greatest `values` in order."""
     last = F.max(F.struct("landed_at", *values)).alias("last")
     return sales.dropna(subset=list(ids)).groupBy(*ids).agg(last).select(*ids, "last.*")
 
@@ -94,10 +83,3 @@ def _latest(sales: DataFrame, ids: Sequence[str], values: Sequence[str]) -> Data
 def _current_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
     member_id, *attributes = dimension.member_columns
     return _latest(silver, [member_id], attributes).select(*dimension.member_columns)
-
-
-def _new_members(
-    current: DataFrame, stored: DataFrame, dimension: Dimension, min_key: int
-) -> DataFrame:
-    start_key = max(min_key, *next_keys(stored, [dimension.key]).values())
-    return with_sparse_keys(unmatched(current, stored, [dimension.id]), dimension.key, start_key)

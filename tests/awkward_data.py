@@ -6,7 +6,7 @@ All values, the corrupted CSV lines too, are made up for the tests.
 import random
 from datetime import datetime, timedelta
 
-from forecourt.schema import DIMENSIONS, SALES_COLUMNS
+from forecourt.schema import DEALER, DIMENSIONS, SALES_COLUMNS
 from tests.support import sale
 
 # The last two sort differently by code point than by UTF-16 unit.
@@ -86,9 +86,9 @@ def _members(rng, dimension):
     ids = [*_ids(dimension)[:5], _ids(dimension)[1], None, "unused"]
     keys = [-4, 0, 1, 2, 3, 7, 2**33, 2**33 + 5]
     rng.shuffle(keys)
-    attributes = dimension.member_columns[1:]
+    named = dimension.member_columns[1:]
     return [
-        {dimension.key: key, dimension.id: member} | {name: rng.choice(NAMES) for name in attributes}
+        {dimension.key: key, dimension.id: member} | {name: rng.choice(NAMES) for name in named}
         for key, member in zip(keys, ids)
     ]
 
@@ -105,8 +105,8 @@ def _facts(rng, stored, count):
             hot = at % 9 < 3
             row[each.key] = keys[0] if hot else rng.choices(choices, [6, 6, 2, 1, 1, 6, 1, 1])[0]
         rows.append(row)
-    twin, other_twin = (stored[DIMENSIONS[1]][at]["dim_dealer_key"] for at in (1, 5))
-    doubled = [row | {"dim_dealer_key": other_twin} for row in rows if row["dim_dealer_key"] == twin]
+    twin, other_twin = (stored[DEALER][at][DEALER.key] for at in (1, 5))
+    doubled = [row | {DEALER.key: other_twin} for row in rows if row[DEALER.key] == twin]
     return rows + doubled + rng.choices(rows, k=count // 5)
 
 

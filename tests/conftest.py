@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forecourt.operators.skew import HOT_ROWS_SETTING
+from forecourt.plans.fact_layout import PARTITIONED_BYTES_SETTING
 from forecourt.sources.files import unique_name
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
@@ -15,6 +16,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_ROWS_SETTING: "20",
+    PARTITIONED_BYTES_SETTING: "0",
 }
 
 
@@ -23,6 +25,9 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        # Thousands of tiny Spark jobs finish sooner without the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -54,11 +59,24 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small rows take the paths of large ones: shuffled joins, salted keys, many slices."""
+    """Make small rows take the paths of large ones: salted joins, many slices, date partitions."""
     with settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 
+@pytest.fixture
+def by_date(spark):
+    """Store even the smallest fact in date partitions."""
+    with settings(spark, {PARTITIONED_BYTES_SETTING: "0"}):
+        yield
+
+
+@pytest.fixture(params=["one folder", "by date"])
+def fact_layout(request):
+    if request.param == "by date":
+        request.getfixturevalue("by_date")
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     """Realistic tables, awkward ones treated as if they were large, and empty ones."""

@@ -1,13 +1,15 @@
 import pytest
 
 from forecourt.cli import main, ready_made_jobs
+from forecourt.plans.date_calendar import CALENDAR_TABLE
 from forecourt.plans.status import facts_by_id
-from forecourt.schema import DEALER, DELIVERY_SCHEMA, SALES_SCHEMA
+from forecourt.schema import DEALER, DELIVERY_SCHEMA, FACT_TABLE, SALES_SCHEMA
 from tests.support import bag, sale, write_table
 
 
 def test_a_star_is_built_and_kept_from_the_command_line(warehouse, tmp_path, capsys):
-    dealers = write_table(tmp_path / "dealers", DEALER.schema, [("D1", "Old", 4), ("D1", "Older", 9)])
+    twins = [("D1", "Old", 4), ("D1", "Older", 9)]
+    dealers = write_table(tmp_path / "dealers", DEALER.schema, twins)
     bronze = write_table(tmp_path / "bronze", SALES_SCHEMA, [sale()])
     write_table(tmp_path / "batches" / "a", DELIVERY_SCHEMA, [sale(date_id="T3", batch_no=7)])
     write_table(tmp_path / "live" / "a", DELIVERY_SCHEMA, [sale(revenue=120)])
@@ -24,9 +26,18 @@ def test_a_star_is_built_and_kept_from_the_command_line(warehouse, tmp_path, cap
     main(["repair", warehouse.root])
     assert bag(facts_by_id(warehouse).select("date_id", "revenue")) == dict.fromkeys(sales, 1)
 
+    extract = write_table(tmp_path / "extract", SALES_SCHEMA, [sale(dealer_id="D2")])
+    main(["purge", extract, warehouse.root])
+    assert bag(facts_by_id(warehouse).select("date_id", "revenue")) == dict.fromkeys(sales[1:], 1)
+    main(["calendar", extract, warehouse.root])
+    years = warehouse.read(CALENDAR_TABLE).select("date_id", "calendar_year")
+    assert bag(years).keys() == {("T1", 2024), ("T2", None), ("T3", None)}
+
     main(["status", warehouse.root])
+    main(["superseded", warehouse.root])
     printed = capsys.readouterr().out
-    assert "applied batches: [7]" in printed and "fact_sales" in printed
+    assert "applied batches: [7]" in printed and "|fact_sales" in printed
+    assert warehouse.version(FACT_TABLE, 1).location in printed and dealers not in printed
 
 
 def test_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):

@@ -56,7 +56,8 @@ def parse(line):
 
 def random_line(rng):
     def number(bits):
-        near_limit = 2 ** (bits - 1) + rng.choice([-1, -1, -1, 0, 1]) * 10 ** rng.randrange(bits // 4)
+        offset = rng.choice([-1, -1, -1, 0, 1]) * 10 ** rng.randrange(bits // 4)
+        near_limit = 2 ** (bits - 1) + offset
         digits = "0" * rng.choice([0, 0, 25]) + str(rng.choice([0, 7, 2024, near_limit]))
         return rng.choice(["", digits, digits, f"-{digits}"])
 

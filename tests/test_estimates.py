@@ -16,7 +16,8 @@ def test_member_counts_are_within_five_percent(spark, data_dir):
     distinct_ids = ", ".join(f"count(DISTINCT {name})" for name in SALE_IDS)
     _, rows = run_sql(
         data_dir,
-        f"""SELECT sale_year, count(*), {distinct_ids}, count(DISTINCT [{IDS}]) FILTER ({ALL_IDS_FILLED})
+        f"""SELECT sale_year, count(*), {distinct_ids},
+            count(DISTINCT [{IDS}]) FILTER ({ALL_IDS_FILLED})
         FROM bronze_car_sales GROUP BY 1""",
     )
     exact = {row[:2]: row[2:] for row in rows}

@@ -1,0 +1,73 @@
+"""A fact stored by date holds the same rows as one in a single folder, and is changed in part."""
+
+import pytest
+
+from forecourt import load_mart
+from forecourt.plans import fact_layout, sql
+from forecourt.plans.facts import load_fact, load_summed_fact
+from forecourt.plans.repairs import drop_cancelled_facts
+from forecourt.plans.silver import to_silver
+from forecourt.plans.status import facts_by_id
+from forecourt.schema import DATE, FACT_TABLE, GOLD_TABLES, SALES_SCHEMA
+from forecourt.sources.data_folder import DataFolder
+from tests.support import assert_matches_sql, bag, rows_of, sale, sales_frame, write_table
+
+DATE_IDS = ["T1", "T2", "T3", None]
+
+
+@pytest.fixture
+def first_load(tmp_path):
+    return write_table(tmp_path / "first", SALES_SCHEMA, [sale(date_id=each) for each in DATE_IDS])
+
+
+@pytest.fixture
+def dated(by_date, warehouse, first_load):
+    load_mart(first_load, warehouse)
+    return warehouse
+
+
+def revenues(warehouse):
+    return bag(facts_by_id(warehouse).select("date_id", "revenue"))
+
+
+def test_a_small_fact_stays_in_one_folder(warehouse, first_load):
+    load_mart(first_load, warehouse)
+    assert warehouse.version(FACT_TABLE).partition_by is None
+
+
+def test_too_many_dates_are_not_given_partitions(by_date, warehouse, first_load, monkeypatch):
+    monkeypatch.setattr(fact_layout, "MAX_DATES", 2)
+    load_mart(first_load, warehouse)
+    assert warehouse.version(FACT_TABLE).partition_by is None
+
+
+def test_a_load_reads_and_writes_only_the_dates_that_it_names(spark, dated):
+    before = dated.version(FACT_TABLE)
+    sales = to_silver(sales_frame(spark, sale(date_id="T2", revenue=7), sale(date_id="unknown")))
+    in_reach = fact_layout.facts_in_reach(sales, dated)
+    assert in_reach.count() == len(in_reach.inputFiles()) == 2
+
+    load_fact(sales, dated)
+    assert revenues(dated) == {("T1", 100): 1, ("T2", 7): 1, ("T3", 100): 1, (None, 100): 2}
+    keys = dict(rows_of(dated.read(DATE.table)))
+    untouched = {before.partitions[str(keys[date_id])] for date_id in ("T1", "T3")}
+    assert set(dated.version(FACT_TABLE).folders) & set(before.folders) == untouched
+
+
+def test_a_date_whose_facts_are_all_cancelled_is_left_empty(spark, dated):
+    drop_cancelled_facts(sales_frame(spark, sale(dealer_id="another")), dated)
+    assert revenues(dated) == {("T2", 100): 1, ("T3", 100): 1, (None, 100): 1}
+
+
+def test_older_dates_stay_readable_when_sums_widen_a_column(spark, dated):
+    fact = load_summed_fact(sales_frame(spark, *[sale(units_sold=2**30)] * 4), dated)
+    assert bag(fact.select("units_sold")) == {(1,): 3, (2**32,): 1}
+
+
+def test_merging_date_by_date_equals_merging_at_once(spark, by_date, awkward_dir):
+    data = DataFolder(spark, awkward_dir)
+    warehouse, sales = data.warehouse(*GOLD_TABLES), to_silver(data.deliveries())
+    for dates in ("date_id = 'T2'", "date_id = 'T1'", "(date_id IN ('T1', 'T2')) IS NOT TRUE"):
+        fact = load_fact(sales.where(dates), warehouse)
+    assert warehouse.version(FACT_TABLE).partition_by == DATE.key
+    assert_matches_sql(fact, awkward_dir, sql.MERGED_FACT)

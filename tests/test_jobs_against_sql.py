@@ -20,10 +20,12 @@ EXACT = {
     loads.model_prefix: load_sql.SALES_WITH_MODEL_PREFIX,
     loads.year_as_text: load_sql.SALES_WITH_TEXT_YEAR,
     loads.dense_member_keys: load_sql.DENSE_MEMBER_KEYS,
+    loads.date_calendar_build: load_sql.DATE_CALENDAR,
     loads.fact_initial_load: load_sql.FIRST_FACT,
     loads.fact_incremental_load: load_sql.MERGED_FACT,
     loads.fact_summed_grain_merge: load_sql.SUMMED_FACT,
     loads.fact_one_per_sale_load: load_sql.ONE_FACT_PER_SALE,
+    loads.fact_parked_sales_retry: load_sql.DELIVERED_SALES_WITH_ALL_IDS,
     loads.gold_catalog_setup: load_sql.STORED_TABLE_SIZES,
     loads.mart_initial_run: load_sql.STAR_AFTER_FIRST_LOAD,
     loads.mart_incremental_run: load_sql.STAR_AFTER_DELIVERIES,
@@ -33,9 +35,15 @@ EXACT = {
     loads.mart_batch_catch_up: load_sql.STAR_AFTER_SIX_BATCHES,
     loads.dealer_duplicate_collapse: load_sql.FACT_WITH_COLLAPSED_DEALERS,
     loads.fact_null_key_cleanup: load_sql.FACT_WITHOUT_NULL_KEY_COPIES,
+    loads.fact_unit_price_backfill: load_sql.FACT_WITH_EXACT_PRICES,
+    loads.fact_cancelled_sales_purge: load_sql.FACT_WITHOUT_CANCELLED_SALES,
+    loads.star_placeholder_members: load_sql.MEMBERS_WITH_PLACEHOLDERS,
     checks.bronze_validation: check_sql.QUARANTINED_SALES,
+    checks.delivery_rule_drift: check_sql.RULE_FAILURE_DRIFT,
+    checks.landing_resent_files: check_sql.RESENT_FILES,
     checks.bronze_column_profile: check_sql.COLUMN_PROFILE,
     checks.member_name_conflicts: check_sql.NAME_CONFLICTS,
+    checks.member_id_variants: check_sql.ID_VARIANTS,
     checks.repeated_grain_report: check_sql.REPEATED_GRAINS,
     checks.date_id_calendar_conflicts: check_sql.CALENDAR_CONFLICTS,
     checks.member_change_preview: check_sql.MEMBER_CHANGES,
@@ -60,6 +68,7 @@ EXACT = {
     reports.sales_restatement_log: report_sql.RESTATEMENTS,
     reports.star_flat_export: report_sql.FLAT_STAR,
     reports.star_revenue_cube: report_sql.REVENUE_CUBE,
+    reports.star_quarterly_sales: report_sql.QUARTERLY_SALES,
     reports.star_top_models_per_dealer: report_sql.TOP_MODELS_PER_DEALER,
     streams.stream_landing_ingest: stream_sql.RECORDS_PER_FILE,
     streams.stream_silver_append: stream_sql.SILVER_DELIVERIES,

@@ -23,7 +23,11 @@ from forecourt.plans.facts import (
     load_summed_fact,
     retry_parked_sales,
 )
-from forecourt.plans.repairs import collapse_duplicate_members, drop_null_key_copies
+from forecourt.plans.repairs import (
+    collapse_duplicate_members,
+    drop_cancelled_facts,
+    drop_null_key_copies,
+)
 from forecourt.plans.silver import load_silver, to_silver
 from forecourt.plans.status import facts_by_id
 from forecourt.quality.validation import validate_sales
@@ -32,6 +36,7 @@ from forecourt.schema import (
     DEALER,
     DIMENSION_TABLES,
     DIMENSIONS,
+    FACT_SCHEMA,
     FACT_TABLE,
     GOLD_TABLES,
     SALES_SCHEMA,
@@ -56,7 +61,7 @@ def stop_before(monkeypatch, warehouse, table):
     def publish_or_stop(name, *args, **kwargs):
         if name == table:
             raise Stop
-        publish(name, *args, **kwargs)
+        return publish(name, *args, **kwargs)
 
     monkeypatch.setattr(warehouse, "publish", publish_or_stop)
 
@@ -136,7 +141,8 @@ def test_reruns_add_null_ids_again_unless_null_safe(spark, warehouse, null_safe,
 
 def test_a_null_safe_merge_is_idempotent(awkward):
     warehouse, sales = awkward.warehouse(BRANCH.table), to_silver(awkward.deliveries())
-    once, twice = (load_dimension(sales, warehouse, BRANCH, LoadOptions(null_safe=True)) for _ in "12")
+    options = LoadOptions(null_safe=True)
+    once, twice = (load_dimension(sales, warehouse, BRANCH, options) for _ in "12")
     assert bag(once) == bag(twice)
 
 
@@ -147,6 +153,18 @@ def test_dense_keys_continue_without_a_gap(spark, warehouse):
     assert dict(rows_of(table.drop("branch_name"))) == {"a": 1, "b": 2, "c": 3, "d": 4}
 
 
+def test_no_new_member_inherits_the_key_of_an_orphaned_fact(spark, warehouse, monkeypatch):
+    warehouse.publish(FACT_TABLE, frame(spark, FACT_SCHEMA, [{BRANCH.key: 90}]))
+    warehouse.publish(BRANCH.table, frame(spark, BRANCH.schema, [("B1", "North", 5)]))
+    load_dimension(silver(spark, sale()), warehouse, BRANCH)
+
+    read, tables_read = warehouse.read, []
+    monkeypatch.setattr(warehouse, "read", lambda table: tables_read.append(table) or read(table))
+    table = load_dimension(silver(spark, sale(branch_id="B2")), warehouse, BRANCH)
+    assert dict(rows_of(table.drop("branch_name"))) == {"B1": 5, "B2": 91}
+    assert FACT_TABLE not in tables_read
+
+
 def test_rival_offers_are_set_aside_or_fail_a_strict_load(spark, warehouse, tmp_path):
     load_mart(write_table(tmp_path / "raw", SALES_SCHEMA, [sale()]), warehouse)
     rivals = silver(spark, sale(revenue=1), sale(revenue=2, branch_name="South"))
@@ -228,7 +246,9 @@ def test_the_summed_merge_is_idempotent_and_holds_back_each_sale_once(awkward):
     warehouse = awkward.warehouse(*GOLD_TABLES)
     once, twice = (load_summed_fact(awkward.bronze(), warehouse) for _ in "12")
     assert bag(once) == bag(twice)
-    known = " AND ".join(f"{each.id} IN (SELECT {each.id} FROM stored_{each.table})" for each in DIMENSIONS)
+    known = " AND ".join(
+        f"{each.id} IN (SELECT {each.id} FROM stored_{each.table})" for each in DIMENSIONS
+    )
     unresolved = f"FROM bronze_car_sales WHERE ({known}) IS NOT TRUE"
     assert_matches_sql(warehouse.side_output(FACT_TABLE, "held_back"), awkward.folder, unresolved)
 
@@ -275,3 +295,16 @@ def test_the_null_key_cleanup_is_idempotent(awkward):
     warehouse = awkward.warehouse(FACT_TABLE)
     once, twice = drop_null_key_copies(warehouse), drop_null_key_copies(warehouse)
     assert bag(once) == bag(twice) != bag(awkward.fact())
+
+
+def test_cancelled_facts_are_set_aside_and_none_is_lost(awkward):
+    warehouse = awkward.warehouse(*GOLD_TABLES)
+    kept = bag(drop_cancelled_facts(awkward.bronze(), warehouse))
+    cancelled = bag(warehouse.side_output(FACT_TABLE, "cancelled"))
+    assert cancelled and kept + cancelled == bag(awkward.fact())
+    assert bag(drop_cancelled_facts(awkward.bronze(), warehouse)) == kept
+
+
+def test_an_empty_extract_cancels_nothing(awkward):
+    fact = drop_cancelled_facts(awkward.bronze().limit(0), awkward.warehouse(*GOLD_TABLES))
+    assert bag(fact) == bag(awkward.fact())

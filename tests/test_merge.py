@@ -67,7 +67,8 @@ def test_single_rules(spark, scratch, target, source, table, ambiguous):
 def test_batches_end_like_one_merge_each(spark, scratch, null_safe, target, source):
     table, ambiguous = target, []
     for number in sorted({row[2] for row in source}):
-        table, rivals = merge_by_hand(table, [row[:2] for row in source if row[2] == number], null_safe)
+        batch = [row[:2] for row in source if row[2] == number]
+        table, rivals = merge_by_hand(table, batch, null_safe)
         ambiguous += [(*row, number) for row in rivals]
 
     stored, offered = frame(spark, ROW, target), frame(spark, f"{ROW}, batch int", source)
@@ -79,7 +80,8 @@ def test_batches_end_like_one_merge_each(spark, scratch, null_safe, target, sour
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_hot_keys_on_both_sides(spark, scratch, as_if_large, null_safe):
     target = [(1, "a"), (2, "a"), (None, "a")] * 100 + [(n, "a") for n in range(10, 40)]
-    source = [(1, "b"), (None, "b")] + [(2, "b"), (3, "b")] * 100 + [(n, None) for n in range(30, 50)]
+    source = [(1, "b"), (None, "b")] + [(2, "b"), (3, "b")] * 100
+    source += [(n, None) for n in range(30, 50)]
     table, ambiguous = merge_by_hand(target, source, null_safe)
     merge = merged(spark, scratch, target, source, null_safe=null_safe)
     assert bag(merge.kept.unionByName(merge.added)) == Counter(table)

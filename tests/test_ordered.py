@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.keys import next_keys, with_dense_keys, with_sparse_keys
+from forecourt.operators.keys import next_key, with_dense_keys, with_sparse_keys
 from forecourt.operators.median import lower_medians
 from forecourt.operators.ordered import running_totals, with_previous
 from tests.support import bag, frame, rows_of
@@ -57,8 +57,8 @@ def test_sparse_keys_are_distinct_and_start_where_told(spark, scratch):
     keyed = scratch.stage(with_sparse_keys(spark.range(0, 500, numPartitions=5), "key", 42))
     keys = {key for _, key in rows_of(keyed)}
     assert (len(keys), min(keys)) == (500, 42)
-    assert next_keys(keyed, ["key", "id"]) == {"key": max(keys) + 1, "id": 500}
-    assert next_keys(keyed.limit(0), ["key"]) == {"key": 1}
+    assert rows_of(keyed.agg(next_key("key"), next_key("id"))) == [(max(keys) + 1, 500)]
+    assert rows_of(keyed.limit(0).agg(next_key("key"))) == [(1,)]
 
 
 def test_medians_are_exact(spark, scratch):
@@ -70,6 +70,7 @@ def test_medians_are_exact(spark, scratch):
         "in one bin": [1000 + rng.random() / 1000 for _ in range(2000)],
         "wide": [10 ** rng.uniform(-9, 18) for _ in range(2001)],
     }
-    rows = frame(spark, "name string, x double", [(name, x) for name in values for x in values[name]])
+    pairs = [(name, x) for name in values for x in values[name]]
+    rows = frame(spark, "name string, x double", pairs)
     medians = dict(rows_of(lower_medians(rows, "name", "x", scratch)))
     assert medians == {name: statistics.median_low(group) for name, group in values.items()}

@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import find_hot_keys, fits_broadcast, join_on, lookup, repeat_rows
+from forecourt.operators import sizes
+from forecourt.operators.sizes import fits_broadcast
+from forecourt.operators.skew import find_hot_keys, join_on, lookup, repeat_rows
 from tests.support import bag, frame, plan_of, rows_of, settings
 
 
@@ -19,12 +21,13 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return frame(spark, "key int, name string", [(7, "a"), (7, "b"), (5, "c"), (None, "d"), (2, "e")])
+    rows = [(7, "a"), (7, "b"), (5, "c"), (None, "d"), (2, "e")]
+    return frame(spark, "key int, name string", rows)
 
 
 def largest_share(rows):
-    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
+    counts = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    return max(counts) / sum(counts)
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
@@ -54,9 +57,21 @@ def test_the_broadcast_limit_is_the_session_s(spark, skewed, scratch):
         assert "Broadcast" not in plan_of(lookup(skewed, stored, ["key"]))
 
 
+def test_a_table_is_hashed_only_while_each_task_s_share_is_small(
+    spark, skewed, scratch, as_if_large, monkeypatch
+):
+    stored = scratch.stage(spark.range(5000).toDF("key"))
+    hashed = lookup(skewed, stored, ["key"], "inner")
+    monkeypatch.setattr(sizes, "HASHED_BYTES_PER_TASK", 100)
+    merged = lookup(skewed, stored, ["key"], "inner")
+    assert "ShuffledHashJoin" in plan_of(hashed) and "SortMergeJoin" in plan_of(merged)
+    assert bag(hashed) == bag(merged)
+
+
 def test_sampling_finds_the_hot_key_and_no_other(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    assert bag(rows.where(find_hot_keys(rows, ["key"])).groupBy("key").count()) == {(None, 200_000): 1}
+    hot_rows = rows.where(find_hot_keys(rows, ["key"]))
+    assert rows_of(hot_rows.groupBy("key").count()) == [(None, 200_000)]
     assert find_hot_keys(spark.range(600_000), ["id"]) is None
 
 

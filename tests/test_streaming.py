@@ -98,9 +98,9 @@ def test_the_latest_name_wins_and_keys_stay(spark, feed, awkward_dir):
     assert_keys_extend(dealers, DEALER.key)
 
 
-def test_the_latest_version_of_a_sale_wins_and_keys_stay(spark, feed, awkward_dir):
+def test_the_latest_version_of_a_sale_wins_and_keys_stay(spark, feed, awkward_dir, fact_layout):
     given = []
-    warehouse = feed(upserts.upsert_mart, after_each=lambda target: given.append(keys_given(target)))
+    warehouse = feed(upserts.upsert_mart, after_each=lambda mart: given.append(keys_given(mart)))
     assert given[0] < given[1] <= given[2]
     assert_matches_sql(facts_by_id(warehouse), awkward_dir, sql.STAR_WITH_LATEST_VERSIONS)
     null_ids = f"FROM incremental_car_sales WHERE NOT ({ALL_IDS_FILLED})"
@@ -119,11 +119,13 @@ def keys_given(warehouse):
 def test_a_running_stream_builds_a_star_from_nothing(spark, warehouse, tmp_path):
     def deliver(name, revenue):
         path = tmp_path / f"{DELIVERIES}.parquet" / name
-        draft = write_table(path.with_name(f"_{name}"), SCHEMAS[DELIVERIES], [sale(revenue=revenue)])
-        Path(draft).rename(path)
+        draft = path.with_name(f"_{name}")
+        write_table(draft, SCHEMAS[DELIVERIES], [sale(revenue=revenue)])
+        draft.rename(path)
 
     deliver("first", 100)
-    streams = upserts.upsert_mart(DataFolder(spark, tmp_path).stream(DELIVERIES), warehouse, "1 second")
+    sales = DataFolder(spark, tmp_path).stream(DELIVERIES)
+    streams = upserts.upsert_mart(sales, warehouse, every="1 second")
     try:
         streams[0].processAllAvailable()
         deliver("correction", 150)

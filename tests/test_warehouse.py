@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from forecourt.sources import catalog
 from forecourt.sources.scratch import Scratch, shared_folder
 from forecourt.sources.warehouse import Warehouse
-from tests.support import rows_of, settings
+from tests.support import frame, rows_of, settings
 
 
 def ids(table):
@@ -92,6 +93,51 @@ def test_only_versions_written_by_the_same_object_are_discarded(spark, warehouse
     assert kept == [True, False, True, True]
 
 
+def test_superseded_folders_are_listed_but_never_adopted_data(spark, warehouse, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "stored"))
+    warehouse.adopt("t", str(tmp_path / "stored"), spark.range(1).schema)
+    for size in range(6):
+        warehouse.publish("t", spark.range(size))
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.version("t").number == 7
+    assert reopened.superseded("t", keep=4) == [reopened.version("t", n).location for n in (2, 3)]
+
+
+def test_partitions_are_replaced_singly_or_all_at_once(spark, warehouse):
+    def publish(rows, **options):
+        table = warehouse.publish("t", frame(spark, "part bigint, name string", rows), **options)
+        return set(rows_of(table))
+
+    rows = [(None, "a"), (-1, "a"), (2**40, "a")]
+    assert publish(rows, partition_by="part") == set(rows)
+    changed = publish([(None, "b"), (7, "b")], keep_other_partitions=True)
+    assert changed == {(None, "b"), (7, "b"), *rows[1:]}
+
+    first = warehouse.version("t", 1).partitions
+    warehouse.discard_superseded(keep=1)
+    assert {value for value in first if on_disk(first[value]).exists()} == {"-1", str(2**40)}
+    spark.sql(f"DROP TABLE {warehouse.catalog_name('t')}")
+    assert set(rows_of(Warehouse(spark, warehouse.root).read("t"))) == changed
+    assert publish([(7, "c")]) == {(7, "c")}
+
+
+def test_a_catalog_left_behind_by_a_crash_catches_up(spark, warehouse, monkeypatch):
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    warehouse.publish("t", rows, partition_by="part")
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "point_at", lambda *_: None)
+        warehouse.publish("t", rows.where("id = 3"), keep_other_partitions=True)
+    assert ids(spark.table(warehouse.catalog_name("t"))) == [0, 1, 2, 3]
+    assert ids(Warehouse(spark, warehouse.root).read("t")) == [0, 2, 3]
+
+
+def test_someone_else_s_managed_table_is_never_dropped(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.catalog_name("t"))
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.publish("t", spark.range(5))
+    assert spark.catalog.getTable(warehouse.catalog_name("t")).tableType == "MANAGED"
+
+
 def test_two_warehouses_cannot_share_a_name(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="belongs to"):
         Warehouse(spark, str(tmp_path / "other"), warehouse.name)
