@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from forecourt.cli import main, ready_made_jobs
@@ -40,6 +42,11 @@ def test_a_star_is_built_and_kept_from_the_command_line(warehouse, tmp_path, cap
     assert warehouse.version(FACT_TABLE, 1).location in printed and dealers not in printed
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in ready_made_jobs() if f"| `{name}` |" not in documented] == []
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     listed = capsys.readouterr().out.splitlines()
