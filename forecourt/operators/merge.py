@@ -56,17 +56,7 @@ def upsert(
     source = scratch.stage(source)
     step = [*on, batch] if batch else list(on)
     values = [name for name in source.columns if name not in step]
-
-    keyed = source if null_safe else source.dropna(subset=list(on))
-    offers = keyed.groupBy(*step).agg(
-        F.count("*").alias("_offers"), *(F.any_value(name).alias(name) for name in values)
-    )
-    stored = _stored_keys(target, keyed, on, null_safe).withColumn("_matched", F.lit(True))
-    offers = join_on(offers, hashed_if_it_fits(stored), on, "left", null_safe=null_safe)
-    if batch:
-        follows_another = F.col(batch) > F.min(batch).over(Window.partitionBy(*on))
-        offers = offers.withColumn("_matched", F.col("_matched") | follows_another)
-    matches = scratch.stage(offers.where("_matched").drop("_matched"))
+    matches = scratch.stage(_matches(target, source, on, batch, null_safe))
 
     added = lookup(source, matches.select(*step), step, "left_anti", null_safe=null_safe)
     contested = matches.where("_offers > 1").select(*step)
@@ -98,7 +88,7 @@ def overwrite(
 def unmatched(source: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of `source`, which has one per key, whose key is null or not in `target`."""
     stored = _stored_keys(target, source, on, null_safe=False)
-    return source.join(hashed_if_it_fits(stored), list(on), "left_anti").select(*source.columns)
+    return source.join(stored, list(on), "left_anti").select(*source.columns)
 
 
 def replace_by_key(
@@ -109,11 +99,34 @@ def replace_by_key(
     return others.select(*target.columns).unionByName(source)
 
 
+def _matches(
+    target: DataFrame, source: DataFrame, on: Sequence[str], batch: str | None, null_safe: bool
+) -> DataFrame:
+    """Per key and batch that finds a row to match, its number of `_offers` and one's values."""
+    step = [*on, batch] if batch else list(on)
+    keyed = source if null_safe else source.dropna(subset=list(on))
+    values = [F.any_value(name).alias(name) for name in source.columns if name not in step]
+    offers = keyed.groupBy(*step).agg(F.count("*").alias("_offers"), *values)
+    stored = _stored_keys(target, keyed, on, null_safe)
+    if not batch:
+        return join_on(offers, stored, on, "left_semi", null_safe=null_safe)
+    # Even if its key is not stored, a later batch matches what the key's first batch added.
+    is_first = F.col(batch) == F.min(batch).over(Window.partitionBy(*on))
+    offers = offers.withColumn("_first", is_first)
+    first = join_on(offers.where("_first"), stored, on, "left_semi", null_safe=null_safe)
+    return first.unionByName(offers.where("NOT _first")).drop("_first")
+
+
 def _stored_keys(
     target: DataFrame, source: DataFrame, on: Sequence[str], null_safe: bool
 ) -> DataFrame:
-    """The target's distinct keys. A small source filters them before they are shuffled."""
+    """The target's keys, fit for a semi or anti join: small enough to broadcast, or distinct.
+
+    A small source filters them before they are shuffled.
+    """
     keys, offered = target.select(*on), source.select(*on).distinct()
-    if fits_broadcast(offered) and not fits_broadcast(keys):
+    if fits_broadcast(keys):
+        return keys
+    if fits_broadcast(offered):
         keys = join_on(keys, offered, on, "left_semi", null_safe=null_safe)
-    return keys.distinct()
+    return hashed_if_it_fits(keys.distinct())

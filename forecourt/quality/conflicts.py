@@ -39,9 +39,8 @@ def id_variants(sales: DataFrame) -> DataFrame:
     counted = across_dimensions(
         lambda each: sales.groupBy(each.id).count().toDF("member_id", "sale_rows")
     )
-    spellings = Scratch(sales.sparkSession).stage(
-        counted.withColumn("plain_id", comparable_name("member_id")).dropna(subset="plain_id")
-    )
+    plain = counted.withColumn("plain_id", comparable_name("member_id"))
+    spellings = Scratch(sales.sparkSession).stage(plain).dropna(subset="plain_id")
     same = ["dimension", "plain_id"]
     usual_id, usual_rows = most_frequent("member_id", "sale_rows")
     usual = (

@@ -25,18 +25,23 @@ def read_csv_folder(reader: DataFrameReader | DataStreamReader, path: str) -> Da
 
 def record_lines(files: DataFrame) -> DataFrame:
     """Every line that should hold a sale, with its file and number: no headers, no empty lines."""
-    numbered = F.posexplode(F.split("csv_text", r"\r?\n")).alias("at", "raw_line")
-    lines = (
-        files.select("file_name", numbered)
-        .where((F.col("at") > 0) & (F.col("raw_line") != ""))
-        .select("file_name", (F.col("at") + 1).alias("line_no"), "raw_line")
+    first_no = F.explode(F.sequence(F.lit(2), F.size("lines") + 1, F.lit(LINES_PER_BLOCK)))
+    blocks = (
+        files.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
+        .withColumn("first_no", first_no)
+        .withColumn("lines", F.slice("lines", "first_no", LINES_PER_BLOCK))
     )
     # A file is one value, so at most 2 GB. Among many splits per core that is a short straggler
-    # and not worth a shuffle. In a smaller input it may be most of the work, so it is dealt out.
+    # and not worth a shuffle. In a smaller input it may be most of the work, so it is dealt out:
+    # in blocks, because Spark would move a check on single lines ahead of the shuffle.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) >= cores * SPLIT_BYTES:
-        return lines
-    return lines.repartition(cores, "file_name", F.expr(f"line_no div {LINES_PER_BLOCK}"))
+    if estimated_bytes(files) < cores * SPLIT_BYTES:
+        blocks = blocks.repartition(cores, "file_name", "first_no")
+    return (
+        blocks.select("file_name", "first_no", F.posexplode("lines").alias("at", "raw_line"))
+        .where(F.col("raw_line") != "")
+        .select("file_name", (F.col("first_no") + F.col("at")).alias("line_no"), "raw_line")
+    )
 
 
 def record_line_count(csv_text: str) -> Column:

@@ -28,6 +28,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         # Thousands of tiny Spark jobs finish sooner without the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

@@ -7,7 +7,7 @@ from datetime import datetime
 from forecourt.schema import LANDING_SCHEMA
 from forecourt.sources.landing import bad_records, good_records, read_csv_folder, record_lines
 from tests.awkward_data import CORRUPT_LINES
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, plan_of, rows_of
 
 NUMBER_BITS = {3: 64, 4: 32, 6: 32, 7: 32, 8: 32}
 ODD_CHARACTERS = "a \t\r\\#'\x00\x0b\x85 ﻿￿🚗"
@@ -101,6 +101,13 @@ def test_very_long_fields_are_read_whole(spark):
     assert bag(bad_records(records).select("reason")) == {("quoting",): 1, ("field_count",): 1}
 
 
+def test_the_lines_of_one_large_file_are_checked_by_many_tasks(spark):
+    refused = bad_records(lines_of(spark, "broken\n" * 100_000))
+    checking, _, reading = plan_of(refused).partition("Exchange")
+    assert "RLIKE" in checking and "RLIKE" not in reading
+    assert refused.count() == 99_999
+
+
 def test_a_folder_of_csv_files_is_read_like_the_landing_table(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b'head\r\nB,D,M,9,3,T,1,2,2024,"a, b",n,p\r\n\r\nbroken')
     files = read_csv_folder(spark.read, str(tmp_path))
