@@ -4,26 +4,34 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.functions.measures import totals
 from forecourt.learning import jobs as learning_jobs
-from forecourt.plans import jobs as load_jobs
 from forecourt.plans import date_calendar, mart, repairs, status
+from forecourt.plans import jobs as load_jobs
 from forecourt.plans.options import LoadOptions
+from forecourt.plans.silver import to_silver
+from forecourt.quality import audits, previews, validation
 from forecourt.quality import jobs as quality_jobs
 from forecourt.reports import jobs as report_jobs
-from forecourt.schema import DELIVERY_SCHEMA, DIMENSIONS, GOLD_SCHEMAS, GOLD_TABLES
+from forecourt.reports.star import export_flat
+from forecourt.schema import DELIVERY_SCHEMA, FACT_TABLE, GOLD_SCHEMAS, GOLD_TABLES
 from forecourt.sources.landing import read_csv_folder
 from forecourt.sources.parquet import read_bronze, stream_parquet
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import jobs as streaming_jobs
+from forecourt.streaming.runner import await_all
 from forecourt.streaming.upserts import upsert_mart
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     args.command(args)
 
 
@@ -39,26 +47,57 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _load(args: argparse.Namespace) -> None:
     """Load a bronze Parquet folder into the star."""
-    mart.load_mart(args.source, _warehouse(args), _options(args), load_id=args.load_id)
+    warehouse = _warehouse(args)
+    mart.load_mart(args.source, warehouse, _options(args), load_id=args.load_id)
+    _show(status.set_aside_summary(warehouse))
 
 
 def _load_csv(args: argparse.Namespace) -> None:
     """Load a folder of CSV exports into the star, quarantining bad lines."""
-    files = read_csv_folder(_spark().read, args.source)
-    mart.load_landed_files(files, _warehouse(args), _options(args), load_id=args.load_id)
+    files, warehouse = read_csv_folder(_spark().read, args.source), _warehouse(args)
+    mart.load_landed_files(files, warehouse, _options(args), load_id=args.load_id)
+    _show(status.set_aside_summary(warehouse))
 
 
 def _catch_up(args: argparse.Namespace) -> None:
     """Apply the numbered deliveries of a Parquet folder that the star still lacks."""
-    applied = mart.catch_up(read_bronze(_spark(), args.source), _warehouse(args), _options(args))
+    warehouse = _warehouse(args)
+    applied = mart.catch_up(read_bronze(_spark(), args.source), warehouse, _options(args))
     print(f"applied batches: {applied}")
+    _show(status.set_aside_summary(warehouse))
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep the star current from the deliveries that arrive in a Parquet folder."""
     sales = stream_parquet(_spark(), args.source, DELIVERY_SCHEMA)
-    for stream in upsert_mart(sales, _warehouse(args), args.every):
-        stream.awaitTermination()
+    await_all(upsert_mart(sales, _warehouse(args), args.every))
+
+
+def _validate(args: argparse.Namespace) -> None:
+    """Sort a bronze folder into sales that are fit to load and a quarantine."""
+    folders = validation.validate_sales(read_bronze(_spark(), args.source), _warehouse(args))
+    print(f"passed: {folders.passed}\nquarantine: {folders.quarantine}")
+
+
+def _preview(args: argparse.Namespace) -> None:
+    """Compare a bronze folder with the star's present members and facts, changing nothing."""
+    silver, warehouse = to_silver(read_bronze(_spark(), args.source)), _warehouse(args)
+    dimensions = warehouse.dimensions()
+    members = previews.preview_member_changes(silver, dimensions)
+    facts = previews.preview_fact_merge(silver, dimensions, warehouse.read(FACT_TABLE))
+    _show(members.groupBy("dimension", "status").count())
+    _show(facts.groupBy("merge_action").agg(*totals("offers", "revenue_change")))
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Show how well the fact and each dimension fit together."""
+    warehouse = _warehouse(args)
+    _show(audits.key_integrity(warehouse.read(FACT_TABLE), warehouse.dimensions()))
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write the star as one wide table to exports/flat_sales in the warehouse."""
+    export_flat(_warehouse(args))
 
 
 def _adopt(args: argparse.Namespace) -> None:
@@ -69,11 +108,7 @@ def _adopt(args: argparse.Namespace) -> None:
 def _repair(args: argparse.Namespace) -> None:
     """Mend repeated and missing members, copies of facts with a null key, and stale prices."""
     warehouse = _warehouse(args)
-    for dimension in DIMENSIONS:
-        repairs.collapse_duplicate_members(warehouse, dimension)
-        repairs.add_placeholder_members(warehouse, dimension)
-    repairs.drop_null_key_copies(warehouse)
-    repairs.recompute_unit_prices(warehouse)
+    repairs.repair_star(warehouse)
     warehouse.discard_superseded(keep=1)
 
 
@@ -88,8 +123,10 @@ def _calendar(args: argparse.Namespace) -> None:
 
 
 def _status(args: argparse.Namespace) -> None:
-    """Show the size of each gold table."""
-    status.table_summary(_warehouse(args)).show(truncate=False)
+    """Show the size of each gold table and the rows that were last set aside."""
+    warehouse = _warehouse(args)
+    _show(status.table_summary(warehouse))
+    _show(status.set_aside_summary(warehouse))
 
 
 def _superseded(args: argparse.Namespace) -> None:
@@ -115,6 +152,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {job.__doc__}")
 
 
+def _show(summary: DataFrame) -> None:
+    summary.orderBy(*summary.columns).show(truncate=False)
+
+
 def _spark() -> SparkSession:
     return SparkSession.builder.appName("forecourt").getOrCreate()
 
@@ -154,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, source, target, merging)
     stream = add("stream", _stream, source, target)
     stream.add_argument("--every", help="keep running, at an interval such as '1 hour'")
+    add("validate", _validate, source, target)
+    add("preview", _preview, source, target)
+    add("audit", _audit, target)
+    add("export", _export, target)
     add("adopt", _adopt, source, target).add_argument("table", choices=GOLD_SCHEMAS)
     add("repair", _repair, target)
     add("purge", _purge, source, target)

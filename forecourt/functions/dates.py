@@ -14,13 +14,17 @@ def has_month() -> Column:
     return F.col("sale_year").isNotNull() & F.col("sale_month").between(1, 12)
 
 
-def sale_date() -> Column:
-    """The sale's date, or null if its three parts are not a real date in the accepted years."""
+def has_date() -> Column:
+    """True, and otherwise false, where the sale's three parts are a date in the accepted years."""
     year, month, day = F.col("sale_year"), F.col("sale_month"), F.col("sale_day")
-    # make_date raises on an impossible date, so it only ever sees the first of a real month.
-    first = F.make_date(
-        F.when(year.between(FIRST_YEAR, LAST_YEAR), year),
-        F.when(month.between(1, 12), month),
-        F.lit(1),
-    )
-    return F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day - 1))
+    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    february = F.when(is_leap, 29).otherwise(28)
+    last_day = F.when(month == 2, february).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    is_real = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12) & day.between(1, last_day)
+    return is_real.eqNullSafe(True)
+
+
+def sale_date() -> Column:
+    """The sale's date, or null unless it `has_date`."""
+    # make_date raises on an impossible date, but gives null if a part is null.
+    return F.make_date("sale_year", "sale_month", F.when(has_date(), F.col("sale_day")))

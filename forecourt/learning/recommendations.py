@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import comparable_name
 from forecourt.operators.skew import lookup
+from forecourt.operators.stacking import stack
 from forecourt.sources.scratch import Scratch
 
 PEER_INTEREST = 0.3
@@ -39,10 +40,13 @@ def recommend_models(sales: DataFrame, places: int = 5) -> DataFrame:
         *_PAIR, (F.col("interest") * F.col("weight")).alias("score")
     )
     best_first = Window.partitionBy("dealer_id").orderBy(F.desc("score"), "model_id")
+    # A dealer has at most four rows per model here, so one shuffle by dealer serves all three steps.
     return (
-        candidates.groupBy(*_PAIR)
-        .agg(F.max("score").alias("score"))
-        .join(sold, _PAIR, "left_anti")
+        stack(candidates, sold.select(*_PAIR, "sales"))
+        .repartition("dealer_id")
+        .groupBy(*_PAIR)
+        .agg(F.max("score").alias("score"), F.sum("sales").alias("sales"))
+        .where(F.isnull("sales"))
         .select("dealer_id", F.row_number().over(best_first).alias("place"), "model_id")
         .where(F.col("place") <= places)
     )

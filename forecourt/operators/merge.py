@@ -58,13 +58,17 @@ def upsert(
     values = [name for name in source.columns if name not in step]
     matches = scratch.stage(_matches(target, source, on, batch, null_safe))
 
-    added = lookup(source, matches.select(*step), step, "left_anti", null_safe=null_safe)
     contested = matches.where("_offers > 1").select(*step)
+    if not fits_broadcast(contested):
+        # Spark sizes a filtered table like the whole. Stored alone, these few keys usually fit.
+        contested = scratch.stage(contested)
     ambiguous = lookup(source, contested, step, "left_semi", null_safe=null_safe)
+
+    added = lookup(source, matches.select(*step), step, "left_anti", null_safe=null_safe)
     updates = matches.where("_offers = 1")
     if batch and values:
         updates = updates.groupBy(*on).agg(*(F.max_by(name, batch).alias(name) for name in values))
-        added = overwrite(added, updates, on, null_safe=null_safe)
+        added = overwrite(added, updates, on, null_safe=null_safe, skewed_like=source)
     return Merge(
         kept=overwrite(target, updates.select(*on, *values), on, null_safe=null_safe),
         added=added.select(*(name for name in source.columns if name != batch)),
@@ -73,7 +77,12 @@ def upsert(
 
 
 def overwrite(
-    rows: DataFrame, updates: DataFrame, on: Sequence[str], *, null_safe: bool = False
+    rows: DataFrame,
+    updates: DataFrame,
+    on: Sequence[str],
+    *,
+    null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the values, even nulls, of the one update with its key, if there is one."""
     new = {name: f"_new_{name}" for name in updates.columns if name not in on}
@@ -82,7 +91,8 @@ def overwrite(
     marked = updates.withColumnsRenamed(new).withColumn("_updated", F.lit(True))
     updated = F.col("_updated")
     values = {name: F.when(updated, F.col(new[name])).otherwise(F.col(name)) for name in new}
-    return lookup(rows, marked, on, null_safe=null_safe).withColumns(values).select(*rows.columns)
+    joined = lookup(rows, marked, on, null_safe=null_safe, skewed_like=skewed_like)
+    return joined.withColumns(values).select(*rows.columns)
 
 
 def unmatched(source: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -111,10 +121,10 @@ def _matches(
     if not batch:
         return join_on(offers, stored, on, "left_semi", null_safe=null_safe)
     # Even if its key is not stored, a later batch matches what the key's first batch added.
-    is_first = F.col(batch) == F.min(batch).over(Window.partitionBy(*on))
-    offers = offers.withColumn("_first", is_first)
-    first = join_on(offers.where("_first"), stored, on, "left_semi", null_safe=null_safe)
-    return first.unionByName(offers.where("NOT _first")).drop("_first")
+    is_later = F.col(batch) > F.min(batch).over(Window.partitionBy(*on))
+    stored = stored.distinct().withColumn("_stored", F.lit(True))
+    marked = join_on(offers.withColumn("_later", is_later), stored, on, "left", null_safe=null_safe)
+    return marked.where("_later OR _stored").select(*offers.columns)
 
 
 def _stored_keys(
@@ -124,7 +134,7 @@ def _stored_keys(
 
     A small source filters them before they are shuffled.
     """
-    keys, offered = target.select(*on), source.select(*on).distinct()
+    keys, offered = target.select(*on), source.select(*on)
     if fits_broadcast(keys):
         return keys
     if fits_broadcast(offered):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from forecourt.operators.sizes import fits_broadcast, hashed_if_it_fits
 from forecourt.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # A key counts as hot from about this many rows; the session setting overrides the default.
 HOT_ROWS_SETTING = "spark.forecourt.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
+# Any further key has under a thousandth of the rows, and is joined like every other.
 MAX_HOT_KEYS = 1024
 MIN_SALTS = 256
 COPIES_PER_CHUNK = 10_000
@@ -37,6 +41,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
+    log.debug("found %d hot keys on %s", len(hottest), ", ".join(keys))
     return fingerprint.isin([row.fingerprint for row in hottest]) if hottest else None
 
 

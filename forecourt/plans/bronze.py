@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from forecourt.sources.landing import bad_records, good_records, record_lines
 from forecourt.sources.parquet import query_path
 from forecourt.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -35,6 +38,7 @@ def ingest_files(files: DataFrame, warehouse: Warehouse) -> Ingest:
             lambda: bad_records(lines).write.parquet(ingest.quarantine),
         ],
     )
+    log.info("sales are in %s, refused lines in %s", ingest.bronze, ingest.quarantine)
     return ingest
 
 

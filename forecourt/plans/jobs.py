@@ -128,6 +128,14 @@ def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_fact(silver.to_silver(data.deliveries()), data.warehouse(*GOLD_TABLES))
 
 
+def fact_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the deliveries and list the stored facts for which several of their sales competed."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse(*GOLD_TABLES)
+    facts.load_fact(silver.to_silver(data.deliveries()), warehouse)
+    return status.contested_facts(warehouse)
+
+
 def fact_summed_grain_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the full extract into the stored fact as one summed row per four keys."""
     data = DataFolder(spark, data_dir)
@@ -234,8 +242,7 @@ def fact_cancelled_sales_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a member for each stored fact key that has none, and list all members afterwards."""
     warehouse = DataFolder(spark, data_dir).warehouse(*GOLD_TABLES)
-    complete = partial(repairs.add_placeholder_members, warehouse)
-    in_parallel(spark, [partial(complete, dimension) for dimension in DIMENSIONS])
+    repairs.complete_dimensions(warehouse)
     return keys_and_ids(warehouse.dimensions())
 
 

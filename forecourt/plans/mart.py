@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,15 @@ from forecourt.plans.bronze import ingest_files
 from forecourt.plans.dimensions import load_dimension
 from forecourt.plans.facts import load_fact
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
-from forecourt.plans.silver import load_silver
+from forecourt.plans.silver import finished_silver, load_silver
 from forecourt.schema import DIMENSIONS, FACT_TABLE, GOLD_TABLES, Dimension
 from forecourt.session import in_parallel
 from forecourt.sources.files import unique_name
 from forecourt.sources.parquet import read_bronze
 from forecourt.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_mart(
     bronze_path: str,
@@ -34,11 +37,7 @@ def load_mart(
     does only what is missing, so a failed run is restarted by repeating it. Without an id, each
     call is a new load. `stop_after` ends the run after that many gold tables, to rehearse this.
     """
-    load_id = load_id or unique_name("load")
-    tables = _tables_lacking(warehouse, load_id, GOLD_TABLES[:stop_after])
-    if tables:
-        silver = load_silver(read_bronze(warehouse.spark, bronze_path), warehouse, load_id)
-        _load_star(warehouse, {table: (silver, [load_id]) for table in tables}, options)
+    _load_once(lambda: bronze_path, warehouse, GOLD_TABLES[:stop_after], options, load_id)
 
 
 def load_landed_files(
@@ -48,10 +47,15 @@ def load_landed_files(
     *,
     load_id: str | None = None,
 ) -> None:
-    """Ingest CSV exports into bronze, quarantining bad records, and `load_mart` the rest."""
-    load_id = load_id or unique_name("load")
-    if _tables_lacking(warehouse, load_id, GOLD_TABLES):
-        load_mart(ingest_files(files, warehouse).bronze, warehouse, options, load_id=load_id)
+    """Ingest CSV exports into bronze, quarantining bad records, and go on as `load_mart` does.
+
+    A restart that finds silver complete does not ingest the files again.
+    """
+
+    def ingest() -> str:
+        return ingest_files(files, warehouse).bronze
+
+    _load_once(ingest, warehouse, GOLD_TABLES, options, load_id)
 
 
 def catch_up(
@@ -70,6 +74,9 @@ def catch_up(
         missing[table] = [number for number in numbers if load_ids[number] not in applied]
     backlog = sorted(set().union(*missing.values()))
     if backlog:
+        log.info("catching up on batches %s", backlog)
+        if overtaking := [each for each in numbers if each > backlog[0] and each not in backlog]:
+            log.warning("batch %d comes after %s and may undo their changes", backlog[0], overtaking)
         batch_no = F.col("batch_no")
         silver = load_silver(deliveries.where(batch_no.isin(backlog)), warehouse)
         work = {
@@ -81,8 +88,24 @@ def catch_up(
     return backlog
 
 
-def _tables_lacking(warehouse: Warehouse, load_id: str, tables: Sequence[str]) -> list[str]:
-    return [table for table in tables if load_id not in warehouse.version(table).loads]
+def _load_once(
+    provide_bronze: Callable[[], str],
+    warehouse: Warehouse,
+    tables: Sequence[str],
+    options: LoadOptions,
+    load_id: str | None,
+) -> None:
+    """Do those steps of a load that no earlier attempt with the same id has finished."""
+    load_id = load_id or unique_name("load")
+    lacking = [table for table in tables if load_id not in warehouse.version(table).loads]
+    if not lacking:
+        log.info("load %s is already complete", load_id)
+        return
+    log.info("load %s goes into %s", load_id, ", ".join(lacking))
+    silver = finished_silver(warehouse, load_id)
+    if silver is None:
+        silver = load_silver(read_bronze(warehouse.spark, provide_bronze()), warehouse, load_id)
+    _load_star(warehouse, {table: (silver, [load_id]) for table in lacking}, options)
 
 
 def _load_star(

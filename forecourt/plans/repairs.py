@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,41 @@ from forecourt.operators.merge import unmatched
 from forecourt.operators.skew import lookup, repeat_rows
 from forecourt.operators.stacking import stack
 from forecourt.operators.star import with_members
-from forecourt.schema import DATE, FACT_COLUMNS, FACT_KEYS, FACT_TABLE, SALE_IDS, Dimension
+from forecourt.schema import (
+    DATE,
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FACT_KEYS,
+    FACT_TABLE,
+    SALE_IDS,
+    Dimension,
+)
+from forecourt.session import in_parallel
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
 
 
+def repair_star(warehouse: Warehouse) -> None:
+    """Make all the repairs that need no extract, in few passes over the fact.
+
+    It is written once, and once more for each dimension that has a repeated id.
+    """
+    for dimension, members in warehouse.dimensions().items():
+        if not _surviving_keys(members, dimension).isEmpty():
+            collapse_duplicate_members(warehouse, dimension)
+    complete_dimensions(warehouse)
+    fact = _without_null_key_copies(_with_exact_prices(warehouse.read(FACT_TABLE)))
+    warehouse.publish(FACT_TABLE, fact)
+
+
 def drop_null_key_copies(warehouse: Warehouse) -> DataFrame:
     """Keep one of each fact with a null key; no merge can match those, so each adds them again."""
-    fact, incomplete = warehouse.read(FACT_TABLE), any_null(FACT_KEYS)
-    cleaned = fact.where(~incomplete).unionByName(fact.where(incomplete).distinct())
-    return warehouse.publish(FACT_TABLE, cleaned)
+    return warehouse.publish(FACT_TABLE, _without_null_key_copies(warehouse.read(FACT_TABLE)))
 
 
 def recompute_unit_prices(warehouse: Warehouse) -> DataFrame:
     """Derive every fact's price per car anew; a merge mends it only in the facts it matches."""
-    fact = warehouse.read(FACT_TABLE)
-    return warehouse.publish(FACT_TABLE, fact.withColumn("rev_per_unit", rev_per_unit()))
+    return warehouse.publish(FACT_TABLE, _with_exact_prices(warehouse.read(FACT_TABLE)))
 
 
 def drop_cancelled_facts(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -48,12 +69,16 @@ def drop_cancelled_facts(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
         return warehouse.publish(FACT_TABLE, kept, side_outputs={"cancelled": removed})
 
 
-def add_placeholder_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+def complete_dimensions(warehouse: Warehouse) -> None:
     """Give each fact key without a member one with a null id, so that inner joins lose no fact."""
-    members = warehouse.read(dimension.table)
-    used = warehouse.read(FACT_TABLE).select(dimension.key).dropna().distinct()
-    missing = unmatched(used, members, [dimension.key])
-    return warehouse.publish(dimension.table, stack(members, missing))
+
+    def add_placeholders(dimension: Dimension) -> None:
+        members = warehouse.read(dimension.table)
+        used = warehouse.read(FACT_TABLE).select(dimension.key).dropna().distinct()
+        missing = unmatched(used, members, [dimension.key])
+        warehouse.publish(dimension.table, stack(members, missing))
+
+    in_parallel(warehouse.spark, [partial(add_placeholders, each) for each in DIMENSIONS])
 
 
 def collapse_duplicate_members(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -63,13 +88,8 @@ def collapse_duplicate_members(warehouse: Warehouse, dimension: Dimension) -> Da
     between leaves spare members at worst, and running again finishes the repair.
     """
     key, members = dimension.key, warehouse.read(dimension.table)
-    survivors = (
-        members.groupBy(dimension.id)
-        .agg(F.min(key).alias("surviving_key"), F.count("*").alias("member_rows"))
-        .where("member_rows > 1")
-    )
     with Scratch(warehouse.spark) as scratch:
-        duplicated = lookup(members, survivors, [dimension.id], "inner")
+        duplicated = lookup(members, _surviving_keys(members, dimension), [dimension.id], "inner")
         duplicated = scratch.stage(duplicated.select(dimension.id, key, "surviving_key"))
         dropped = duplicated.where(F.col(key) != F.col("surviving_key"))
         fact = _repointed(warehouse.read(FACT_TABLE), duplicated.drop(dimension.id), key)
@@ -80,6 +100,25 @@ def collapse_duplicate_members(warehouse: Warehouse, dimension: Dimension) -> Da
     return warehouse.read(FACT_TABLE)
 
 
+def _without_null_key_copies(fact: DataFrame) -> DataFrame:
+    incomplete = any_null(FACT_KEYS)
+    return fact.where(~incomplete).unionByName(fact.where(incomplete).distinct())
+
+
+def _with_exact_prices(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("rev_per_unit", rev_per_unit())
+
+
+def _surviving_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The smallest key of each id that has several rows."""
+    return (
+        members.dropna(subset=dimension.id)
+        .groupBy(dimension.id)
+        .agg(F.min(dimension.key).alias("surviving_key"), F.count("*").alias("member_rows"))
+        .where("member_rows > 1")
+    )
+
+
 def _repointed(fact: DataFrame, survivors: DataFrame, key: str) -> DataFrame:
     """Move facts to the surviving key. Equal ones remain as often as any one old key held them."""
     marked = lookup(fact, survivors, [key])

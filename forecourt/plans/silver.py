@@ -36,15 +36,20 @@ def silver_path(warehouse: Warehouse) -> str:
 
 
 def load_silver(sales: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
-    """Replace the silver folder with the silver form of `sales` and read it back.
-
-    If the folder is already the finished work of the same `load_id`, it is used as it is.
-    """
-    files, path = warehouse.files, silver_path(warehouse)
-    stamp = f"{path}/_load_id"
-    if load_id and files.exists(stamp) and files.read_text(stamp) == load_id:
-        return query_path(warehouse.spark, path)
-    silver = replace_folder(to_silver(sales), path)
+    """Replace the silver folder with the silver form of `sales` and read it back."""
+    silver = replace_folder(to_silver(sales), silver_path(warehouse))
     if load_id:
-        files.create_text(stamp, load_id)
+        warehouse.files.create_text(_stamp_path(warehouse), load_id)
     return silver
+
+
+def finished_silver(warehouse: Warehouse, load_id: str) -> DataFrame | None:
+    """The silver folder if it is the complete work of this load, so that a restart can reuse it."""
+    files, stamp = warehouse.files, _stamp_path(warehouse)
+    if files.exists(stamp) and files.read_text(stamp) == load_id:
+        return query_path(warehouse.spark, silver_path(warehouse))
+    return None
+
+
+def _stamp_path(warehouse: Warehouse) -> str:
+    return f"{silver_path(warehouse)}/_load_id"

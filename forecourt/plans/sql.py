@@ -42,10 +42,13 @@ def offers_of(sales: str, star: str = "stored") -> str:
     return f"(SELECT {FACT} FROM {silver_of(sales)} {joins})"
 
 
+def members_by_key(star: str = "stored") -> str:
+    return " ".join(f"LEFT JOIN {star}_{each.table} USING ({each.key})" for each in DIMENSIONS)
+
+
 def described(columns: str, star: str = "stored") -> str:
     """Columns of `<star>_fact_sales` and its members."""
-    joins = " ".join(f"LEFT JOIN {star}_{each.table} USING ({each.key})" for each in DIMENSIONS)
-    return f"SELECT {columns} FROM {star}_fact_sales {joins}"
+    return f"SELECT {columns} FROM {star}_fact_sales {members_by_key(star)}"
 
 
 def members_of(sales: str) -> str:
@@ -204,6 +207,15 @@ FIRST_FACT = f"SELECT * FROM {offers_of('bronze_car_sales')}"
 
 MERGED_FACT = merged_fact("stored_fact_sales", offers_of("incremental_car_sales"))
 
+CONTESTED_FACTS = f"""
+    WITH rivals AS (
+        SELECT {KEYS}, count(*) AS offers, min(revenue) AS min_revenue, max(revenue) AS max_revenue,
+            min(units_sold) AS min_units_sold, max(units_sold) AS max_units_sold
+        FROM {offers_of("incremental_car_sales")} SEMI JOIN stored_fact_sales USING ({KEYS})
+        GROUP BY {KEYS} HAVING count(*) > 1)
+    SELECT {KEYS}, {IDS}, offers, min_revenue, max_revenue, min_units_sold, max_units_sold
+    FROM rivals {members_by_key()}"""
+
 SUMMED_FACT = f"""
     WITH sums AS (
         SELECT sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold,

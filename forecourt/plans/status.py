@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.logic import any_null
 from forecourt.functions.measures import total
 from forecourt.operators.keys import next_key
+from forecourt.operators.stacking import stack
 from forecourt.operators.star import with_members
-from forecourt.schema import FACT_KEYS, FACT_TABLE, MEASURES, SALE_IDS
+from forecourt.schema import FACT_KEYS, FACT_TABLE, GOLD_TABLES, MEASURES, SALE_IDS
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -35,3 +36,33 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
 def facts_by_id(warehouse: Warehouse) -> DataFrame:
     """Every fact with business ids in place of its keys, which makes two stars comparable."""
     return with_members(warehouse.read(FACT_TABLE), warehouse.dimensions(), *SALE_IDS, *MEASURES)
+
+
+def set_aside_summary(warehouse: Warehouse) -> DataFrame:
+    """Per gold table and kind, how many rows were last set aside, and in which folder."""
+    schema = "table_name string, kind string, row_count bigint, folder string"
+    nothing = warehouse.spark.createDataFrame([], schema).limit(0)
+    counted = [
+        warehouse.side_output(table, kind)
+        .agg(F.lit(table), F.lit(kind), F.count("*"), F.lit(folder))
+        .toDF(*nothing.columns)
+        for table in GOLD_TABLES
+        for kind, folder in warehouse.version(table).side_outputs.items()
+    ]
+    return stack(nothing, *counted)
+
+
+def contested_facts(warehouse: Warehouse) -> DataFrame:
+    """The four keys and ids of facts that the last merge left alone because several sales competed.
+
+    The range of the `offers` tells a sale that was merely sent twice from a true disagreement.
+    """
+    offers = warehouse.side_output(FACT_TABLE, "ambiguous")
+    described = with_members(offers, warehouse.dimensions(), *FACT_KEYS, *SALE_IDS, *MEASURES)
+    return described.groupBy(*FACT_KEYS, *SALE_IDS).agg(
+        F.count("*").alias("offers"),
+        F.min("revenue").alias("min_revenue"),
+        F.max("revenue").alias("max_revenue"),
+        F.min("units_sold").alias("min_units_sold"),
+        F.max("units_sold").alias("max_units_sold"),
+    )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import sale_date
+from forecourt.functions.dates import has_date
 from forecourt.functions.logic import any_null, any_of
 from forecourt.functions.text import is_blank
 from forecourt.schema import SALE_IDS, SALES_SCHEMA, require_columns
@@ -33,7 +33,7 @@ def broken_rules() -> dict[str, Column]:
         "missing_id": any_of(is_blank(name) for name in SALE_IDS),
         "missing_measure": any_null(["revenue", "units_sold"]),
         "zero_units": F.col("units_sold").eqNullSafe(0),
-        "bad_date": sale_date().isNull(),
+        "bad_date": ~has_date(),
     }
 
 

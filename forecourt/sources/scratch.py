@@ -40,7 +40,8 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as stored: lineage cut, size known to Spark."""
         path = f"{self._folder.path}/{unique_name('stage')}"
-        rows.write.parquet(path)
+        # Without dictionaries the write is quicker, and the file size is nearer the size in memory.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def stage_all(self, *frames: DataFrame) -> list[DataFrame]:

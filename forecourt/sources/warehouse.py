@@ -8,6 +8,7 @@ small numbered record name it as the table's content, and the catalog entry foll
 from __future__ import annotations
 
 import json
+import logging
 import re
 import threading
 from collections import defaultdict
@@ -23,6 +24,8 @@ from forecourt.session import in_parallel
 from forecourt.sources import catalog
 from forecourt.sources.files import Files, OwnFolder, unique_name
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version(catalog.Layout):
@@ -189,6 +192,7 @@ class Warehouse:
         record = json.dumps(asdict(version), indent=2)
         self.files.create_text(self._record_path(table, version.number), record)
         self._register(table, version)
+        log.info("%s is now version %d, at %s", table, version.number, version.location)
 
     def _register(self, table: str, version: Version) -> None:
         with self._registering:

@@ -12,7 +12,7 @@ from forecourt.plans.status import facts_by_id
 from forecourt.schema import DEALER, DIMENSION_TABLES, GOLD_TABLES
 from forecourt.sources.data_folder import DELIVERIES, LANDING, DataFolder
 from forecourt.streaming import ingest, monitors, upserts
-from forecourt.streaming.runner import read_batches
+from forecourt.streaming.runner import await_all, read_batches
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def stream_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into the whole stored star; the last version of a sale counts."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse(*GOLD_TABLES)
-    for stream in upserts.upsert_mart(data.stream(DELIVERIES), warehouse):
-        stream.awaitTermination()
+    await_all(upserts.upsert_mart(data.stream(DELIVERIES), warehouse))
     return facts_by_id(warehouse)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,17 @@ def start(
         )
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. If one fails, stop the others and raise its error."""
+    try:
+        running = list(streams)
+        while running:
+            running = [each for each in running if not each.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def to_folder(rows: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that appends to a Parquet folder. The file sink's log makes that exactly once."""
     return rows.writeStream.format("parquet").option("path", folder)

@@ -51,20 +51,11 @@ def upsert_mart(
     writes the facts of its dates anew, so choose `every` to suit their number.
     """
 
-    def add_members(silver: DataFrame, dimension: Dimension) -> None:
-        stored = warehouse.read_or_empty(dimension.table, dimension.schema)
-        added = unmatched(_current_members(silver, dimension), stored, [dimension.id])
-        publish_members(warehouse, dimension, stored, added)
-
     def apply(winners: DataFrame) -> None:
         silver = to_silver(winners)
-        in_parallel(warehouse.spark, [partial(add_members, silver, each) for each in DIMENSIONS])
-        stored = facts_in_reach(silver, warehouse)
-        with Scratch(warehouse.spark) as scratch:
-            offers = scratch.stage(with_keys(silver, warehouse.dimensions()).select(*FACT_COLUMNS))
-            added = unmatched(offers, stored, FACT_KEYS)
-            rows = overwrite(stored, offers, FACT_KEYS).unionByName(added)
-            publish_facts(rows, silver, warehouse)
+        additions = [partial(_add_members, silver, warehouse, each) for each in DIMENSIONS]
+        in_parallel(warehouse.spark, additions)
+        _upsert_facts(silver, warehouse)
 
     winners = _latest(sales, SALE_IDS, ["revenue", "units_sold", "branch_name", "dealer_name"])
     set_aside = to_folder(sales.where(any_null(SALE_IDS)), warehouse.path(NULL_ID_SALES))
@@ -74,6 +65,25 @@ def upsert_mart(
     ]
 
 
+def _add_members(silver: DataFrame, warehouse: Warehouse, dimension: Dimension) -> None:
+    """Give each unknown id one row. A dimension that lacks none is not written again."""
+    stored = warehouse.read_or_empty(dimension.table, dimension.schema)
+    with Scratch(warehouse.spark) as scratch:
+        current = _current_members(silver, dimension)
+        added = scratch.stage(unmatched(current, stored, [dimension.id]))
+        if not (warehouse.exists(dimension.table) and added.isEmpty()):
+            publish_members(warehouse, dimension, stored, added)
+
+
+def _upsert_facts(silver: DataFrame, warehouse: Warehouse) -> None:
+    """Merge sales of which there is one per four ids, so that no match can be ambiguous."""
+    stored = facts_in_reach(silver, warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        offers = scratch.stage(with_keys(silver, warehouse.dimensions()).select(*FACT_COLUMNS))
+        added = unmatched(offers, stored, FACT_KEYS)
+        publish_facts(overwrite(stored, offers, FACT_KEYS).unionByName(added), silver, warehouse)
+
+
 def _latest(sales: DataFrame, ids: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per non-null `ids`, the row that landed last; on a tie, the greatest `values` in order."""
     last = F.max(F.struct("landed_at", *values)).alias("last")

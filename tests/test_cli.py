@@ -42,6 +42,23 @@ def test_a_star_is_built_and_kept_from_the_command_line(warehouse, tmp_path, cap
     assert warehouse.version(FACT_TABLE, 1).location in printed and dealers not in printed
 
 
+def test_sales_are_checked_before_a_load_and_the_star_after_it(spark, warehouse, tmp_path, capsys):
+    raw = write_table(tmp_path / "raw", SALES_SCHEMA, [sale(), sale(units_sold=0)])
+    main(["validate", raw, warehouse.root])
+    passed = capsys.readouterr().out.splitlines()[0].removeprefix("passed: ")
+    main(["load", passed, warehouse.root])
+
+    later = write_table(tmp_path / "later", SALES_SCHEMA, [sale(revenue=130, dealer_name="New")])
+    main(["preview", later, warehouse.root])
+    main(["audit", warehouse.root])
+    printed = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert {"|dealer|changed|1|", "|update|1|30|", "|branch|1|0|0|1|0|0|0|"} <= set(printed)
+
+    main(["export", warehouse.root])
+    exported = spark.read.parquet(warehouse.path("exports", "flat_sales"))
+    assert bag(exported.select("dealer_name", "revenue")) == {("Motors", 100): 1}
+
+
 def test_every_job_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert [name for name in ready_made_jobs() if f"| `{name}` |" not in documented] == []

@@ -23,6 +23,7 @@ EXACT = {
     loads.date_calendar_build: load_sql.DATE_CALENDAR,
     loads.fact_initial_load: load_sql.FIRST_FACT,
     loads.fact_incremental_load: load_sql.MERGED_FACT,
+    loads.fact_merge_conflicts: load_sql.CONTESTED_FACTS,
     loads.fact_summed_grain_merge: load_sql.SUMMED_FACT,
     loads.fact_one_per_sale_load: load_sql.ONE_FACT_PER_SALE,
     loads.fact_parked_sales_retry: load_sql.DELIVERED_SALES_WITH_ALL_IDS,

@@ -27,9 +27,11 @@ from forecourt.plans.repairs import (
     collapse_duplicate_members,
     drop_cancelled_facts,
     drop_null_key_copies,
+    repair_star,
 )
 from forecourt.plans.silver import load_silver, to_silver
-from forecourt.plans.status import facts_by_id
+from forecourt.plans.status import facts_by_id, set_aside_summary
+from forecourt.quality.audits import key_integrity
 from forecourt.quality.validation import validate_sales
 from forecourt.schema import (
     BRANCH,
@@ -43,7 +45,16 @@ from forecourt.schema import (
 )
 from forecourt.sources.data_folder import DELIVERIES, DataFolder
 from forecourt.sources.parquet import query_path, read_bronze
-from tests.support import assert_matches_sql, bag, frame, rows_of, sale, sales_frame, write_table
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    deliveries_frame,
+    frame,
+    rows_of,
+    sale,
+    sales_frame,
+    write_table,
+)
 
 
 class Stop(Exception):
@@ -207,6 +218,34 @@ def test_landed_files_are_loaded_once_per_load_id(awkward, warehouse):
     assert versions(warehouse) == [1] * 5
 
 
+def test_a_restarted_csv_load_does_not_fill_bronze_twice(spark, awkward, warehouse, monkeypatch):
+    stop_before(monkeypatch, warehouse, FACT_TABLE)
+    with pytest.raises(Stop):
+        load_landed_files(awkward.landing_files(), warehouse, load_id="april")
+    load_landed_files(awkward.landing_files(), Warehouse(spark, warehouse.root), load_id="april")
+    assert versions(warehouse) == [1] * 5
+    every_ingest = spark.read.parquet(warehouse.path("bronze", "*"))
+    assert_matches_sql(every_ingest, awkward.folder, sql.LANDED_SALES)
+
+
+def test_what_a_load_sets_aside_is_counted(spark, warehouse, tmp_path):
+    load_mart(write_table(tmp_path / "first", SALES_SCHEMA, [sale()]), warehouse)
+    assert set_aside_summary(warehouse).isEmpty()
+    rivals = [sale(branch_name=name) for name in ("East", "West", "West")]
+    load_mart(write_table(tmp_path / "second", SALES_SCHEMA, rivals), warehouse)
+    counts = {row[0]: row[2] for row in rows_of(set_aside_summary(warehouse))}
+    assert counts == {"dim_branch": 2, "dim_dealer": 0, "dim_model": 0, "fact_sales": 3}
+
+
+def test_a_batch_that_comes_after_later_ones_is_applied_with_a_warning(spark, warehouse, caplog):
+    deliveries = deliveries_frame(spark, sale(batch_no=1, date_id="T0"), sale(batch_no=2))
+    catch_up(deliveries.where("batch_no = 2"), warehouse)
+    assert "comes after" not in caplog.text
+    assert catch_up(deliveries, warehouse) == [1]
+    assert "batch 1 comes after [2]" in caplog.text
+    assert warehouse.read(FACT_TABLE).count() == 2
+
+
 @pytest.mark.parametrize("stored", [GOLD_TABLES, []], ids=["stored star", "no star"])
 def test_catching_up_equals_one_load_per_batch(spark, awkward, tmp_path, stored):
     deliveries = awkward.deliveries().withColumn("batch_no", F.col("batch_no") % 3)
@@ -308,3 +347,15 @@ def test_cancelled_facts_are_set_aside_and_none_is_lost(awkward):
 def test_an_empty_extract_cancels_nothing(awkward):
     fact = drop_cancelled_facts(awkward.bronze().limit(0), awkward.warehouse(*GOLD_TABLES))
     assert bag(fact) == bag(awkward.fact())
+
+
+def test_a_repaired_star_passes_its_audit_and_stays_as_it_is(awkward):
+    warehouse = awkward.warehouse(*GOLD_TABLES)
+    repair_star(warehouse)
+    audit = key_integrity(warehouse.read(FACT_TABLE), warehouse.dimensions())
+    assert bag(audit.select("dangling_facts", "repeated_ids")) == {(0, 0): 4}
+
+    repaired, number = star_content(warehouse), warehouse.version(FACT_TABLE).number
+    repair_star(warehouse)
+    assert star_content(warehouse) == repaired
+    assert warehouse.version(FACT_TABLE).number == number + 1

@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from forecourt.plans.dimensions import with_stored_key
 from forecourt.plans.sql import ALL_IDS_FILLED, LANDED_SALES, REJECTED_LINES
@@ -13,7 +14,7 @@ from forecourt.sources.data_folder import DELIVERIES, LANDING, SCHEMAS, DataFold
 from forecourt.sources.landing import read_csv_folder
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import ingest, monitors, sql, upserts
-from forecourt.streaming.runner import STATE_SETTINGS, read_batches
+from forecourt.streaming.runner import STATE_SETTINGS, await_all, read_batches
 from tests.awkward_data import awkward_tables
 from tests.support import assert_keys_extend, assert_matches_sql, rows_of, sale, write_table
 
@@ -46,8 +47,7 @@ def feed(spark, awkward_dir, tmp_path):
 
 
 def finish(started):
-    for stream in started if isinstance(started, list) else [started]:
-        stream.awaitTermination()
+    await_all(started if isinstance(started, list) else [started])
 
 
 def forget_commit(root, batch):
@@ -134,9 +134,19 @@ def test_a_running_stream_builds_a_star_from_nothing(spark, warehouse, tmp_path)
         for stream in streams:
             stream.stop()
     assert rows_of(facts_by_id(warehouse)) == [("B1", "D1", "T1", "Axo-M1", 150, 1, 150.0)]
+    assert [warehouse.version(table).number for table in GOLD_TABLES] == [1, 1, 1, 1, 2]
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_failing_stream_ends_its_companions(spark, warehouse, awkward_dir):
+    sales = DataFolder(spark, awkward_dir).stream(DELIVERIES)
+    healthy = sales.writeStream.format("noop").start(checkpointLocation=warehouse.path("healthy"))
+    failing = ingest.append_silver(sales.where("revenue / units_sold > 0"), warehouse, "1 second")
+    with pytest.raises(StreamingQueryException, match="DIVIDE_BY_ZERO"):
+        await_all([healthy, failing])
+    assert not healthy.isActive
+
+
 def test_real_csv_files_can_be_streamed(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_text("head\nB,D,M,9,3,T,1,2,2024,b,d,p\nbroken\n")
