@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.sizes import fits_broadcast, hashed_if_it_fits
-from forecourt.operators.skew import join_on, lookup
+from forecourt.operators.skew import join_on, lookup, narrowed
 from forecourt.sources.scratch import Scratch
 
 
@@ -130,13 +130,6 @@ def _matches(
 def _stored_keys(
     target: DataFrame, source: DataFrame, on: Sequence[str], null_safe: bool
 ) -> DataFrame:
-    """The target's keys, fit for a semi or anti join: small enough to broadcast, or distinct.
-
-    A small source filters them before they are shuffled.
-    """
-    keys, offered = target.select(*on), source.select(*on)
-    if fits_broadcast(keys):
-        return keys
-    if fits_broadcast(offered):
-        keys = join_on(keys, offered, on, "left_semi", null_safe=null_safe)
-    return hashed_if_it_fits(keys.distinct())
+    """The target's keys, fit for a semi or anti join: small enough to broadcast, or distinct."""
+    keys = narrowed(target.select(*on), source, on, null_safe=null_safe)
+    return keys if fits_broadcast(keys) else hashed_if_it_fits(keys.distinct())

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import fits_broadcast, hashed_if_it_fits
+from forecourt.operators.sizes import estimated_bytes, fits_broadcast, hashed_if_it_fits
 from forecourt.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
@@ -21,6 +21,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 50
 MAX_HOT_KEYS = 1024
 MIN_SALTS = 256
 COPIES_PER_CHUNK = 10_000
+# Filtering a table by broadcast keys pays once it is this many times their size.
+NARROWING_RATIO = 8
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -56,6 +58,21 @@ def join_on(
     return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
 
 
+def narrowed(
+    table: DataFrame, rows: DataFrame, on: Sequence[str], *, null_safe: bool = False
+) -> DataFrame:
+    """A stand-in for `table` in a join with `rows`: only what they can match, if they are few.
+
+    A small delivery then costs a scan of a huge table, but no shuffle of it.
+    """
+    keys = rows.select(*on)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    if estimated_bytes(table) < NARROWING_RATIO * estimated_bytes(keys):
+        return table
+    return join_on(table, keys, on, "left_semi", null_safe=null_safe)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

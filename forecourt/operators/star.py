@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.sizes import estimated_bytes
-from forecourt.operators.skew import lookup
+from forecourt.operators.skew import lookup, narrowed
 from forecourt.operators.stacking import stack
 from forecourt.schema import DIMENSIONS, Dimension, DimensionTables
 
@@ -21,7 +21,8 @@ def with_keys(sales: DataFrame, dimensions: DimensionTables, how: str = "left")
     keys = {each.id: table.select(each.id, each.key) for each, table in dimensions.items()}
     keyed = sales
     for member_id in sorted(keys, key=lambda name: estimated_bytes(keys[name])):
-        keyed = lookup(keyed, keys[member_id], [member_id], how, skewed_like=sales)
+        table = narrowed(keys[member_id], sales, [member_id])
+        keyed = lookup(keyed, table, [member_id], how, skewed_like=sales)
     return keyed
 
 
@@ -31,7 +32,7 @@ def with_members(facts: DataFrame, dimensions: DimensionTables, *columns: str) -
     for dimension, table in dimensions.items():
         wanted = [name for name in dimension.member_columns if name in columns]
         if wanted:
-            members = table.select(dimension.key, *wanted)
+            members = narrowed(table.select(dimension.key, *wanted), facts, [dimension.key])
             described = lookup(described, members, [dimension.key], skewed_like=facts)
     return described.select(*columns)
 

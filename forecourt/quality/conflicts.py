@@ -56,9 +56,16 @@ def id_variants(sales: DataFrame) -> DataFrame:
 
 
 def repeated_grains(sales: DataFrame) -> DataFrame:
-    """Combinations of the four ids on several rows, and how many different measures they carry."""
+    """Combinations of the four ids on several rows, and how many different measures they carry.
+
+    Most sales stand alone. Counting hashes rules those out, so only the rest are grouped by text.
+    """
+    hashed = sales.dropna(subset=SALE_IDS).withColumn("grain_hash", F.xxhash64(*SALE_IDS))
+    shared = Scratch(sales.sparkSession).stage(
+        hashed.groupBy("grain_hash").count().where("count > 1").drop("count")
+    )
     return (
-        sales.dropna(subset=SALE_IDS)
+        lookup(hashed, shared, ["grain_hash"], "left_semi")
         .groupBy(*SALE_IDS, "revenue", "units_sold")
         .count()
         .groupBy(*SALE_IDS)

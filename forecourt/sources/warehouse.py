@@ -125,7 +125,8 @@ class Warehouse:
         writes, set_aside = [partial(_write, rows, folder.path, partition_by)], {}
         for kind, side_rows in (side_outputs or {}).items():
             set_aside[kind] = self.path("set_aside", table, kind, unique_name(label))
-            writes.append(partial(_write, side_rows, set_aside[kind]))
+            # Few rows are set aside, so each task's share would make a tiny file.
+            writes.append(partial(_write, side_rows.hint("rebalance"), set_aside[kind]))
         in_parallel(self.spark, writes)
 
         partitions = folder.partitions() if partition_by else {}

@@ -4,25 +4,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from forecourt.operators.skew import HOT_ROWS_SETTING
 from forecourt.plans.fact_layout import PARTITIONED_BYTES_SETTING
 from forecourt.sources.files import unique_name
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_data_folder
+from tests.support import LARGE_DATA_SETTINGS, settings, write_data_folder
 
 # Thousands of tiny Spark jobs finish sooner without the JVM's optimising compiler. Turning it off
 # also shrinks the code cache, which Spark's generated code would then overflow.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_ROWS_SETTING: "20",
-    PARTITIONED_BYTES_SETTING: "0",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,9 +23,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        # These two let all sessions share the code that Spark has compiled.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

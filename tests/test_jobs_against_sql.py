@@ -1,5 +1,7 @@
 """Every job with an exact result, against its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.plans import jobs as loads
@@ -11,7 +13,17 @@ from forecourt.reports import sql as report_sql
 from forecourt.schema import BRANCH, DATE, DEALER, MODEL
 from forecourt.streaming import jobs as streams
 from forecourt.streaming import sql as stream_sql
-from tests.support import assert_keys_extend, assert_matches_sql, job_name, rows_of, run_sql
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_keys_extend,
+    assert_matches_sql,
+    job_name,
+    rows_of,
+    run_sql,
+    settings,
+)
+
+JOBS_AT_ONCE = 5
 
 EXACT = {
     loads.landing_csv_to_bronze: load_sql.LANDED_SALES,
@@ -94,27 +106,51 @@ MERGES = {
 }
 
 
+@pytest.fixture(scope="module")
+def running_jobs(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Run the selected tests' jobs ahead of them, several at once: one leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    cases = [
+        (test.callspec.params["job"], folders[test.callspec.params["data_dir"]])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+
+    def run(job, folder):
+        session = spark.newSession()
+        with settings(session, LARGE_DATA_SETTINGS if folder == awkward_dir else {}):
+            rows = job(session, folder)
+            return rows.toArrow(), rows.schema
+
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(spark, running_jobs, job, data_dir):
+    return spark.createDataFrame(*running_jobs[job, data_dir].result())
+
+
 @pytest.mark.parametrize("job", EXACT, ids=job_name)
-def test_result_equals_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXACT[job])
+def test_result_equals_sql(data_dir, job, result):
+    assert_matches_sql(result, data_dir, EXACT[job])
 
 
 @pytest.mark.parametrize("job", FIRST_LOADS, ids=job_name)
-def test_first_load_gives_every_member_its_own_key(spark, data_dir, job):
+def test_first_load_gives_every_member_its_own_key(data_dir, job, result):
     dimension, statement = FIRST_LOADS[job]
-    table = job(spark, data_dir)
-    assert_matches_sql(table.drop(dimension.key), data_dir, statement)
-    keys = [key for (key,) in rows_of(table.select(dimension.key))]
+    assert_matches_sql(result.drop(dimension.key), data_dir, statement)
+    keys = [key for (key,) in rows_of(result.select(dimension.key))]
     assert len(set(keys)) == len(keys)
     assert all(key >= 1 for key in keys)
 
 
 @pytest.mark.parametrize("job", MERGES, ids=job_name)
-def test_merge_keeps_stored_keys_and_adds_higher_ones(spark, data_dir, job):
+def test_merge_keeps_stored_keys_and_adds_higher_ones(data_dir, job, result):
     dimension, statement = MERGES[job]
-    table = job(spark, data_dir)
-    assert_matches_sql(table.drop(dimension.key), data_dir, statement)
-    assert_keys_extend(table, dimension.key)
+    assert_matches_sql(result.drop(dimension.key), data_dir, statement)
+    assert_keys_extend(result, dimension.key)
 
 
 def test_units_come_by_year_with_best_sellers_first(spark, data_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import sizes
 from forecourt.operators.sizes import fits_broadcast
-from forecourt.operators.skew import find_hot_keys, join_on, lookup, repeat_rows
+from forecourt.operators.skew import find_hot_keys, join_on, lookup, narrowed, repeat_rows
 from tests.support import bag, frame, plan_of, rows_of, settings
 
 
@@ -68,6 +68,17 @@ def test_a_table_is_hashed_only_while_each_task_s_share_is_small(
     assert bag(hashed) == bag(merged)
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_few_rows_narrow_a_large_table_without_a_shuffle(spark, scratch, null_safe):
+    stored = scratch.stage(spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("key")))
+    few = frame(spark, "key bigint", [(7,), (7,), (None,), (-1,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
+        part = narrowed(stored, few, ["key"], null_safe=null_safe)
+        assert "hashpartitioning" not in plan_of(part)
+        assert bag(part) == Counter([(7,), (None,)] if null_safe else [(7,)])
+        assert narrowed(stored, stored, ["key"]) is stored
+
+
 def test_sampling_finds_the_hot_key_and_no_other(spark):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     hot_rows = rows.where(find_hot_keys(rows, ["key"]))
