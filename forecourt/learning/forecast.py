@@ -19,20 +19,23 @@ DECAY = 0.7
 GROWTH_LIMITS = (0.5, 2.0)
 # A make's own seasons count half once it is expected to have sold this many units in that month.
 SEASON_PRIOR_UNITS = 5000
+# A month counts for at most this multiple of the make's third best, or this many units if more.
+SPIKE_FACTOR = 2
+SPIKE_UNITS = 100
 
 
 def forecast_units(sales: DataFrame, year: int) -> DataFrame:
     """Twelve months per make known before `year`: the forecast from earlier years, and the fact."""
-    monthly = Scratch(sales.sparkSession).stage(
+    scratch = Scratch(sales.sparkSession)
+    monthly = scratch.stage(
         sales.where(has_month() & (F.col("sale_year") <= year))
         .dropna(subset="product_name")
         .groupBy("product_name", "sale_year", "sale_month")
         .agg(F.count("*").alias("sale_rows"), total("units_sold").alias("actual_units"))
     )
     past = monthly.where(F.col("sale_year") < year)
-    history = past.where(F.col("sale_year") >= year - HISTORY_YEARS).withColumns(
-        {"age": year - F.col("sale_year"), "units": F.greatest("actual_units", F.lit(0))}
-    )
+    recent = past.where(F.col("sale_year") >= year - HISTORY_YEARS)
+    history = scratch.stage(_without_spikes(recent).withColumn("age", year - F.col("sale_year")))
     cell = ["product_name", "sale_month"]
     months = F.explode(F.sequence(F.lit(1), F.lit(12)))
     grid = past.select("product_name").distinct().withColumn("sale_month", months)
@@ -53,6 +56,16 @@ def forecast_units(sales: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _without_spikes(monthly: DataFrame) -> DataFrame:
+    """Add the `units` to learn from. A sale that was sent over and over is no demand to expect."""
+    make = Window.partitionBy("product_name").orderBy(F.desc("actual_units"))
+    all_months = make.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    third_best = F.nth_value("actual_units", 3).over(all_months)
+    ceiling = F.greatest(SPIKE_FACTOR * third_best, F.lit(SPIKE_UNITS))
+    units = F.greatest(F.least("actual_units", ceiling), F.lit(0))
+    return monthly.withColumns({"units": units, "sale_rows": F.least("sale_rows", ceiling)})
+
+
 def _market(history: DataFrame) -> DataFrame:
     """Per calendar month, the market's recency-weighted past units and its forecast."""
     market = history.groupBy("sale_month", "age").agg(

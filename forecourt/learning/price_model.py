@@ -21,6 +21,8 @@ PRIOR_SALES = 2
 # The trend is carried at most this many months past the training data.
 HORIZON_MONTHS = 24
 BINS_PER_LOG_UNIT = 10
+# No cell of the histogram weighs more than this quantile of them, so copies of a sale cannot rule.
+WEIGHT_QUANTILE = 0.99
 
 
 @dataclass(frozen=True)
@@ -69,18 +71,13 @@ def fit_price_model(sales: DataFrame) -> PriceModel:
     """
     scratch = Scratch(sales.sparkSession)
     priced = sales.where(is_priced()).withColumns(
-        {"log_price": F.log(rev_per_unit()), "sale_rows": F.lit(1)}
+        {"log_price": F.log(rev_per_unit()), "weight": F.lit(1)}
     )
-    price_bin = F.floor(F.col("log_price") * BINS_PER_LOG_UNIT).alias("bin")
-    histogram = scratch.stage(
-        priced.groupBy("model_id", "sale_year", "sale_month", "units_sold", price_bin).agg(
-            F.count("*").alias("sale_rows"), F.avg("log_price").alias("log_price")
-        )
-    )
-    middle_bin = F.percentile("bin", 0.5, F.col("sale_rows"))
+    histogram = _histogram(priced, scratch)
+    middle_bin = F.percentile("bin", 0.5, F.col("weight"))
     median = ((middle_bin + 0.5) / BINS_PER_LOG_UNIT).alias("level")
     # Percentiles rather than extremes, so that a few mistyped years cannot tilt the trend.
-    span = F.percentile(_month_number(), [0.01, 0.99], F.col("sale_rows"))
+    span = F.percentile(_month_number(), [0.01, 0.99], F.col("weight"))
     levels, (default_level, months) = in_parallel(
         scratch.spark,
         [
@@ -101,6 +98,17 @@ def fit_price_model(sales: DataFrame) -> PriceModel:
     return PriceModel(levels, default_level or 0.0, trend, dealers, seasons)
 
 
+def _histogram(priced: DataFrame, scratch: Scratch) -> DataFrame:
+    price_bin = F.floor(F.col("log_price") * BINS_PER_LOG_UNIT).alias("bin")
+    cells = scratch.stage(
+        priced.groupBy("model_id", "sale_year", "sale_month", "units_sold", price_bin).agg(
+            F.count("*").alias("weight"), F.avg("log_price").alias("log_price")
+        )
+    )
+    heaviest = cells.agg(F.percentile_approx("weight", WEIGHT_QUANTILE)).first()[0]
+    return cells.withColumn("weight", F.least("weight", F.lit(heaviest)))
+
+
 def _plausible(prices: DataFrame, levels: DataFrame) -> DataFrame:
     close = F.abs(F.col("log_price") - F.col("level")) < math.log(PLAUSIBLE_FACTOR)
     return lookup(prices, levels, ["model_id"], "inner").where(close)
@@ -125,7 +133,7 @@ def _slope(x: float | None, xx: float, y: float, xy: float) -> float:
 
 
 def _mean(value: Column, prior_sales: int = 0) -> Column:
-    return F.sum(value * F.col("sale_rows")) / (F.sum("sale_rows") + prior_sales)
+    return F.sum(value * F.col("weight")) / (F.sum("weight") + prior_sales)
 
 
 def _month_number() -> Column:
