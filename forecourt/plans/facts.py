@@ -66,20 +66,28 @@ def load_summed_fact(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
         return publish_facts(rows, sales, warehouse, set_aside=set_aside)
 
 
-def load_one_fact_per_sale(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_one_fact_per_sale(
+    sales: DataFrame, warehouse: Warehouse, *, load_id: str | None = None
+) -> DataFrame:
     """Add exactly one fact for each sale whose four members are known; no key is ever null.
 
     An id with several dimension rows takes its smallest key. The other sales wait unchanged in the
     side output 'parked', and every later call tries them again along with its own.
+
+    Nothing is matched, so only a `load_id` keeps a repeated call from adding its sales again.
     """
-    if "parked" in warehouse.version(FACT_TABLE).side_outputs:
+    current = warehouse.version(FACT_TABLE)
+    if load_id in current.loads:
+        return warehouse.read(FACT_TABLE)
+    if "parked" in current.side_outputs:
         parked = warehouse.side_output(FACT_TABLE, "parked")
         sales = sales.unionByName(parked, allowMissingColumns=True)
     dimensions = warehouse.dimensions()
     facts = with_keys(to_silver(sales), one_key_per_id(dimensions), "inner").select(*FACT_COLUMNS)
     rows = facts_in_reach(sales, warehouse).unionByName(facts)
     set_aside = {"parked": unresolved_sales(sales, dimensions)}
-    return publish_facts(rows, sales, warehouse, set_aside=set_aside)
+    loads = [load_id] if load_id else []
+    return publish_facts(rows, sales, warehouse, loads=loads, set_aside=set_aside)
 
 
 def retry_parked_sales(warehouse: Warehouse) -> DataFrame:

@@ -75,8 +75,8 @@ def catch_up(
     backlog = sorted(set().union(*missing.values()))
     if backlog:
         log.info("catching up on batches %s", backlog)
-        if overtaking := [each for each in numbers if each > backlog[0] and each not in backlog]:
-            log.warning("batch %d comes after %s and may undo their changes", backlog[0], overtaking)
+        if newer := [each for each in numbers if each > backlog[0] and each not in backlog]:
+            log.warning("batch %d comes after %s and may undo their changes", backlog[0], newer)
         batch_no = F.col("batch_no")
         silver = load_silver(deliveries.where(batch_no.isin(backlog)), warehouse)
         work = {

@@ -16,9 +16,10 @@ LINES_PER_BLOCK = 1024
 
 def read_csv_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """One row per CSV file of a folder, in the landing schema, by `spark.read` or `readStream`."""
+    local_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return reader.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.convert_timezone(None, F.lit("UTC"), local_time).alias("landed_at"),
         F.col("value").alias("csv_text"),
     )
 

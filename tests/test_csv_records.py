@@ -1,5 +1,6 @@
 """CSV parsing against a character-by-character parser. All broken lines are made up."""
 
+import os
 import random
 from collections import Counter
 from datetime import datetime
@@ -7,7 +8,7 @@ from datetime import datetime
 from forecourt.schema import LANDING_SCHEMA
 from forecourt.sources.landing import bad_records, good_records, read_csv_folder, record_lines
 from tests.awkward_data import CORRUPT_LINES
-from tests.support import bag, frame, plan_of, rows_of
+from tests.support import bag, frame, plan_of, rows_of, settings
 
 NUMBER_BITS = {3: 64, 4: 32, 6: 32, 7: 32, 8: 32}
 ODD_CHARACTERS = "a \t\r\\#'\x00\x0b\x85 ﻿￿🚗"
@@ -117,3 +118,11 @@ def test_a_folder_of_csv_files_is_read_like_the_landing_table(spark, tmp_path):
         ("one.csv", "B", "D", "M", 9, 3, "T", 1, 2, 2024, "a, b", "n", "p")
     ]
     assert rows_of(bad_records(lines)) == [("one.csv", 4, "broken", "field_count")]
+
+
+def test_files_land_in_utc_whatever_the_session_s_zone(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("head")
+    os.utime(tmp_path / "one.csv", (86_400, 86_400))
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        landed = read_csv_folder(spark.read, str(tmp_path)).select("landed_at")
+        assert rows_of(landed) == [(datetime(1970, 1, 2),)]

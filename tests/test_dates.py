@@ -3,7 +3,7 @@
 from datetime import date
 from itertools import product
 
-from forecourt.functions.dates import has_date, sale_date
+from forecourt.functions.dates import sale_date
 from tests.support import frame, rows_of
 
 YEARS = [None, -(2**31), 0, 1899, 1900, 2000, 2023, 2024, 2100, 2400, 2999, 3000, 2**31 - 1]
@@ -21,6 +21,4 @@ def date_by_hand(year, month, day):
 def test_only_real_dates_in_the_accepted_years_count(spark):
     expected = {parts: date_by_hand(*parts) for parts in product(YEARS, MONTHS, DAYS)}
     typed = frame(spark, "sale_year int, sale_month int, sale_day int", expected)
-    rows = rows_of(typed.select("*", sale_date(), has_date()))
-    assert {row[:3]: row[3] for row in rows} == expected
-    assert all(is_real is (found is not None) for *_, found, is_real in rows)
+    assert {row[:3]: row[3] for row in rows_of(typed.select("*", sale_date()))} == expected

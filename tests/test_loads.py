@@ -307,6 +307,13 @@ def test_parked_sales_are_loaded_once_their_members_arrive(awkward):
     assert parked_after(retry_parked_sales(warehouse)) == with_null_id < at_first
 
 
+def test_a_repeated_load_id_adds_and_parks_no_sale_again(awkward):
+    warehouse, sales = awkward.warehouse(*DIMENSION_TABLES), awkward.bronze()
+    for _ in range(2):
+        fact = load_one_fact_per_sale(sales, warehouse, load_id="may")
+    assert fact.count() + warehouse.side_output(FACT_TABLE, "parked").count() == sales.count()
+
+
 def test_a_stopped_collapse_strands_no_fact_and_can_be_finished(spark, awkward, monkeypatch):
     warehouse = awkward.warehouse(DEALER.table, FACT_TABLE)
 
