@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,22 @@ from forecourt.operators.stacking import stack
 from forecourt.schema import DIMENSIONS, Dimension, DimensionTables
 
 
-def with_keys(sales: DataFrame, dimensions: DimensionTables, how: str = "left") -> DataFrame:
-    """Add the key of each dimension row with the sale's id: one row per combination of matches.
+def look_up_ids(sales: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+    """Join the sales to one table per id column.
 
-    The small dimensions go first, so that their ids have become numbers before any shuffle.
+    The small tables go first, so that their ids have become numbers before any shuffle.
     """
+    joined = sales
+    for member_id in sorted(tables, key=lambda name: estimated_bytes(tables[name])):
+        table = narrowed(tables[member_id], sales, [member_id])
+        joined = lookup(joined, table, [member_id], how, skewed_like=sales)
+    return joined
+
+
+def with_keys(sales: DataFrame, dimensions: DimensionTables, how: str = "left") -> DataFrame:
+    """Add the key of each dimension row with the sale's id: one row per combination of matches."""
     keys = {each.id: table.select(each.id, each.key) for each, table in dimensions.items()}
-    keyed = sales
-    for member_id in sorted(keys, key=lambda name: estimated_bytes(keys[name])):
-        table = narrowed(keys[member_id], sales, [member_id])
-        keyed = lookup(keyed, table, [member_id], how, skewed_like=sales)
-    return keyed
+    return look_up_ids(sales, keys, how)
 
 
 def with_members(facts: DataFrame, dimensions: DimensionTables, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ from forecourt import (
     load_landed_files,
     load_mart,
 )
+from forecourt.operators.star import with_keys
 from forecourt.plans import sql
 from forecourt.plans.bronze import ingest_files
 from forecourt.plans.dimensions import load_dimension
@@ -50,9 +51,11 @@ from tests.support import (
     bag,
     deliveries_frame,
     frame,
+    plan_of,
     rows_of,
     sale,
     sales_frame,
+    settings,
     write_table,
 )
 
@@ -176,6 +179,16 @@ def test_no_new_member_inherits_the_key_of_an_orphaned_fact(spark, warehouse, mo
     assert FACT_TABLE not in tables_read
 
 
+def test_a_small_delivery_merges_alike_into_tables_too_large_to_broadcast(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    corrected = data.bronze().where("sale_year = 2024").withColumn("revenue", F.lit(7)).head(12)
+    delivery = silver(spark, *(row.asDict() for row in corrected), sale(), sale(branch_id=None))
+    expected = bag(load_fact(delivery, data.warehouse(*GOLD_TABLES)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4kb"}):
+        assert "LeftSemi" in plan_of(with_keys(delivery, data.dimensions()))
+        assert bag(load_fact(delivery, data.warehouse(*GOLD_TABLES))) == expected
+
+
 def test_rival_offers_are_set_aside_or_fail_a_strict_load(spark, warehouse, tmp_path):
     load_mart(write_table(tmp_path / "raw", SALES_SCHEMA, [sale()]), warehouse)
     rivals = silver(spark, sale(revenue=1), sale(revenue=2, branch_name="South"))
