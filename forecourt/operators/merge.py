@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.sizes import fits_broadcast, hashed_if_it_fits
 from forecourt.operators.skew import join_on, lookup, narrowed
+from forecourt.operators.stacking import stack
 from forecourt.sources.scratch import Scratch
 
+COUNTED = ("offered", "inserted", "updated", "set_aside")
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows compete for the same target row."""
@@ -24,6 +28,14 @@ class Merge:
     kept: DataFrame
     added: DataFrame
     ambiguous: DataFrame
+    source: DataFrame
+    updated: Callable[[], DataFrame]
+
+    def counts(self) -> DataFrame:
+        """One row: how many rows were `offered`, `inserted`, `updated` and `set_aside`."""
+        parts = self.source, self.added, self.updated(), self.ambiguous
+        tagged = stack(*(rows.select(F.lit(1).alias(name)) for name, rows in zip(COUNTED, parts)))
+        return tagged.agg(*(F.count(name).alias(name) for name in COUNTED))
 
     def require_unambiguous(self) -> None:
         example = self.ambiguous.first()
@@ -50,49 +62,75 @@ def upsert(
     ascending order, where later batches also match what earlier ones added, but the target is
     still passed over only as often as for a single batch.
 
-    The target's key columns are scanned once to find the matches. Its whole rows then meet only
-    those matches, and are not shuffled at all if the matches are few enough to broadcast.
+    Source columns that the target lacks stay only with the ambiguous rows.
+
+    No target row is shuffled more than once. None is if the source can be broadcast, and otherwise
+    only those are that a Bloom filter of the source's keys lets through.
     """
     source = scratch.stage(source)
     step = [*on, batch] if batch else list(on)
-    values = [name for name in source.columns if name not in step]
-    matches = scratch.stage(_matches(target, source, on, batch, null_safe))
+    values = [name for name in source.columns if name in target.columns and name not in step]
+    keyed = source if null_safe else source.dropna(subset=list(on))
+    first = [F.any_value(name).alias(name) for name in values]
+    offers = keyed.groupBy(*step).agg(F.count("*").alias("_offers"), *first)
+
+    def updates(counted: DataFrame) -> DataFrame:
+        """Per key, as `_new`, the values of the last batch that has a single offer, or null."""
+        single = F.col("_offers") == 1
+        new = F.when(single, F.struct(*values))
+        if batch:
+            last = F.max_by(new, F.when(single, F.col(batch)))
+            return counted.groupBy(*on).agg(last.alias("_new"))
+        return counted.select(*on, new.alias("_new"))
+
+    if values and not fits_broadcast(source) and not fits_broadcast(target):
+        offers = scratch.stage(offers)
+        near, far = _split_by_keys(target, offers, on)
+        marked = updates(offers).withColumn("_found", F.lit(True))
+        joined = lookup(near, marked, on, null_safe=null_safe, skewed_like=target)
+        near = scratch.stage(joined.withColumns(_renewed(values)).select(*target.columns, "_found"))
+        stored = _stored_keys(near.where("_found"), keyed, on, null_safe)
+        matches = scratch.stage(_matches(offers.drop(*values), stored, on, batch, null_safe))
+        kept = far.union(near.drop("_found"))
+    else:
+        stored = _stored_keys(target, keyed, on, null_safe)
+        offers = matches = scratch.stage(_matches(offers, stored, on, batch, null_safe))
+        kept = _updated(target, updates(matches), on, null_safe) if values else target
 
     contested = matches.where("_offers > 1").select(*step)
     if not fits_broadcast(contested):
         # Spark sizes a filtered table like the whole. Stored alone, these few keys usually fit.
         contested = scratch.stage(contested)
-    ambiguous = lookup(source, contested, step, "left_semi", null_safe=null_safe)
+    ambiguous = matching(source, contested, step, null_safe=null_safe)
 
     added = lookup(source, matches.select(*step), step, "left_anti", null_safe=null_safe)
-    updates = matches.where("_offers = 1")
     if batch and values:
-        updates = updates.groupBy(*on).agg(*(F.max_by(name, batch).alias(name) for name in values))
-        added = overwrite(added, updates, on, null_safe=null_safe, skewed_like=source)
-    return Merge(
-        kept=overwrite(target, updates.select(*on, *values), on, null_safe=null_safe),
-        added=added.select(*(name for name in source.columns if name != batch)),
-        ambiguous=ambiguous.select(*source.columns),
-    )
+        added = _updated(added, updates(offers), on, null_safe, skewed_like=source)
 
+    def updated() -> DataFrame:
+        once = matches.where("_offers = 1").select(*on).distinct()
+        return matching(target.select(*on), once, on, null_safe=null_safe)
 
-def overwrite(
-    rows: DataFrame,
-    updates: DataFrame,
-    on: Sequence[str],
-    *,
-    null_safe: bool = False,
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
+    stored_columns = [name for name in source.columns if name in target.columns]
+    return Merge(kept, added.select(*stored_columns), ambiguous, source, updated)
+
+
+def overwrite(rows: DataFrame, updates: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give each row the values, even nulls, of the one update with its key, if there is one."""
-    new = {name: f"_new_{name}" for name in updates.columns if name not in on}
-    if not new:
+    values = [name for name in updates.columns if name not in on]
+    if not values:
         return rows
-    marked = updates.withColumnsRenamed(new).withColumn("_updated", F.lit(True))
-    updated = F.col("_updated")
-    values = {name: F.when(updated, F.col(new[name])).otherwise(F.col(name)) for name in new}
-    joined = lookup(rows, marked, on, null_safe=null_safe, skewed_like=skewed_like)
-    return joined.withColumns(values).select(*rows.columns)
+    return _updated(rows, updates.select(*on, F.struct(*values).alias("_new")), on, null_safe=False)
+
+
+def matching(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], *, null_safe: bool = False
+) -> DataFrame:
+    """The rows whose key is among the distinct `keys`. Hardly any other row is shuffled."""
+    keys = keys.select(*on)
+    near = rows if fits_broadcast(keys) else _split_by_keys(rows, keys, on)[0]
+    found = lookup(near, keys, on, "left_semi", null_safe=null_safe, skewed_like=rows)
+    return found.select(*rows.columns)
 
 
 def unmatched(source: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -106,18 +144,37 @@ def replace_by_key(
 ) -> DataFrame:
     """Put each row of `source`, which has one per key, in place of all target rows with its key."""
     others = lookup(target, source.select(*on), on, "left_anti", null_safe=null_safe)
-    return others.select(*target.columns).unionByName(source)
+    return stack(others.select(*target.columns), source)
+
+
+def _updated(
+    rows: DataFrame,
+    updates: DataFrame,
+    on: Sequence[str],
+    null_safe: bool,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    joined = lookup(rows, updates, on, null_safe=null_safe, skewed_like=skewed_like)
+    return joined.withColumns(_renewed(updates.schema["_new"].dataType.names)).select(*rows.columns)
+
+
+def _renewed(values: Sequence[str]) -> dict[str, Column]:
+    new = F.col("_new")
+    return {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
+
+
+def _split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the `keys`, and the others, without a shuffle."""
+    key = F.struct(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    return BloomFilter.of_keys(keys, key).split(rows, key)
 
 
 def _matches(
-    target: DataFrame, source: DataFrame, on: Sequence[str], batch: str | None, null_safe: bool
+    offers: DataFrame, stored: DataFrame, on: Sequence[str], batch: str | None, null_safe: bool
 ) -> DataFrame:
-    """Per key and batch that finds a row to match, its number of `_offers` and one's values."""
-    step = [*on, batch] if batch else list(on)
-    keyed = source if null_safe else source.dropna(subset=list(on))
-    values = [F.any_value(name).alias(name) for name in source.columns if name not in step]
-    offers = keyed.groupBy(*step).agg(F.count("*").alias("_offers"), *values)
-    stored = _stored_keys(target, keyed, on, null_safe)
+    """The counted offers of each key and batch that finds a row to match."""
     if not batch:
         return join_on(offers, stored, on, "left_semi", null_safe=null_safe)
     # Even if its key is not stored, a later batch matches what the key's first batch added.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,21 +30,35 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The keys are found in a sample. That decides only where rows are processed, never the result.
     """
+    return find_hot_keys_of_each(rows, [keys])[0]
+
+
+def find_hot_keys_of_each(
+    rows: DataFrame, key_lists: Sequence[Sequence[str]]
+) -> list[Column | None]:
+    """`find_hot_keys` for several joins of the same rows, in one pass over them."""
+    if not key_lists:
+        return []
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # The cast gives equal keys equal hashes also on a join side that holds them in another type.
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    fingerprints = [
+        F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        for keys in key_lists
+    ]
     hottest = (
-        rows.select(*keys)
+        rows.select(*dict.fromkeys(key for keys in key_lists for key in keys))
         .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .select(F.posexplode(F.array(*fingerprints)).alias("join", "fingerprint"))
+        .groupBy("join", "fingerprint")
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS * len(key_lists))
     )
-    log.debug("found %d hot keys on %s", len(hottest), ", ".join(keys))
-    return fingerprint.isin([row.fingerprint for row in hottest]) if hottest else None
+    log.debug("found %d hot keys on %s", len(hottest), key_lists)
+    found = [[row.fingerprint for row in hottest if row.join == at] for at in range(len(key_lists))]
+    return [each.isin(hot) if hot else None for each, hot in zip(fingerprints, found)]
 
 
 def join_on(
@@ -88,10 +102,40 @@ def lookup(
     Beyond the limit hot keys are salted: their rows spread over many tasks, and their few table
     rows are copied to each. `skewed_like` is a cheaper frame in which to look for the hot keys.
     """
-    is_hot = None
-    if not fits_broadcast(table):
-        table = hashed_if_it_fits(table)
-        is_hot = find_hot_keys(rows if skewed_like is None else skewed_like, on)
+    if fits_broadcast(table):
+        return join_on(rows, table, on, how, null_safe=null_safe)
+    is_hot = find_hot_keys(rows if skewed_like is None else skewed_like, on)
+    return _salted_join(rows, table, on, how, is_hot, null_safe)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+    """A `lookup` in one table per column, for which the rows are sampled at most once.
+
+    The small tables go first, so that their columns need not be carried through any shuffle.
+    """
+    by_size = sorted(tables, key=lambda column: estimated_bytes(tables[column]))
+    joined, large = rows, {}
+    for column in by_size:
+        table = narrowed(tables[column], rows, [column])
+        if fits_broadcast(table):
+            joined = joined.join(table, column, how)
+        else:
+            large[column] = table
+    hot = find_hot_keys_of_each(rows, [[column] for column in large])
+    for (column, table), is_hot in zip(large.items(), hot):
+        joined = _salted_join(joined, table, [column], how, is_hot, null_safe=False)
+    return joined
+
+
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    is_hot: Column | None,
+    null_safe: bool,
+) -> DataFrame:
+    table = hashed_if_it_fits(table)
     if is_hot is None:
         return join_on(rows, table, on, how, null_safe=null_safe)
 

@@ -7,39 +7,25 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import estimated_bytes
-from forecourt.operators.skew import lookup, narrowed
+from forecourt.operators.skew import lookup_each
 from forecourt.operators.stacking import stack
 from forecourt.schema import DIMENSIONS, Dimension, DimensionTables
 
 
-def look_up_ids(sales: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Join the sales to one table per id column.
-
-    The small tables go first, so that their ids have become numbers before any shuffle.
-    """
-    joined = sales
-    for member_id in sorted(tables, key=lambda name: estimated_bytes(tables[name])):
-        table = narrowed(tables[member_id], sales, [member_id])
-        joined = lookup(joined, table, [member_id], how, skewed_like=sales)
-    return joined
-
-
 def with_keys(sales: DataFrame, dimensions: DimensionTables, how: str = "left") -> DataFrame:
     """Add the key of each dimension row with the sale's id: one row per combination of matches."""
     keys = {each.id: table.select(each.id, each.key) for each, table in dimensions.items()}
-    return look_up_ids(sales, keys, how)
+    return lookup_each(sales, keys, how)
 
 
 def with_members(facts: DataFrame, dimensions: DimensionTables, *columns: str) -> DataFrame:
     """The given columns of the facts and their members. Null and dangling keys give nulls."""
-    described = facts
-    for dimension, table in dimensions.items():
-        wanted = [name for name in dimension.member_columns if name in columns]
-        if wanted:
-            members = narrowed(table.select(dimension.key, *wanted), facts, [dimension.key])
-            described = lookup(described, members, [dimension.key], skewed_like=facts)
-    return described.select(*columns)
+    members = {
+        dimension.key: table.select(dimension.key, *wanted)
+        for dimension, table in dimensions.items()
+        if (wanted := [name for name in dimension.member_columns if name in columns])
+    }
+    return lookup_each(facts, members).select(*columns)
 
 
 def one_key_per_id(dimensions: DimensionTables) -> DimensionTables:

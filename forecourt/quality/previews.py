@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.logic import any_null
 from forecourt.functions.measures import or_zero, total
-from forecourt.operators.skew import lookup
-from forecourt.operators.star import across_dimensions, attribute_of, look_up_ids, with_keys
+from forecourt.operators.skew import lookup, lookup_each
+from forecourt.operators.star import across_dimensions, attribute_of, with_keys
 from forecourt.plans.dimensions import members
 from forecourt.schema import FACT_KEYS, Dimension, DimensionTables
 
@@ -95,7 +95,7 @@ def fanout_by_year(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:
         dimension.id: table.groupBy(dimension.id).agg(F.count("*").alias(count))
         for (dimension, table), count in zip(dimensions.items(), counts)
     }
-    counted = look_up_ids(sales, rows_per_id)
+    counted = lookup_each(sales, rows_per_id)
     multiplier = math.prod(F.coalesce(count, F.lit(1)) for count in counts)
     return counted.groupBy("sale_year").agg(
         F.count("*").alias("sale_rows"),

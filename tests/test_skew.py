@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import sizes
 from forecourt.operators.sizes import fits_broadcast
-from forecourt.operators.skew import find_hot_keys, join_on, lookup, narrowed, repeat_rows
+from forecourt.operators.skew import (
+    find_hot_keys,
+    join_on,
+    lookup,
+    lookup_each,
+    narrowed,
+    repeat_rows,
+)
 from tests.support import bag, frame, plan_of, rows_of, settings
 
 
@@ -86,6 +93,17 @@ def test_sampling_finds_the_hot_key_and_no_other(spark):
     assert find_hot_keys(spark.range(600_000), ["id"]) is None
 
 
+def test_several_lookups_sample_their_rows_once(spark, skewed, table, as_if_large, monkeypatch):
+    sample, calls = type(skewed).sample, []
+    monkeypatch.setattr(type(skewed), "sample", lambda *a, **b: calls.append(a) or sample(*a, **b))
+    rows = skewed.withColumn("other", F.col("key") - 2)
+    tables = {"key": table, "other": table.toDF("other", "other_name")}
+    joined = lookup_each(rows, tables).select("key", "name", "other", "other_name")
+    assert len(calls) == 1 and plan_of(joined).count("SPARK_PARTITION_ID") == 2
+    plain = rows.join(tables["key"], "key", "left").join(tables["other"], "other", "left")
+    assert bag(joined) == bag(plain.select(*joined.columns))
+
+
 def test_many_copies_are_made_by_many_tasks(spark):
     counts = [("many", 1_000_001), ("few", 3), (None, 1), ("whole chunk", 10_000)]
     repeated = repeat_rows(frame(spark, "name string, copies bigint", counts), "copies")
