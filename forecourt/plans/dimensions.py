@@ -12,6 +12,7 @@ from forecourt.operators.merge import upsert
 from forecourt.operators.stacking import stack
 from forecourt.operators.star import across_dimensions, attribute_of
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
+from forecourt.plans.set_aside import AMBIGUOUS, COUNTS, beside_merge
 from forecourt.schema import FACT_TABLE, Dimension
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
@@ -54,9 +55,9 @@ def load_dimension(
     with Scratch(warehouse.spark) as scratch:
         on, null_safe = [dimension.id], options.null_safe
         merge = upsert(stored, source, on, scratch, batch=batch, null_safe=null_safe)
-        if options.strict:
-            merge.require_unambiguous()
-        set_aside = {"ambiguous": merge.ambiguous} if dimension.attribute else {}
+        set_aside = beside_merge(merge, options, loads)
+        if not dimension.attribute:
+            del set_aside[AMBIGUOUS]
         return publish_members(
             warehouse, dimension, merge.kept, merge.added, options, loads=loads, set_aside=set_aside
         )
@@ -73,16 +74,21 @@ def publish_members(
     set_aside: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Publish the `kept` rows under their keys and the `added` members under new, higher ones."""
-    start = _first_free_key(warehouse, dimension)
+    start = first_free_key(warehouse, dimension)
     floor = start if warehouse.exists(FACT_TABLE) else 0
     with Scratch(warehouse.spark) as scratch:
         if options.dense_keys:
             numbered = with_dense_keys(added, dimension.key, scratch, start)
         else:
             numbered = with_sparse_keys(added, dimension.key, start)
-        rows = numbered if kept is None else kept.unionByName(numbered)
+        rows = numbered if kept is None else stack(kept, numbered)
         return warehouse.publish(
-            dimension.table, rows, loads=loads, side_outputs=set_aside, key_floor=floor
+            dimension.table,
+            rows,
+            loads=loads,
+            side_outputs=set_aside,
+            settled=[COUNTS],
+            key_floor=floor,
         )
 
 
@@ -93,7 +99,7 @@ def with_stored_key(after: DataFrame, before: DataFrame, dimension: Dimension) -
     return after.withColumn("stored_key", F.when(key < first_added, key))
 
 
-def _first_free_key(warehouse: Warehouse, dimension: Dimension) -> int:
+def first_free_key(warehouse: Warehouse, dimension: Dimension) -> int:
     """The number above every key that the dimension or the fact holds.
 
     An adopted fact may have outlived a member, whose key no new member must inherit. Later facts

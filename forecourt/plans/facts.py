@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.logic import any_null
+from forecourt.functions.logic import any_null, any_of
 from forecourt.functions.measures import rev_per_unit
 from forecourt.operators.merge import replace_by_key, upsert
+from forecourt.operators.skew import lookup_each
+from forecourt.operators.stacking import stack
 from forecourt.operators.star import one_key_per_id, with_keys
-from forecourt.plans.fact_layout import facts_in_reach, publish_facts
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
-from forecourt.plans.silver import to_silver
-from forecourt.schema import FACT_COLUMNS, FACT_KEYS, FACT_TABLE, DimensionTables
+from forecourt.plans.set_aside import ARRIVAL_COLUMNS, COUNTS, beside_merge
+from forecourt.schema import FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA, FACT_TABLE, DimensionTables
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
 
@@ -31,39 +32,42 @@ def load_fact(
 
     Each sale offers one fact per combination of dimension rows with its ids; a null or unknown id
     gives a null key. A stored fact with exactly one offer on its four keys takes that offer's
-    measures. Several offers for one stored fact go to the side output 'ambiguous'. All other
-    offers are inserted, and those with a null key always are.
+    measures. Several offers for one stored fact go to the side output 'ambiguous', where they wait
+    for `resolve_ambiguous_offers`. All other offers are inserted, those with a null key always.
 
     `loads` and `batch` work as in `load_dimension`.
     """
     keyed = with_keys(silver, warehouse.dimensions())
-    rows, set_aside = keyed.select(*FACT_COLUMNS, *([batch] if batch else [])), {}
+    if not batch and not warehouse.exists(FACT_TABLE):
+        return warehouse.publish(FACT_TABLE, keyed.select(*FACT_COLUMNS), loads=loads)
+    arrival = [name for name in silver.columns if name in (*ARRIVAL_COLUMNS, batch)]
+    offers = keyed.select(*FACT_COLUMNS, *arrival)
+    stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
     with Scratch(warehouse.spark) as scratch:
-        if batch or warehouse.exists(FACT_TABLE):
-            merge = upsert(facts_in_reach(silver, warehouse), rows, FACT_KEYS, scratch, batch=batch)
-            if options.strict:
-                merge.require_unambiguous()
-            rows, set_aside = merge.kept.unionByName(merge.added), {"ambiguous": merge.ambiguous}
-        return publish_facts(rows, silver, warehouse, loads=loads, set_aside=set_aside)
+        merge = upsert(stored, offers, FACT_KEYS, scratch, batch=batch)
+        rows, beside = stack(merge.kept, merge.added), beside_merge(merge, options, loads)
+        return warehouse.publish(
+            FACT_TABLE, rows, loads=loads, side_outputs=beside, settled=[COUNTS]
+        )
 
 
 def load_summed_fact(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge a full extract as one summed fact per four keys: never ambiguous, safe to rerun.
 
     Each sum takes the place of all stored facts with its keys. Sales with a null or unknown id go
-    to the side output 'held_back'.
+    to the side output 'held_back', in place of those of the extract before.
     """
-    dimensions = warehouse.dimensions()
-    sums = (
-        with_keys(sales, dimensions, "inner")
-        .groupBy(*FACT_KEYS)
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
-        .withColumn("rev_per_unit", rev_per_unit())
-    )
+    stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
     with Scratch(warehouse.spark) as scratch:
-        rows = replace_by_key(facts_in_reach(sales, warehouse), scratch.stage(sums), FACT_KEYS)
-        set_aside = {"held_back": unresolved_sales(sales, dimensions)}
-        return publish_facts(rows, sales, warehouse, set_aside=set_aside)
+        offers, unresolved = _resolve(sales, warehouse.dimensions(), scratch, every_key=True)
+        sums = (
+            offers.groupBy(*FACT_KEYS)
+            .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"))
+            .withColumn("rev_per_unit", rev_per_unit())
+        )
+        rows = replace_by_key(stored, scratch.stage(sums), FACT_KEYS)
+        held_back = {"held_back": unresolved}
+        return warehouse.publish(FACT_TABLE, rows, side_outputs=held_back, settled=held_back)
 
 
 def load_one_fact_per_sale(
@@ -77,17 +81,16 @@ def load_one_fact_per_sale(
     Nothing is matched, so only a `load_id` keeps a repeated call from adding its sales again.
     """
     current = warehouse.version(FACT_TABLE)
+    stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
     if load_id in current.loads:
-        return warehouse.read(FACT_TABLE)
+        return stored
     if "parked" in current.side_outputs:
-        parked = warehouse.side_output(FACT_TABLE, "parked")
-        sales = sales.unionByName(parked, allowMissingColumns=True)
-    dimensions = warehouse.dimensions()
-    facts = with_keys(to_silver(sales), one_key_per_id(dimensions), "inner").select(*FACT_COLUMNS)
-    rows = facts_in_reach(sales, warehouse).unionByName(facts)
-    set_aside = {"parked": unresolved_sales(sales, dimensions)}
-    loads = [load_id] if load_id else []
-    return publish_facts(rows, sales, warehouse, loads=loads, set_aside=set_aside)
+        sales = stack(sales, warehouse.side_output(FACT_TABLE, "parked"))
+    with Scratch(warehouse.spark) as scratch:
+        facts, unresolved = _resolve(sales, warehouse.dimensions(), scratch, every_key=False)
+        rows = stack(stored, facts.withColumn("rev_per_unit", rev_per_unit()))
+        parked, loads = {"parked": unresolved}, [load_id] if load_id else []
+        return warehouse.publish(FACT_TABLE, rows, loads=loads, side_outputs=parked, settled=parked)
 
 
 def retry_parked_sales(warehouse: Warehouse) -> DataFrame:
@@ -95,7 +98,20 @@ def retry_parked_sales(warehouse: Warehouse) -> DataFrame:
     return load_one_fact_per_sale(warehouse.side_output(FACT_TABLE, "parked").limit(0), warehouse)
 
 
-def unresolved_sales(sales: DataFrame, dimensions: DimensionTables) -> DataFrame:
-    """The sales, unchanged and once each, with an id that is null or not in its dimension."""
-    keyed = with_keys(sales, one_key_per_id(dimensions))
-    return keyed.where(any_null(FACT_KEYS)).select(*sales.columns)
+def _resolve(
+    sales: DataFrame, dimensions: DimensionTables, scratch: Scratch, *, every_key: bool
+) -> tuple[DataFrame, DataFrame]:
+    """From one lookup: the fully keyed measures, and once each the sales that lack a member."""
+    tables = {}
+    for each, table in (dimensions if every_key else one_key_per_id(dimensions)).items():
+        smallest = F.min(each.key).over(Window.partitionBy(each.id))
+        is_further = F.col(each.key) > smallest if every_key else F.lit(False)
+        known = table.dropna(subset=each.id)
+        tables[each.id] = known.select(each.id, each.key, is_further.alias(f"_further_{each.name}"))
+
+    lacks_member = any_null(FACT_KEYS)
+    is_copy = any_of(F.col(f"_further_{each.name}").eqNullSafe(True) for each in dimensions)
+    sale = F.when(lacks_member & ~is_copy, F.struct(*sales.columns)).alias("sale")
+    keyed = lookup_each(sales, tables).select("revenue", "units_sold", *FACT_KEYS, sale)
+    keyed = scratch.stage(keyed)
+    return keyed.where(~lacks_member).drop("sale"), keyed.dropna(subset="sale").select("sale.*")

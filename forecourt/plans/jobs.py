@@ -11,7 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.star import keys_and_ids, with_members
-from forecourt.plans import bronze, date_calendar, dimensions, facts, mart, repairs, silver, status
+from forecourt.plans import (
+    bronze,
+    cancellations,
+    date_calendar,
+    dimensions,
+    facts,
+    mart,
+    repairs,
+    set_aside,
+    silver,
+    status,
+    steps,
+)
 from forecourt.plans.options import DEFAULT_OPTIONS, LoadOptions
 from forecourt.schema import (
     BRANCH,
@@ -136,6 +148,14 @@ def fact_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.contested_facts(warehouse)
 
 
+def ambiguous_offer_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the deliveries, then in a run of its own let the latest of any rival offers win."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse(*GOLD_TABLES)
+    facts.load_fact(silver.to_silver(data.deliveries()), warehouse, loads=["deliveries"])
+    return set_aside.resolve_ambiguous_offers(Warehouse(spark, warehouse.root))
+
+
 def fact_summed_grain_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the full extract into the stored fact as one summed row per four keys."""
     data = DataFolder(spark, data_dir)
@@ -191,6 +211,21 @@ def mart_initial_then_incremental(spark: SparkSession, data_dir: str) -> DataFra
     return status.facts_by_id(reopened)
 
 
+def mart_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the full extract and then the deliveries step by step, and show what each step did."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse()
+
+    def run(step: str, run_no: int, source: str | None = None) -> None:
+        steps.run_step(step, run_no, Warehouse(spark, warehouse.root), bronze_path=source)
+
+    for run_no, table in enumerate((BRONZE, DELIVERIES), 1):
+        run(steps.SILVER_STEP, run_no, data.path(table))
+        in_parallel(spark, [partial(run, step, run_no) for step in DIMENSION_TABLES])
+        run(FACT_TABLE, run_no)
+    return steps.step_log(warehouse)
+
+
 def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landed CSV exports through bronze and silver into the stored star."""
     data = DataFolder(spark, data_dir)
@@ -234,9 +269,9 @@ def fact_unit_price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_cancelled_sales_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the sales that the full extract no longer holds out of the stored fact."""
+    """Take the sales that neither the extract nor a delivery holds out of the stored fact."""
     data = DataFolder(spark, data_dir)
-    return repairs.drop_cancelled_facts(data.bronze(), data.warehouse(*GOLD_TABLES))
+    return cancellations.drop_cancelled_facts(data.all_sales(), data.warehouse(*GOLD_TABLES))
 
 
 def star_placeholder_members(spark: SparkSession, data_dir: str) -> DataFrame:

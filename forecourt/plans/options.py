@@ -13,11 +13,13 @@ class LoadOptions:
         set them aside and go on.
     null_safe: let a null id match a stored null id, so that reruns add no null-id members.
     dense_keys: number new members without gaps and reproducibly, at the cost of a sort.
+    counted: leave the counts of what a merge did in the side output 'counts'.
     """
 
     strict: bool = False
     null_safe: bool = False
     dense_keys: bool = False
+    counted: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()

@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.logic import any_null
 from forecourt.functions.measures import rev_per_unit
 from forecourt.operators.merge import unmatched
+from forecourt.operators.sizes import fits_broadcast
 from forecourt.operators.skew import lookup, repeat_rows
 from forecourt.operators.stacking import stack
-from forecourt.operators.star import with_members
-from forecourt.schema import (
-    DATE,
-    DIMENSIONS,
-    FACT_COLUMNS,
-    FACT_KEYS,
-    FACT_TABLE,
-    SALE_IDS,
-    Dimension,
-)
+from forecourt.plans.dimensions import first_free_key
+from forecourt.schema import DIMENSIONS, FACT_KEYS, FACT_TABLE, Dimension
 from forecourt.session import in_parallel
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
@@ -32,9 +25,8 @@ def repair_star(warehouse: Warehouse) -> None:
 
     It is written once, and once more for each dimension that has a repeated id.
     """
-    for dimension, members in warehouse.dimensions().items():
-        if not _surviving_keys(members, dimension).isEmpty():
-            collapse_duplicate_members(warehouse, dimension)
+    for dimension in DIMENSIONS:
+        collapse_duplicate_members(warehouse, dimension)
     complete_dimensions(warehouse)
     fact = _without_null_key_copies(_with_exact_prices(warehouse.read(FACT_TABLE)))
     warehouse.publish(FACT_TABLE, fact)
@@ -50,25 +42,6 @@ def recompute_unit_prices(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(FACT_TABLE, _with_exact_prices(warehouse.read(FACT_TABLE)))
 
 
-def drop_cancelled_facts(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Move facts whose four ids a full extract no longer has to the side output 'cancelled'.
-
-    A merge never deletes, so a sale withdrawn at the source would stay forever. Facts stay if one
-    of their ids is unknown, or if the extract has nothing at all for their date.
-    """
-    fact = warehouse.read(FACT_TABLE)
-    described = with_members(fact, warehouse.dimensions(), *FACT_KEYS, *SALE_IDS).dropna()
-    with Scratch(warehouse.spark) as scratch:
-        covered = scratch.stage(extract.select(DATE.id).distinct())
-        grains = lookup(described, covered, [DATE.id], "left_semi").distinct()
-        cancelled = scratch.stage(unmatched(grains, extract, SALE_IDS).select(*FACT_KEYS))
-        kept, removed = (
-            lookup(fact, cancelled, FACT_KEYS, how).select(*FACT_COLUMNS)
-            for how in ("left_anti", "left_semi")
-        )
-        return warehouse.publish(FACT_TABLE, kept, side_outputs={"cancelled": removed})
-
-
 def complete_dimensions(warehouse: Warehouse) -> None:
     """Give each fact key without a member one with a null id, so that inner joins lose no fact."""
 
@@ -85,19 +58,25 @@ def collapse_duplicate_members(warehouse: Warehouse, dimension: Dimension) -> Da
     """Leave each id only its row with the smallest key, undo its doubled facts, return the fact.
 
     The fact is published first, with the dropped and surviving keys as a side output. So a stop in
-    between leaves spare members at worst, and running again finishes the repair.
+    between leaves spare members at worst, and running again finishes the repair. If no id is
+    repeated, nothing is written. A dropped key is never given out again.
     """
     key, members = dimension.key, warehouse.read(dimension.table)
     with Scratch(warehouse.spark) as scratch:
         duplicated = lookup(members, _surviving_keys(members, dimension), [dimension.id], "inner")
         duplicated = scratch.stage(duplicated.select(dimension.id, key, "surviving_key"))
+        if duplicated.isEmpty():
+            return warehouse.read(FACT_TABLE)
+        floor = first_free_key(warehouse, dimension)
         dropped = duplicated.where(F.col(key) != F.col("surviving_key"))
-        fact = _repointed(warehouse.read(FACT_TABLE), duplicated.drop(dimension.id), key)
-        key_map = {f"{dimension.name}_key_map": dropped.withColumnRenamed(key, "dropped_key")}
-        warehouse.publish(FACT_TABLE, fact, side_outputs=key_map)
-        remaining = members.join(dropped.select(key), key, "left_anti").select(*members.columns)
-        warehouse.publish(dimension.table, remaining)
-    return warehouse.read(FACT_TABLE)
+        kind, key_map = f"{dimension.name}_key_map", dropped.withColumnRenamed(key, "dropped_key")
+        if kind in warehouse.version(FACT_TABLE).side_outputs:
+            key_map = key_map.subtract(warehouse.side_output(FACT_TABLE, kind))
+        fact = _repointed(warehouse.read(FACT_TABLE), duplicated.drop(dimension.id), key, scratch)
+        fact = warehouse.publish(FACT_TABLE, fact, side_outputs={kind: key_map})
+        remaining = members.join(dropped.select(key), key, "left_anti")
+        warehouse.publish(dimension.table, remaining, key_floor=floor)
+        return fact
 
 
 def _without_null_key_copies(fact: DataFrame) -> DataFrame:
@@ -119,17 +98,19 @@ def _surviving_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def _repointed(fact: DataFrame, survivors: DataFrame, key: str) -> DataFrame:
+def _repointed(fact: DataFrame, survivors: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Move facts to the surviving key. Equal ones remain as often as any one old key held them."""
     marked = lookup(fact, survivors, [key])
+    if not fits_broadcast(survivors):
+        marked = scratch.stage(marked)
     affected = F.isnotnull("surviving_key")
-    others = [name for name in FACT_COLUMNS if name != key]
+    others = [name for name in fact.columns if name != key]
     most_copies = (
         marked.where(affected)
-        .groupBy(*FACT_COLUMNS, "surviving_key")
+        .groupBy(*fact.columns, "surviving_key")
         .count()
         .groupBy(*others, F.col("surviving_key").alias(key))
         .agg(F.max("count").alias("copies"))
     )
-    untouched = marked.where(~affected).select(*FACT_COLUMNS)
+    untouched = marked.where(~affected).select(*fact.columns)
     return untouched.unionByName(repeat_rows(most_copies, "copies"))

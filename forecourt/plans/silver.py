@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import rev_per_unit
 from forecourt.functions.text import make_code
+from forecourt.sources import catalog
 from forecourt.sources.parquet import query_path, replace_folder
 from forecourt.sources.warehouse import Warehouse
 
+SILVER_TABLE = "car_sales"
+
 
 def with_model_category(sales: DataFrame) -> DataFrame:
     """Add `model_category`. The source has no grouping of models, so each is its own category."""
@@ -32,7 +35,7 @@ def to_silver(sales: DataFrame) -> DataFrame:
 
 
 def silver_path(warehouse: Warehouse) -> str:
-    return warehouse.path("silver", "car_sales")
+    return warehouse.path("silver", SILVER_TABLE)
 
 
 def load_silver(sales: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
@@ -43,6 +46,16 @@ def load_silver(sales: DataFrame, warehouse: Warehouse, load_id: str | None = No
     return silver
 
 
+def register_silver(warehouse: Warehouse) -> None:
+    """Make the silver folder readable as the table `car_sales` of the silver schema."""
+    spark, name = warehouse.spark, warehouse.catalog_name(SILVER_TABLE, "silver")
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        columns = dict(query_path(spark, silver_path(warehouse)).dtypes)
+        catalog.create_table(spark, name, catalog.Entry(silver_path(warehouse), columns))
+
+
 def finished_silver(warehouse: Warehouse, load_id: str) -> DataFrame | None:
     """The silver folder if it is the complete work of this load, so that a restart can reuse it."""
     files, stamp = warehouse.files, _stamp_path(warehouse)

@@ -30,16 +30,21 @@ SALE_DATE = """CASE WHEN sale_year BETWEEN 1900 AND 2999
     THEN try(make_date(sale_year, sale_month, sale_day)) END"""
 
 
+def comparable(text: str) -> str:
+    lowered = f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"nullif(trim(regexp_replace({lowered}, ' +', ' ', 'g'), ' '), '')"
+
+
 def silver_of(sales: str) -> str:
     return f"""(
         SELECT *, model_id AS model_category, revenue / nullif(units_sold, 0) AS rev_per_unit
         FROM {sales})"""
 
 
-def offers_of(sales: str, star: str = "stored") -> str:
+def offers_of(sales: str, star: str = "stored", columns: str = FACT) -> str:
     """The facts that sales offer when looked up in the tables `<star>_dim_*`."""
     joins = " ".join(f"LEFT JOIN {star}_{each.table} USING ({each.id})" for each in DIMENSIONS)
-    return f"(SELECT {FACT} FROM {silver_of(sales)} {joins})"
+    return f"(SELECT {columns} FROM {silver_of(sales)} {joins})"
 
 
 def members_by_key(star: str = "stored") -> str:
@@ -100,6 +105,29 @@ def batches_in_turn(batches: range) -> str:
     return f"WITH {', '.join(steps)} {described(IDS_AND_MEASURES, stars[-1])}"
 
 
+def _step_counts(run_no: int, sales: str, before: str, after: str) -> str:
+    """What each step of a load did, given its `load_steps`."""
+    steps = {"fact_sales": (offers_of(sales, after), KEYS)}
+    for each in DIMENSIONS:
+        member = ", ".join(each.member_columns)
+        steps[each.table] = f"(SELECT DISTINCT {member} FROM {silver_of(sales)})", each.id
+    counted = [
+        f"""SELECT {run_no}, '{table}', (SELECT count(*) FROM {offers}),
+            (SELECT count(*) FROM {offers} ANTI JOIN {before}_{table} USING ({on})),
+            (SELECT count(*) FROM {before}_{table} SEMI JOIN (
+                SELECT {on} FROM {offers} GROUP BY {on} HAVING count(*) = 1) USING ({on})),
+            (SELECT coalesce(sum(n), 0)::BIGINT FROM (
+                SELECT {on}, count(*) AS n FROM {offers} GROUP BY {on} HAVING n > 1
+            ) SEMI JOIN {before}_{table} USING ({on})),
+            (SELECT count(*) FROM {after}_{table})"""
+        for table, (offers, on) in steps.items()
+    ]
+    silver = f"""
+        SELECT {run_no} AS run_no, 'silver' AS step, count(*) AS offered, count(*) AS inserted,
+            0::BIGINT AS updated, 0::BIGINT AS set_aside, count(*) AS row_count FROM {sales}"""
+    return " UNION ALL ".join([silver, *counted])
+
+
 def _first_members(dimension: Dimension) -> str:
     member = ", ".join(dimension.member_columns)
     return f"SELECT DISTINCT {member} FROM {silver_of('bronze_car_sales')}"
@@ -216,6 +244,16 @@ CONTESTED_FACTS = f"""
     SELECT {KEYS}, {IDS}, offers, min_revenue, max_revenue, min_units_sold, max_units_sold
     FROM rivals {members_by_key()}"""
 
+FACT_WITH_RIVALS_SETTLED = f"""
+    WITH offers AS MATERIALIZED {offers_of("incremental_car_sales", columns=f"{FACT}, landed_at")},
+    settled AS MATERIALIZED (
+        FROM offers ANTI JOIN stored_fact_sales USING ({KEYS})
+        UNION ALL
+        FROM offers SEMI JOIN stored_fact_sales USING ({KEYS})
+        QUALIFY row_number() OVER (PARTITION BY {KEYS}
+            ORDER BY landed_at DESC, revenue DESC NULLS LAST, units_sold DESC NULLS LAST) = 1)
+    {merged_fact("stored_fact_sales", "settled")}"""
+
 SUMMED_FACT = f"""
     WITH sums AS (
         SELECT sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold,
@@ -259,6 +297,12 @@ STAR_AFTER_TWO_LOADS = f"""
         {load_steps("incremental_car_sales", "built", "merged")}
     {described(IDS_AND_MEASURES, "merged")}"""
 
+STEPS_OF_TWO_LOADS = f"""
+    WITH {_EMPTY_STAR}, {load_steps("bronze_car_sales", "empty", "built")},
+        {load_steps("incremental_car_sales", "built", "merged")}
+    {_step_counts(1, "bronze_car_sales", "empty", "built")}
+    UNION ALL {_step_counts(2, "incremental_car_sales", "built", "merged")}"""
+
 STAR_AFTER_LANDED_FILES = f"""
     WITH {JUDGED_LINES}, {load_steps("landed", "stored", "merged")}
     {described(f"{IDS}, revenue, units_sold", "merged")}"""
@@ -297,12 +341,27 @@ FACT_WITH_EXACT_PRICES = f"""
     SELECT revenue, units_sold, revenue / nullif(units_sold, 0) AS rev_per_unit, {KEYS}
     FROM stored_fact_sales"""
 
+_PLAIN_IDS = ", ".join(f"{comparable(name)} AS {name}" for name in SALE_IDS)
 _SAME_IDS = " AND ".join(f"s.{name} = f.{name}" for name in SALE_IDS)
+_NO_ID_DIFFERS = " AND ".join(f"coalesce(s.{name} = f.{name}, true)" for name in SALE_IDS)
+_MISSING_IDS = " + ".join(f"({name} IS NULL)::INT" for name in SALE_IDS)
 FACT_WITHOUT_CANCELLED_SALES = f"""
-    SELECT {FACT} FROM ({described(f"{FACT}, {IDS}")}) f
-    WHERE NOT ({ALL_IDS_FILLED})
-        OR NOT EXISTS (FROM bronze_car_sales s WHERE s.date_id = f.date_id)
-        OR EXISTS (FROM bronze_car_sales s WHERE {_SAME_IDS})"""
+    WITH sales AS MATERIALIZED (
+        SELECT *, {_MISSING_IDS} AS missing FROM (
+            SELECT {_PLAIN_IDS}, revenue, units_sold
+            FROM (FROM bronze_car_sales UNION ALL BY NAME FROM incremental_car_sales))
+    ), facts AS MATERIALIZED (
+        SELECT *, {ALL_IDS_FILLED} AS is_known, EXISTS (FROM sales s WHERE {_SAME_IDS}) AS is_held
+        FROM ({described(f"{FACT}, {_PLAIN_IDS}")}) f
+    ), judged AS MATERIALIZED (
+        SELECT *, is_known AND NOT is_held
+            AND avg(is_held::INT) OVER (PARTITION BY date_id, is_known) >= 0.5 AS is_suspect
+        FROM facts)
+    SELECT {FACT} FROM judged WHERE NOT is_suspect
+    UNION ALL
+    SELECT {FACT} FROM (FROM judged WHERE is_suspect) f SEMI JOIN (FROM sales WHERE missing > 0) s
+    ON {_NO_ID_DIFFERS} AND (missing = 1 OR s.revenue IS NOT DISTINCT FROM f.revenue
+        AND s.units_sold IS NOT DISTINCT FROM f.units_sold)"""
 
 MEMBERS_WITH_PLACEHOLDERS = " UNION ALL ".join(
     f"""SELECT DISTINCT '{each.name}' AS dimension, {each.key} AS member_key, {each.id} AS member_id

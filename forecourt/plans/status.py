@@ -9,8 +9,18 @@ from forecourt.functions.logic import any_null
 from forecourt.functions.measures import total
 from forecourt.operators.keys import next_key
 from forecourt.operators.stacking import stack
-from forecourt.operators.star import with_members
-from forecourt.schema import FACT_KEYS, FACT_TABLE, GOLD_TABLES, MEASURES, SALE_IDS
+from forecourt.operators.star import across_dimensions, attribute_of, with_members
+from forecourt.plans.dimensions import with_stored_key
+from forecourt.plans.set_aside import AMBIGUOUS, COUNTS
+from forecourt.schema import (
+    DIMENSIONS,
+    FACT_KEYS,
+    FACT_TABLE,
+    GOLD_TABLES,
+    MEASURES,
+    SALE_IDS,
+    DimensionTables,
+)
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -39,25 +49,25 @@ def facts_by_id(warehouse: Warehouse) -> DataFrame:
 
 
 def set_aside_summary(warehouse: Warehouse) -> DataFrame:
-    """Per gold table and kind, how many rows were last set aside, and in which folder."""
-    schema = "table_name string, kind string, row_count bigint, folder string"
-    nothing = warehouse.spark.createDataFrame([], schema).limit(0)
-    counted = [
-        warehouse.side_output(table, kind)
-        .agg(F.lit(table), F.lit(kind), F.count("*"), F.lit(folder))
-        .toDF(*nothing.columns)
+    """Per gold table, kind and load, how many rows are set aside. Not every kind names its load."""
+    schema = "table_name string, kind string, load_id string"
+    rows = [
+        warehouse.side_output(table, kind).withColumns(
+            {"table_name": F.lit(table), "kind": F.lit(kind)}
+        )
         for table in GOLD_TABLES
-        for kind, folder in warehouse.version(table).side_outputs.items()
+        for kind in warehouse.version(table).side_outputs.keys() - {COUNTS}
     ]
-    return stack(nothing, *counted)
+    nothing = warehouse.spark.createDataFrame([], schema).limit(0)
+    return stack(nothing, *rows).groupBy(*nothing.columns).agg(F.count("*").alias("row_count"))
 
 
 def contested_facts(warehouse: Warehouse) -> DataFrame:
-    """The four keys and ids of facts that the last merge left alone because several sales competed.
+    """The four keys and ids of facts that merges left alone because several sales competed.
 
     The range of the `offers` tells a sale that was merely sent twice from a true disagreement.
     """
-    offers = warehouse.side_output(FACT_TABLE, "ambiguous")
+    offers = warehouse.side_output(FACT_TABLE, AMBIGUOUS)
     described = with_members(offers, warehouse.dimensions(), *FACT_KEYS, *SALE_IDS, *MEASURES)
     return described.groupBy(*FACT_KEYS, *SALE_IDS).agg(
         F.count("*").alias("offers"),
@@ -66,3 +76,27 @@ def contested_facts(warehouse: Warehouse) -> DataFrame:
         F.min("units_sold").alias("min_units_sold"),
         F.max("units_sold").alias("max_units_sold"),
     )
+
+
+def member_account(warehouse: Warehouse, before: DimensionTables) -> DataFrame:
+    """Every member with the number and revenue of its facts, to check on a load.
+
+    `stored_key` is its key if the dimensions had it `before`, and null if it was added since.
+    """
+    uses = F.create_map(*(part for d in DIMENSIONS for part in (F.lit(d.name), F.col(d.key))))
+    facts = (
+        warehouse.read(FACT_TABLE)
+        .select(F.explode(uses).alias("dimension", "member_key"), "revenue")
+        .groupBy("dimension", "member_key")
+        .agg(F.count("*").alias("fact_rows"), F.sum("revenue").alias("revenue"))
+    )
+    members = across_dimensions(
+        lambda each: with_stored_key(warehouse.read(each.table), before[each], each).select(
+            F.col(each.id).alias("member_id"),
+            attribute_of(each).alias("member_name"),
+            "stored_key",
+            F.col(each.key).alias("member_key"),
+        )
+    )
+    joined = members.join(facts, ["dimension", "member_key"], "left")
+    return joined.drop("member_key").fillna(0, ["fact_rows", "revenue"])

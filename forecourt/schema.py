@@ -118,13 +118,16 @@ def column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def require_columns(rows: DataFrame, declared: StructType) -> None:
-    """Raise SchemaMismatchError unless `rows` has every declared column in its declared type."""
-    found = column_types(rows.schema)
+def require_columns(rows: DataFrame, declared: StructType, *, allow_wider: bool = False) -> None:
+    """Raise SchemaMismatchError unless `rows` has every declared column in its declared type.
+
+    With `allow_wider`, a bigint may stand where an int is declared.
+    """
+    found, tolerated = column_types(rows.schema), [("int", "bigint")] if allow_wider else []
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in column_types(declared).items()
-        if found.get(name) != kind
+        if found.get(name) != kind and (kind, found.get(name)) not in tolerated
     ]
     if problems:
         raise SchemaMismatchError("; ".join(problems))

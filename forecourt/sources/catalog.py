@@ -3,80 +3,58 @@
 from __future__ import annotations
 
 import json
-import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Where a table's rows lie: at `location`, or in one folder per value of `partition_by`."""
+class Entry:
+    """Where a table's rows lie, and its columns with their SQL types."""
 
     location: str = ""
     columns: dict[str, str] = field(default_factory=dict)
-    partition_by: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
 
-    @property
-    def folders(self) -> list[str]:
-        return list(self.partitions.values()) if self.partition_by else [self.location]
 
-
-def create_schema(spark: SparkSession, name: str, location: str) -> None:
-    """Create the schema if it is missing. One that describes another location is refused."""
+def create_schema(spark: SparkSession, name: str, location: str, *, may_exist: bool) -> None:
+    """Create the schema if it is missing. Unless it `may_exist`, one lying elsewhere is refused."""
     if not spark.catalog.databaseExists(name):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :at", {"at": location})
-    elif (taken := spark.catalog.getDatabase(name).locationUri) != location:
+    elif not may_exist and (taken := spark.catalog.getDatabase(name).locationUri) != location:
         raise ValueError(f"schema {name} belongs to {taken}; give the warehouse another name")
 
 
-def point_at(spark: SparkSession, name: str, layout: Layout, previous: Layout) -> None:
-    """Make the catalog table describe `layout`. If it describes `previous`, it is only altered.
-
-    The table's own location is set last, so it tells whether an earlier attempt was finished.
-    """
-    listed = _location_of(spark, name)
-    if listed == layout.location:
-        return
-    same_shape = (layout.columns, layout.partition_by) == (previous.columns, previous.partition_by)
-    if listed == previous.location and same_shape:
-        _move(spark, name, layout, previous)
-        return
-    if listed:
-        spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"`{column}` {kind}" for column, kind in layout.columns.items())
-    create = f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :at"
-    if layout.partition_by:
-        parent = posixpath.dirname(layout.location)
-        spark.sql(f"{create} PARTITIONED BY ({layout.partition_by})", {"at": parent})
-        _move(spark, name, layout, Layout())
-    else:
-        spark.sql(create, {"at": layout.location})
-
-
-def _location_of(spark: SparkSession, name: str) -> str | None:
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """Where the catalog says a table lies. A table that cannot be moved in one step is refused."""
     if not spark.catalog.tableExists(name):
         return None
     entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
     if entry["type"] != "EXTERNAL":
         raise ValueError(f"{name} is taken by a {entry['type'].lower()} table")
+    is_divided = entry.keys() & {"partition_columns", "bucket_columns"}
+    if is_divided or entry["provider"].lower() != "parquet":
+        raise ValueError(f"{name} is not a Parquet table without partitions and buckets")
     return entry["location"]
 
 
-def _move(spark: SparkSession, name: str, layout: Layout, previous: Layout) -> None:
-    def partition(value: str) -> str:
-        return f"PARTITION ({layout.partition_by} = '{value}')"
-
-    additions, folders = [], {}
-    for at, (value, folder) in enumerate(layout.partitions.items()):
-        if value not in previous.partitions:
-            additions.append(f"{partition(value)} LOCATION :at{at}")
-            folders[f"at{at}"] = folder
-        elif folder != previous.partitions[value]:
-            spark.sql(f"ALTER TABLE {name} {partition(value)} SET LOCATION :at", {"at": folder})
-    if additions:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(additions)}", folders)
-    for value in previous.partitions.keys() - layout.partitions.keys():
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition(value)}")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION :at", {"at": layout.location})
+def create_table(spark: SparkSession, name: str, entry: Entry) -> None:
+    create = f"CREATE TABLE {name} ({_declared(entry)}) USING parquet LOCATION :at"
+    spark.sql(create, {"at": entry.location})
+
+
+def move_table(spark: SparkSession, name: str, entry: Entry) -> None:
+    """Switch a table to other rows, for all readers at once."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION :at", {"at": entry.location})
+
+
+def widen_table(spark: SparkSession, name: str, entry: Entry) -> None:
+    """Declare wider column types, under which the table's present files can still be read."""
+    # SQL has no statement for this on a Parquet table, and dropping the table would hide it.
+    state = spark._jsparkSession.sessionState()
+    parser = state.sqlParser()
+    schema = parser.parseTableSchema(_declared(entry))
+    state.catalog().alterTableSchema(parser.parseTableIdentifier(name), schema)
+
+
+def _declared(entry: Entry) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in entry.columns.items())

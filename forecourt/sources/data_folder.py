@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schema import (
@@ -15,6 +17,7 @@ from forecourt.schema import (
     Dimension,
     DimensionTables,
 )
+from forecourt.session import in_parallel
 from forecourt.sources.files import unique_name
 from forecourt.sources.parquet import stream_parquet
 from forecourt.sources.scratch import shared_folder
@@ -73,6 +76,9 @@ class DataFolder:
     def warehouse(self, *stored_tables: str) -> Warehouse:
         """A new warehouse in the shared folder that starts from the named stored gold tables."""
         warehouse = Warehouse(self.spark, f"{shared_folder(self.spark)}/{unique_name('mart')}")
-        for table in stored_tables:
+
+        def adopt(table: str) -> None:
             warehouse.adopt(table, self.path(f"stored_{table}"), GOLD_SCHEMAS[table])
+
+        in_parallel(self.spark, [partial(adopt, table) for table in stored_tables])
         return warehouse

@@ -31,6 +31,15 @@ class Files:
         system, target = self._open(path)
         return system.getFileStatus(target).isDirectory()
 
+    def empty_files(self, folder: str) -> list[tuple[str, int]]:
+        """The name and the time of change, in milliseconds, of each visible file without bytes."""
+        system, target = self._open(folder)
+        matches = [match.getPath() for match in system.globStatus(target)]
+        entries = (entry for match in matches for entry in system.listStatus(match))
+        empty = [entry for entry in entries if entry.getLen() == 0 and entry.isFile()]
+        named = [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
+        return [(name, changed) for name, changed in named if not name.startswith((".", "_"))]
+
     def read_text(self, path: str) -> str:
         system, target = self._open(path)
         stream = system.open(target)
@@ -39,7 +48,7 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create_text(self, path: str, text: str) -> OwnPath:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         system, target = self._open(path)
         draft = self._path(target.getParent(), unique_name(".draft"))
@@ -51,10 +60,11 @@ class Files:
         if system.exists(target) or not system.rename(draft, target):
             system.delete(draft, False)
             raise FileExistsError(path)
+        return OwnPath(self, path)
 
-    def new_folder(self, parent: str, label: str) -> OwnFolder:
+    def new_folder(self, parent: str, label: str) -> OwnPath:
         """A place to write to, under a name that starts with the label and is not in use."""
-        return OwnFolder(self, f"{parent}/{unique_name(label)}")
+        return OwnPath(self, f"{parent}/{unique_name(label)}")
 
     def _open(self, path: str):
         target = self._path(path)
@@ -62,22 +72,12 @@ class Files:
 
 
 @dataclass(frozen=True)
-class OwnFolder:
-    """A folder from `Files.new_folder` or inside one: the only kind that a run may remove."""
+class OwnPath:
+    """A file or folder that this run made through `Files`: the only kind that it may remove."""
 
     files: Files
     path: str
 
-    def partitions(self) -> dict[str, OwnFolder]:
-        """The `column=value` folders that a partitioned write made in it, by value."""
-        system, target = self.files._open(self.path)
-        names = [entry.getPath().getName() for entry in system.listStatus(target)]
-        return {
-            name.partition("=")[2]: OwnFolder(self.files, f"{self.path}/{name}")
-            for name in names
-            if "=" in name
-        }
-
     def remove(self) -> None:
         system, target = self.files._open(self.path)
         system.delete(target, True)

@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.functions.csv_records import is_record, reject_reason, split_record, typed_fields
-from forecourt.operators.sizes import estimated_bytes
 from forecourt.schema import SALES_SCHEMA
+from forecourt.session import shuffle_partitions
+from forecourt.sources.files import Files
 
-SPLIT_BYTES = 128 * 2**20
+LARGE_FILE_BYTES = 2**18
 LINES_PER_BLOCK = 1024
 
 
 def read_csv_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """One row per CSV file of a folder, in the landing schema, by `spark.read` or `readStream`."""
-    local_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return reader.text(path, wholetext=True).select(
+    """One row per CSV file of a folder, in the landing schema, by `spark.read` or `readStream`.
+
+    A stream cannot see files without bytes; `empty_csv_files` lists those.
+    """
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), local_time).alias("landed_at"),
+        _in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("value").alias("csv_text"),
     )
+    return files if files.isStreaming else files.union(empty_csv_files(files.sparkSession, path))
+
+
+def empty_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The folder's files without bytes, which Spark's readers skip, in the landing schema."""
+    listed = spark.createDataFrame(Files(spark).empty_files(path), "file_name string, at bigint")
+    landed_at = _in_utc(F.timestamp_millis("at")).alias("landed_at")
+    return listed.select("file_name", landed_at, F.lit("").alias("csv_text"))
 
 
 def record_lines(files: DataFrame) -> DataFrame:
     """Every line that should hold a sale, with its file and number: no headers, no empty lines."""
-    first_no = F.explode(F.sequence(F.lit(2), F.size("lines") + 1, F.lit(LINES_PER_BLOCK)))
-    blocks = (
-        files.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
-        .withColumn("first_no", first_no)
-        .withColumn("lines", F.slice("lines", "first_no", LINES_PER_BLOCK))
-    )
-    # A file is one value, so at most 2 GB. Among many splits per core that is a short straggler
-    # and not worth a shuffle. In a smaller input it may be most of the work, so it is dealt out:
-    # in blocks, because Spark would move a check on single lines ahead of the shuffle.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) < cores * SPLIT_BYTES:
-        blocks = blocks.repartition(cores, "file_name", "first_no")
+    # Small files are parsed where they are read. A large one is dealt out to many tasks: in blocks,
+    # because Spark would move a check on single lines ahead of the shuffle.
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    tasks = shuffle_partitions(files.sparkSession)
+    dealt = _blocks(files.where(is_large)).repartition(tasks, "file_name", "first_no")
+    blocks = _blocks(files.where(~is_large)).union(dealt)
     return (
         blocks.select("file_name", "first_no", F.posexplode("lines").alias("at", "raw_line"))
         .where(F.col("raw_line") != "")
@@ -65,3 +70,16 @@ def bad_records(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     refused = lines.where(~is_record(line, SALES_SCHEMA))
     return refused.withColumn("reason", reject_reason(line, SALES_SCHEMA))
+
+
+def _blocks(files: DataFrame) -> DataFrame:
+    first_no = F.explode(F.sequence(F.lit(2), F.size("lines") + 1, F.lit(LINES_PER_BLOCK)))
+    return (
+        files.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
+        .withColumn("first_no", first_no)
+        .withColumn("lines", F.slice("lines", "first_no", LINES_PER_BLOCK))
+    )
+
+
+def _in_utc(instant: Column) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))

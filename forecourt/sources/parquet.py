@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from forecourt.schema import SALES_SCHEMA, require_columns
+from forecourt.schema import SALES_SCHEMA
 from forecourt.sources.files import Files
+from forecourt.sources.headers import SOURCE_HEADERS, conformed
 
-BATCH_BYTES_PER_CORE = 128 * 2**20
-
-# Headers of the sales system's own extracts that differ from ours by more than their case.
-EXTRACT_HEADERS = {
-    "day": "sale_day",
-    "month": "sale_month",
-    "year": "sale_year",
-    "branchname": "branch_name",
-    "dealername": "dealer_name",
+# By type, the value that a stream reads for a column that a file lacks. No sale has such values.
+_ABSENT = {
+    "string": "'<the file lacks this column>'",
+    "bigint": "-9223372036854775783L",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-02-03 04:05:06.000007'",
 }
 
 
@@ -28,24 +26,32 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
     Extracts that still have the sales system's headers or its 32-bit revenue are accepted too.
     """
-    found = spark.read.parquet(path)
-    sales = found.toDF(*(EXTRACT_HEADERS.get(name.lower(), name.lower()) for name in found.columns))
-    if ("revenue", "int") in sales.dtypes:
-        sales = sales.withColumn("revenue", F.col("revenue").cast("bigint"))
-    require_columns(sales, SALES_SCHEMA)
-    return sales
+    return conformed(spark.read.parquet(path), SALES_SCHEMA)
+
 
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, *, batch_bytes: int | None = None
+) -> DataFrame:
+    """A Parquet file, or a folder with its subfolders, as a stream that takes each file once.
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet folder or file as a stream that picks up each file once.
+    Each file may have our headers or the sales system's. One that lacks a column is refused rather
+    than read as null: at once with a SchemaMismatchError if it is the first, else when it arrives.
 
-    A backlog is cut into micro-batches that suit the cluster, so a failure loses only one of them.
+    All files that are waiting make one micro-batch, so a backlog costs a table one rewrite. With
+    `batch_bytes` it is cut into batches of that size, of which a failure loses only one.
     """
+    try:
+        conformed(spark.read.parquet(path, recursiveFileLookup=True), schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if not Files(spark).is_folder(path):
         # A stream takes a folder or a glob, so a single file is named by a glob of one choice.
         path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
-    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    spellings = StructType([spelling for field in schema for spelling in _spellings(field)])
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.schema(spellings).options(recursiveFileLookup=True, **limit)
+    return reader.parquet(path).select(*map(_present_spelling, schema))
 
 
 def query_path(spark: SparkSession, path: str) -> DataFrame:
@@ -60,3 +66,19 @@ def replace_folder(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("overwrite").parquet(path)
     return query_path(rows.sparkSession, path)
+
+
+def _spellings(field: StructField) -> list[StructField]:
+    """The fields that may hold a column, each with a default for files that don't have it."""
+    kind = LongType() if field.dataType == IntegerType() else field.dataType
+    names = [field.name, *(header for header, name in SOURCE_HEADERS.items() if name == field.name)]
+    default = dict.fromkeys(["EXISTS_DEFAULT", "CURRENT_DEFAULT"], _ABSENT[kind.simpleString()])
+    return [StructField(name, kind, metadata=default) for name in names]
+
+
+def _present_spelling(field: StructField) -> Column:
+    value = F.raise_error(F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}")))
+    for spelling in _spellings(field):
+        is_absent = F.col(spelling.name).eqNullSafe(F.expr(spelling.metadata["EXISTS_DEFAULT"]))
+        value = F.when(is_absent, value).otherwise(F.col(spelling.name))
+    return value.cast(field.dataType).alias(field.name)

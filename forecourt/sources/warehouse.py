@@ -2,7 +2,7 @@
 
 A Parquet table cannot be overwritten by a job that reads it, and a write that fails halfway would
 leave it broken. So every change is written to a new folder. Only when that is complete does a
-small numbered record name it as the table's content, and the catalog entry follows the record.
+small numbered record name it as the table's content, and one catalog statement follows the record.
 """
 
 from __future__ import annotations
@@ -12,79 +12,103 @@ import logging
 import re
 import threading
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.schema import DIMENSIONS, DimensionTables, column_types
+from forecourt.schema import DIMENSIONS, GOLD_SCHEMAS, DimensionTables
 from forecourt.session import in_parallel
 from forecourt.sources import catalog
-from forecourt.sources.files import Files, OwnFolder, unique_name
+from forecourt.sources.files import Files, OwnPath, unique_name
+from forecourt.sources.headers import conformed, in_shape_of
 
 log = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold")
+CATALOGUED_LAYERS = ("silver", "gold")
+
 
 @dataclass(frozen=True)
-class Version(catalog.Layout):
+class Version(catalog.Entry):
     """One published state of a table. Number 0 stands for a table that does not exist.
 
     loads: the ids of the loads whose work it holds.
-    side_outputs: by kind, the folder of the rows that were last set aside.
+    side_outputs: by kind, the folders of the rows that are kept beside it.
     key_floor: if not 0, no surrogate key below it may be given out.
     """
 
     number: int = 0
     loads: list[str] = field(default_factory=list)
-    side_outputs: dict[str, str] = field(default_factory=dict)
+    side_outputs: dict[str, list[str]] = field(default_factory=dict)
     key_floor: int = 0
 
 
 class Warehouse:
-    """A root folder and the catalog schemas `<name>_silver` and `<name>_gold` that describe it.
+    """A root folder and the two catalog schemas that describe its silver and gold layers.
+
+    Each layer lies under the root unless `locations` names another place for it. The schemas are
+    `<name>_silver` and `<name>_gold` unless `schemas` names others, and `name` defaults to the
+    root's last part.
 
-    All state lives under the root, so any session can open it again, whatever its catalog still
-    knows. `name` defaults to the root's last part. Each table takes one writer at a time.
+    All state is in these folders, so any session can open the warehouse again, whatever its catalog
+    still knows. A gold table that another tool put into the catalog is taken as it is, and keeps
+    its column names and their order. Each table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str | None = None,
+        *,
+        locations: Mapping[str, str] | None = None,
+        schemas: Mapping[str, str] | None = None,
+    ):
+        locations, schemas = locations or {}, schemas or {}
+        if unknown := (locations.keys() - LAYERS) | (schemas.keys() - CATALOGUED_LAYERS):
+            raise ValueError(f"there is no such layer: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.qualified(root)
         self.name = re.sub(r"[^a-z0-9]", "_", (name or self.root.rpartition("/")[2]).lower())
+        self.locations = {layer: self.files.qualified(path) for layer, path in locations.items()}
+        self.schemas = {layer: f"{self.name}_{layer}" for layer in CATALOGUED_LAYERS} | {**schemas}
         self._registered: dict[str, Version] = {}
         self._registering = threading.Lock()
-        self._written: dict[str, set[OwnFolder]] = defaultdict(set)
-        for layer in ("silver", "gold"):
-            catalog.create_schema(spark, f"{self.name}_{layer}", self.path(layer))
+        self._written: dict[str, set[OwnPath]] = defaultdict(set)
+        for layer, schema in self.schemas.items():
+            catalog.create_schema(spark, schema, self.path(layer), may_exist=layer in schemas)
 
     def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+        top, *rest = "/".join(parts).split("/")
+        return "/".join([self.locations.get(top, f"{self.root}/{top}"), *rest])
 
-    def catalog_name(self, table: str) -> str:
-        return f"{self.name}_gold.{table}"
+    def catalog_name(self, table: str, layer: str = "gold") -> str:
+        return f"{self.schemas[layer]}.{table}"
 
     def version(self, table: str, number: int | None = None) -> Version:
         """The table's current version, or the one with the given number."""
-        number = self._newest_number(table) if number is None else number
+        number = number or self._newest_number(table)
         if not number:
-            return Version()
+            return self._found_in_catalog(table)
+        if (known := self._registered.get(table)) and known.number == number:
+            return known
         return Version(**json.loads(self.files.read_text(self._record_path(table, number))))
 
     def exists(self, table: str) -> bool:
-        return self._newest_number(table) > 0
+        return self.version(table).number > 0
 
     def read(self, table: str) -> DataFrame:
-        """The table, by its catalog name."""
+        """The table, by its catalog name, under the library's column names."""
         version = self.version(table)
         if not version.number:
             raise LookupError(f"{self.root} has no table {table}")
         self._register(table, version)
-        rows = self.spark.table(self.catalog_name(table))
-        # The catalog lists a partition column last, wherever it was declared.
-        return rows.select(*version.columns) if version.partition_by else rows
+        return self._read_from_catalog(table)
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """The table, or no rows in the given schema if it has not been built yet."""
@@ -95,86 +119,98 @@ class Warehouse:
     def dimensions(self) -> DimensionTables:
         return {dimension: self.read(dimension.table) for dimension in DIMENSIONS}
 
-    def side_output(self, table: str, kind: str, number: int | None = None) -> DataFrame:
-        """The rows of this kind that were last set aside, as of the current or a given version."""
-        return self.spark.read.parquet(self.version(table, number).side_outputs[kind])
+    def side_output(self, table: str, kind: str) -> DataFrame:
+        """The rows of this kind that are kept beside the table."""
+        return self.spark.read.parquet(*self.version(table).side_outputs[kind])
 
     def publish(
         self,
         table: str,
         rows: DataFrame,
         *,
-        partition_by: str | None = None,
-        keep_other_partitions: bool = False,
-        loads: Iterable[str] = (),
+        loads: Sequence[str] = (),
         side_outputs: Mapping[str, DataFrame] | None = None,
+        settled: Collection[str] = (),
         key_floor: int = 0,
     ) -> DataFrame:
         """Make `rows`, which may be derived from the table, its new content, and read it back.
 
         The rows, the ids of the `loads` they include and the `side_outputs` take effect together
-        or, if anything fails, not at all.
-
-        `partition_by` names an integer column; a table that has once been partitioned stays so.
-        With `keep_other_partitions`, the rows replace only the partitions in which they fall.
+        or, if anything fails, not at all. Side outputs add to the earlier ones of their kind,
+        unless that kind is `settled`. A table keeps its columns; only an int may become a bigint.
         """
         previous = self.version(table)
-        partition_by = previous.partition_by or partition_by
+        if previous.number:
+            rows = in_shape_of(rows, previous.columns)
         label = f"v{previous.number + 1}"
         folder = self.files.new_folder(self.path("gold", table), label)
-        writes, set_aside = [partial(_write, rows, folder.path, partition_by)], {}
+        writes = [partial(rows.write.parquet, folder.path)]
+        beside = {kind: at for kind, at in previous.side_outputs.items() if kind not in settled}
         for kind, side_rows in (side_outputs or {}).items():
-            set_aside[kind] = self.path("set_aside", table, kind, unique_name(label))
+            path = self.path("set_aside", table, kind, unique_name(label))
+            beside[kind] = [*beside.get(kind, []), path]
             # Few rows are set aside, so each task's share would make a tiny file.
-            writes.append(partial(_write, side_rows.hint("rebalance"), set_aside[kind]))
+            writes.append(partial(side_rows.hint("rebalance").write.parquet, path))
         in_parallel(self.spark, writes)
 
-        partitions = folder.partitions() if partition_by else {}
-        kept = previous.partitions if keep_other_partitions else {}
+        if previous.number == 1 and not self.files.exists(self._record_path(table, 1)):
+            self._record(table, previous)
         version = Version(
             location=folder.path,
             columns=dict(rows.dtypes),
-            partition_by=partition_by,
-            partitions=kept | {value: each.path for value, each in partitions.items()},
             number=previous.number + 1,
             loads=[*previous.loads, *loads],
-            side_outputs=previous.side_outputs | set_aside,
+            side_outputs=beside,
             key_floor=max(previous.key_floor, key_floor),
         )
         self._commit(table, version)
-        self._written[table].update(partitions.values() if partition_by else [folder])
-        return self.read(table)
+        self._written[table].add(folder)
+        return self._read_from_catalog(table)
 
     def adopt(self, table: str, location: str, schema: StructType) -> None:
         """Register existing Parquet data as the table's first version, unless it has one already.
 
-        Nothing is copied, and since changes go to new folders the data is never written to.
+        The data must have the schema's columns, under our names or the sales system's. Nothing is
+        copied, and since changes go to new folders the data is never written to.
         """
         if not self.files.exists(location):
             raise FileNotFoundError(location)
         if not self.exists(table):
-            first = Version(self.files.qualified(location), column_types(schema), number=1)
+            found = self.spark.read.parquet(location)
+            conformed(found, schema, allow_wider=True)
+            first = Version(self.files.qualified(location), dict(found.dtypes), number=1)
             self._commit(table, first)
 
     def superseded(self, table: str, keep: int = 3) -> list[str]:
         """The folders in the table's own directory that none of its `keep` newest versions uses."""
-        earlier = range(1, self._newest_number(table))
-        folders = {folder for number in earlier for folder in self.version(table, number).folders}
+        earlier = range(1, self._newest_number(table) - max(keep, 1) + 1)
+        folders = [self.version(table, number).location for number in earlier]
         home = self.path("gold", table, "")
-        unused = sorted(folders - self._folders_in_use(table, keep))
-        return [each for each in unused if each.startswith(home) and self.files.exists(each)]
+        return [each for each in folders if each.startswith(home) and self.files.exists(each)]
 
     def discard_superseded(self, keep: int = 3) -> None:
         """Remove those `superseded` folders that this very object wrote."""
         for table, written in self._written.items():
-            in_use = self._folders_in_use(table, keep)
+            newest = range(self._newest_number(table), 0, -1)[: max(keep, 1)]
+            in_use = {self.version(table, number).location for number in newest}
             for folder in [each for each in written if each.path not in in_use]:
                 folder.remove()
                 written.remove(folder)
 
-    def _folders_in_use(self, table: str, keep: int) -> set[str]:
-        newest = range(self._newest_number(table), 0, -1)[: max(keep, 1)]
-        return {folder for number in newest for folder in self.version(table, number).folders}
+    def _read_from_catalog(self, table: str) -> DataFrame:
+        rows = self.spark.table(self.catalog_name(table))
+        schema = GOLD_SCHEMAS.get(table)
+        return conformed(rows, schema, allow_wider=True) if schema else rows
+
+    def _found_in_catalog(self, table: str) -> Version:
+        """A table without records is at version 1 if the catalog has it. Nothing is written yet."""
+        name = self.catalog_name(table)
+        location = catalog.location_of(self.spark, name)
+        if location is None:
+            return Version()
+        self._read_from_catalog(table)
+        found = Version(location, dict(self.spark.table(name).dtypes), number=1)
+        return self._registered.setdefault(table, found)
 
     def _newest_number(self, table: str) -> int:
         """Probe on from the last number seen, in doubling steps: a stream leaves many records."""
@@ -189,22 +225,43 @@ class Warehouse:
     def _record_path(self, table: str, number: int) -> str:
         return self.path("gold", table, "_versions", f"{number:010d}.json")
 
+    def _record(self, table: str, version: Version) -> OwnPath:
+        text = json.dumps(asdict(version), indent=2)
+        return self.files.create_text(self._record_path(table, version.number), text)
+
     def _commit(self, table: str, version: Version) -> None:
-        record = json.dumps(asdict(version), indent=2)
-        self.files.create_text(self._record_path(table, version.number), record)
-        self._register(table, version)
+        """Record a version and switch the catalog to it. If that fails, take the record back.
+
+        Should the process die between the two, the next reader completes the switch.
+        """
+        record = self._record(table, version)
+        try:
+            self._register(table, version)
+        except Exception:
+            if catalog.location_of(self.spark, self.catalog_name(table)) != version.location:
+                record.remove()
+            raise
         log.info("%s is now version %d, at %s", table, version.number, version.location)
 
     def _register(self, table: str, version: Version) -> None:
         with self._registering:
-            if self._registered.get(table) != version:
-                previous = self.version(table, version.number - 1)
-                catalog.point_at(self.spark, self.catalog_name(table), version, previous)
-                self._registered[table] = version
-
-
-def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    if partition_by:
-        # Rebalancing gives each partition a few full files, and a large partition many tasks.
-        rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(path, partitionBy=partition_by)
+            if self._registered.get(table) == version:
+                return
+            name = self.catalog_name(table)
+            listed = catalog.location_of(self.spark, name)
+            if listed is None:
+                catalog.create_table(self.spark, name, version)
+            elif listed != version.location:
+                earlier = (self.version(table, each) for each in range(version.number - 1, 0, -1))
+                shown = next((each for each in earlier if each.location == listed), None)
+                if shown is None:
+                    raise ValueError(f"{name} was pointed to {listed} by someone else")
+                if shown.columns != version.columns:
+                    catalog.widen_table(self.spark, name, version)
+                catalog.move_table(self.spark, name, version)
+            self._registered[table] = version
+
+
+def with_load_id(rows: DataFrame, loads: Sequence[str]) -> DataFrame:
+    """Mark rows that are set aside with the loads that did it; an unnamed load gets a new name."""
+    return rows.withColumn("load_id", F.lit(",".join(loads) or unique_name("load")))

@@ -13,7 +13,7 @@ from forecourt.operators.stacking import stack
 from forecourt.plans.silver import to_silver
 from forecourt.schema import SALES_COLUMNS
 from forecourt.session import in_parallel
-from forecourt.sources.landing import bad_records, good_records, record_lines
+from forecourt.sources.landing import bad_records, empty_csv_files, good_records, record_lines
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import append_batch, read_batches, start, to_folder
 
@@ -41,12 +41,17 @@ def ingest_landing(
     return start(files.writeStream.foreachBatch(on_batch), warehouse, "landing", every)
 
 
-def landing_account(warehouse: Warehouse) -> DataFrame:
-    """For every ingested file, empty ones too, the records and revenue that came out of it."""
+def landing_account(warehouse: Warehouse, csv_folder: str | None = None) -> DataFrame:
+    """For every ingested file, empty ones too, the records and revenue that came out of it.
+
+    A stream over a folder never sees files without bytes. Name that `csv_folder` to list them too.
+    """
     files, sales, rejects = (
         read_batches(warehouse.spark, warehouse.path(folder))
         for folder in (LANDED_FILES, LANDED_SALES, LANDED_REJECTS)
     )
+    if csv_folder:
+        files = stack(files, empty_csv_files(warehouse.spark, csv_folder))
     good = sales.select("file_name", F.lit(1).alias("good_records"), "revenue")
     bad = rejects.select("file_name", F.lit(1).alias("bad_records"))
     records = stack(files.select("file_name"), good, bad)

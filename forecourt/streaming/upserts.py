@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.logic import any_null
-from forecourt.operators.merge import overwrite, unmatched
+from forecourt.operators.merge import overwrite, unmatched, upsert
+from forecourt.operators.stacking import stack
 from forecourt.operators.star import with_keys
 from forecourt.plans.dimensions import publish_members
-from forecourt.plans.fact_layout import facts_in_reach, publish_facts
 from forecourt.plans.silver import to_silver
-from forecourt.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEYS, SALE_IDS, Dimension
+from forecourt.schema import (
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FACT_KEYS,
+    FACT_SCHEMA,
+    FACT_TABLE,
+    SALE_IDS,
+    Dimension,
+)
 from forecourt.session import in_parallel
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
@@ -48,7 +56,7 @@ def upsert_mart(
     """Keep the latest version of every sale in the star, adding its members first.
 
     Sales with a null id cannot be matched; a second stream sets them aside. Each micro-batch
-    writes the facts of its dates anew, so choose `every` to suit their number.
+    writes the fact anew, so choose `every` to suit its size.
     """
 
     def apply(winners: DataFrame) -> None:
@@ -77,11 +85,11 @@ def _add_members(silver: DataFrame, warehouse: Warehouse, dimension: Dimension)
 
 def _upsert_facts(silver: DataFrame, warehouse: Warehouse) -> None:
     """Merge sales of which there is one per four ids, so that no match can be ambiguous."""
-    stored = facts_in_reach(silver, warehouse)
+    stored = warehouse.read_or_empty(FACT_TABLE, FACT_SCHEMA)
+    offers = with_keys(silver, warehouse.dimensions()).select(*FACT_COLUMNS)
     with Scratch(warehouse.spark) as scratch:
-        offers = scratch.stage(with_keys(silver, warehouse.dimensions()).select(*FACT_COLUMNS))
-        added = unmatched(offers, stored, FACT_KEYS)
-        publish_facts(overwrite(stored, offers, FACT_KEYS).unionByName(added), silver, warehouse)
+        merge = upsert(stored, offers, FACT_KEYS, scratch)
+        warehouse.publish(FACT_TABLE, stack(merge.kept, merge.added))
 
 
 def _latest(sales: DataFrame, ids: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from forecourt.plans.fact_layout import PARTITIONED_BYTES_SETTING
 from forecourt.sources.files import unique_name
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.warehouse import Warehouse
@@ -26,6 +25,7 @@ def spark():
         # These two let all sessions share the code that Spark has compiled.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -37,13 +37,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir(samples):
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -58,24 +65,11 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small rows take the paths of large ones: salted joins, many slices, date partitions."""
+    """Make small rows take the paths of large ones: no broadcasts, salted joins, many slices."""
     with settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 
-@pytest.fixture
-def by_date(spark):
-    """Store even the smallest fact in date partitions."""
-    with settings(spark, {PARTITIONED_BYTES_SETTING: "0"}):
-        yield
-
-
-@pytest.fixture(params=["one folder", "by date"])
-def fact_layout(request):
-    if request.param == "by date":
-        request.getfixturevalue("by_date")
-
-
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     """Realistic tables, awkward ones treated as if they were large, and empty ones."""

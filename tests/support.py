@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.operators.skew import HOT_ROWS_SETTING
-from forecourt.plans.fact_layout import PARTITIONED_BYTES_SETTING
 from forecourt.schema import DELIVERY_SCHEMA, SALES_SCHEMA
 from forecourt.sources.data_folder import SCHEMAS
 
@@ -21,7 +20,6 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_ROWS_SETTING: "20",
-    PARTITIONED_BYTES_SETTING: "0",
 }
 
 

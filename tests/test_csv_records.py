@@ -126,3 +126,10 @@ def test_files_land_in_utc_whatever_the_session_s_zone(spark, tmp_path):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         landed = read_csv_folder(spark.read, str(tmp_path)).select("landed_at")
         assert rows_of(landed) == [(datetime(1970, 1, 2),)]
+
+
+def test_a_file_without_bytes_is_listed_too(spark, tmp_path):
+    for name, text in {"one.csv": "head", "empty.csv": "", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(text)
+    files = read_csv_folder(spark.read, str(tmp_path)).drop("landed_at")
+    assert sorted(rows_of(files)) == [("empty.csv", ""), ("one.csv", "head")]

@@ -1,6 +1,8 @@
 """What the loads promise beyond their result: side outputs, reruns and restarts."""
 
 from collections import Counter
+from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,12 +26,8 @@ from forecourt.plans.facts import (
     load_summed_fact,
     retry_parked_sales,
 )
-from forecourt.plans.repairs import (
-    collapse_duplicate_members,
-    drop_cancelled_facts,
-    drop_null_key_copies,
-    repair_star,
-)
+from forecourt.plans.repairs import collapse_duplicate_members, drop_null_key_copies, repair_star
+from forecourt.plans.set_aside import resolve_ambiguous_offers
 from forecourt.plans.silver import load_silver, to_silver
 from forecourt.plans.status import facts_by_id, set_aside_summary
 from forecourt.quality.audits import key_integrity
@@ -44,6 +42,7 @@ from forecourt.schema import (
     GOLD_TABLES,
     SALES_SCHEMA,
 )
+from forecourt.sources import catalog
 from forecourt.sources.data_folder import DELIVERIES, DataFolder
 from forecourt.sources.parquet import query_path, read_bronze
 from tests.support import (
@@ -141,7 +140,7 @@ def test_a_rename_keeps_the_key_and_rival_names_are_set_aside(spark, warehouse):
     assert bag(merged) == Counter(
         [("B1", None, keys["B1"]), ("B2", "North", keys["B2"]), ("B3", "North", keys["B3"])]
     )
-    set_aside = warehouse.side_output(BRANCH.table, "ambiguous")
+    set_aside = warehouse.side_output(BRANCH.table, "ambiguous").select(*BRANCH.member_columns)
     assert bag(set_aside) == Counter([("B2", "East"), ("B2", "West")])
 
 
@@ -245,9 +244,34 @@ def test_what_a_load_sets_aside_is_counted(spark, warehouse, tmp_path):
     load_mart(write_table(tmp_path / "first", SALES_SCHEMA, [sale()]), warehouse)
     assert set_aside_summary(warehouse).isEmpty()
     rivals = [sale(branch_name=name) for name in ("East", "West", "West")]
-    load_mart(write_table(tmp_path / "second", SALES_SCHEMA, rivals), warehouse)
-    counts = {row[0]: row[2] for row in rows_of(set_aside_summary(warehouse))}
-    assert counts == {"dim_branch": 2, "dim_dealer": 0, "dim_model": 0, "fact_sales": 3}
+    load_mart(write_table(tmp_path / "second", SALES_SCHEMA, rivals), warehouse, load_id="rivals")
+    load_mart(write_table(tmp_path / "third", SALES_SCHEMA, [sale(date_id="T2")]), warehouse)
+    assert sorted(rows_of(set_aside_summary(warehouse))) == [
+        ("dim_branch", "ambiguous", "rivals", 2),
+        ("fact_sales", "ambiguous", "rivals", 3),
+    ]
+
+
+def test_rival_offers_wait_across_loads_until_one_of_them_wins(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    load_mart(write_table(tmp_path / "raw", SALES_SCHEMA, [sale(), sale()]), warehouse)
+    latest = sale(revenue=None, landed_at=datetime(2025, 2, 1))
+    load_fact(to_silver(deliveries_frame(spark, latest, latest)), warehouse, loads=["dated"])
+    load_fact(silver(spark, sale(revenue=7), sale(revenue=8)), warehouse, loads=["undated"])
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(catalog, "move_table", Mock(side_effect=Stop))
+        resolve_ambiguous_offers(warehouse)
+    assert rows_of(warehouse.read(FACT_TABLE).select("revenue")) == [(100,)] * 2
+    assert warehouse.side_output(FACT_TABLE, "ambiguous").count() == 4
+
+    for _ in range(2):
+        assert rows_of(resolve_ambiguous_offers(warehouse).select("revenue")) == [(None,)] * 2
+    assert warehouse.version(FACT_TABLE).number == 4
+    assert warehouse.version(FACT_TABLE).side_outputs.keys() == {"resolved"}
+    outcomes = bag(warehouse.side_output(FACT_TABLE, "resolved").select("load_id", "outcome"))
+    assert outcomes == {("dated", "won"): 1, ("dated", "lost"): 1, ("undated", "lost"): 2}
 
 
 def test_a_batch_that_comes_after_later_ones_is_applied_with_a_warning(spark, warehouse, caplog):
@@ -265,9 +289,10 @@ def test_catching_up_equals_one_load_per_batch(spark, awkward, tmp_path, stored)
     one_by_one, ambiguous = awkward.warehouse(*stored), Counter()
     for number in range(3):
         deliveries.where(F.col("batch_no") == number).write.parquet(str(tmp_path / str(number)))
-        load_mart(str(tmp_path / str(number)), one_by_one)
+        load_mart(str(tmp_path / str(number)), one_by_one, load_id=str(number))
         for table in (BRANCH.table, FACT_TABLE) if stored or number else ():
-            ambiguous[table, number] = one_by_one.side_output(table, "ambiguous").count()
+            rivals = one_by_one.side_output(table, "ambiguous")
+            ambiguous[table, number] = rivals.where(rivals.load_id == str(number)).count()
 
     at_once = awkward.warehouse(*stored)
     assert catch_up(deliveries, at_once) == [0, 1, 2]
@@ -350,25 +375,24 @@ def test_a_stopped_collapse_strands_no_fact_and_can_be_finished(spark, awkward,
     assert dangling() == before
 
 
+def test_a_second_collapse_writes_nothing_and_a_dropped_key_is_not_reused(spark, warehouse):
+    warehouse.publish(DEALER.table, frame(spark, DEALER.schema, [("D1", "A", 1), ("D1", "B", 2)]))
+    warehouse.publish(FACT_TABLE, frame(spark, FACT_SCHEMA, [{DEALER.key: 2}]))
+    for _ in range(2):
+        collapse_duplicate_members(warehouse, DEALER)
+    assert versions(warehouse) == [0, 2, 0, 0, 2]
+    assert rows_of(warehouse.side_output(FACT_TABLE, "dealer_key_map")) == [("D1", 2, 1)]
+    newcomer, dense = silver(spark, sale(dealer_id="D9")), LoadOptions(dense_keys=True)
+    dealers = load_dimension(newcomer, warehouse, DEALER, dense)
+    assert dict(rows_of(dealers.drop("dealer_name"))) == {"D1": 1, "D9": 3}
+
+
 def test_the_null_key_cleanup_is_idempotent(awkward):
     warehouse = awkward.warehouse(FACT_TABLE)
     once, twice = drop_null_key_copies(warehouse), drop_null_key_copies(warehouse)
     assert bag(once) == bag(twice) != bag(awkward.fact())
 
 
-def test_cancelled_facts_are_set_aside_and_none_is_lost(awkward):
-    warehouse = awkward.warehouse(*GOLD_TABLES)
-    kept = bag(drop_cancelled_facts(awkward.bronze(), warehouse))
-    cancelled = bag(warehouse.side_output(FACT_TABLE, "cancelled"))
-    assert cancelled and kept + cancelled == bag(awkward.fact())
-    assert bag(drop_cancelled_facts(awkward.bronze(), warehouse)) == kept
-
-
-def test_an_empty_extract_cancels_nothing(awkward):
-    fact = drop_cancelled_facts(awkward.bronze().limit(0), awkward.warehouse(*GOLD_TABLES))
-    assert bag(fact) == bag(awkward.fact())
-
-
 def test_a_repaired_star_passes_its_audit_and_stays_as_it_is(awkward):
     warehouse = awkward.warehouse(*GOLD_TABLES)
     repair_star(warehouse)

@@ -1,5 +1,6 @@
 """Streams end in the same state however their input is cut, ordered and interrupted."""
 
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,14 +10,23 @@ from pyspark.errors import StreamingQueryException
 from forecourt.plans.dimensions import with_stored_key
 from forecourt.plans.sql import ALL_IDS_FILLED, LANDED_SALES, REJECTED_LINES
 from forecourt.plans.status import facts_by_id
-from forecourt.schema import DEALER, GOLD_TABLES
+from forecourt.schema import DEALER, DELIVERY_SCHEMA, FACT_TABLE, GOLD_TABLES, SchemaMismatchError
 from forecourt.sources.data_folder import DELIVERIES, LANDING, SCHEMAS, DataFolder
 from forecourt.sources.landing import read_csv_folder
+from forecourt.sources.parquet import stream_parquet
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming import ingest, monitors, sql, upserts
+from forecourt.streaming import ingest, monitors, restatements, sql, upserts
 from forecourt.streaming.runner import STATE_SETTINGS, await_all, read_batches
 from tests.awkward_data import awkward_tables
-from tests.support import assert_keys_extend, assert_matches_sql, rows_of, sale, write_table
+from tests.support import (
+    assert_keys_extend,
+    assert_matches_sql,
+    deliveries_frame,
+    rows_of,
+    sale,
+    sales_frame,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -98,7 +108,7 @@ def test_the_latest_name_wins_and_keys_stay(spark, feed, awkward_dir):
     assert_keys_extend(dealers, DEALER.key)
 
 
-def test_the_latest_version_of_a_sale_wins_and_keys_stay(spark, feed, awkward_dir, fact_layout):
+def test_the_latest_version_of_a_sale_wins_and_keys_stay(spark, feed, awkward_dir):
     given = []
     warehouse = feed(upserts.upsert_mart, after_each=lambda mart: given.append(keys_given(mart)))
     assert given[0] < given[1] <= given[2]
@@ -150,6 +160,61 @@ def test_a_failing_stream_ends_its_companions(spark, warehouse, awkward_dir):
 def test_real_csv_files_can_be_streamed(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_text("head\nB,D,M,9,3,T,1,2,2024,b,d,p\nbroken\n")
+    (tmp_path / "landing" / "empty.csv").touch()
     files = read_csv_folder(spark.readStream, str(tmp_path / "landing"))
     finish(ingest.ingest_landing(files, warehouse))
-    assert rows_of(ingest.landing_account(warehouse)) == [("a.csv", 1, 1, 9)]
+    account = ingest.landing_account(warehouse, str(tmp_path / "landing"))
+    assert sorted(rows_of(account)) == [("a.csv", 1, 1, 9), ("empty.csv", 0, 0, 0)]
+
+
+@pytest.mark.parametrize(("batch_bytes", "publishes"), [(None, 1), (1, 3)])
+def test_a_backlog_is_one_publish_unless_it_is_cut(
+    spark, warehouse, tmp_path, batch_bytes, publishes
+):
+    for name in "abc":
+        write_table(tmp_path / "inbox" / name, DELIVERY_SCHEMA, [sale(revenue=ord(name))])
+    sales = stream_parquet(spark, str(tmp_path / "inbox"), DELIVERY_SCHEMA, batch_bytes=batch_bytes)
+    finish(upserts.upsert_mart(sales, warehouse))
+    assert warehouse.version(FACT_TABLE).number == publishes
+    assert rows_of(warehouse.read(FACT_TABLE).select("revenue")) == [(ord("c"),)]
+
+
+def test_each_file_may_have_either_headers_but_must_have_every_column(spark, warehouse, tmp_path):
+    def stream():
+        return stream_parquet(spark, str(tmp_path / "inbox"), DELIVERY_SCHEMA)
+
+    ours = deliveries_frame(spark, sale(sale_day=None, dealer_name=None))
+    headers = {"dealer_id": "Dealer_ID", "sale_year": "Year", "branch_name": "BranchName"}
+    theirs = ours.withColumn("revenue", ours.revenue.cast("int")).withColumnsRenamed(headers)
+    ours.write.parquet(str(tmp_path / "inbox" / "1"))
+    theirs.write.parquet(str(tmp_path / "inbox" / "2"))
+    finish(ingest.append_silver(stream(), warehouse))
+    silver = spark.read.parquet(warehouse.path(ingest.STREAMED_SILVER))
+    assert rows_of(silver.select(*ours.columns)) == rows_of(ours) * 2
+
+    theirs.drop("Year").write.parquet(str(tmp_path / "inbox" / "3"))
+    with pytest.raises(StreamingQueryException, match="inbox/3/.* lacks the column sale_year"):
+        finish(ingest.append_silver(stream(), warehouse))
+    with pytest.raises(SchemaMismatchError, match="sale_year"):
+        stream_parquet(spark, str(tmp_path / "inbox" / "3"), DELIVERY_SCHEMA)
+
+
+def test_a_correction_takes_back_what_it_replaces_exactly_once(spark, warehouse, tmp_path):
+    history = sales_frame(spark, sale(), sale(), sale(date_id="T2", revenue=5), sale(model_id=None))
+
+    def deliver(name, *rows):
+        write_table(tmp_path / "inbox" / name, DELIVERY_SCHEMA, rows)
+        arrivals = stream_parquet(spark, str(tmp_path / "inbox"), DELIVERY_SCHEMA)
+        finish(restatements.track_monthly_sales(history, arrivals, warehouse))
+        return sorted(row[2:] for row in rows_of(warehouse.read(restatements.MONTHLY_TABLE)))
+
+    def version(day, **changes):
+        return sale(landed_at=datetime(2025, 1, day), **changes)
+
+    moved = [(1, 1, 5, 1), (2, 1, 70, 0)]
+    assert deliver("a", version(5, sale_month=2, revenue=70, units_sold=None)) == moved
+    forget_commit(warehouse.root, batch=0)
+    assert deliver("b", version(4, revenue=999), sale(branch_id=None)) == moved
+    assert deliver("c", version(6, revenue=-1), version(6, revenue=None)) == [(1, 2, 4, 2)]
+    for folder in (restatements.NULL_ID_HISTORY, restatements.NULL_ID_ARRIVALS):
+        assert spark.read.parquet(warehouse.path(folder)).count() == 1

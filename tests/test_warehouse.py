@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from forecourt.schema import SchemaMismatchError
 from forecourt.sources import catalog
 from forecourt.sources.scratch import Scratch, shared_folder
 from forecourt.sources.warehouse import Warehouse
@@ -103,32 +104,61 @@ def test_superseded_folders_are_listed_but_never_adopted_data(spark, warehouse,
     assert reopened.superseded("t", keep=4) == [reopened.version("t", n).location for n in (2, 3)]
 
 
-def test_partitions_are_replaced_singly_or_all_at_once(spark, warehouse):
-    def publish(rows, **options):
-        table = warehouse.publish("t", frame(spark, "part bigint, name string", rows), **options)
-        return set(rows_of(table))
-
-    rows = [(None, "a"), (-1, "a"), (2**40, "a")]
-    assert publish(rows, partition_by="part") == set(rows)
-    changed = publish([(None, "b"), (7, "b")], keep_other_partitions=True)
-    assert changed == {(None, "b"), (7, "b"), *rows[1:]}
-
-    first = warehouse.version("t", 1).partitions
-    warehouse.discard_superseded(keep=1)
-    assert {value for value in first if on_disk(first[value]).exists()} == {"-1", str(2**40)}
-    spark.sql(f"DROP TABLE {warehouse.catalog_name('t')}")
-    assert set(rows_of(Warehouse(spark, warehouse.root).read("t"))) == changed
-    assert publish([(7, "c")]) == {(7, "c")}
-
-
 def test_a_catalog_left_behind_by_a_crash_catches_up(spark, warehouse, monkeypatch):
-    rows = spark.range(4).withColumn("part", F.col("id") % 2)
-    warehouse.publish("t", rows, partition_by="part")
+    warehouse.publish("t", spark.range(4))
     with monkeypatch.context() as patch:
-        patch.setattr(catalog, "point_at", lambda *_: None)
-        warehouse.publish("t", rows.where("id = 3"), keep_other_partitions=True)
+        patch.setattr(catalog, "move_table", lambda *_: None)
+        warehouse.publish("t", spark.range(1))
     assert ids(spark.table(warehouse.catalog_name("t"))) == [0, 1, 2, 3]
-    assert ids(Warehouse(spark, warehouse.root).read("t")) == [0, 2, 3]
+    assert ids(Warehouse(spark, warehouse.root).read("t")) == [0]
+
+
+@pytest.mark.parametrize("has_effect", [False, True])
+@pytest.mark.parametrize("statement", ["widen_table", "move_table"])
+def test_sql_sees_wholly_old_or_wholly_new_rows_whichever_statement_fails(
+    spark, warehouse, monkeypatch, statement, has_effect
+):
+    def failing(*arguments):
+        if has_effect:
+            real(*arguments)
+        raise ConnectionError
+
+    real, wider = getattr(catalog, statement), spark.range(2**40, 2**40 + 2)
+    warehouse.publish("t", spark.range(3).select(F.col("id").cast("int")))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(catalog, statement, failing)
+        warehouse.publish("t", wider)
+
+    expected = ids(wider) if has_effect and statement == "move_table" else [0, 1, 2]
+    assert ids(spark.sql(f"SELECT * FROM {warehouse.catalog_name('t')}")) == expected
+    assert ids(Warehouse(spark, warehouse.root).read("t")) == expected
+    assert ids(warehouse.publish("t", wider)) == ids(wider)
+
+
+def test_a_table_keeps_its_columns_and_their_order(spark, warehouse):
+    warehouse.publish("t", frame(spark, "a bigint, b string", [(1, "x")]))
+    again = warehouse.publish("t", frame(spark, "b string, a int", [("y", 2)]))
+    assert (again.dtypes, rows_of(again)) == ([("a", "bigint"), ("b", "string")], [(2, "y")])
+    for columns in ("a bigint", "a string, b string", "a bigint, b string, c int"):
+        with pytest.raises(SchemaMismatchError):
+            warehouse.publish("t", frame(spark, columns, []))
+
+
+def test_side_outputs_add_up_until_they_are_settled(spark, warehouse):
+    for size in (1, 2):
+        warehouse.publish("t", spark.range(1), side_outputs={"odd": spark.range(size)})
+    assert ids(warehouse.side_output("t", "odd")) == [0, 0, 1]
+    warehouse.publish("t", spark.range(1), side_outputs={"odd": spark.range(1)}, settled=["odd"])
+    assert ids(warehouse.side_output("t", "odd")) == [0]
+
+
+def test_a_table_that_someone_else_moved_is_not_moved_back(spark, warehouse, tmp_path):
+    warehouse.publish("t", spark.range(1))
+    spark.range(5).write.parquet(str(tmp_path / "theirs"))
+    catalog.move_table(spark, warehouse.catalog_name("t"), catalog.Entry(str(tmp_path / "theirs")))
+    with pytest.raises(ValueError, match="someone else"):
+        warehouse.publish("t", spark.range(2))
+    assert spark.table(warehouse.catalog_name("t")).count() == 5
 
 
 def test_someone_else_s_managed_table_is_never_dropped(spark, warehouse):
