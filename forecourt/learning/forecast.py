@@ -1,27 +1,29 @@
 """Next year's monthly units of each make.
 
 One make's month is noisy, while the whole market's is not. So the market is forecast first, from
-its seasons and its growth, and then divided among the makes.
+its seasons and its growth, and then divided among the makes. That model is tried on the last known
+year; a make for which it does not beat repeating the year before gets last year's months instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import has_month
 from forecourt.functions.measures import or_zero, total
 from forecourt.sources.scratch import Scratch
 
-HISTORY_YEARS = 10
 # Each year counts this much of the year after it.
 DECAY = 0.7
-GROWTH_LIMITS = (0.5, 2.0)
 # A make's own seasons count half once it is expected to have sold this many units in that month.
 SEASON_PRIOR_UNITS = 5000
-# A month counts for at most this multiple of the make's third best, or this many units if more.
-SPIKE_FACTOR = 2
-SPIKE_UNITS = 100
+# A month is a one-off if it stands out from its year this many times more than in any other year.
+ONE_OFF_RATIO = 4
+# Added to a month and to its year's median before they are compared, as small counts are chance.
+CHANCE_UNITS = 10
+
+_CELL = ["product_name", "sale_month"]
 
 
 def forecast_units(sales: DataFrame, year: int) -> DataFrame:
@@ -30,63 +32,102 @@ def forecast_units(sales: DataFrame, year: int) -> DataFrame:
     monthly = scratch.stage(
         sales.where(has_month() & (F.col("sale_year") <= year))
         .dropna(subset="product_name")
-        .groupBy("product_name", "sale_year", "sale_month")
-        .agg(F.count("*").alias("sale_rows"), total("units_sold").alias("actual_units"))
+        .groupBy(*_CELL, (year - F.col("sale_year").cast("bigint")).alias("age"))
+        .agg(total("units_sold").alias("units"))
     )
-    past = monthly.where(F.col("sale_year") < year)
-    recent = past.where(F.col("sale_year") >= year - HISTORY_YEARS)
-    history = scratch.stage(_without_spikes(recent).withColumn("age", year - F.col("sale_year")))
-    cell = ["product_name", "sale_month"]
-    months = F.explode(F.sequence(F.lit(1), F.lit(12)))
-    grid = past.select("product_name").distinct().withColumn("sale_month", months)
-    sold = history.groupBy(*cell).agg(F.sum(_recency() * F.col("units")).alias("sold"))
-    actual = monthly.where(F.col("sale_year") == year).select(*cell, "actual_units")
-
-    make = Window.partitionBy("product_name")
-    share = F.try_divide(F.sum("sold").over(make), F.sum("market_sold").over(make))
-    expected = share * F.col("market_sold")
-    own_season = (or_zero("sold") + SEASON_PRIOR_UNITS) / (expected + SEASON_PRIOR_UNITS)
-    forecast = or_zero(F.col("market_forecast") * share * own_season)
+    history = scratch.stage(_without_one_offs(_whole_years(monthly.where("age > 0"))))
+    before_last = history.where("age > 1").withColumn("age", F.col("age") - 1)
+    modelled, tried = scratch.stage_all(_model(history), _model(before_last))
+
+    def units_at(age: int) -> Column:
+        return total(F.when(F.col("age") == age, F.col("units")))
+
+    def error(predicted: str) -> Column:
+        return F.sum(F.abs(or_zero(predicted) - F.col("last_year"))).over(_make())
+
+    known = history.groupBy(*_CELL).agg(units_at(1).alias("last_year"), units_at(2).alias("before"))
+    actual = monthly.where("age = 0").select(*_CELL, F.col("units").alias("actual_units"))
+    has_won = error("tried") + 1 <= error("before")
+    forecast = F.when(has_won, or_zero("forecast")).otherwise(F.col("last_year"))
     return (
-        grid.join(sold, cell, "left")
-        .join(actual, cell, "left")
-        .join(_market(history), "sale_month", "left")
+        known.join(modelled, _CELL, "left")
+        .join(tried.withColumnRenamed("forecast", "tried"), _CELL, "left")
+        .join(actual, _CELL, "left")
         .withColumns({"actual_units": or_zero("actual_units"), "forecast_units": forecast})
-        .select(*cell, "actual_units", "forecast_units")
+        .select(*_CELL, "actual_units", "forecast_units")
     )
 
 
-def _without_spikes(monthly: DataFrame) -> DataFrame:
-    """Add the `units` to learn from. A sale that was sent over and over is no demand to expect."""
-    make = Window.partitionBy("product_name").orderBy(F.desc("actual_units"))
-    all_months = make.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    third_best = F.nth_value("actual_units", 3).over(all_months)
-    ceiling = F.greatest(SPIKE_FACTOR * third_best, F.lit(SPIKE_UNITS))
-    units = F.greatest(F.least("actual_units", ceiling), F.lit(0))
-    return monthly.withColumns({"units": units, "sale_rows": F.least("sale_rows", ceiling)})
+def _whole_years(monthly: DataFrame) -> DataFrame:
+    """All twelve months of each year in which a make sold, with returns netted down to 0."""
+    by_month = F.map_from_entries(F.collect_list(F.struct("sale_month", "units")))
+    return (
+        monthly.groupBy("product_name", "age")
+        .agg(by_month.alias("units"))
+        .withColumn("sale_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumn("units", F.greatest(F.col("units")[F.col("sale_month")], F.lit(0.0)))
+    )
+
+
+def _without_one_offs(history: DataFrame) -> DataFrame:
+    """Give a one-off month, as a sale sent over and over makes one, its best peak of other years.
+
+    A peak that comes back in any other year, or that no other year can judge, stays as it is.
+    """
+    units, year = F.col("units"), Window.partitionBy("product_name", "age")
+    level = F.percentile(units, 0.5).over(year) + CHANCE_UNITS
+    # A year with next to nothing besides its best month is a mistyped one, and no judge of seasons.
+    size = F.sum(units).over(year) - F.max(units).over(year)
+    can_judge = 10 * F.col("size") > F.max("size").over(_make())
+    months = (
+        history.withColumns({"level": level, "size": size})
+        .withColumn("peak", F.greatest((units + CHANCE_UNITS) / F.col("level"), F.lit(1.0)))
+        .withColumn("known_peak", F.when(can_judge, F.col("peak")))
+    )
+    years = Window.partitionBy(*_CELL).rowsBetween(Window.unboundedPreceding, -1)
+    sides = years.orderBy("age"), years.orderBy(F.desc("age"))
+    other_peak = F.greatest(*(F.max("known_peak").over(side) for side in sides))
+    is_one_off = F.col("peak") > ONE_OFF_RATIO * other_peak
+    cleaned = F.when(is_one_off, other_peak * F.col("level") - CHANCE_UNITS).otherwise(units)
+    return months.select(*_CELL, "age", cleaned.alias("units"))
+
+
+def _model(history: DataFrame) -> DataFrame:
+    """Per make and month, the market's `forecast` times the make's share and its own season."""
+    sold = history.groupBy(*_CELL).agg(F.sum(_recency() * F.col("units")).alias("sold"))
+    share = F.try_divide(F.sum("sold").over(_make()), F.sum("market_sold").over(_make()))
+    expected = share * F.col("market_sold")
+    own_season = (F.col("sold") + SEASON_PRIOR_UNITS) / (expected + SEASON_PRIOR_UNITS)
+    forecast = F.col("market_forecast") * share * own_season
+    return sold.join(_market(history), "sale_month").select(*_CELL, forecast.alias("forecast"))
 
 
 def _market(history: DataFrame) -> DataFrame:
     """Per calendar month, the market's recency-weighted past units and its forecast."""
-    market = history.groupBy("sale_month", "age").agg(
-        F.sum("units").alias("units"), F.sum("sale_rows").alias("sale_rows")
-    )
+    units = F.col("units")
+    market = history.groupBy("sale_month", "age").agg(F.sum(units).alias("units")).where(units > 0)
     year_before = Window.partitionBy("sale_month").orderBy("age").rangeBetween(1, 1)
-    ratios = market.select(F.try_divide("units", F.sum("units").over(year_before)).alias("ratio"))
-    # The median of at most twelve ratios a year: one fleet deal or half-loaded year cannot move it.
-    typical = ratios.where(F.col("ratio").between(*GROWTH_LIMITS)).agg(F.median("ratio")).scalar()
-    grown = F.col("units") * F.pow(F.coalesce(typical, F.lit(1.0)), "age")
-    # Months with a handful of rows, as mistyped years make them, get little say.
-    weight = _recency() * F.sqrt("sale_rows")
+    pairs = market.withColumn("before", F.sum(units).over(year_before)).dropna()
+    # Months with a handful of units, as mistyped years make them, get little say in both estimates.
+    say = F.ceil(_recency() * F.least(units, "before"))
+    typical = pairs.agg(F.percentile(units / F.col("before"), 0.5, say)).scalar()
+    # A shrinking market forgets faster, which keeps both powers finite at any age.
+    growth = F.col("growth")
+    memory = DECAY * F.least(growth, F.lit(1.0))
+    weight, weight_as_of_now = (F.sqrt(units) * F.pow(m, "age") for m in (memory, memory / growth))
     return (
-        market.withColumn("grown", grown)
+        market.withColumn("growth", F.coalesce(typical, F.lit(1.0)))
         .groupBy("sale_month")
         .agg(
-            F.sum(_recency() * F.col("units")).alias("market_sold"),
-            (F.sum(weight * F.col("grown")) / F.sum(weight)).alias("market_forecast"),
+            F.sum(_recency() * units).alias("market_sold"),
+            F.try_divide(F.sum(weight * units), F.sum(weight_as_of_now)).alias("market_forecast"),
         )
     )
 
 
 def _recency() -> Column:
     return F.pow(DECAY, "age")
+
+
+def _make() -> WindowSpec:
+    return Window.partitionBy("product_name")

@@ -1,148 +1,140 @@
-"""A model of the price per car, to check or fill in the revenue of new sales."""
+"""A model of the price per car, to check or fill in the revenue of new sales.
+
+It starts from each car model's median price. Effects of time, order size, dealer and season are
+medians of what that leaves unexplained, so discounts and slipped digits need no filter. An effect
+is kept only if it helps on sales that it was not fitted on.
+"""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import has_month
+from forecourt.functions.dates import FIRST_YEAR, LAST_YEAR, has_month
 from forecourt.functions.measures import is_priced, or_zero, rev_per_unit
-from forecourt.operators.skew import lookup
+from forecourt.operators.skew import lookup_each
 from forecourt.session import in_parallel
 from forecourt.sources.scratch import Scratch
 
-# A price beyond this factor of its model's median is a slipped digit and teaches nothing.
-PLAUSIBLE_FACTOR = 3
+SLOPES = ("month", "size")
+OFFSETS = ("dealer_id", "sale_month")
 # An offset is shrunk as if this many sales without any offset had been seen as well.
 PRIOR_SALES = 2
-# The trend is carried at most this many months past the training data.
-HORIZON_MONTHS = 24
-BINS_PER_LOG_UNIT = 10
-# No cell of the histogram weighs more than this quantile of them, so copies of a sale cannot rule.
-WEIGHT_QUANTILE = 0.99
-
-
-@dataclass(frozen=True)
-class Trend:
-    """The change in log price with the month of the sale and with the size of the order."""
-
-    per_month: float
-    per_log_unit: float
-    first_month: float
-    last_month: float
-
-    def effect(self) -> Column:
-        """A sale's log price relative to one car in the last month, the default for odd dates."""
-        month = F.coalesce(_month_number(), F.lit(self.last_month))
-        month = _clamp(month, self.first_month, self.last_month + HORIZON_MONTHS)
-        linear = self.per_month * (month - self.last_month) + self.per_log_unit * _log_units()
-        return _clamp(linear, -math.log(PLAUSIBLE_FACTOR), math.log(PLAUSIBLE_FACTOR))
+# One sale in this many is held out, and an effect must lower their error by this share.
+HOLD_OUT = 5
+MIN_GAIN = 0.01
+# `exp` of anything within this range is a positive, finite double.
+_FINITE_LOG = 300.0
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """log price = level of the car model + trend + offset of the dealer + offset of the season."""
+    """price = level of the car model × exp(trend + order size + dealer + season)."""
 
     levels: DataFrame
     default_level: float
-    trend: Trend
-    dealers: DataFrame
-    seasons: DataFrame
+    slopes: dict[str, float]
+    offsets: dict[str, DataFrame]
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a positive `predicted_price` to every sale. Its revenue is not looked at."""
-        joined = sales
-        parts = {"model_id": self.levels, "sale_month": self.seasons, "dealer_id": self.dealers}
-        for column, part in parts.items():
-            joined = lookup(joined, part, [column], skewed_like=sales)
-        level = F.coalesce("level", F.lit(self.default_level))
-        log_price = level + self.trend.effect() + or_zero("dealer") + or_zero("season")
-        return joined.select(*sales.columns, F.exp(log_price).alias("predicted_price"))
+        price = F.coalesce("level", F.lit(self.default_level)) * self.factor()
+        return self.looked_up(sales).select(*sales.columns, price.alias("predicted_price"))
 
+    def looked_up(self, sales: DataFrame) -> DataFrame:
+        return lookup_each(sales, {"model_id": self.levels, **self.offsets})
 
-def fit_price_model(sales: DataFrame) -> PriceModel:
-    """Fit the parts in turn, each to what the earlier ones leave unexplained.
+    def factor(self) -> Column:
+        """By how much a `looked_up` sale's price differs from the level of its car model."""
+        effects = [slope * _distance(name) for name, slope in self.slopes.items()]
+        effects += [or_zero(f"{name}_offset") for name in self.offsets]
+        effect = sum(effects, F.lit(0.0))
+        return F.exp(F.least(F.greatest(effect, F.lit(-_FINITE_LOG)), F.lit(_FINITE_LOG)))
 
-    One scan makes a histogram of prices by model, month and order size, whose size doesn't depend
-    on the number of sales. All parts come from that but the dealer offsets, which take a second.
-    """
+    def only(self, terms: list[str]) -> PriceModel:
+        slopes = {name: self.slopes[name] for name in self.slopes if name in terms}
+        offsets = {name: self.offsets[name] for name in self.offsets if name in terms}
+        return replace(self, slopes=slopes, offsets=offsets)
+
+
+def fit_price_model(sales: DataFrame) -> PriceModel:
+    """Fit on all priced sales. Medians come from sketches, so no group meets in one task."""
     scratch = Scratch(sales.sparkSession)
-    priced = sales.where(is_priced()).withColumns(
-        {"log_price": F.log(rev_per_unit()), "weight": F.lit(1)}
-    )
-    histogram = _histogram(priced, scratch)
-    middle_bin = F.percentile("bin", 0.5, F.col("weight"))
-    median = ((middle_bin + 0.5) / BINS_PER_LOG_UNIT).alias("level")
-    # Percentiles rather than extremes, so that a few mistyped years cannot tilt the trend.
-    span = F.percentile(_month_number(), [0.01, 0.99], F.col("weight"))
-    levels, (default_level, months) = in_parallel(
-        scratch.spark,
-        [
-            lambda: scratch.stage(histogram.groupBy("model_id").agg(median)),
-            histogram.agg(median, span).first,
-        ],
+    inputs = ["model_id", "dealer_id", "sale_year", "sale_month", "units_sold"]
+    is_held_out = F.pmod(F.xxhash64(*inputs, "revenue"), F.lit(HOLD_OUT)) == 0
+    priced = sales.where(is_priced()).select(
+        *inputs, rev_per_unit().alias("price"), is_held_out.alias("held_out")
     )
-    plausible = _plausible(histogram, levels)
-    trend = _fit_trend(plausible, *(months or (0, 0)))
-
-    detrended = F.col("log_price") - trend.effect()
-    levels = scratch.stage(plausible.groupBy("model_id").agg(_mean(detrended).alias("level")))
-    offset = _mean(detrended - F.col("level"), PRIOR_SALES)
-    dealers, seasons = scratch.stage_all(
-        _plausible(priced, levels).groupBy("dealer_id").agg(offset.alias("dealer")),
-        _plausible(histogram, levels).groupBy("sale_month").agg(offset.alias("season")),
+    centres = [_median(value).alias(f"usual_{name}") for name, value in _positions().items()]
+    medians = priced.groupBy("model_id").agg(_median("price").alias("level"), *centres)
+    levels, (default_level,) = in_parallel(
+        scratch.spark, [lambda: scratch.stage(medians), priced.agg(_median("price")).first]
     )
-    return PriceModel(levels, default_level or 0.0, trend, dealers, seasons)
+    plain = PriceModel(levels, default_level or 1.0, {}, {})
 
+    def helpful_terms() -> list[str]:
+        trial = _with_effects(plain, priced.where("NOT held_out"), scratch)
+        return _helpful_terms(trial, priced.where("held_out"))
 
-def _histogram(priced: DataFrame, scratch: Scratch) -> DataFrame:
-    price_bin = F.floor(F.col("log_price") * BINS_PER_LOG_UNIT).alias("bin")
-    cells = scratch.stage(
-        priced.groupBy("model_id", "sale_year", "sale_month", "units_sold", price_bin).agg(
-            F.count("*").alias("weight"), F.avg("log_price").alias("log_price")
-        )
+    terms, full = in_parallel(
+        scratch.spark, [helpful_terms, lambda: _with_effects(plain, priced, scratch)]
     )
-    heaviest = cells.agg(F.percentile_approx("weight", WEIGHT_QUANTILE)).first()[0]
-    return cells.withColumn("weight", F.least("weight", F.lit(heaviest)))
+    model = full.only(terms)
+    level = _median(F.col("price") / model.factor()).alias("level")
+    levels = model.looked_up(priced).groupBy(*levels.drop("level").columns).agg(level)
+    return replace(model, levels=scratch.stage(levels))
 
 
-def _plausible(prices: DataFrame, levels: DataFrame) -> DataFrame:
-    close = F.abs(F.col("log_price") - F.col("level")) < math.log(PLAUSIBLE_FACTOR)
-    return lookup(prices, levels, ["model_id"], "inner").where(close)
+def _with_effects(plain: PriceModel, priced: DataFrame, scratch: Scratch) -> PriceModel:
+    """Fit the slopes, as medians of each sale's own slope, and then the offsets."""
+    levelled, deviation = plain.looked_up(priced), F.log(F.col("price") / F.col("level"))
+    slopes = levelled.agg(*(_median(F.try_divide(deviation, _distance(name))) for name in SLOPES))
+    sloped = replace(plain, slopes={name: s or 0.0 for name, s in zip(SLOPES, slopes.first())})
 
+    residual = deviation - F.log(sloped.factor())
+    offset = _median(residual) * F.count(residual) / (F.count(residual) + PRIOR_SALES)
+    offsets = [levelled.groupBy(name).agg(offset.alias(f"{name}_offset")) for name in OFFSETS]
+    return replace(sloped, offsets=dict(zip(OFFSETS, scratch.stage_all(*offsets))))
 
-def _fit_trend(levelled: DataFrame, first_month: float, last_month: float) -> Trend:
-    """Least squares. Order size hardly drifts over time, so each slope is fitted by itself."""
-    month, deviation = _month_number(), F.col("log_price") - F.col("level")
-    moments = [
-        F.array(_mean(x), _mean(x * x), _mean(deviation), _mean(x * deviation))
-        for x in (month - last_month, _log_units())
-    ]
-    in_span = levelled.where(month.between(first_month, last_month))
-    per_month, per_log_unit = (_slope(*means) for means in in_span.agg(*moments).first())
-    return Trend(per_month, per_log_unit, first_month, last_month)
 
+def _helpful_terms(trial: PriceModel, held_out: DataFrame) -> list[str]:
+    """The terms that lower the median relative error when they are added one after another.
 
-def _slope(x: float | None, xx: float, y: float, xy: float) -> float:
-    if x is None or math.isclose(xx, x * x, abs_tol=1e-9):
-        return 0.0
-    return (xy - x * y) / (xx - x * x)
-
-
-def _mean(value: Column, prior_sales: int = 0) -> Column:
-    return F.sum(value * F.col("weight")) / (F.sum("weight") + prior_sales)
+    The error is taken per car model and then averaged, so that copies of one sale cannot decide.
+    """
+    terms = [*SLOPES, *OFFSETS]
+    factors = [trial.only(terms[:count]).factor() for count in range(len(terms) + 1)]
+    errors = [_median(F.abs(F.col("level") * factor / F.col("price") - 1)) for factor in factors]
+    weight = F.log1p("count")
+    means = (F.sum(weight * F.col("errors")[at]) / F.sum(weight) for at in range(len(errors)))
+    scores = (
+        trial.looked_up(held_out.dropna(subset="model_id"))
+        .groupBy("model_id")
+        .agg(F.array(*errors).alias("errors"), F.count("*").alias("count"))
+        .agg(*map(or_zero, means))
+        .first()
+    )
+    to_beat = [(1 - MIN_GAIN) * min(score, scores[0]) for score in scores]
+    return [term for term, limit, score in zip(terms, to_beat, scores[1:]) if score < limit]
 
 
-def _month_number() -> Column:
-    return F.when(has_month(), F.col("sale_year").cast("bigint") * 12 + F.col("sale_month"))
+def _median(value: Column | str) -> Column:
+    """The mean of the two middle values: exact for thousands, else within 0.01% of the ranks."""
+    middle = F.percentile_approx(value, [0.5, 0.5 + 1e-9])
+    return (middle[0] + middle[1]) / 2
 
 
-def _log_units() -> Column:
-    return F.log(F.greatest(F.abs(F.col("units_sold").cast("bigint")), F.lit(1)))
+def _positions() -> dict[str, Column]:
+    """What the slopes apply to. A sale without a real month has none."""
+    is_dated = has_month() & F.col("sale_year").between(FIRST_YEAR, LAST_YEAR)
+    return {
+        "month": F.when(is_dated, F.col("sale_year") * 12.0 + F.col("sale_month")),
+        "size": F.log(F.abs(F.col("units_sold").cast("double"))),
+    }
 
 
-def _clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+def _distance(name: str) -> Column:
+    """How far a sale lies from the usual sale of its car model."""
+    return or_zero(_positions()[name] - F.col(f"usual_{name}"))
