@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.silver import to_silver
-from forecourt.quality import arrivals, audits, conflicts, identity, previews, profile, validation
+from forecourt.quality import (
+    arrivals,
+    audits,
+    conflicts,
+    identity,
+    previews,
+    profile,
+    recovery,
+    validation,
+)
 from forecourt.schema import DATE, DEALER
 from forecourt.sources.data_folder import BRONZE, DataFolder
 from forecourt.sources.parquet import query_path, read_bronze
@@ -18,6 +27,12 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_path(spark, folders.quarantine)
 
 
+def missing_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales with missing ids restored from their names and dates, in a new folder."""
+    data = DataFolder(spark, data_dir)
+    return recovery.recover_ids(data.bronze(), data.warehouse())
+
+
 def delivery_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a delivery breaks some validation rule far more often than the full extract does."""
     data = DataFolder(spark, data_dir)

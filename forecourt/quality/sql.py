@@ -8,16 +8,12 @@ from forecourt.plans.sql import (
     JUDGED_LINES,
     KEYS,
     SALE_DATE,
+    comparable,
     described,
     members_of,
     offers_of,
 )
-from forecourt.schema import DIMENSIONS, SALE_IDS, SALES_SCHEMA
-
-
-def _comparable(text: str) -> str:
-    lowered = f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-    return f"nullif(trim(regexp_replace({lowered}, ' +', ' ', 'g'), ' '), '')"
+from forecourt.schema import DIMENSIONS, SALE_IDS, SALES_COLUMNS, SALES_SCHEMA
 
 
 _RULES = {
@@ -76,7 +72,7 @@ NAME_CONFLICTS = """
 
 _ID_COUNTS = " UNION ALL ".join(
     f"""SELECT '{each.name}' AS dimension, {each.id} AS member_id, count(*) AS sale_rows,
-        {_comparable(each.id)} AS plain_id FROM bronze_car_sales GROUP BY ALL"""
+        {comparable(each.id)} AS plain_id FROM bronze_car_sales GROUP BY ALL"""
     for each in DIMENSIONS
 )
 ID_VARIANTS = f"""
@@ -188,7 +184,7 @@ SOURCE_GOLD_DIFFERENCES = f"""
 
 DEALER_GROUPS = f"""
     WITH RECURSIVE names AS (
-        SELECT DISTINCT dealer_id, {_comparable("dealer_name")} AS name
+        SELECT DISTINCT dealer_id, {comparable("dealer_name")} AS name
         FROM (
             SELECT dealer_id, dealer_name FROM bronze_car_sales
             UNION ALL SELECT dealer_id, dealer_name FROM incremental_car_sales
@@ -200,3 +196,28 @@ DEALER_GROUPS = f"""
         SELECT reach.dealer_id, b.dealer_id
         FROM reach JOIN names a ON a.dealer_id = reach.other_id JOIN names b ON b.name = a.name)
     SELECT dealer_id, min(other_id) AS group_id, count(*) AS group_size FROM reach GROUP BY 1"""
+
+
+def _usual_id(member_id: str, clue: str, usable: str) -> str:
+    return f"""LEFT JOIN (
+        SELECT {clue}, {member_id} AS usual_{member_id} FROM bronze_car_sales
+        WHERE {usable} AND trim({member_id}, ' ') <> '' GROUP BY {clue}, {member_id}
+        QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY {clue})) USING ({clue})"""
+
+
+_RESTORED = {
+    name: f"coalesce(trim({name}, ' '), '') = '' AND usual_{name} IS NOT NULL"
+    for name in ("branch_id", "dealer_id", "date_id")
+}
+_REPAIRED = ", ".join(
+    f"if({_RESTORED[name]}, usual_{name}, {name}) AS {name}" if name in _RESTORED else name
+    for name in SALES_COLUMNS
+)
+_RESTORED_NAMES = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _RESTORED.items())
+_HAS_DEALER, _HAS_BRANCH = (f"trim({name}, ' ') <> ''" for name in ("dealer_name", "branch_name"))
+SALES_WITH_RECOVERED_IDS = f"""
+    SELECT {_REPAIRED}, concat_ws(',', {_RESTORED_NAMES}) AS recovered
+    FROM bronze_car_sales
+    {_usual_id("branch_id", "branch_name, dealer_name", f"{_HAS_BRANCH} AND {_HAS_DEALER}")}
+    {_usual_id("dealer_id", "dealer_name", _HAS_DEALER)}
+    {_usual_id("date_id", "sale_year, sale_month, sale_day", f"{SALE_DATE} IS NOT NULL")}"""

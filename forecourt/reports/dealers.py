@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import sale_date
-from forecourt.functions.measures import total, totals
+from forecourt.functions.measures import is_priced, or_zero, total, totals
 from forecourt.operators.ordered import running_totals
 from forecourt.operators.skew import lookup
 from forecourt.sources.scratch import Scratch
@@ -52,3 +52,47 @@ def revenue_concentration(sales: DataFrame) -> DataFrame:
         (revenue / everything).alias("revenue_share"),
         (F.col("revenue_so_far") / everything).alias("cumulative_share"),
     )
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Six revenue levels that lead from each dealer's year to the next, over its priced sales.
+
+    From `revenue_before`, leaving out the models not sold in both years gives `kept_before`. Those
+    kept models then take on the later year's total units, its units per model, and its prices.
+    Adding the new models gives `revenue`.
+    """
+    year = F.col("sale_year").cast("bigint")
+    sold = (
+        sales.where(is_priced())
+        .dropna(subset=["dealer_id", "model_id", "sale_year"])
+        .groupBy("dealer_id", "model_id", "sale_year")
+        .agg(*totals("revenue", "units_sold"))
+    )
+    # Each sum counts for its own year and, as the year before, for the next.
+    both_years = sold.select("*", F.posexplode(F.array(year, year + 1)).alias("is_before", "year"))
+    models = both_years.groupBy("dealer_id", "model_id", "year").agg(
+        *(
+            F.sum(F.when(F.col("is_before") == is_before, F.col(name))).alias(f"{name}{suffix}")
+            for is_before, suffix in enumerate(("", "_before"))
+            for name in ("revenue", "units_sold")
+        )
+    )
+
+    def of_kept(value: Column) -> Column:
+        return total(F.when(F.isnotnull("revenue") & F.isnotnull("revenue_before"), value))
+
+    revenue, before = F.col("revenue"), F.col("revenue_before")
+    units, units_before = F.col("units_sold").cast("double"), F.col("units_sold_before")
+    after_volume = F.try_divide(of_kept(before) * of_kept(units), of_kept(units_before))
+    return (
+        models.groupBy("dealer_id", F.col("year").try_cast("int").alias("sale_year"))
+        .agg(
+            F.sum(before).alias("revenue_before"),
+            of_kept(before).alias("kept_before"),
+            or_zero(after_volume).alias("after_volume"),
+            of_kept(units * before / units_before).alias("after_mix"),
+            of_kept(revenue).alias("after_price"),
+            F.sum(revenue).alias("revenue"),
+        )
+        .dropna(subset=["revenue_before", "revenue"])
+    )

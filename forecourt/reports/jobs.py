@@ -52,6 +52,11 @@ def dealer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealers.running_revenue(DataFolder(spark, data_dir).bronze())
 
 
+def dealer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dealer's yearly change in revenue: by dropped models, volume, mix, price, new models."""
+    return dealers.revenue_bridge(DataFolder(spark, data_dir).bronze())
+
+
 def dealer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealers ranked by revenue, with the share that those down to each place hold."""
     return dealers.revenue_concentration(DataFolder(spark, data_dir).bronze())

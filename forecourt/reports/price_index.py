@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import has_month
 from forecourt.functions.measures import is_priced, rev_per_unit
 from forecourt.operators.keys import with_sparse_keys
-from forecourt.operators.sizes import fits_broadcast
 from forecourt.operators.skew import lookup
 from forecourt.sources.scratch import Scratch
 
@@ -61,9 +60,7 @@ def _net_of_dealers(grid: DataFrame, by_dealer: DataFrame) -> DataFrame:
         .groupBy("cell")
         .agg(_mean("price - dealer").alias("price"))
     )
-    updated = prices.join(grid.drop("price"), "cell", "left")
-    # A grid known to be small is finished by one task, which spares the two windows their shuffles.
-    return updated.coalesce(1) if fits_broadcast(grid) else updated
+    return prices.join(grid.drop("price"), "cell", "left")
 
 
 def _fit_months(grid: DataFrame) -> DataFrame:

@@ -171,3 +171,22 @@ TOP_MODELS_PER_DEALER = f"""
         (row_number() OVER (PARTITION BY dealer_id ORDER BY revenue DESC, model_id))::INT AS place,
         model_id, revenue, units_sold
     FROM pairs QUALIFY place <= 3"""
+
+DEALER_REVENUE_BRIDGE = """
+    WITH sold AS (
+        SELECT dealer_id, model_id, sale_year, sum(revenue) AS r, sum(units_sold) AS u
+        FROM bronze_car_sales WHERE revenue > 0 AND units_sold > 0 AND model_id IS NOT NULL
+        GROUP BY ALL
+    ), years AS (
+        SELECT dealer_id, sale_year, sum(r)::BIGINT AS r FROM sold GROUP BY ALL
+    ), kept AS (
+        SELECT b.dealer_id, b.sale_year, sum(a.r) AS earlier, sum(b.r) AS later,
+            sum(a.r) * sum(b.u) / sum(a.u) AS volume, sum(b.u * a.r / a.u) AS mix
+        FROM sold a JOIN sold b ON a.dealer_id = b.dealer_id AND a.model_id = b.model_id
+            AND a.sale_year::BIGINT + 1 = b.sale_year
+        GROUP BY ALL)
+    SELECT b.dealer_id, b.sale_year, a.r AS revenue_before,
+        coalesce(earlier, 0)::BIGINT AS kept_before, coalesce(volume, 0) AS after_volume,
+        coalesce(mix, 0) AS after_mix, coalesce(later, 0)::BIGINT AS after_price, b.r AS revenue
+    FROM years a JOIN years b ON a.dealer_id = b.dealer_id AND a.sale_year::BIGINT + 1 = b.sale_year
+    LEFT JOIN kept k ON k.dealer_id = b.dealer_id AND k.sale_year = b.sale_year"""

@@ -36,6 +36,7 @@ EXACT = {
     loads.fact_initial_load: load_sql.FIRST_FACT,
     loads.fact_incremental_load: load_sql.MERGED_FACT,
     loads.fact_merge_conflicts: load_sql.CONTESTED_FACTS,
+    loads.ambiguous_offer_resolution: load_sql.FACT_WITH_RIVALS_SETTLED,
     loads.fact_summed_grain_merge: load_sql.SUMMED_FACT,
     loads.fact_one_per_sale_load: load_sql.ONE_FACT_PER_SALE,
     loads.fact_parked_sales_retry: load_sql.DELIVERED_SALES_WITH_ALL_IDS,
@@ -43,6 +44,7 @@ EXACT = {
     loads.mart_initial_run: load_sql.STAR_AFTER_FIRST_LOAD,
     loads.mart_incremental_run: load_sql.STAR_AFTER_DELIVERIES,
     loads.mart_initial_then_incremental: load_sql.STAR_AFTER_TWO_LOADS,
+    loads.mart_step_log: load_sql.STEPS_OF_TWO_LOADS,
     loads.landing_to_gold_run: load_sql.STAR_AFTER_LANDED_FILES,
     loads.mart_restart_after_stop: load_sql.TABLE_SIZES_AFTER_FULL_EXTRACT,
     loads.mart_batch_catch_up: load_sql.STAR_AFTER_SIX_BATCHES,
@@ -52,6 +54,7 @@ EXACT = {
     loads.fact_cancelled_sales_purge: load_sql.FACT_WITHOUT_CANCELLED_SALES,
     loads.star_placeholder_members: load_sql.MEMBERS_WITH_PLACEHOLDERS,
     checks.bronze_validation: check_sql.QUARANTINED_SALES,
+    checks.missing_id_recovery: check_sql.SALES_WITH_RECOVERED_IDS,
     checks.delivery_rule_drift: check_sql.RULE_FAILURE_DRIFT,
     checks.landing_resent_files: check_sql.RESENT_FILES,
     checks.bronze_column_profile: check_sql.COLUMN_PROFILE,
@@ -73,6 +76,7 @@ EXACT = {
     reports.top_branches_per_year: report_sql.TOP_BRANCHES,
     reports.branch_cohort_activity: report_sql.BRANCH_COHORTS,
     reports.dealer_running_revenue: report_sql.DEALER_RUNNING_REVENUE,
+    reports.dealer_revenue_bridge: report_sql.DEALER_REVENUE_BRIDGE,
     reports.dealer_revenue_concentration: report_sql.DEALER_CONCENTRATION,
     reports.unit_price_outliers: report_sql.PRICE_OUTLIERS,
     reports.monthly_price_index: report_sql.PRICE_INDEX,
