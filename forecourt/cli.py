@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.measures import totals
 from forecourt.learning import jobs as learning_jobs
-from forecourt.plans import date_calendar, mart, repairs, status
+from forecourt.plans import cancellations, date_calendar, mart, repairs, set_aside, status, steps
 from forecourt.plans import jobs as load_jobs
 from forecourt.plans.options import LoadOptions
 from forecourt.plans.silver import to_silver
-from forecourt.quality import audits, previews, validation
+from forecourt.quality import audits, previews, recovery, validation
 from forecourt.quality import jobs as quality_jobs
 from forecourt.reports import jobs as report_jobs
 from forecourt.reports.star import export_flat
 from forecourt.schema import DELIVERY_SCHEMA, FACT_TABLE, GOLD_SCHEMAS, GOLD_TABLES
 from forecourt.sources.landing import read_csv_folder
 from forecourt.sources.parquet import read_bronze, stream_parquet
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import CATALOGUED_LAYERS, LAYERS, Warehouse
 from forecourt.streaming import jobs as streaming_jobs
+from forecourt.streaming.restatements import track_monthly_sales
 from forecourt.streaming.runner import await_all
 from forecourt.streaming.upserts import upsert_mart
 
@@ -52,6 +53,20 @@ def _load(args: argparse.Namespace) -> None:
     _show(status.set_aside_summary(warehouse))
 
 
+def _step(args: argparse.Namespace) -> None:
+    """Run one step of a numbered load: silver, then the four dimensions, then the fact."""
+    warehouse = _warehouse(args)
+    steps.run_step(args.step, args.run_no, warehouse, _options(args), bronze_path=args.bronze)
+    _show(steps.step_log(warehouse).where(f"run_no = {args.run_no}"))
+
+
+def _resolve(args: argparse.Namespace) -> None:
+    """Settle the fact offers that loads set aside as ambiguous: the one that landed last wins."""
+    warehouse = _warehouse(args)
+    set_aside.resolve_ambiguous_offers(warehouse)
+    _show(status.set_aside_summary(warehouse))
+
+
 def _load_csv(args: argparse.Namespace) -> None:
     """Load a folder of CSV exports into the star, quarantining bad lines."""
     files, warehouse = read_csv_folder(_spark().read, args.source), _warehouse(args)
@@ -69,8 +84,19 @@ def _catch_up(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep the star current from the deliveries that arrive in a Parquet folder."""
-    sales = stream_parquet(_spark(), args.source, DELIVERY_SCHEMA)
-    await_all(upsert_mart(sales, _warehouse(args), args.every))
+    await_all(upsert_mart(_deliveries(args), _warehouse(args), args.every))
+
+
+def _stream_totals(args: argparse.Namespace) -> None:
+    """Keep dealers' monthly totals current from deliveries that add to and correct a history."""
+    history = read_bronze(_spark(), args.history)
+    await_all([track_monthly_sales(history, _deliveries(args), _warehouse(args), args.every)])
+
+
+def _recover_ids(args: argparse.Namespace) -> None:
+    """Copy a bronze folder into the warehouse with its missing ids restored where possible."""
+    repaired = recovery.recover_ids(read_bronze(_spark(), args.source), _warehouse(args))
+    _show(repaired.groupBy("recovered").count())
 
 
 def _validate(args: argparse.Namespace) -> None:
@@ -114,7 +140,8 @@ def _repair(args: argparse.Namespace) -> None:
 
 def _purge(args: argparse.Namespace) -> None:
     """Set aside the facts whose sales a full extract no longer holds."""
-    repairs.drop_cancelled_facts(read_bronze(_spark(), args.source), _warehouse(args))
+    extract = read_bronze(_spark(), args.source)
+    cancellations.drop_cancelled_facts(extract, _warehouse(args), args.min_coverage)
 
 
 def _calendar(args: argparse.Namespace) -> None:
@@ -123,7 +150,7 @@ def _calendar(args: argparse.Namespace) -> None:
 
 
 def _status(args: argparse.Namespace) -> None:
-    """Show the size of each gold table and the rows that were last set aside."""
+    """Show the size of each gold table and the rows that each load set aside."""
     warehouse = _warehouse(args)
     _show(status.table_summary(warehouse))
     _show(status.set_aside_summary(warehouse))
@@ -139,7 +166,12 @@ def _superseded(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder, and show or save its result."""
-    result = ready_made_jobs()[args.job](_spark(), args.data_dir)
+    job = ready_made_jobs()[args.job]
+    defaults, given = _parameters(job), dict(each.partition("=")[::2] for each in args.set)
+    if unknown := given.keys() - defaults.keys():
+        raise SystemExit(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    typed = {name: type(defaults[name])(value) for name, value in given.items()}
+    result = job(_spark(), args.data_dir, **typed)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -147,13 +179,23 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs, with their parameters and defaults."""
     for name, job in ready_made_jobs().items():
-        print(f"{name}: {job.__doc__}")
+        parameters = "".join(f" [{key}={value}]" for key, value in _parameters(job).items())
+        print(f"{name}{parameters}: {job.__doc__}")
+
+
+def _parameters(job: Callable) -> dict[str, object]:
+    declared = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in declared if each.default is not each.empty}
+
+
+def _deliveries(args: argparse.Namespace) -> DataFrame:
+    return stream_parquet(_spark(), args.source, DELIVERY_SCHEMA, batch_bytes=args.batch_bytes)
 
 
 def _show(summary: DataFrame) -> None:
-    summary.orderBy(*summary.columns).show(truncate=False)
+    summary.orderBy(*summary.columns).show(1000, truncate=False)
 
 
 def _spark() -> SparkSession:
@@ -161,7 +203,10 @@ def _spark() -> SparkSession:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(_spark(), args.warehouse, args.name)
+    given = vars(args)
+    locations = {layer: given[layer] for layer in LAYERS if given[layer]}
+    schemas = {layer: name for layer in CATALOGUED_LAYERS if (name := given[f"{layer}_schema"])}
+    return Warehouse(_spark(), args.warehouse, args.name, locations=locations, schemas=schemas)
 
 
 def _options(args: argparse.Namespace) -> LoadOptions:
@@ -174,6 +219,13 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("warehouse", help="root folder of the warehouse")
     target.add_argument("--name", help="prefix of its catalog schemas, if not the folder's name")
+    for layer in LAYERS:
+        target.add_argument(f"--{layer}", help=f"folder of {layer}, if not under the root")
+    for layer in CATALOGUED_LAYERS:
+        target.add_argument(f"--{layer}-schema", help=f"catalog schema of {layer}, new or existing")
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--every", help="keep running, at an interval such as '1 hour'")
+    streaming.add_argument("--batch-bytes", type=int, help="cut a backlog into batches this large")
     merging = argparse.ArgumentParser(add_help=False)
     merging.add_argument("--strict", action="store_true", help="fail on ambiguous rows")
     merging.add_argument("--null-safe", action="store_true", help="let null ids match each other")
@@ -193,15 +245,26 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, source, target, merging, restartable)
     add("load-csv", _load_csv, source, target, merging, restartable)
     add("catch-up", _catch_up, source, target, merging)
-    stream = add("stream", _stream, source, target)
-    stream.add_argument("--every", help="keep running, at an interval such as '1 hour'")
+    step = add("step", _step, target, merging)
+    step.add_argument("run_no", type=int, help="number of the load that the step belongs to")
+    step.add_argument("step", choices=steps.STEPS, help="silver reads the folder --bronze")
+    add("resolve", _resolve, target)
+    add("stream", _stream, source, target, streaming)
+    totals_stream = add("stream-totals", _stream_totals, source, target, streaming)
+    totals_stream.add_argument("history", help="bronze folder of the sales before the deliveries")
+    add("recover-ids", _recover_ids, source, target)
     add("validate", _validate, source, target)
     add("preview", _preview, source, target)
     add("audit", _audit, target)
     add("export", _export, target)
     add("adopt", _adopt, source, target).add_argument("table", choices=GOLD_SCHEMAS)
     add("repair", _repair, target)
-    add("purge", _purge, source, target)
+    add("purge", _purge, source, target).add_argument(
+        "--min-coverage",
+        type=float,
+        default=cancellations.MIN_COVERAGE,
+        help="leave a date alone if the extract holds less than this share of its facts",
+    )
     add("calendar", _calendar, source, target)
     add("status", _status, target)
     superseded = add("superseded", _superseded, target)
@@ -209,6 +272,9 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir", help="folder of input tables")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     run.add_argument("--output", help="new folder for the whole result, as Parquet")
     add("list", _list)
     return parser

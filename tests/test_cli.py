@@ -5,8 +5,11 @@ import pytest
 from forecourt.cli import main, ready_made_jobs
 from forecourt.plans.date_calendar import CALENDAR_TABLE
 from forecourt.plans.status import facts_by_id
-from forecourt.schema import DEALER, DELIVERY_SCHEMA, FACT_TABLE, SALES_SCHEMA
-from tests.support import bag, sale, write_table
+from forecourt.plans.steps import MissingInputError, step_log
+from forecourt.schema import DEALER, DELIVERY_SCHEMA, DIMENSION_TABLES, FACT_TABLE, SALES_SCHEMA
+from forecourt.sources.files import unique_name
+from forecourt.sources.warehouse import Warehouse
+from tests.support import bag, rows_of, sale, write_table
 
 
 def test_a_star_is_built_and_kept_from_the_command_line(warehouse, tmp_path, capsys):
@@ -30,6 +33,8 @@ def test_a_star_is_built_and_kept_from_the_command_line(warehouse, tmp_path, cap
 
     extract = write_table(tmp_path / "extract", SALES_SCHEMA, [sale(dealer_id="D2")])
     main(["purge", extract, warehouse.root])
+    assert warehouse.read(FACT_TABLE).count() == 3
+    main(["purge", extract, warehouse.root, "--min-coverage", "0"])
     assert bag(facts_by_id(warehouse).select("date_id", "revenue")) == dict.fromkeys(sales[1:], 1)
     main(["calendar", extract, warehouse.root])
     years = warehouse.read(CALENDAR_TABLE).select("date_id", "calendar_year")
@@ -59,6 +64,50 @@ def test_sales_are_checked_before_a_load_and_the_star_after_it(spark, warehouse,
     assert bag(exported.select("dealer_name", "revenue")) == {("Motors", 100): 1}
 
 
+def test_a_load_runs_step_by_step_in_the_user_s_own_places(spark, tmp_path):
+    silver_schema, gold_schema = unique_name("clean"), unique_name("star")
+    places = ["--silver", str(tmp_path / "lake"), "--gold", str(tmp_path / "vault")]
+    places += ["--silver-schema", silver_schema, "--gold-schema", gold_schema]
+
+    def step(run_no, name, *more):
+        main(["step", str(tmp_path / "root"), str(run_no), name, *places, *more])
+
+    def assert_refused(*arguments):
+        before = sorted(tmp_path.rglob("*.*"))
+        with pytest.raises(MissingInputError):
+            step(*arguments)
+        assert sorted(tmp_path.rglob("*.*")) == before
+
+    first = [sale(), sale(date_id="T2")]
+    second = [sale(revenue=7), sale(date_id="T2"), sale(date_id="T2"), sale(date_id="T3")]
+    assert_refused(1, "silver", "--bronze", str(tmp_path / "nowhere"))
+    for run_no, sales in enumerate((first, second), 1):
+        assert_refused(run_no, "dim_date")
+        bronze = write_table(tmp_path / f"raw{run_no}", SALES_SCHEMA, sales)
+        step(run_no, "silver", "--bronze", bronze)
+        assert_refused(run_no, FACT_TABLE)
+        for name in (*reversed(DIMENSION_TABLES), FACT_TABLE):
+            step(run_no, name)
+    step(2, FACT_TABLE)
+
+    log = {row[:2]: row[2:] for row in rows_of(step_log(Warehouse(spark, str(tmp_path / "root"))))}
+    assert len(log) == 12
+    assert log[1, FACT_TABLE] == (2, 2, 0, 0, 2) and log[2, FACT_TABLE] == (4, 1, 1, 2, 3)
+    assert log[2, "silver"] == (4, 4, 0, 0, 4) and log[2, "dim_date"] == (3, 1, 2, 0, 3)
+    tables = {f"{silver_schema}.car_sales": ("lake", 4), f"{gold_schema}.fact_sales": ("vault", 3)}
+    for table, (folder, size) in tables.items():
+        assert spark.table(table).count() == size
+        assert all(f"{tmp_path / folder}/" in file for file in spark.table(table).inputFiles())
+
+
+def test_a_job_takes_parameters(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "out")
+    main(["run", "sales_on_date", awkward_dir, "--set", "date_id=T2", "--output", output])
+    assert bag(spark.read.parquet(output).select("date_id")).keys() == {("T2",)}
+    with pytest.raises(SystemExit, match="no parameter day"):
+        main(["run", "sales_on_date", awkward_dir, "--set", "day=2"])
+
+
 def test_every_job_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert [name for name in ready_made_jobs() if f"| `{name}` |" not in documented] == []
