@@ -79,6 +79,18 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places, ordered[places] == values
 
 
+def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of some links in order, and the smallest end that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        ends = roots[ends]
+    return nodes, nodes[roots]
+
+
 def to_lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Runs of the given lengths as an Arrow column of arrays."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.bloom import MAX_WORDS, BloomFilter
 from forecourt.llm.columns import whole_text
+from forecourt.operators.bloom import N_WORDS, BloomFilter
 from forecourt.operators.skew import lookup
 from forecourt.sources.scratch import Scratch
 
@@ -28,7 +28,7 @@ def text_digest() -> Column:
 
 
 def find_exact_copies(
-    docs: DataFrame, scratch: Scratch, *, max_filter_words: int = MAX_WORDS
+    docs: DataFrame, scratch: Scratch, *, filter_words: int = N_WORDS
 ) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
@@ -42,7 +42,7 @@ def find_exact_copies(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    repeats = BloomFilter.of_repeated_keys(digests, "text_sha256", scratch, max_filter_words)
+    repeats = BloomFilter.of_repeated_keys(digests, "text_sha256", scratch, filter_words)
     suspects, singles = repeats.split(digests, "text_sha256")
 
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
@@ -61,10 +61,10 @@ def find_exact_copies(
 
 
 def drop_exact_copies(
-    docs: DataFrame, scratch: Scratch, *, max_filter_words: int = MAX_WORDS
+    docs: DataFrame, scratch: Scratch, *, filter_words: int = N_WORDS
 ) -> DataFrame:
     """The rows that stay, with all their columns, whatever these are called."""
-    repeats = BloomFilter.of_repeated_keys(docs, text_digest(), scratch, max_filter_words)
+    repeats = BloomFilter.of_repeated_keys(docs, text_digest(), scratch, filter_words)
     suspects, singles = repeats.split(docs, text_digest())
     rank = F.struct(F.isnull("row.doc_id"), "row.doc_id")
     keepers = (

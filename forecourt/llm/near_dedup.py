@@ -19,15 +19,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import from_lists, run_starts, text_batches, to_lists
-from forecourt.llm.bloom import BloomFilter
 from forecourt.llm.columns import whole_text
 from forecourt.llm.shingles import Similarity, TokenSets
-from forecourt.llm.token_groups import GROUP_TOKENS, TokenGroupJoin
+from forecourt.llm.token_groups import (
+    GROUP_TOKENS,
+    LINKS,
+    SKETCH_TOKENS,
+    TokenGroupJoin,
+    spanning_links,
+)
+from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.components import smallest_connected
+from forecourt.operators.sizes import estimated_bytes
 from forecourt.operators.skew import lookup
 from forecourt.sources.scratch import Scratch
 
@@ -38,9 +45,10 @@ _BUCKET_TOKENS = 2**20
 _MIN_BUCKETS = 512
 _PACKED_TEXT_BYTES = 2**22
 _SEVERAL_OWNERS = 0
+_LINK_BYTES_PER_TASK = 2**23
 
 # The two halves of a set's 128-bit hash.
-_DIGEST = ["owner", "check"]
+_DIGEST = ["key", "check"]
 
 
 @dataclass(frozen=True)
@@ -64,7 +72,7 @@ def jaccard_join(
     group_tokens: int = GROUP_TOKENS,
 ) -> JaccardJoin:
     """Find every link. Their number, and so the work, is quadratic in a class of near copies."""
-    return _join(docs, TokenGroupJoin(similarity, True, group_tokens), scratch)
+    return _join(docs, TokenGroupJoin(similarity, True, group_tokens), scratch)[1]
 
 
 def near_duplicate_components(
@@ -78,10 +86,14 @@ def near_duplicate_components(
 
     Pairs that are already known to be connected are not compared, which changes no component.
     """
-    joined = _join(docs, TokenGroupJoin(similarity, False, group_tokens), scratch)
+    described, joined = _join(docs, TokenGroupJoin(similarity, False, group_tokens), scratch)
     edges = joined.links.select("left", "right").union(joined.members.select("class_id", "doc_id"))
-    roots = smallest_connected(edges, scratch).toDF("doc_id", "root")
-    return lookup(joined.members.drop("class_id"), roots, ["doc_id"]).select(
+    edges = scratch.stage(edges.where("left != right"))
+    # Each task first connects a bounded share of the links, which saves most of the global steps.
+    shares = edges.coalesce(estimated_bytes(edges) // _LINK_BYTES_PER_TASK + 1)
+    stars = shares.mapInArrow(_connect, LINKS).drop("jaccard")
+    roots = smallest_connected(stars, scratch).toDF("doc_id", "root")
+    return lookup(described, roots, ["doc_id"]).select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
@@ -102,65 +114,75 @@ def drop_near_duplicates(
     )
     wrapped = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     named = wrapped.where(F.isnotnull("doc_id"))
-    doubtful, clear = BloomFilter.of_keys(contested, "doc_id", scratch).split(named, "doc_id")
+    doubtful, clear = BloomFilter.of_keys(contested, "doc_id").split(named, "doc_id")
     kept = doubtful.dropDuplicates(["doc_id"]).join(contested.where("goes"), "doc_id", "left_anti")
     return clear.union(kept).union(wrapped.where(F.isnull("doc_id"))).select("row.*")
 
 
-def _join(docs: DataFrame, join: TokenGroupJoin, scratch: Scratch) -> JaccardJoin:
+def _join(docs: DataFrame, join: TokenGroupJoin, scratch: Scratch) -> tuple[DataFrame, JaccardJoin]:
+    """Every row's `doc_id` and `n_shingles`, and the join."""
     texts, similarity = docs.select(F.col("doc_id").cast("long"), whole_text()), join.similarity
-    described = scratch.stage(_shingled(texts, similarity, with_tokens=False))
+    totals = Observation()
+    sketched = _shingled(texts, similarity, "sketch").observe(totals, F.sum("size").alias("tokens"))
+    described = scratch.stage(sketched)
+
+    can_spare = 100 * F.zeroifnull("n_owned") <= (100 - similarity.percent) * F.col("size")
     classes = scratch.stage(
-        described.where("doc_id IS NOT NULL AND n_shingles > 0")
-        .groupBy(*_DIGEST, "n_shingles")
+        described.where("doc_id IS NOT NULL AND size > 0")
+        .groupBy(*_DIGEST, "size", "sketch")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        .join(_tokens_owned(texts, totals.get["tokens"] or 0, similarity), "key", "left")
+        .withColumn("linkable", can_spare)
+        .where("linkable OR copies > 1")
     )
-    linkable = scratch.stage(_linkable(classes, texts, similarity))
-    their_texts, _ = BloomFilter.of_keys(linkable, "node", scratch).split(texts, "doc_id")
-    sets = scratch.stage(
-        _shingled(their_texts, similarity, with_tokens=True)
-        .dropDuplicates(_DIGEST)
-        .join(linkable, _DIGEST)
-        .select(F.monotonically_increasing_id().alias("key"), "node", "tokens")
-    )
+    linkable = classes.where("linkable").select(*_DIGEST, "node", "size", "sketch")
+    their_texts, _ = BloomFilter.of_keys(linkable, "node").split(texts, "doc_id")
+    sets = _shingled(their_texts, similarity, "tokens").select(*_DIGEST, "tokens")
+    links = join.links(linkable, sets.dropDuplicates(_DIGEST), scratch)
 
-    copied = scratch.stage(classes.where("copies > 1").select(*_DIGEST, "node"))
+    copied = classes.where("copies > 1").select(*_DIGEST, "node")
+    sized = "doc_id", F.col("size").alias("n_shingles")
     class_id = F.when(F.isnotnull("doc_id"), F.coalesce("node", "doc_id")).alias("class_id")
-    members = lookup(described, copied, _DIGEST).select("doc_id", "n_shingles", class_id)
-    return JaccardJoin(scratch.stage(members), join.links(sets, scratch))
+    members = lookup(described.drop("sketch"), copied, _DIGEST).select(*sized, class_id)
+    return described.select(*sized), JaccardJoin(members, links)
+
 
+def _shingled(texts: DataFrame, similarity: Similarity, content: str) -> DataFrame:
+    """Each text's set by `size` and digest, with either all its `tokens` or its `sketch`."""
 
-def _shingled(texts: DataFrame, similarity: Similarity, *, with_tokens: bool) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = TokenSets.of_texts(batch["text"], similarity.shingle_words)
-            columns = {"doc_id": batch["doc_id"], "n_shingles": sets.sizes}
-            columns |= zip(_DIGEST, sets.digests())
-            yield pa.record_batch(columns | {"tokens": sets.as_lists()} if with_tokens else columns)
+            tokens = sets.as_lists() if content == "tokens" else sets.sketches(SKETCH_TOKENS)
+            columns = {"doc_id": batch["doc_id"], "size": sets.sizes, content: tokens}
+            yield pa.record_batch(columns | dict(zip(_DIGEST, sets.digests())))
+
+    schema = f"doc_id long, size long, {content} array<long>, key long, check long"
+    return texts.mapInArrow(shingle, schema)
+
 
-    schema = "doc_id long, n_shingles long, owner long, check long"
-    return texts.mapInArrow(shingle, f"{schema}, tokens array<long>" if with_tokens else schema)
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if received := list(batches):
+        left, right = (end.to_numpy() for end in pa.Table.from_batches(received).columns)
+        yield pa.RecordBatch.from_struct_array(spanning_links(left, right))
 
 
-def _linkable(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The classes that are not proven to have more tokens of their own than they can spare.
+def _tokens_owned(texts: DataFrame, n_tokens: int, similarity: Similarity) -> DataFrame:
+    """Per set's `key`, a lower bound on the number of its tokens that no other set has.
 
     This is the one shuffle that grows with the words of the corpus, so its tokens travel cut to 32
     bits and packed by bucket. Tokens that collide only seem shared, which rules nothing out.
     """
     share = min(_OWNED_SHARE_MARGIN * (100 - similarity.percent) / 100, 1.0)
-    n_tokens = share * (classes.agg(F.sum("n_shingles")).first()[0] or 0)
-    n_buckets = max(int(n_tokens / _BUCKET_TOKENS), _MIN_BUCKETS)
+    n_buckets = max(int(share * n_tokens / _BUCKET_TOKENS), _MIN_BUCKETS)
     pack = partial(_pack_by_bucket, similarity.shingle_words, share, n_buckets)
-    owned = (
+    return (
         texts.mapInArrow(pack, "bucket long, tokens array<int>, owners array<long>")
         .groupBy("bucket")
-        .applyInArrow(_count_owned, "owner long, n_owned long")
-        .groupBy("owner")
+        .applyInArrow(_count_owned, "key long, n_owned long")
+        .groupBy("key")
         .agg(F.sum("n_owned").alias("n_owned"))
     )
-    can_spare = 100 * F.zeroifnull("n_owned") <= (100 - similarity.percent) * F.col("n_shingles")
-    return classes.join(owned, "owner", "left").where(can_spare).select(*_DIGEST, "node")
 
 
 def _pack_by_bucket(
@@ -186,7 +208,7 @@ def _pack_by_bucket(
 def _count_owned(bucket: pa.Table) -> pa.Table:
     _, owners = _sole_owners(from_lists(bucket["tokens"])[0], from_lists(bucket["owners"])[0])
     owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-    return pa.table({"owner": owners, "n_owned": counts})
+    return pa.table({"key": owners, "n_owned": counts})
 
 
 def _sole_owners(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

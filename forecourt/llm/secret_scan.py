@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.llm.bloom import BloomFilter
 from forecourt.llm.columns import whole_text
+from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.skew import lookup
 from forecourt.operators.stacking import stack
 from forecourt.sources.files import Files
@@ -116,7 +116,7 @@ def scan_secrets(
     """
     paths = scratch.stage(versions.select(F.struct(*path).alias("path"), _blob().alias("blob")))
     pending = scratch.stage(_pending_rules(paths, ledger.scans(), rules))
-    unseen = _unseen_blobs(versions, pending, scratch)
+    unseen = _unseen_blobs(versions, pending)
     ledger.record(unseen.mapInArrow(partial(_scan, rules), LEDGER_SCHEMA))
 
     findings = scratch.stage(_findings_by_blob(ledger.scans(), rules))
@@ -144,7 +144,7 @@ def _pending_rules(paths: DataFrame, scans: DataFrame, rules: Sequence[Rule]) ->
     )
 
 
-def _unseen_blobs(versions: DataFrame, pending: DataFrame, scratch: Scratch) -> DataFrame:
+def _unseen_blobs(versions: DataFrame, pending: DataFrame) -> DataFrame:
     """One copy of each blob that has rules to meet, with its text.
 
     Most blobs occur once and lack the same rules: all on a first run, none on a later one, the new
@@ -156,7 +156,7 @@ def _unseen_blobs(versions: DataFrame, pending: DataFrame, scratch: Scratch) ->
     exceptions = pending.where(is_exception).select("blob", "rules")
 
     blobs = versions.select(_blob().alias("blob"), whole_text())
-    unusual, ordinary = BloomFilter.of_keys(exceptions, "blob", scratch).split(blobs, "blob")
+    unusual, ordinary = BloomFilter.of_keys(exceptions, "blob").split(blobs, "blob")
     looked_up = unusual.dropDuplicates(["blob"]).join(exceptions, "blob", "left")
     unseen = stack(looked_up, ordinary).withColumn("rules", F.coalesce("rules", usual))
     return unseen.where(F.size("rules") > 0)

@@ -17,6 +17,7 @@ from forecourt.llm.arrays import (
     from_lists,
     offsets_of,
     owners_of,
+    places_of,
     scramble,
     to_lists,
 )
@@ -83,6 +84,12 @@ class TokenSets:
     def as_lists(self) -> pa.ListArray:
         return to_lists(self.tokens, self.sizes)
 
+    def sketches(self, size: int) -> pa.ListArray:
+        """The smallest tokens of each set."""
+        kept = np.minimum(self.sizes, size)
+        starts = np.repeat(offsets_of(self.sizes)[:-1], kept)
+        return to_lists(self.tokens[starts + places_of(kept)], kept)
+
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
         """The two halves of a 128-bit hash of each set, by which equal sets are known."""
         sets = np.split(self.tokens, offsets_of(self.sizes)[1:-1])
@@ -113,16 +120,3 @@ class TokenSets:
         matrix = np.zeros((len(self.sizes), len(columns)), np.float32)
         matrix[self.owners[is_there], places[is_there]] = 1
         return matrix
-
-
-def first_connected(is_linked: np.ndarray) -> np.ndarray:
-    """For a symmetric matrix of links, the first node of each node's component."""
-    firsts = np.arange(len(is_linked))
-    is_waiting = is_linked.any(axis=1)
-    while is_waiting.any():
-        first = is_waiting.argmax()
-        reached = np.array([first])
-        while len(reached):
-            firsts[reached], is_waiting[reached] = first, False
-            reached = np.flatnonzero(is_linked[reached].any(axis=0) & is_waiting)
-    return firsts

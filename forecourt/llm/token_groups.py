@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import distinct, find, places_of, run_starts
-from forecourt.llm.bloom import BloomFilter
-from forecourt.llm.shingles import Similarity, TokenSets, first_connected
+from forecourt.llm.arrays import distinct, find, places_of, run_starts, smallest_reachable
+from forecourt.llm.shingles import Similarity, TokenSets
+from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.skew import lookup
 from forecourt.sources.scratch import Scratch
 
@@ -29,19 +29,19 @@ from forecourt.sources.scratch import Scratch
 # at least `_MIN_WEIGHT` tokens, which bounds the number of members too.
 GROUP_TOKENS = 2**16
 _MIN_WEIGHT = 128
-_SKETCH_TOKENS = 12
+SKETCH_TOKENS = 12
 
-_LINKS = "left long, right long, jaccard double"
+LINKS = "left long, right long, jaccard double"
 _LINK_TYPE = pa.struct({"left": pa.int64(), "right": pa.int64(), "jaccard": pa.float64()})
 _GROUPS = (
     "group long, family long, nodes array<long>, sets array<array<long>>, union array<long>,"
-    f" links array<struct<{_LINKS}>>"
+    f" links array<struct<{LINKS}>>"
 )
 
 
 @dataclass(frozen=True)
 class TokenGroupJoin:
-    """The join of non-empty sets, each with a unique `key`, a `node` and sorted `tokens`.
+    """The join of distinct, non-empty sets.
 
     With `every_link` the result has each linked pair once. Without it, it has only enough pairs to
     connect the same nodes, and no `jaccard`. Groups that are known to be connected then form a
@@ -52,24 +52,30 @@ class TokenGroupJoin:
     every_link: bool
     group_tokens: int = GROUP_TOKENS
 
-    def links(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """Pairs of nodes, the smaller one `left` and the other `right`, with their `jaccard`."""
-        groups = scratch.stage(self._blocks(sets, scratch).mapInArrow(self._to_groups, _GROUPS))
+    def links(self, sketches: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """Pairs of nodes, the smaller one `left` and the other `right`, with their `jaccard`.
+
+        `sketches` lists the sets to join, each with a hash `key`, a `node`, its `size` and as its
+        `sketch` its smallest tokens. `sets` has their sorted `tokens`, under the columns that the
+        two share; these are read only once the groups are decided.
+        """
+        blocks = self._blocks(sketches, sets, scratch)
+        groups = scratch.stage(blocks.mapInArrow(self._to_groups, _GROUPS))
         pairs = scratch.stage(self._pairs_to_bound(groups, scratch))
         paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("family"))
-        needed, _ = BloomFilter.of_keys(paired, "family", scratch).split(groups, "family")
+        needed, _ = BloomFilter.of_keys(paired, "family").split(groups, "family")
         stored = needed.select("family", F.struct("nodes", "sets", "union"))
         between = (
             pairs.join(stored.toDF("query_family", "queries"), "query_family")
             .join(stored.toDF("target_family", "target"), "target_family")
             .select("queries", "target")
-            .mapInArrow(self._open_qualifying, _LINKS)
+            .mapInArrow(self._open_qualifying, LINKS)
         )
         return groups.select(F.inline("links")).union(between)
 
-    def _blocks(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    def _blocks(self, sketches: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Deal the sets of each anchor into blocks. Its leader is a guest in all but its own."""
-        anchored = scratch.stage(_anchors(sets, scratch))
+        anchored = scratch.stage(_anchors(sketches, scratch))
         weight = F.least(F.greatest("size", F.lit(_MIN_WEIGHT)), F.lit(self.group_tokens))
         anchors = anchored.groupBy("anchor").agg(
             F.ceil(F.sum(weight) / self.group_tokens).alias("n_blocks"),
@@ -80,7 +86,7 @@ class TokenGroupJoin:
         member = F.struct("key", "node", "tokens", (F.col("block") != own).alias("guest"))
         return (
             lookup(anchored, scratch.stage(anchors), ["anchor"], "inner")
-            .join(sets, "key")
+            .join(sets, sets.drop("tokens").columns)
             .withColumn("block", F.explode(F.when(visits_all, every).otherwise(F.array(own))))
             .repartition("leader", "block")
             .groupBy("leader", "block")
@@ -106,8 +112,10 @@ class TokenGroupJoin:
             links = _all_links(nodes, nodes, np.triu(is_linked, 1), overlaps / unions)
             in_family = np.zeros(len(nodes), bool)
         else:
-            firsts = first_connected(is_linked)
-            links, in_family = _spanning_links(nodes, firsts), firsts == firsts[keys == leader]
+            np.fill_diagonal(is_linked, True)
+            _, firsts = smallest_reachable(*np.nonzero(np.triu(is_linked)))
+            links = spanning_links(nodes, nodes[firsts])
+            in_family = firsts == firsts[np.argmax(keys == leader)]
 
         is_member = ~is_guest.to_numpy(zero_copy_only=False)
         for chosen, family in (is_member & in_family, leader), (is_member & ~in_family, None):
@@ -134,7 +142,7 @@ class TokenGroupJoin:
             .where("shared")
             .drop("shared")
         )
-        cells, _ = BloomFilter.of_keys(shared_columns, "token", scratch).split(matrix, "token")
+        cells, _ = BloomFilter.of_keys(shared_columns, "token").split(matrix, "token")
         shared_rows = (
             lookup(cells, shared_columns, ["token"], "inner")
             .groupBy("group")
@@ -185,9 +193,8 @@ class TokenGroupJoin:
         is_linked = self.similarity.is_met(overlaps, unions)
         if self.every_link:
             return _all_links(left_nodes, right_nodes, is_linked, overlaps / unions)
-        one_way = np.pad(is_linked, ((0, len(right_nodes)), (len(left_nodes), 0)))
-        firsts = first_connected(one_way | one_way.T)
-        return _spanning_links(np.concatenate([left_nodes, right_nodes]), firsts)
+        rows, columns = np.nonzero(is_linked)
+        return spanning_links(left_nodes[rows], right_nodes[columns])
 
     def _within_bound(
         self, group: pa.StructScalar, union: np.ndarray
@@ -198,30 +205,35 @@ class TokenGroupJoin:
         return group["nodes"].values.to_numpy()[qualifies], sets.only(qualifies)
 
 
-def _anchors(sets: DataFrame, scratch: Scratch) -> DataFrame:
+def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.StructArray:
+    """The fewest links that connect the same nodes: from each component's smallest to the rest."""
+    nodes, roots = smallest_reachable(left, right)
+    others = np.flatnonzero(nodes != roots)
+    columns = [roots[others], nodes[others], pa.nulls(len(others), pa.float64())]
+    return pa.StructArray.from_arrays(columns, fields=list(_LINK_TYPE))
+
+
+def _anchors(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each set an `anchor`: a token that similar sets are likely to choose as well.
 
     It is the set's smallest token, as in MinHash, but tokens that far fewer sets have than its
     others are passed over. Those come from its own edits, and would put it into a group alone.
     `support` is highest for the most typical sets.
     """
-    sketches = sets.select(
-        "key",
-        F.size("tokens").alias("size"),
-        F.explode(F.slice("tokens", 1, _SKETCH_TOKENS)).alias("token"),
-    )
-    counts = scratch.stage(sketches.groupBy("token").count().where("count > 1"))
+    described = sketches.drop("sketch").columns
+    tokens = sketches.select(*described, F.explode("sketch").alias("token"))
+    counts = scratch.stage(tokens.groupBy("token").count().where("count > 1"))
     upper_third = F.sort_array("sketch.count", asc=False)[F.expr("size(sketch) div 3")]
     common = F.filter("sketch", lambda entry: 2 * entry["count"] > upper_third)
     return (
-        lookup(sketches, counts, ["token"])
+        lookup(tokens, counts, ["token"])
         .fillna({"count": 1})
-        .groupBy("key", "size")
+        .groupBy(*described)
         .agg(
             F.sort_array(F.collect_list(F.struct("token", "count"))).alias("sketch"),
             F.sum(F.log("count")).alias("support"),
         )
-        .select("key", "size", "support", common[0]["token"].alias("anchor"))
+        .select(*described, "support", common[0]["token"].alias("anchor"))
     )
 
 
@@ -233,14 +245,5 @@ def _all_links(
     return pa.StructArray.from_arrays([*ends, jaccard[rows, columns]], fields=list(_LINK_TYPE))
 
 
-def _spanning_links(nodes: np.ndarray, components: np.ndarray) -> pa.StructArray:
-    """A link from the smallest node of each component to each of its other nodes."""
-    smallest = nodes.copy()
-    np.minimum.at(smallest, components, nodes)
-    others = np.flatnonzero(smallest[components] != nodes)
-    columns = [smallest[components[others]], nodes[others], pa.nulls(len(others), pa.float64())]
-    return pa.StructArray.from_arrays(columns, fields=list(_LINK_TYPE))
-
-
 def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.array([0, len(values)], np.int32), values)
