@@ -34,10 +34,14 @@ _LBFGS_MEMORY = 5
 
 @dataclass(frozen=True)
 class Training:
-    """The models are fitted on a sample of the labelled rows, chosen by a hash of their ids."""
+    """The models are fitted on a sample of the labelled rows, chosen by a hash of their ids.
+
+    It takes equally many rows of each combination of labels while they last, since toxic ones are
+    rare. Positive and negative rows weigh the same in all, so 0.5 is the threshold between them.
+    """
 
     # The sample ends at whichever of these two bounds it reaches first. It must fit into a task.
-    max_rows: int = 20_000
+    max_rows: int = 6000
     max_features: int = 4_000_000
     folds: int = 3
     penalty: float = 0.05
@@ -158,23 +162,26 @@ def _sample(
         return to_lists(features.indexes, features.per_text)
 
     values = F.array(*(F.col(name).cast("boolean").cast("double") for name in categories))
+    labelled = labels.where(F.isnotnull("doc_id")).select("doc_id", values.alias("labels"))
+    hashed = F.xxhash64("doc_id")
     chosen = (
-        labels.where(F.isnotnull("doc_id"))
-        .select("doc_id", F.xxhash64("doc_id").alias("draw"), values.alias("labels"))
+        labelled.join(F.broadcast(labelled.groupBy("labels").count()), "labels")
+        .withColumn("draw", (hashed / 2.0**64 + 0.5) * F.col("count"))
         .orderBy("draw", "labels")
         .limit(training.max_rows)
     )
+    fold = F.pmod(hashed, F.lit(training.folds)).alias("fold")
     in_turn = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         docs.select("doc_id", whole_text())
         .join(F.broadcast(chosen), "doc_id")
-        .select("draw", "labels", features_of("text").alias("features"))
+        .select("draw", fold, "labels", features_of("text").alias("features"))
         .orderBy("draw", "labels", "features")
         .limit(training.max_rows)
         .withColumn("row", F.row_number().over(in_turn))
         .withColumn("before", F.sum(F.size("features")).over(in_turn) - F.size("features"))
         .where(F.col("before") < training.max_features)
-        .select("row", F.pmod("draw", F.lit(training.folds)).alias("fold"), "labels", "features")
+        .select("row", "fold", "labels", "features")
     )
 
 
@@ -211,7 +218,8 @@ def _fit(
     """Logistic regression on the rows whose label is not NaN.
 
     Each text feature is scaled by its log-count ratio, after Wang and Manning, "Baselines and
-    Bigrams" (2012), so that a few telling words are not drowned by the many neutral ones.
+    Bigrams" (2012). The ratio is cubed, so that a few telling words outweigh the many rare ones
+    that lean one way by chance.
     """
     is_known, is_positive = ~np.isnan(labels), labels == 1
     if not is_positive.any():
@@ -220,12 +228,13 @@ def _fit(
     # Both rates are smoothed towards the pooled one, so a rare feature's ratio stays near 1.
     share = (counts[0].sum() + 1) / (counts[0].sum() + counts[1].sum() + 2)
     prior = 1 / min(share, 1 - share)
-    scales = np.log((counts[0] / share + prior) / (counts[1] / (1 - share) + prior))
+    scales = np.log((counts[0] / share + prior) / (counts[1] / (1 - share) + prior)) ** 3
+    weights = np.where(is_positive, max((labels == 0).sum(), 1) / is_positive.sum(), is_known)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         scores = features.dot(point[:n_columns] * scales) + inputs @ point[n_columns:]
-        loss = (np.logaddexp(0, scores) - is_positive * scores) @ is_known
-        errors = (_sigmoid(scores) - is_positive) * is_known
+        loss = (np.logaddexp(0, scores) - is_positive * scores) @ weights
+        errors = (_sigmoid(scores) - is_positive) * weights
         on_text = features.column_sums(errors * features.values, n_columns) * scales
         gradient = np.append(on_text, errors @ inputs) + training.penalty * point
         return loss + training.penalty * (point @ point) / 2, gradient
