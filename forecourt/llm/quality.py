@@ -34,8 +34,8 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     common_words: int = 16
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.25
+    max_class_distance: float = 0.17
+    max_word_distance: float = 0.2
     # A shorter document's histogram is mostly chance, so it is not compared.
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 50
