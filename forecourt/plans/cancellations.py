@@ -31,6 +31,8 @@ def drop_cancelled_facts(
     A fact with an unknown id always stays. So do all facts of a date on which the extract holds the
     four ids of less than `min_coverage` of them: such a date is missing rather than cancelled.
     """
+    if not 0 < min_coverage <= 1:
+        raise ValueError("min_coverage must be above 0 and at most 1")
     fact = warehouse.read(FACT_TABLE)
     plain_ids = {name: comparable_name(name) for name in SALE_IDS}
     sales = extract.select(*_SALE).withColumns(plain_ids)

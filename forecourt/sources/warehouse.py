@@ -24,7 +24,7 @@ from forecourt.schema import DIMENSIONS, GOLD_SCHEMAS, DimensionTables
 from forecourt.session import in_parallel
 from forecourt.sources import catalog
 from forecourt.sources.files import Files, OwnPath, unique_name
-from forecourt.sources.headers import conformed, in_shape_of
+from forecourt.sources.headers import conformed, in_shape_of, own_name
 
 log = logging.getLogger(__name__)
 
@@ -178,8 +178,9 @@ class Warehouse:
         if not self.exists(table):
             found = self.spark.read.parquet(location)
             conformed(found, schema, allow_wider=True)
-            first = Version(self.files.qualified(location), dict(found.dtypes), number=1)
-            self._commit(table, first)
+            stored = {own_name(header): (header, kind) for header, kind in found.dtypes}
+            columns = dict(stored[name] for name in [*schema.names, *stored])
+            self._commit(table, Version(self.files.qualified(location), columns, number=1))
 
     def superseded(self, table: str, keep: int = 3) -> list[str]:
         """The folders in the table's own directory that none of its `keep` newest versions uses."""

@@ -84,10 +84,9 @@ def bag(result):
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         answer = database.sql(statement)
         return answer.columns, answer.fetchall()
 
@@ -114,6 +113,18 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_above(column, plan):
+    """For each scan that reads a column, the number of shuffles that its rows go through."""
+    counts, path = [], []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        path = [each for each in path if each[0] < depth] + [(depth, node)]
+        if "FileScan" in node and column in node.partition("]")[0]:
+            counts.append(sum(above.startswith("Exchange") for _, above in path))
+    return counts
+
+
 def job_name(value):
     return getattr(value, "__name__", "")
 

@@ -32,10 +32,12 @@ def test_a_star_is_built_and_kept_from_the_command_line(warehouse, tmp_path, cap
     assert bag(facts_by_id(warehouse).select("date_id", "revenue")) == dict.fromkeys(sales, 1)
 
     extract = write_table(tmp_path / "extract", SALES_SCHEMA, [sale(dealer_id="D2")])
+    main(["load", extract, warehouse.root])
+    main(["purge", extract, warehouse.root, "--min-coverage", "0.9"])
+    assert warehouse.read(FACT_TABLE).count() == 4
     main(["purge", extract, warehouse.root])
-    assert warehouse.read(FACT_TABLE).count() == 3
-    main(["purge", extract, warehouse.root, "--min-coverage", "0"])
-    assert bag(facts_by_id(warehouse).select("date_id", "revenue")) == dict.fromkeys(sales[1:], 1)
+    left = [("T1", 100), *sales[1:]]
+    assert bag(facts_by_id(warehouse).select("date_id", "revenue")) == dict.fromkeys(left, 1)
     main(["calendar", extract, warehouse.root])
     years = warehouse.read(CALENDAR_TABLE).select("date_id", "calendar_year")
     assert bag(years).keys() == {("T1", 2024), ("T2", None), ("T3", None)}

@@ -7,31 +7,18 @@ from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.merge import upsert
 from forecourt.quality.conflicts import repeated_grains
 from forecourt.sources.data_folder import DataFolder
-from tests.support import bag, plan_of
-
-
-def shuffles_above(column, plan):
-    """For each scan that reads a column, the number of shuffles that its rows go through."""
-    counts, path = [], []
-    for line in plan.splitlines():
-        node = line.lstrip(" :+-")
-        depth = len(line) - len(node)
-        path = [each for each in path if each[0] < depth] + [(depth, node)]
-        if "FileScan" in node and column in node.partition("]")[0]:
-            counts.append(sum(above.startswith("Exchange") for _, above in path))
-    return counts
+from tests.support import bag, plan_of, shuffles_above
 
 
 def test_only_possible_matches_of_the_target_are_shuffled_and_only_once(
     spark, scratch, as_if_large, monkeypatch
 ):
     hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    target = scratch.stage(
-        spark.range(9000).select(hot.alias("id"), F.lit("old").alias("value"), F.lit(1).alias("own"))
-    )
+    columns = {"id": hot, "value": F.lit("old"), "own": F.lit(1)}
+    target = scratch.stage(spark.range(9000).withColumns(columns))
     source = spark.range(-50, 50).withColumn("value", F.lit("new"))
     stage, staged = scratch.stage, {}
-    monkeypatch.setattr(scratch, "stage", lambda rows: staged.setdefault(plan_of(rows), stage(rows)))
+    monkeypatch.setattr(scratch, "stage", lambda new: staged.setdefault(plan_of(new), stage(new)))
 
     merge = upsert(target, source, ["id"], scratch)
     [(plan, joined)] = [each for each in staged.items() if shuffles_above("own", each[0])]
