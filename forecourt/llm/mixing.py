@@ -80,7 +80,9 @@ class Mix:
         A text that is taken whole is unchanged; any other is cut down to the words taken. Each row
         gets its `epoch` and the first `shard` that holds it, which replace columns of those names.
         """
-        taken = self.spans.groupBy(*_DOCUMENT, "epoch").agg(
+        # As one string the key matches null ids, and the texts are shuffled by it only once.
+        document = F.concat_ws(":", *_DOCUMENT).alias("document")
+        taken = self.spans.groupBy(document, "epoch").agg(
             F.min("shard").alias("shard"),
             F.when(
                 F.sum("length") < F.max("size"),
@@ -88,7 +90,7 @@ class Mix:
             ).alias("parts"),
         )
         wrapped = docs.select("doc_id", _fingerprint(), F.struct("*").alias("row"))
-        rows = join_on(wrapped.dropDuplicates(_DOCUMENT), taken, _DOCUMENT, "inner", null_safe=True)
+        rows = wrapped.groupBy(document).agg(F.first("row").alias("row")).join(taken, "document")
         cut = _cut_to_parts(F.when(F.isnotnull("parts"), F.make_valid_utf8("row.text")), "parts")
         mixed = (
             F.col("row")

@@ -7,7 +7,7 @@ from forecourt.llm import jobs
 from forecourt.llm.mixing import MixPlan, mix_sources, permute
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_table
-from tests.support import bag, rows_of
+from tests.support import bag, plan_of, rows_of, shuffles_above
 
 PLAN = MixPlan(total_share=0.9, block_words=50, shard_blocks=20)
 WEIGHTS = {"web": 4, "news": 3, None: 2, "blank": 1, "absent": 9}
@@ -28,11 +28,11 @@ def test_the_job_takes_each_source_s_target(spark, sample_dir):
     targets = brute_force.targets(sizes, weights, 1.5, 2)
 
     for doc_id, size, source_size, target, words in rows_of(jobs.source_mix(spark, sample_dir)):
-        doc = docs.pop(doc_id)
-        assert size == len(brute_force.words(doc["text"]))
-        assert (source_size, target) == (sizes[doc["source"]], pytest.approx(targets[doc["source"]]))
+        source = docs[doc_id]["source"]
+        assert size == len(brute_force.words(docs.pop(doc_id)["text"]))
+        assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert target // source_size * size <= words <= 2 * size
-        taken[doc["source"]] += words
+        taken[source] += words
     assert not docs and taken == pytest.approx(targets, abs=0.51)
 
 
@@ -57,7 +57,9 @@ def test_odd_rows_are_mixed_in_whole_blocks_and_shards(spark, scratch, as_if_lar
 
     for span in sorted(spans, key=lambda span: span.start):
         texts[span.doc_id, span.epoch] += words[span.doc_id][span.start :][: span.length]
-    mixed = rows_of(mix.take(docs).select("doc_id", "epoch", "text", "`a.b`"))
+    corpus = mix.take(scratch.stage(docs))
+    assert shuffles_above("a.b", plan_of(corpus)) == [1]
+    mixed = rows_of(corpus.select("doc_id", "epoch", "text", "`a.b`"))
     assert len(mixed) == len(texts) and {row[3] for row in mixed} == {"a.b"}
     assert {row[:2]: brute_force.words(row[2]) for row in mixed} == texts
 
