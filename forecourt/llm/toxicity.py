@@ -30,6 +30,8 @@ STEM_BYTES = (5, 7)
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 _LBFGS_MEMORY = 5
+# The constant and the earlier probabilities are scaled up, as telling words are.
+_INPUT_SCALE = 5
 
 
 @dataclass(frozen=True)
@@ -228,19 +230,21 @@ def _fit(
     # Both rates are smoothed towards the pooled one, so a rare feature's ratio stays near 1.
     share = (counts[0].sum() + 1) / (counts[0].sum() + counts[1].sum() + 2)
     prior = 1 / min(share, 1 - share)
-    scales = np.log((counts[0] / share + prior) / (counts[1] / (1 - share) + prior)) ** 3
+    ratios = np.log((counts[0] / share + prior) / (counts[1] / (1 - share) + prior))
+    scales = np.append(ratios**3, np.full(inputs.shape[1], _INPUT_SCALE))
     weights = np.where(is_positive, max((labels == 0).sum(), 1) / is_positive.sum(), is_known)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = features.dot(point[:n_columns] * scales) + inputs @ point[n_columns:]
+        on_text, on_inputs = np.split(point * scales, [n_columns])
+        scores = features.dot(on_text) + inputs @ on_inputs
         loss = (np.logaddexp(0, scores) - is_positive * scores) @ weights
         errors = (_sigmoid(scores) - is_positive) * weights
-        on_text = features.column_sums(errors * features.values, n_columns) * scales
-        gradient = np.append(on_text, errors @ inputs) + training.penalty * point
+        of_text = features.column_sums(errors * features.values, n_columns)
+        gradient = np.append(of_text, errors @ inputs) * scales + training.penalty * point
         return loss + training.penalty * (point @ point) / 2, gradient
 
-    best = _minimise(loss_and_gradient, np.zeros(n_columns + inputs.shape[1]), training.max_steps)
-    return best[:n_columns] * scales, best[n_columns:]
+    best = _minimise(loss_and_gradient, np.zeros(len(scales)), training.max_steps) * scales
+    return best[:n_columns], best[n_columns:]
 
 
 def _minimise(
