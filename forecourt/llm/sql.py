@@ -1,9 +1,10 @@
-"""The corpus results that SQL can state, in DuckDB's dialect. The tests compare the jobs with it."""
+"""The corpus results that SQL can state, in DuckDB SQL. The tests compare the jobs with it."""
 
 EXACT_COPIES = r"""
     SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
         doc_id = min(doc_id) OVER same AS kept, sha256(normalised) AS text_sha256
     FROM (
-        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalised
+        SELECT doc_id,
+            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normalised
         FROM documents)
     WINDOW same AS (PARTITION BY normalised)"""

@@ -30,6 +30,7 @@ UNKNOWN_PENALTY = 10.0
 TRIE_TEXT_BYTES = 2**21
 
 _CODE_BITS = 21
+_UNKNOWN = -1
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
@@ -84,7 +85,8 @@ class UnigramModel:
         # The pieces are stored backwards, to find all that end at a node by walking up from it.
         trie = Trie.of(pa.array([piece[::-1] for piece in self.scores]))
         self._edges = pd.Index(np.append(-1, (trie.parents << _CODE_BITS | trie.codes)[1:]))
-        self._score_at = np.full(len(trie.codes), -np.inf)
+        self._longest = len(trie.level_starts) - 1
+        self._score_at = np.append(np.full(len(trie.codes), -np.inf), self.unknown_score)
         self._score_at[trie.terminals] = list(self.scores.values())
 
     @classmethod
@@ -109,33 +111,31 @@ class UnigramModel:
         Of equally good cuts, the one whose last piece is longest wins.
         """
         trie = Trie.of(pre_tokens)
-        origins, gains, is_unknown = self._last_pieces(trie)
-        more_bytes = is_unknown * np.searchsorted(_UTF8_STEPS, trie.codes, side="right")
-        forward, counts = np.zeros(len(gains)), np.zeros(len(gains), np.int64)
+        origins, pieces = self._last_pieces(trie)
+        more_bytes = np.searchsorted(_UTF8_STEPS, trie.codes, side="right")
+        forward, counts = np.zeros(len(pieces)), np.zeros(len(pieces), np.int64)
         bounds = trie.level_starts.tolist()
         for level in map(slice, bounds, bounds[1:]):
-            options = forward[origins[level]] + gains[level]
+            options = forward[origins[level]] + self._score_at[pieces[level]]
             best = np.arange(len(options)), options.argmax(axis=1)
-            origin = origins[level][best]
+            is_unknown = pieces[level][best] == _UNKNOWN
             forward[level] = options[best]
-            counts[level] = counts[origin] + 1 + (origin == trie.parents[level]) * more_bytes[level]
+            counts[level] = counts[origins[level][best]] + 1 + is_unknown * more_bytes[level]
         return counts[trie.terminals], forward[trie.terminals]
 
-    def _last_pieces(self, trie: Trie) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node and piece length, longest first: where such a piece begins, and its score."""
-        origins, gains, n_nodes = [], [], len(trie.codes)
-        ends = walked = np.arange(1, n_nodes)
-        states = np.zeros(n_nodes - 1, np.int64)
-        while len(ends) or not gains:
+    def _last_pieces(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
+        """Per node and piece length, longest first: where such a piece begins, and which it is."""
+        origins, pieces = np.zeros((2, len(trie.codes), self._longest), np.int32)
+        ends = walked = np.arange(1, len(trie.codes))
+        states = np.zeros(len(ends), np.int64)
+        for length in range(1, self._longest + 1):
             states = self._edges.get_indexer(states << _CODE_BITS | trie.codes[walked])
             alive = np.flatnonzero((states > 0) & (walked > 0))
             ends, walked, states = ends[alive], trie.parents[walked[alive]], states[alive]
-            origins.append(np.zeros(n_nodes, np.int32))
-            gains.append(np.full(n_nodes, -np.inf))
-            origins[-1][ends], gains[-1][ends] = walked, self._score_at[states]
-        is_unknown = np.isinf(gains[0])
-        origins[0][:], gains[0][is_unknown] = trie.parents, self.unknown_score
-        return np.column_stack(origins[::-1]), np.column_stack(gains[::-1]), is_unknown
+            origins[ends, -length], pieces[ends, -length] = walked, states
+        origins[:, -1] = trie.parents
+        pieces[np.isinf(self._score_at[pieces[:, -1]]), -1] = _UNKNOWN
+        return origins, pieces
 
 
 def count_tokens(

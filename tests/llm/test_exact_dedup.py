@@ -1,13 +1,12 @@
 from collections import Counter
 from hashlib import sha256
 
-import duckdb
 import pytest
 
 from forecourt.llm import jobs, sql
 from forecourt.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.llm.corpus import documents, prose
-from tests.support import bag, plan_of
+from tests.support import assert_matches_sql, bag, plan_of
 
 LONG = prose("long", 20_000)
 ROWS = [
@@ -17,10 +16,7 @@ ROWS = [
 
 
 def test_the_job_equals_its_sql(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = Counter(database.sql(sql.EXACT_COPIES).fetchall())
-    assert bag(jobs.exact_copies(spark, sample_dir)) == expected
+    assert_matches_sql(jobs.exact_copies(spark, sample_dir), sample_dir, sql.EXACT_COPIES)
 
 
 @pytest.mark.parametrize("filter_words", [1, 2**20])
