@@ -27,7 +27,7 @@ from forecourt.sources.scratch import Scratch
 
 # A group holds about this many tokens, or about one set if that is larger. A set counts as having
 # at least `_MIN_WEIGHT` tokens, which bounds the number of members too.
-GROUP_TOKENS = 2**16
+GROUP_TOKENS = 2**14
 _MIN_WEIGHT = 128
 SKETCH_TOKENS = 12
 
@@ -142,9 +142,8 @@ class TokenGroupJoin:
             .where("shared")
             .drop("shared")
         )
-        cells, _ = BloomFilter.of_keys(shared_columns, "token").split(matrix, "token")
         shared_rows = (
-            lookup(cells, shared_columns, ["token"], "inner")
+            lookup(matrix, shared_columns, ["token"], "inner")
             .groupBy("group")
             .agg(F.sort_array(F.collect_list(F.struct("token", "holders"))).alias("shared"))
         )
