@@ -7,19 +7,22 @@ its language by Jensen-Shannon distance, after a few base rules on length and re
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.columns import WORD, whole_text, with_computed_once, words_of
+from forecourt.llm.columns import SPACES, WORD, whole_text, with_computed_once, words_of
 from forecourt.operators.skew import lookup
 from forecourt.sources.scratch import Scratch
 
 WINDOW_WORDS = 5
 SYMBOLS = r"#*$%&|<>"
 # Lower-case and caseless letters, accents and white space: nearly all of an ordinary text.
-_PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# The ASCII ones are taken out first, because the JVM tests a plain list of characters much faster.
+_PLAIN_ASCII = f"[{string.ascii_lowercase} ]+"
+_PLAIN = r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # The classes of the other characters: capitals, digits and punctuation. The rest are symbols.
 _MARK_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{SYMBOLS}]]")
 _N_CLASSES = len(_MARK_CLASSES) + 3
@@ -33,7 +36,9 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
+    # The word histogram has a bin for each of a language's commonest short words.
     common_words: int = 16
+    common_word_chars: int = 5
     max_class_distance: float = 0.17
     max_word_distance: float = 0.2
     # A shorter document's histogram is mostly chance, so it is not compared.
@@ -120,11 +125,12 @@ def _exceeds(distance: str, limit: float, n_bins: int, n_counted: str) -> Column
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the hashes of the words that the most documents use."""
+    """Per language, the hashes of the short words that are used most."""
     by_use = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     return (
         docs.where(F.isnotnull("lang"))
-        .select("lang", F.explode(F.array_distinct(words_of(whole_text()))).alias("word"))
+        .select("lang", F.explode(F.split(whole_text(), SPACES)).alias("word"))
+        .where(F.length("word").between(1, rules.common_word_chars))
         .groupBy("lang", "word")
         .count()
         # Spark applies this limit in each task before the shuffle, so no language meets in one.
@@ -143,7 +149,7 @@ def _measure(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Dat
         n_chars=F.length("text"),
         words=words_of("text"),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        marks=F.regexp_replace("text", _PLAIN, ""),
+        marks=F.regexp_replace(F.regexp_replace("text", _PLAIN_ASCII, ""), _PLAIN, ""),
     )
     rows = with_computed_once(
         rows,
@@ -190,7 +196,8 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
     n_windows = F.greatest(F.col("n_words") - WINDOW_WORDS + 1, F.lit(0))
     rows = with_computed_once(rows, windows=F.transform(F.slice("hashes", 1, n_windows), window_at))
-    placed = F.transform("windows", lambda w, i: F.struct(w.alias("window"), i.alias("start")))
+    starts = F.sequence(F.lit(1), n_windows)
+    placed = F.arrays_zip(F.col("windows").alias("window"), starts.alias("start"))
     has_repeats = F.size(F.array_distinct("windows")) < n_windows
     rows = with_computed_once(rows, ordered=F.when(has_repeats, F.sort_array(placed)))
     repeated = F.filter("ordered", equals_a_neighbour)
