@@ -6,6 +6,8 @@ another host, where it is rare, is content and stays.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,49 +16,50 @@ from forecourt.operators.skew import lookup
 from forecourt.sources.files import unique_name
 from forecourt.sources.scratch import Scratch
 
-MAX_RATIO = 0.1
-MIN_PAGES = 3
-
 _PADDING = " \t\v\f\r"
 _SEARCH_STEPS = [2**power for power in range(29, -1, -1)]
 
 
+@dataclass(frozen=True)
+class Boilerplate:
+    """A line on more than `max_ratio` of its host's pages, and on `min_pages` at least.
+
+    Without `count_copies`, a host's pages with the same lines count as one, so that a page does not
+    become boilerplate by being copied often.
+    """
+
+    max_ratio: float = 0.1
+    min_pages: int = 3
+    count_copies: bool = True
+
+
 def find_boilerplate(
-    pages: DataFrame,
-    scratch: Scratch,
-    *,
-    host: str = "host",
-    max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    pages: DataFrame, scratch: Scratch, rule: Boilerplate = Boilerplate(), *, host: str = "host"
 ) -> DataFrame:
-    """The lines on more than `max_ratio` of their host's pages, and on `min_pages` at least.
+    """The boilerplate lines of each host.
 
     A row has the `host`, the 64-bit `line_hash`, `line_pages` and `host_pages`. A host can have no
     more such lines than its mean number of lines per page divided by the ratio.
     """
-    # Each page also counts once under the null hash, which gives the host totals in the same pass.
     hashes = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_hash)
-    counted = F.explode(F.array_union(hashes, F.array(F.lit(None).cast("long"))))
+    hashed = pages.select(F.col(host).alias("host"), hashes.alias("hashes")).dropna(subset="host")
+    # Each page also counts once under the null hash, which gives the host totals in the same pass.
+    counted = F.explode(F.array_union("hashes", F.array(F.lit(None).cast("long"))))
     counts = scratch.stage(
-        pages.select(F.col(host).alias("host"), counted.alias("line_hash"))
-        .where(F.isnotnull("host"))
+        (hashed if rule.count_copies else hashed.distinct())
+        .select("host", counted.alias("line_hash"))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("line_pages"))
-        .where(F.col("line_pages") >= min_pages)
+        .where(F.col("line_pages") >= rule.min_pages)
     )
     totals = counts.where(F.isnull("line_hash")).select("host", "line_pages")
     totals = scratch.stage(totals.toDF("host", "host_pages"))
     lines = lookup(counts.where(F.isnotnull("line_hash")), totals, ["host"], "inner")
-    return lines.where(F.col("line_pages") / F.col("host_pages") > max_ratio)
+    return lines.where(F.col("line_pages") / F.col("host_pages") > rule.max_ratio)
 
 
 def drop_boilerplate(
-    pages: DataFrame,
-    scratch: Scratch,
-    *,
-    host: str = "host",
-    max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    pages: DataFrame, scratch: Scratch, rule: Boilerplate = Boilerplate(), *, host: str = "host"
 ) -> DataFrame:
     """Every row with the boilerplate lines taken out of its `text`.
 
@@ -64,11 +67,11 @@ def drop_boilerplate(
     these names; all others stay. Lines end at `\\n` and are compared without the white space around
     them. Blank lines stay, and so does a line that is exactly at the ratio.
 
-    A null text stays null and has no lines, but counts as a page, as each repeated row does. A row
-    with a null host belongs to no site and is unchanged. Texts may have any length, and no rows
-    give no rows.
+    A null text stays null and has no lines, but counts as a page. Repeated rows are copies, and
+    each gets a result. A row with a null host belongs to no site and is unchanged. Texts may have
+    any length, and no rows give no rows.
     """
-    found = find_boilerplate(pages, scratch, host=host, max_ratio=max_ratio, min_pages=min_pages)
+    found = find_boilerplate(pages, scratch, rule, host=host)
     listed = F.sort_array(F.collect_list("line_hash"))
     key, boilerplate, content = map(unique_name, ("host", "boilerplate", "content"))
     per_host = scratch.stage(found.groupBy("host").agg(listed)).toDF(key, boilerplate)

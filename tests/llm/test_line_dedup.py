@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 from forecourt.llm import jobs
-from forecourt.llm.line_dedup import drop_boilerplate
+from forecourt.llm.line_dedup import Boilerplate, drop_boilerplate
 from forecourt.llm.web_pages import host_of, visible_text
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents
@@ -38,7 +38,7 @@ def test_odd_and_random_pages_equal_a_plain_count(spark, scratch, as_if_large):
 def test_a_line_goes_only_above_the_ratio_and_only_on_its_own_site(spark, scratch):
     pages = [("a", "often\nhalf\noften"), ("a", "often\nhalf"), ("a", "often"), ("a", None)]
     pages = frame(spark, "host string, text string", [*pages, ("b", "often"), ("b", "x")])
-    assert bag(drop_boilerplate(pages, scratch, max_ratio=0.5, min_pages=1)).keys() == {
+    assert bag(drop_boilerplate(pages, scratch, Boilerplate(0.5, min_pages=1))).keys() == {
         *[("a", "half", 3, 2), ("a", "half", 2, 1), ("a", "", 1, 1), ("a", None, 0, 0)],
         *[("b", "often", 1, 0), ("b", "x", 1, 0)],
     }
