@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import jobs
 from forecourt.llm.columns import WORD
 from forecourt.llm.language import UNDETERMINED, identify_language, learn_profiles
-from forecourt.llm.line_dedup import drop_boilerplate
+from forecourt.llm.line_dedup import Boilerplate, drop_boilerplate
 from forecourt.llm.mixing import mix_sources
 from forecourt.llm.near_dedup import drop_near_duplicates
 from forecourt.llm.packing import pack_documents
@@ -36,9 +36,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and the documents that had no other words.
 
-    A document with a null source or without words is left as it is.
+    Copies of a document count once, so that the next stage still has one of them to keep. A
+    document with a null source or without words is left as it is.
     """
-    cleaned = drop_boilerplate(docs, Scratch(spark), host="source")
+    cleaned = drop_boilerplate(docs, Scratch(spark), Boilerplate(count_copies=False), host="source")
     return _as_documents(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)))
 
 
