@@ -16,6 +16,7 @@ def test_each_stage_s_decisions_reach_the_next(spark, scratch, tmp_path):
         (101, prose(1).upper(), "en", "web"),
         (102, footer, "en", "news"),
         (103, "Ωψ ψφ λξ", None, "web"),
+        *((n, prose("much copied"), "en", "news") for n in range(200, 230)),
     ]
     docs, results = documents(spark, [*clean, *planted, *ODD_ROWS]), []
     for _, stage in corpus_pipeline.STAGES:
@@ -31,7 +32,7 @@ def test_each_stage_s_decisions_reach_the_next(spark, scratch, tmp_path):
     assert {row[2] for row in known} == {"en"}
     assert ids(known) - ids(stripped) == {102: 1}
     assert (7, prose(7), "en", "news", len(prose(7))) in stripped
-    assert ids(stripped) - ids(unique) == {100: 1, 101: 1, 2002: 1}
+    assert ids(stripped) - ids(unique) == Counter([100, 101, 2002, *range(201, 230)])
 
     sizes, taken = Counter(), Counter()
     for rows, words in ((unique, sizes), (mixed, taken)):
