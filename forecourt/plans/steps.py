@@ -52,13 +52,14 @@ def run_step(
         counts = _refill_silver(bronze_path, warehouse, f"run_{run_no}")
     else:
         counts = _load_gold(step, warehouse, replace(options, counted=True), f"run_{run_no}")
-    counts.write.mode("overwrite").parquet(entry)
+    counts.write.mode("append").parquet(entry)
 
 
 def step_log(warehouse: Warehouse) -> DataFrame:
     """Per run and step, the rows offered, inserted, updated and set aside, and the table's size."""
     entries = warehouse.spark.read.parquet(warehouse.path(LOG_FOLDER))
-    return entries.select("run_no", "step", *COUNTED, "row_count")
+    # A step that died while it finished its entry has written it a second time.
+    return entries.select("run_no", "step", *COUNTED, "row_count").distinct()
 
 
 def _refill_silver(bronze_path: str | None, warehouse: Warehouse, load_id: str) -> DataFrame:

@@ -32,16 +32,16 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, *, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A Parquet file, or a folder with its subfolders, as a stream that takes each file once.
+    """A Parquet folder or file as a stream that picks up each file once.
 
     Each file may have our headers or the sales system's. One that lacks a column is refused rather
-    than read as null: at once with a SchemaMismatchError if it is the first, else when it arrives.
+    than read as null: by a SchemaMismatchError if Spark samples it now, else when it is read.
 
     All files that are waiting make one micro-batch, so a backlog costs a table one rewrite. With
     `batch_bytes` it is cut into batches of that size, of which a failure loses only one.
     """
     try:
-        conformed(spark.read.parquet(path, recursiveFileLookup=True), schema)
+        conformed(spark.read.parquet(path), schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -50,7 +50,7 @@ def stream_parquet(
         path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
     spellings = StructType([spelling for field in schema for spelling in _spellings(field)])
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    reader = spark.readStream.schema(spellings).options(recursiveFileLookup=True, **limit)
+    reader = spark.readStream.schema(spellings).options(**limit)
     return reader.parquet(path).select(*map(_present_spelling, schema))
 
 

@@ -18,7 +18,6 @@ from forecourt.streaming.runner import append_batch, start
 
 MONTHLY_TABLE = "dealer_monthly_sales"
 SALE_VERSIONS = "silver/sale_versions"
-NULL_ID_HISTORY = f"set_aside/{MONTHLY_TABLE}/history"
 NULL_ID_ARRIVALS = f"set_aside/{MONTHLY_TABLE}/arrivals"
 
 _MONTH = ["dealer_id", "sale_year", "sale_month"]
@@ -40,9 +39,8 @@ def track_monthly_sales(
     """
     complete = history.dropna(subset=SALE_IDS)
     if not warehouse.exists(MONTHLY_TABLE):
-        incomplete = history.where(any_null(SALE_IDS))
-        incomplete.write.mode("overwrite").parquet(warehouse.path(NULL_ID_HISTORY))
-        warehouse.publish(MONTHLY_TABLE, _summed(_booked(complete, 1)))
+        incomplete = {"null_id": history.where(any_null(SALE_IDS))}
+        warehouse.publish(MONTHLY_TABLE, _summed(_booked(complete, 1)), side_outputs=incomplete)
 
     def apply(batch: DataFrame, number: int) -> None:
         load_id, folder = f"micro_batch_{number}", warehouse.path(SALE_VERSIONS)

@@ -180,23 +180,24 @@ def test_a_backlog_is_one_publish_unless_it_is_cut(
 
 
 def test_each_file_may_have_either_headers_but_must_have_every_column(spark, warehouse, tmp_path):
-    def stream():
-        return stream_parquet(spark, str(tmp_path / "inbox"), DELIVERY_SCHEMA)
+    def stream(folder, *files):
+        for rows in files:
+            rows.write.parquet(str(tmp_path / folder), mode="append")
+        return stream_parquet(spark, str(tmp_path / folder), DELIVERY_SCHEMA)
 
     ours = deliveries_frame(spark, sale(sale_day=None, dealer_name=None))
     headers = {"dealer_id": "Dealer_ID", "sale_year": "Year", "branch_name": "BranchName"}
     theirs = ours.withColumn("revenue", ours.revenue.cast("int")).withColumnsRenamed(headers)
-    ours.write.parquet(str(tmp_path / "inbox" / "1"))
-    theirs.write.parquet(str(tmp_path / "inbox" / "2"))
-    finish(ingest.append_silver(stream(), warehouse))
+    arrivals = stream("inbox", ours, theirs)
+    finish(ingest.append_silver(arrivals, warehouse))
     silver = spark.read.parquet(warehouse.path(ingest.STREAMED_SILVER))
     assert rows_of(silver.select(*ours.columns)) == rows_of(ours) * 2
 
-    theirs.drop("Year").write.parquet(str(tmp_path / "inbox" / "3"))
-    with pytest.raises(StreamingQueryException, match="inbox/3/.* lacks the column sale_year"):
-        finish(ingest.append_silver(stream(), warehouse))
+    theirs.drop("Year").write.parquet(str(tmp_path / "inbox"), mode="append")
+    with pytest.raises(StreamingQueryException, match="inbox/part.* lacks the column sale_year"):
+        finish(ingest.append_silver(arrivals, warehouse))
     with pytest.raises(SchemaMismatchError, match="sale_year"):
-        stream_parquet(spark, str(tmp_path / "inbox" / "3"), DELIVERY_SCHEMA)
+        stream("other", theirs.drop("Year"))
 
 
 def test_a_correction_takes_back_what_it_replaces_exactly_once(spark, warehouse, tmp_path):
@@ -216,5 +217,5 @@ def test_a_correction_takes_back_what_it_replaces_exactly_once(spark, warehouse,
     forget_commit(warehouse.root, batch=0)
     assert deliver("b", version(4, revenue=999), sale(branch_id=None)) == moved
     assert deliver("c", version(6, revenue=-1), version(6, revenue=None)) == [(1, 2, 4, 2)]
-    for folder in (restatements.NULL_ID_HISTORY, restatements.NULL_ID_ARRIVALS):
-        assert spark.read.parquet(warehouse.path(folder)).count() == 1
+    assert warehouse.side_output(restatements.MONTHLY_TABLE, "null_id").count() == 1
+    assert read_batches(spark, warehouse.path(restatements.NULL_ID_ARRIVALS)).count() == 1
