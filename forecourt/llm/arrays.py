@@ -19,8 +19,8 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of consecutive texts of about `size` bytes together. A longer text stays whole."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(run_starts(starts // size)).tolist()
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 
@@ -28,7 +28,9 @@ def text_batches(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut into `chunks` of their `text` column."""
-    return (batch[part] for batch in batches for part in chunks(batch["text"], size))
+    yield from (batch[part] for batch in batches for part in chunks(batch["text"], size))
+    # The worker outlives its task, and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

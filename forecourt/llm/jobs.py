@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from itertools import cycle, islice
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +31,6 @@ DOCS_PER_LANGUAGE = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of the data folder, ready for the operators.
-
-    Workers are told where this copy of the library is, so a checkout runs without being installed.
-    """
-    environment, home = spark.sparkContext.environment, str(Path(__file__).parents[2])
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import distinct, find, text_batches
 from forecourt.llm.columns import whole_text
+from forecourt.llm.workers import prepare_workers
 from forecourt.sources.files import unique_name
 
 UNDETERMINED = "und"
@@ -74,6 +75,7 @@ def learn_profiles(
     text; by default all count. Rows with a null `lang` or without letters teach nothing, repeated
     rows count each time, and equally frequent n-grams rank by length and code points.
     """
+    prepare_workers(examples.sparkSession)
     labelled = examples.select("lang", whole_text()).where(F.isnotnull("lang"))
     largest_first = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = largest_first.take(MAX_LANGUAGES + 1)
@@ -107,6 +109,7 @@ def identify_language(
     has no letter, or if no language was learned. A tie goes to the language with the most
     examples. Repeated rows each get a result, and no rows give no rows.
     """
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import scramble
 from forecourt.llm.columns import WORD, whole_text, words_of
+from forecourt.llm.workers import prepare_workers
 from forecourt.operators.ordered import running_totals
 from forecourt.operators.skew import join_on
 from forecourt.operators.stacking import stack
@@ -114,6 +115,7 @@ def mix_sources(
     a long text spans many blocks. Rows equal in id, source and text are one document. Other
     columns are ignored, and no rows give an empty mix.
     """
+    prepare_workers(docs.sparkSession)
     size = F.size(words_of(whole_text())).cast("long").alias("size")
     sizes = scratch.stage(docs.select("doc_id", _fingerprint(), "source", size).distinct())
     sources = _plan_sources(sizes, weights, plan)

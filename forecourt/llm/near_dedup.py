@@ -32,6 +32,7 @@ from forecourt.llm.token_groups import (
     TokenGroupJoin,
     spanning_links,
 )
+from forecourt.llm.workers import prepare_workers
 from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.components import smallest_connected
 from forecourt.operators.sizes import estimated_bytes
@@ -121,6 +122,7 @@ def drop_near_duplicates(
 
 def _join(docs: DataFrame, join: TokenGroupJoin, scratch: Scratch) -> tuple[DataFrame, JaccardJoin]:
     """Every row's `doc_id` and `n_shingles`, and the join."""
+    prepare_workers(docs.sparkSession)
     texts, similarity = docs.select(F.col("doc_id").cast("long"), whole_text()), join.similarity
     totals = Observation()
     sketched = _shingled(texts, similarity, "sketch").observe(totals, F.sum("size").alias("tokens"))

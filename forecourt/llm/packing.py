@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import offsets_of, owners_of, places_of, text_batches
 from forecourt.llm.columns import whole_text
 from forecourt.llm.token_ids import ID_TYPE, Encoder, encoder_for
+from forecourt.llm.workers import prepare_workers
 from forecourt.sources.scratch import Scratch
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -69,6 +70,7 @@ def pack_documents(
     row, equally long pieces go in the order read, other columns are ignored, and no rows give no
     rows.
     """
+    prepare_workers(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     pack = partial(_pack_partition, docs.sparkSession.sparkContext.broadcast(definition), packing)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())

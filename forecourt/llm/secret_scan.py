@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.columns import whole_text
+from forecourt.llm.workers import prepare_workers
 from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.skew import lookup
 from forecourt.operators.stacking import stack
@@ -114,6 +115,7 @@ def scan_secrets(
     whole. Null paths and repeated rows each get a result, other columns are ignored, and no rows
     give no rows. A run that failed can be started again.
     """
+    prepare_workers(versions.sparkSession)
     paths = scratch.stage(versions.select(F.struct(*path).alias("path"), _blob().alias("blob")))
     pending = scratch.stage(_pending_rules(paths, ledger.scans(), rules))
     unseen = _unseen_blobs(versions, pending)

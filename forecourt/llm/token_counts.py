@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from forecourt.llm.arrays import offsets_of, owners_of, places_of, text_batches
 from forecourt.llm.columns import whole_text
+from forecourt.llm.workers import prepare_workers
 
 WORD_START = "▁"
 # How much less likely than the rarest piece a character outside the vocabulary is, in nats.
@@ -147,6 +148,7 @@ def count_tokens(
     texts give zeros, and texts and words of any length are counted whole. Null keys and repeated
     rows each get a result, other columns are ignored, and no rows give no rows.
     """
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.struct(*keys).alias("keys"), whole_text())
     schema = texts.select("keys").schema.add("n_words", "long").add("n_tokens", "long")
     count = partial(_count, docs.sparkSession.sparkContext.broadcast(model))

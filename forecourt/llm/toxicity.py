@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Words, chunks, distinct, from_lists, owners_of, to_lists
 from forecourt.llm.columns import whole_text
+from forecourt.llm.workers import prepare_workers
 from forecourt.sources.files import unique_name
 from forecourt.sources.scratch import Scratch
 
@@ -116,6 +117,7 @@ def train_chain(
     """
     if training.folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
+    prepare_workers(docs.sparkSession)
     sample = scratch.stage(_sample(docs, labels, categories, training))
     earlier, weights = np.empty((sample.count(), 0)), []
     for number in range(len(categories)):
@@ -139,6 +141,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     Texts of any length are read whole, and null and empty ones are scored by the models' constants
     alone. Repeated rows each get a result, and no rows give no rows.
     """
+    prepare_workers(docs.sparkSession)
     shared, n_categories = docs.sparkSession.sparkContext.broadcast(chain), len(chain.categories)
 
     @F.arrow_udf("array<double>")
@@ -173,6 +176,7 @@ def _sample(
         .limit(training.max_rows)
     )
     fold = F.pmod(hashed, F.lit(training.folds)).alias("fold")
+    # The window sees no more than `max_rows` rows, and the counts one row per mix of labels.
     in_turn = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         docs.select("doc_id", whole_text())
