@@ -41,21 +41,18 @@ class BloomFilter:
         """A filter that holds every key that several rows have.
 
         All keys go into a counting filter with at least a word per row, which stays spread over the
-        cluster. Only the few bits that were set twice are kept, and folded into `n_words` words.
+        cluster. Only the few bits that may have been set twice are kept, and folded into `n_words`
+        words.
         """
         n_counting, hashed = n_words * (rows.count() // n_words + 1), F.col("hashed")
         set_twice = (
             rows.select(F.xxhash64(key).alias("hashed"))
-            .select(
-                _word(hashed, n_counting).alias("word"),
-                F.explode(F.array_distinct(F.array(*_bits(hashed)))).alias("bit"),
-            )
-            .groupBy("word", "bit")
-            .count()
-            .where("count > 1")
+            .groupBy(_word(hashed, n_counting).alias("word"))
+            .agg(_set_twice(_mask(hashed)).alias("bits"))
+            .where("bits != 0")
         )
         folded = set_twice.groupBy((F.col("word") % n_words).alias("word"))
-        return cls(scratch.stage(folded.agg(F.bit_or("bit").alias("bits"))), n_words)
+        return cls(scratch.stage(folded.agg(F.bit_or("bits").alias("bits"))), n_words)
 
     def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. No row moves."""
@@ -82,3 +79,15 @@ def _bits(hashed: Column) -> list[Column]:
 
 def _mask(hashed: Column) -> Column:
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), _bits(hashed))
+
+
+def _set_twice(mask: Column) -> Column:
+    """Aggregate masks into one that has every bit that several of them have.
+
+    The bits set an even number of times are exactly those, unless one was set three times or more.
+    The total of all bits gives that case away, and then every bit that was set at all is kept.
+    """
+    ever = F.bit_or(mask)
+    even = ever.bitwiseXOR(F.bit_xor(mask))
+    at_most_twice = F.sum(F.bit_count(mask)) == F.bit_count(ever) + F.bit_count(even)
+    return F.when(at_most_twice, even).otherwise(ever)
