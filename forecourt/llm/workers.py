@@ -9,16 +9,20 @@ from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**22
+ALLOCATOR_VARIABLE = "ARROW_DEFAULT_MEMORY_POOL"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Give Python workers small batches, unless the session names a size, and this library.
+    """Give Python workers small batches, the system's allocator, and this library.
 
     A batch is held several times over outside the JVM's heap, and the operators work on a few
-    megabytes at a time anyway. The path lets a checkout run without being installed.
+    megabytes at a time anyway. Arrow's own allocator would keep one stage's freed buffers through
+    the next. A size or allocator that the session names stays. The path lets a checkout run without
+    being installed.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     environment, home = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    environment.setdefault(ALLOCATOR_VARIABLE, "system")
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
