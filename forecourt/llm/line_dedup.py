@@ -24,11 +24,15 @@ _SEARCH_STEPS = [2**power for power in range(29, -1, -1)]
 class Boilerplate:
     """A line on more than `max_ratio` of its host's pages, and on `min_pages` at least.
 
+    A site rotates many menus, adverts and footers, so each is on only a percent or two of its pages
+    and the ratio must lie below that. On a small host any line is over the ratio; there `min_pages`
+    protects a page's own text, also if it was posted twice.
+
     Without `count_copies`, a host's pages with the same lines count as one, so that a page does not
     become boilerplate by being copied often.
     """
 
-    max_ratio: float = 0.1
+    max_ratio: float = 0.01
     min_pages: int = 3
     count_copies: bool = True
 

@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from forecourt.llm import jobs
 from forecourt.llm.line_dedup import Boilerplate, drop_boilerplate
 from forecourt.llm.web_pages import host_of, visible_text
@@ -12,13 +15,42 @@ from tests.support import bag, frame, rows_of
 def test_the_job_equals_a_plain_count(spark, sample_dir):
     pages = jobs.read_table(spark, sample_dir, "pages")
     shown = rows_of(pages.select("page_id", host_of("url"), visible_text("html")))
-    cleaned = brute_force.without_boilerplate([row[1:] for row in shown], 0.1, 3)
+    cleaned = brute_force.without_boilerplate([row[1:] for row in shown], 0.01, 3)
     found = rows_of(jobs.pages_without_boilerplate(spark, sample_dir))
     assert {row[0]: row[2] for row in found} == {row[0]: text for row, text in zip(shown, cleaned)}
     assert any(n_dropped for *_, n_dropped in found)
 
 
-def test_odd_and_random_pages_equal_a_plain_count(spark, scratch, as_if_large):
+def test_a_large_host_loses_its_menus_adverts_and_footers_and_keeps_its_articles(spark, samples):
+    folder = str(samples / "sf0.1")
+    found = rows_of(jobs.pages_without_boilerplate(spark, folder))
+    [(largest, _)] = Counter(row[1] for row in found).most_common(1)
+    kept = {row[0]: set(row[2].split("\n")) for row in found if row[1] == largest}
+    pages = jobs.read_table(spark, folder, "pages").where(host_of("url") == largest)
+
+    def lines_in(element):
+        texts = pages.select("page_id", visible_text(F.regexp_extract("html", f"(?s){element}", 0)))
+        return [(page, line) for page, text in rows_of(texts) for line in text.split("\n") if line]
+
+    def share_kept(lines):
+        return sum(line in kept[page] for page, line in lines) / len(lines)
+
+    parts = ["<nav>.*?</nav>", '<div class="ad">.*?</div>', "<footer>.*?</footer>"]
+    templates = [lines_in(part) for part in parts]
+    assert max(map(share_kept, templates)) < 0.15
+    repeated = {line for lines in templates for _, line in lines}
+    articles = [row for row in lines_in("<article>.*</article>") if row[1] not in repeated]
+    assert share_kept(articles) > 0.98
+
+
+def test_a_small_host_keeps_an_article_that_was_posted_twice(spark, scratch):
+    pages = [("a", f"menu\n{article}") for article in ("once", "twice", "twice")]
+    found = drop_boilerplate(frame(spark, "host string, text string", pages), scratch)
+    assert bag(found.select("text")) == {("once",): 1, ("twice",): 2}
+
+
+@pytest.mark.parametrize("ratio", [0.01, 0.1])
+def test_odd_and_random_pages_equal_a_plain_count(spark, scratch, as_if_large, ratio):
     rng, lines = random.Random(4), ["", " ", "menu", " menu\r", *map(str, range(120))]
     weights = [1 / rank for rank in range(1, len(lines) + 1)]
     many_lines = "\n".join(map(str, range(20_000)))
@@ -28,9 +60,9 @@ def test_odd_and_random_pages_equal_a_plain_count(spark, scratch, as_if_large):
         rows.append((n, text, "en", rng.choice(["web", "web", "news", "", None])))
 
     docs = documents(spark, rows)
-    found = drop_boilerplate(docs, scratch, host="source")
+    found = drop_boilerplate(docs, scratch, Boilerplate(ratio), host="source")
     assert found.columns == [*docs.columns, "n_dropped"]
-    cleaned = brute_force.without_boilerplate([(row[3], row[1]) for row in rows], 0.1, 3)
+    cleaned = brute_force.without_boilerplate([(row[3], row[1]) for row in rows], ratio, 3)
     expected = Counter((row[0], text, "a.b") for row, text in zip(rows, cleaned))
     assert bag(found.select("doc_id", "text", "`a.b`")) == expected
 
