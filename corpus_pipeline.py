@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from forecourt.llm import jobs
 from forecourt.llm.columns import WORD
 from forecourt.llm.language import UNDETERMINED, identify_language, learn_profiles
-from forecourt.llm.line_dedup import Boilerplate, drop_boilerplate
+from forecourt.llm.line_dedup import Boilerplate, drop_boilerplate, text_key
 from forecourt.llm.mixing import mix_sources
-from forecourt.llm.near_dedup import drop_near_duplicates
+from forecourt.llm.near_dedup import drop_near_duplicates, near_duplicate_components
 from forecourt.llm.packing import pack_documents
 from forecourt.sources.scratch import Scratch
 
 # A text that is no nearer than this to any learned language is in none of them.
 MIN_LANGUAGE_SCORE = 0.2
+# A source spans many sites, so its boilerplate lines have a smaller share than those of one site.
+SOURCE_BOILERPLATE = Boilerplate(max_ratio=0.005, min_pages=3)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +38,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and the documents that had no other words.
 
-    Copies of a document count once, so that the next stage still has one of them to keep. A
-    document with a null source or without words is left as it is.
+    Exact and near copies of a document count once, so that the next stage still has a whole one to
+    keep. A document with a null source or without words is left as it is.
     """
-    cleaned = drop_boilerplate(docs, Scratch(spark), Boilerplate(count_copies=False), host="source")
+    scratch = Scratch(spark)
+    groups = _near_copy_groups(docs, scratch)
+    cleaned = drop_boilerplate(docs, scratch, SOURCE_BOILERPLATE, host="source", groups=groups)
     return _as_documents(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)))
 
 
@@ -86,6 +90,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _near_copy_groups(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each near copy's text key with its group's. Ids play no part: they may be null or repeat."""
+    texts = docs.select(text_key().alias("doc_id"), "text")
+    components = near_duplicate_components(texts, scratch).select("doc_id", "component_id")
+    return scratch.stage(components.where("doc_id != component_id").distinct())
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     n_chars = F.length("text").cast("long").alias("n_chars")
     return rows.select("doc_id", "text", "lang", "source", n_chars)

@@ -37,22 +37,42 @@ class Boilerplate:
     count_copies: bool = True
 
 
+def text_key() -> Column:
+    """The 64-bit hash by which `groups` names a page's `text`."""
+    return F.xxhash64("text")
+
+
 def find_boilerplate(
-    pages: DataFrame, scratch: Scratch, rule: Boilerplate = Boilerplate(), *, host: str = "host"
+    pages: DataFrame,
+    scratch: Scratch,
+    rule: Boilerplate = Boilerplate(),
+    *,
+    host: str = "host",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """The boilerplate lines of each host.
 
     A row has the `host`, the 64-bit `line_hash`, `line_pages` and `host_pages`. A host can have no
     more such lines than its mean number of lines per page divided by the ratio.
+
+    `groups` has two columns: a `text_key`, each at most once, and the key of the text that stands
+    for its group. A text that it does not list stands for itself. If it is given, a host's pages of
+    one group count as a single page that has the lines of them all.
     """
     hashes = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_hash)
-    hashed = pages.select(F.col(host).alias("host"), hashes.alias("hashes")).dropna(subset="host")
+    hashed = pages.select(host, hashes, text_key()).toDF("host", "hashes", "key")
+    hashed = hashed.dropna(subset="host")
     # Each page also counts once under the null hash, which gives the host totals in the same pass.
     counted = F.explode(F.array_union("hashes", F.array(F.lit(None).cast("long"))))
+    if groups is None:
+        hashed = hashed if rule.count_copies else hashed.drop("key").distinct()
+        uses = hashed.select("host", counted.alias("line_hash"))
+    else:
+        grouped = lookup(scratch.stage(hashed), groups.toDF("key", "group"), ["key"])
+        page = F.coalesce("group", "key").alias("page")
+        uses = grouped.select("host", page, counted.alias("line_hash")).distinct()
     counts = scratch.stage(
-        (hashed if rule.count_copies else hashed.distinct())
-        .select("host", counted.alias("line_hash"))
-        .groupBy("host", "line_hash")
+        uses.groupBy("host", "line_hash")
         .agg(F.count("*").alias("line_pages"))
         .where(F.col("line_pages") >= rule.min_pages)
     )
@@ -63,7 +83,12 @@ def find_boilerplate(
 
 
 def drop_boilerplate(
-    pages: DataFrame, scratch: Scratch, rule: Boilerplate = Boilerplate(), *, host: str = "host"
+    pages: DataFrame,
+    scratch: Scratch,
+    rule: Boilerplate = Boilerplate(),
+    *,
+    host: str = "host",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Every row with the boilerplate lines taken out of its `text`.
 
@@ -73,9 +98,9 @@ def drop_boilerplate(
 
     A null text stays null and has no lines, but counts as a page. Repeated rows are copies, and
     each gets a result. A row with a null host belongs to no site and is unchanged. Texts may have
-    any length, and no rows give no rows.
+    any length, and no rows give no rows. `groups` is that of `find_boilerplate`.
     """
-    found = find_boilerplate(pages, scratch, rule, host=host)
+    found = find_boilerplate(pages, scratch, rule, host=host, groups=groups)
     listed = F.sort_array(F.collect_list("line_hash"))
     key, boilerplate, content = map(unique_name, ("host", "boilerplate", "content"))
     per_host = scratch.stage(found.groupBy("host").agg(listed)).toDF(key, boilerplate)

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from forecourt.llm import jobs
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import rows_of
@@ -43,6 +44,30 @@ def test_each_stage_s_decisions_reach_the_next(spark, scratch, tmp_path):
     assert ids(piece for piece in pieces if piece[1] == 0) == ids(mixed)
 
 
+def test_nearly_all_repeated_lines_of_the_sample_go_and_no_rare_one(spark, samples):
+    def count_lines(docs):
+        texts = (text or "" for (text,) in rows_of(docs.select("text")))
+        return Counter(line for text in texts for line in set(map(str.strip, text.split("\n"))))
+
+    folder = str(samples / "sf0.1")
+    docs = jobs.read_table(spark, folder, "documents")
+    before = count_lines(docs)
+    after = count_lines(corpus_pipeline.strip_boilerplate(spark, docs, folder))
+    repeated = [line for line, n in before.items() if n >= 50 and len(line.split()) >= 5]
+    assert sum(after[line] for line in repeated) < 0.05 * sum(before[line] for line in repeated)
+    assert all(after[line] == n for line, n in before.items() if line and n < 3)
+
+
+def test_a_much_copied_document_keeps_its_text_and_loses_its_footer(spark, tmp_path):
+    footer, body = prose("footer", 8), "\n".join(prose(f"part {n}", 60) for n in range(4))
+    own = [(n, prose(n)) for n in range(20)]
+    for n, doc_id in enumerate([*range(100, 110), *[None] * 4, *[0] * 4]):
+        own.append((doc_id, f"{body}\n{prose(f'ending {n}', 6)}"))
+    docs = documents(spark, [(doc_id, f"{text}\n{footer}") for doc_id, text in own])
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, str(tmp_path))
+    assert Counter(rows_of(stripped.select("doc_id", "text"))) == Counter(own)
+
+
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
