@@ -36,9 +36,8 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    # The word histogram has a bin for each of a language's commonest short words.
+    # The word histogram has a bin for each of a language's commonest words.
     common_words: int = 16
-    common_word_chars: int = 5
     max_class_distance: float = 0.17
     max_word_distance: float = 0.2
     # A shorter document's histogram is mostly chance, so it is not compared.
@@ -125,12 +124,12 @@ def _exceeds(distance: str, limit: float, n_bins: int, n_counted: str) -> Column
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the hashes of the short words that are used most."""
+    """Per language, the hashes of the words that are used most."""
     by_use = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     return (
         docs.where(F.isnotnull("lang"))
         .select("lang", F.explode(F.split(whole_text(), SPACES)).alias("word"))
-        .where(F.length("word").between(1, rules.common_word_chars))
+        .where(F.col("word") != "")
         .groupBy("lang", "word")
         .count()
         # Spark applies this limit in each task before the shuffle, so no language meets in one.

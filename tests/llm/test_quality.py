@@ -53,6 +53,18 @@ def test_each_histogram_rejects_its_own_kind_of_junk_unless_it_is_short(spark, s
     assert dict(rows_of(judged.select("doc_id", "kept"))) == dict(enumerate(cases.values()))
 
 
+def test_a_language_s_common_words_may_be_long(spark, scratch):
+    def lengthened(words):
+        return " ".join(f"{word}ainen" for word in words)
+
+    trusted = documents(spark, [(n, lengthened(prose(n).split())) for n in range(30)])
+    words = prose("new", 300).split()
+    keywords = [word for word in words if len(word) > 4]
+    docs = documents(spark, [(0, lengthened(words)), (1, lengthened(keywords))])
+    judged = judge_quality(docs, scratch, trusted=trusted)
+    assert dict(rows_of(judged.select("doc_id", "kept"))) == {0: True, 1: False}
+
+
 def test_the_distance_is_jensen_shannon_s(spark):
     pairs = [([1, 0], [0, 9]), ([2, 6], [1, 3]), ([5, 0, 2], [1, 7, 2])]
     counts = frame(spark, "p array<long>, q array<long>", [*pairs, ([0, 0], [1, 1]), ([1], None)])
