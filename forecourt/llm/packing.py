@@ -42,10 +42,8 @@ class Packing:
     slack: float = 0.005
     # A task packs as soon as it holds this many tokens.
     window_tokens: int = 2**23
-    # A node of the tree has this many children, and hands this many of its emptiest bins upwards.
-    # Best fit leaves at most one of a node's bins half empty, so the fuller ones would gain little.
+    # A node of the tree has this many children, and hands all its underfull bins upwards.
     fan_in: int = 16
-    carried_bins: int = 2048
 
     def __post_init__(self) -> None:
         if self.capacity < 1 or self.fan_in < 2:
@@ -187,9 +185,7 @@ def _merge(node: pa.Table, packing: Packing) -> pa.Table:
     node = node.sort_by("bin")
     bins = node["bin"].to_numpy()
     hosts, shifts, fills = best_fit(node["fill"].to_numpy(), packing.capacity)
-    underfull = np.flatnonzero((shifts == 0) & (fills < packing.nearly_full))
-    carried = np.zeros(len(bins), bool)
-    carried[underfull[np.argsort(fills[underfull], kind="stable")[: packing.carried_bins]]] = True
+    carried = (shifts == 0) & (fills < packing.nearly_full)
     return pa.table(
         {"bin": bins, "host": bins[hosts], "shift": shifts, "fill": fills, "carried": carried}
     )

@@ -65,6 +65,18 @@ def test_the_tree_fills_bins_that_no_partition_can(spark, scratch, tokenizer_fil
     assert (len(pieces), count_gapless_sequences(pieces, 32)) == (16, 2)
 
 
+def test_every_underfull_bin_goes_up_the_tree(spark, scratch, tokenizer_file):
+    # The first node has thousands of bins with a gap, and the second the one piece that fits a gap.
+    # Its best fit is the first node's fullest bin.
+    text = "CASE id WHEN 0 THEN 'a b c d e f g' WHEN 8999 THEN 'a' ELSE 'a b c d e' END AS text"
+    rows = spark.range(0, 9000, numPartitions=3).where("id < 3000 OR id = 8999")
+    docs = rows.selectExpr("id AS doc_id", text)
+    pieces = rows_of(pack_documents(docs, tokenizer_file, scratch, Packing(capacity=10, fan_in=2)))
+    sequences = {piece[0]: piece[5] for piece in pieces}
+    assert (len(pieces), count_gapless_sequences(pieces, 10)) == (3001, 3000)
+    assert sequences[8999] == sequences[0]
+
+
 def test_an_item_goes_into_the_fullest_bin_that_has_room():
     hosts, offsets, fills = best_fit(np.array([1, 7, 4, 5, 3]), 10)
     assert hosts.tolist() == [3, 1, 3, 3, 1]
