@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from forecourt.functions.logic import any_of
 from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.sizes import fits_broadcast, hashed_if_it_fits
-from forecourt.operators.skew import join_on, lookup, narrowed
+from forecourt.operators.skew import aggregate_by_key, join_on, lookup, narrowed
 from forecourt.operators.stacking import stack
 from forecourt.sources.scratch import Scratch
 
@@ -67,12 +69,13 @@ def upsert(
     No target row is shuffled more than once. None is if the source can be broadcast, and otherwise
     only those are that a Bloom filter of the source's keys lets through.
     """
-    source = scratch.stage(source)
+    offered = scratch.stage(source)
+    source, beyond = (offered, None) if batch else _split_at_largest_keys(offered, target, on)
     step = [*on, batch] if batch else list(on)
     values = [name for name in source.columns if name in target.columns and name not in step]
     keyed = source if null_safe else source.dropna(subset=list(on))
     first = [F.any_value(name).alias(name) for name in values]
-    offers = keyed.groupBy(*step).agg(F.count("*").alias("_offers"), *first)
+    offers = aggregate_by_key(keyed, step, F.count("*").alias("_offers"), *first)
 
     def updates(counted: DataFrame) -> DataFrame:
         """Per key, as `_new`, the values of the last batch that has a single offer, or null."""
@@ -106,13 +109,15 @@ def upsert(
     added = lookup(source, matches.select(*step), step, "left_anti", null_safe=null_safe)
     if batch and values:
         added = _updated(added, updates(offers), on, null_safe, skewed_like=source)
+    if beyond is not None:
+        added = stack(added, beyond)
 
     def updated() -> DataFrame:
         once = matches.where("_offers = 1").select(*on).distinct()
         return matching(target.select(*on), once, on, null_safe=null_safe)
 
     stored_columns = [name for name in source.columns if name in target.columns]
-    return Merge(kept, added.select(*stored_columns), ambiguous, source, updated)
+    return Merge(kept, added.select(*stored_columns), ambiguous, offered, updated)
 
 
 def overwrite(rows: DataFrame, updates: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -171,6 +176,26 @@ def _split_by_keys(
     return BloomFilter.of_keys(keys, key).split(rows, key)
 
 
+def _split_at_largest_keys(
+    source: DataFrame, target: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The source rows that may match, and those with a whole-number key above all of the target's.
+
+    The latter, such as the facts of new members, can be added without being grouped or shuffled.
+    A source that is small, or has no such key column, is left whole.
+    """
+    numbers = [
+        name
+        for name in on
+        if all(isinstance(rows.schema[name].dataType, IntegralType) for rows in (source, target))
+    ]
+    if not numbers or fits_broadcast(source):
+        return source, None
+    largest = target.agg(*(F.max(name) for name in numbers)).first()
+    is_beyond = any_of(F.col(name) > top for name, top in zip(numbers, largest)).eqNullSafe(True)
+    return source.where(~is_beyond), source.where(is_beyond)
+
+
 def _matches(
     offers: DataFrame, stored: DataFrame, on: Sequence[str], batch: str | None, null_safe: bool
 ) -> DataFrame:

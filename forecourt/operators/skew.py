@@ -1,4 +1,4 @@
-"""Joins and row expansion that stay balanced when one key holds a large share of all rows."""
+"""Joins, grouping and row expansion that stay balanced when one key holds many of all rows."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ SAMPLED_ROWS_PER_HOT_KEY = 50
 # Any further key has under a thousandth of the rows, and is joined like every other.
 MAX_HOT_KEYS = 1024
 MIN_SALTS = 256
+CROWDED_KEY_PARTS = 256
 COPIES_PER_CHUNK = 10_000
+GROUPS_PER_TASK = 250_000
 # Filtering a table by broadcast keys pays once it is this many times their size.
 NARROWING_RATIO = 8
 
@@ -61,6 +63,26 @@ def find_hot_keys_of_each(
     return [each.isin(hot) if hot else None for each, hot in zip(fingerprints, found)]
 
 
+def aggregate_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group stored rows whose keys mostly differ, with a bounded number of groups in any task.
+
+    A plain grouping holds all keys of a file split at once, and a split that compresses well has
+    many millions. So the rows are first dealt by key over as many tasks as their number calls for.
+    Those with a hot key make few groups, and are combined where they lie.
+    """
+
+    def grouped(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    tasks = 1 if fits_broadcast(rows) else rows.count() // GROUPS_PER_TASK + 1
+    if tasks == 1:
+        return grouped(rows)
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
+        return grouped(rows.repartition(tasks, *keys))
+    return grouped(rows.where(~is_hot).repartition(tasks, *keys)).union(grouped(rows.where(is_hot)))
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
@@ -108,10 +130,15 @@ def lookup(
     return _salted_join(rows, table, on, how, is_hot, null_safe)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left", *, fans_out: bool = False
+) -> DataFrame:
     """A `lookup` in one table per column, for which the rows are sampled at most once.
 
     The small tables go first, so that their columns need not be carried through any shuffle.
+
+    `fans_out` is for a left or inner join with tables that may have many rows for one key. In a
+    table too large to broadcast, the matches of such a key are then made by many tasks.
     """
     by_size = sorted(tables, key=lambda column: estimated_bytes(tables[column]))
     joined, large = rows, {}
@@ -123,10 +150,34 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "le
             large[column] = table
     hot = find_hot_keys_of_each(rows, [[column] for column in large])
     for (column, table), is_hot in zip(large.items(), hot):
-        joined = _salted_join(joined, table, [column], how, is_hot, null_safe=False)
+        if fans_out and (crowded := _crowded_keys(table, column)):
+            joined = _join_in_parts(joined, table, column, how, is_hot, crowded)
+        else:
+            joined = _salted_join(joined, table, [column], how, is_hot, null_safe=False)
     return joined
 
 
+def _crowded_keys(table: DataFrame, column: str) -> list:
+    """The keys with so many table rows that a copy per part costs a row less than its matches."""
+    counts = table.dropna(subset=column).groupBy(column).agg(F.count("*").alias("_rows"))
+    crowded = counts.where(F.col("_rows") >= CROWDED_KEY_PARTS).orderBy(F.desc("_rows"))
+    return [key for key, _ in crowded.take(MAX_HOT_KEYS)]
+
+
+def _join_in_parts(
+    rows: DataFrame, table: DataFrame, column: str, how: str, is_hot: Column | None, crowded: list
+) -> DataFrame:
+    """Deal the table rows of each `crowded` key into parts, and copy that key's rows to each."""
+    is_crowded = F.col(column).isin(crowded).eqNullSafe(True)
+    parts = F.when(is_crowded, CROWDED_KEY_PARTS).otherwise(1)
+    part = F.pmod(F.hash(*table.columns), parts)
+    dealt = table.withColumns({"_part": part, "_matched": F.lit(True)})
+    copied = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = _salted_join(copied, dealt, [column, "_part"], how, is_hot, null_safe=False)
+    # A copy that meets an empty part is no miss: its row has matches in other parts.
+    return joined.where(F.col("_matched") | ~is_crowded).drop("_part", "_matched")
+
+
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -15,7 +15,7 @@ from forecourt.schema import DIMENSIONS, Dimension, DimensionTables
 def with_keys(sales: DataFrame, dimensions: DimensionTables, how: str = "left") -> DataFrame:
     """Add the key of each dimension row with the sale's id: one row per combination of matches."""
     keys = {each.id: table.select(each.id, each.key) for each, table in dimensions.items()}
-    return lookup_each(sales, keys, how)
+    return lookup_each(sales, keys, how, fans_out=True)
 
 
 def with_members(facts: DataFrame, dimensions: DimensionTables, *columns: str) -> DataFrame:

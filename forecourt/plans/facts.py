@@ -112,6 +112,6 @@ def _resolve(
     lacks_member = any_null(FACT_KEYS)
     is_copy = any_of(F.col(f"_further_{each.name}").eqNullSafe(True) for each in dimensions)
     sale = F.when(lacks_member & ~is_copy, F.struct(*sales.columns)).alias("sale")
-    keyed = lookup_each(sales, tables).select("revenue", "units_sold", *FACT_KEYS, sale)
-    keyed = scratch.stage(keyed)
+    keyed = lookup_each(sales, tables, fans_out=every_key)
+    keyed = scratch.stage(keyed.select("revenue", "units_sold", *FACT_KEYS, sale))
     return keyed.where(~lacks_member).drop("sale"), keyed.dropna(subset="sale").select("sale.*")

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators import skew
 from forecourt.operators.bloom import BloomFilter
 from forecourt.operators.merge import upsert
 from forecourt.quality.conflicts import repeated_grains
 from forecourt.sources.data_folder import DataFolder
-from tests.support import bag, plan_of, shuffles_above
+from tests.support import LARGE_DATA_SETTINGS, bag, frame, plan_of, settings, shuffles_above
 
 
 def test_only_possible_matches_of_the_target_are_shuffled_and_only_once(
@@ -29,6 +30,43 @@ def test_only_possible_matches_of_the_target_are_shuffled_and_only_once(
     assert merge.counts().first() == (100, 66, 3033, 0)
 
 
+def test_rows_with_a_key_above_all_stored_ones_are_added_without_being_grouped(
+    spark, scratch, as_if_large, monkeypatch
+):
+    schema = "a bigint, b bigint, value string"
+    target = frame(spark, schema, [(1, 1, "old"), (5, 9, "old"), (None, 3, "old")])
+    beyond = [(a, 1, "new") for a in range(6, 500)] + [(1, 10, "new"), (None, 10, "new")] * 2
+    unmatched = [*beyond, (2, 2, "new"), (None, 3, "new")]
+    source = frame(spark, schema, [*unmatched, (5, 9, "new"), (1, 1, "x"), (1, 1, "y")])
+    stage, staged = scratch.stage, []
+    monkeypatch.setattr(scratch, "stage", lambda new: staged.append(stage(new)) or staged[-1])
+
+    merge = upsert(target, source, ["a", "b"], scratch)
+    assert bag(merge.added) == bag(frame(spark, schema, unmatched))
+    assert bag(merge.kept) == {(1, 1, "old"): 1, (5, 9, "new"): 1, (None, 3, "old"): 1}
+    assert merge.counts().first() == (503, 500, 1, 2)
+    assert max(rows.count() for rows in staged if "_offers" in rows.columns) == 3
+
+
+@pytest.mark.parametrize(("batch", "null_safe"), [(None, True), ("batch_no", False)])
+def test_a_merge_whose_offers_are_grouped_by_many_tasks_equals_a_small_one(
+    spark, scratch, monkeypatch, batch, null_safe
+):
+    target = frame(spark, "id int, value int", [(key, -1) for key in [None, *range(0, 40, 2)]])
+    keys = [None, *range(60), *range(10), *[4] * 90]
+    offers = [(key, at, at % 3) for at, key in enumerate(keys)]
+    source = frame(spark, "id bigint, value int, batch_no int", offers)
+
+    def outcome():
+        merge = upsert(target, source, ["id"], scratch, batch=batch, null_safe=null_safe)
+        return [bag(part) for part in (merge.kept, merge.added, merge.ambiguous)]
+
+    small = outcome()
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 20)
+    with settings(spark, LARGE_DATA_SETTINGS):
+        assert outcome() == small
+
+
 @pytest.mark.parametrize(("n_words", "most_let_through"), [(2**20, 310), (16, 6000)])
 def test_a_bloom_filter_misses_no_key_however_full_it_is(spark, scratch, n_words, most_let_through):
     keys, everything = spark.range(300), spark.range(10_000)

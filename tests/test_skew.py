@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import sizes
+from forecourt.operators import sizes, skew
 from forecourt.operators.sizes import fits_broadcast
 from forecourt.operators.skew import (
+    aggregate_by_key,
     find_hot_keys,
     join_on,
     lookup,
@@ -15,6 +16,8 @@ from forecourt.operators.skew import (
     narrowed,
     repeat_rows,
 )
+from forecourt.operators.star import with_keys
+from forecourt.schema import BRANCH
 from tests.support import bag, frame, plan_of, rows_of, settings
 
 
@@ -104,6 +107,32 @@ def test_several_lookups_sample_their_rows_once(spark, skewed, table, as_if_larg
     assert bag(joined) == bag(plain.select(*joined.columns))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("blank_sales", [5, 30], ids=["few sales", "hot"])
+def test_the_matches_of_an_id_with_many_members_are_made_by_many_tasks(
+    spark, as_if_large, how, blank_sales
+):
+    ids = [""] * 300 + [None] * 300 + ["B1", "B2", "B2"]
+    members = frame(spark, "dim_branch_key bigint, branch_id string", enumerate(ids))
+    sold = [""] * blank_sales + [None, "B1", "B2", "unknown"]
+    sales = frame(spark, "revenue bigint, branch_id string", enumerate(sold)).coalesce(1)
+    keyed, plain = with_keys(sales, {BRANCH: members}, how), sales.join(members, "branch_id", how)
+    assert keyed.columns == plain.columns and bag(keyed) == bag(plain)
+    assert largest_share(keyed) < 0.25
+
+
+@pytest.mark.parametrize("with_hot_keys", [False, True])
+def test_more_groups_are_held_by_more_tasks(
+    skewed, scratch, as_if_large, monkeypatch, with_hot_keys
+):
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 100)
+    rows = scratch.stage(skewed if with_hot_keys else skewed.distinct())
+    counted = aggregate_by_key(rows, ["key"], F.count("*"))
+    assert bag(counted) == bag(rows.groupBy("key").count())
+    assert largest_share(counted) * counted.count() < 150
+    assert ("Union" in plan_of(counted)) == with_hot_keys
+
+
 def test_many_copies_are_made_by_many_tasks(spark):
     counts = [("many", 1_000_001), ("few", 3), (None, 1), ("whole chunk", 10_000)]
     repeated = repeat_rows(frame(spark, "name string, copies bigint", counts), "copies")
